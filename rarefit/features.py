@@ -36,6 +36,12 @@ class Features:
     def categorical(self) -> tuple[str, ...]:
         return tuple(name for name in self.names if name not in self.numeric)
 
+    def numeric_only(self) -> Features:
+        return Features(self.numeric, self.numeric)
+
+    def categorical_only(self) -> Features:
+        return Features(self.categorical, ())
+
     @property
     def types(self) -> dict[str, str]:
         """The type that each feature is stored as."""

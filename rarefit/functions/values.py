@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def text_sql(text: str) -> str:
     return f"'{text}'" if re.fullmatch(r"[\w ,()/-]*", text, re.ASCII) else f"string(X'{text.encode().hex()}')"
 
 
+def array_sql(items: Iterable[str], item_type: str) -> str:
+    """SQL for an array of the given type, also if there are no items."""
+    listed = ", ".join(f"cast({item} AS {item_type})" for item in items)
+    return f"array({listed})" if listed else f"cast(array() AS array<{item_type}>)"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))
@@ -36,6 +43,11 @@ def finite_sql(name: str) -> str:
     return f"({quoted(name)} IS NOT NULL AND abs(double({quoted(name)})) < double('inf'))"
 
 
+def nan_as_null_sql(name: str, data_type: str) -> str:
+    """SQL for a column of any type that is null wherever its value is missing: null or NaN."""
+    return f"nanvl({quoted(name)}, NULL)" if data_type in ("float", "double") else quoted(name)
+
+
 def is_finite(name: str) -> Column:
     """True where the column is not null, NaN or infinite; never null."""
     return F.expr(finite_sql(name))
@@ -48,20 +60,28 @@ def finite_or_null(name: str) -> Column:
 
 def encode_label(name: str, positive: str = "Yes", negative: str = "No") -> Column:
     """1 for the positive answer, 0 for the negative one and null for anything else, compared exactly."""
-    answer = column(name)
+    answer = column(name).cast("string")
     return F.when(answer == positive, 1).when(answer == negative, 0)
 
 
+def mean_sql(name: str) -> str:
+    """SQL for a group's mean; exactly the common value if all are equal, which a rounded sum may miss."""
+    value = f"double({quoted(name)})"
+    return f"if(min({value}) = max({value}), min({value}), avg({value}))"
+
+
+def deviation_sql(name: str) -> str:
+    """SQL for a group's population standard deviation; exactly 0 if all values are equal."""
+    value = f"double({quoted(name)})"
+    return f"if(min({value}) = max({value}), 0D, stddev_pop({value}))"
+
+
 def exact_mean(name: str) -> Column:
-    """The mean of a group; exactly the common value if all are equal, which a rounded sum may miss."""
-    value = quoted(name)
-    return F.expr(f"if(min({value}) = max({value}), double(min({value})), avg(double({value})))")
+    return F.expr(mean_sql(name))
 
 
 def exact_deviation(name: str) -> Column:
-    """The population standard deviation of a group; exactly 0 if all values are equal."""
-    value = quoted(name)
-    return F.expr(f"if(min({value}) = max({value}), 0D, stddev_pop({value}))")
+    return F.expr(deviation_sql(name))
 
 
 def spread_of(deviation: Column) -> Column:

@@ -40,7 +40,6 @@ class CellTree(NamedTuple):
     above: np.ndarray
     up_to: np.ndarray
     first_child: np.ndarray
-    sampled: np.ndarray
 
     @classmethod
     def learn(cls, sample: Points, leaf_size: float, min_leaf_size: int) -> CellTree:
@@ -49,7 +48,7 @@ class CellTree(NamedTuple):
         for rows in members:
             split = _choose_split(values[rows], sample.numbers.shape[1], min_leaf_size) if len(rows) > leaf_size else None
             axis, above, up_to = split or (-1, 0.0, 0.0)
-            nodes.append((axis, above, up_to, len(members), len(rows)))
+            nodes.append((axis, above, up_to, len(members)))
             if split:
                 inside = (values[rows, axis] > above) & (values[rows, axis] <= up_to)
                 members += [rows[~inside], rows[inside]]

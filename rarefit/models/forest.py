@@ -114,10 +114,10 @@ def grow_on_table(rows: DataFrame, key: str, encoder: Encoder, params: ForestPar
         cacheNodeIds=True,
         seed=seed,
     )
-    return _trees_of(rows.sparkSession, estimator.fit(training))
+    return trees_of(rows.sparkSession, estimator.fit(training))
 
 
-def _trees_of(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:
+def trees_of(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:
     """The model's nodes, which Python can only read from its saved form."""
     if model.totalNumNodes > MAX_NODES:
         raise ValueError(f"the forest has over {MAX_NODES:,} nodes; lower max_depth or raise min_samples_leaf")

@@ -66,7 +66,8 @@ class NeighbourIndex:
         if (few := collect_if_small(queries, self._max_broadcast_rows)) is not None:
             pairs = scan_for_queries(on_every_core(self._training), few, self.k)
         else:
-            pairs = search_cells(self._training, queries, self.k, exact=max(1, math.ceil(round(recall * self.k, 9))))
+            exact = max(1, math.ceil(round(recall * self.k, 9)))
+            pairs = search_cells(self._training, queries, self.encoder.features, self.k, exact)
         nearest_first = Window.partitionBy("query").orderBy(F.rint(F.col("squared") * 10**TIE_DECIMALS), "neighbour_id")
         ranked = pairs.withColumn("place", F.row_number().over(nearest_first)).where(f"place <= {self.k}")
         lists = ranked.groupBy(F.col("query").alias("_query")).agg(

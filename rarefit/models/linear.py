@@ -2,8 +2,11 @@
 
 Rows are packed into compact blocks and cached. In every pass each task sums the loss and its derivatives for
 all unfinished models, Spark adds those sums up, and each model takes one Newton step. A search over 50
-candidates and folds thus reads the table as often as a single fit does. Tasks keep no state, so a lost
+candidates and folds thus reads the table about as often as a single fit does. Tasks keep no state, so a lost
 executor costs only the repacking of its blocks.
+
+A Newton step needs a matrix that is square in the number of features. Logistic regressions too wide for that
+are fitted by MLlib instead, one at a time and in many more passes.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +24,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
-from rarefit.models.newton import NewtonSearch, Objective, loss_sums
+from rarefit.models.newton import LinearFit, NewtonSearch, Objective, loss_sums
 from rarefit.models.samples import MAX_SAMPLE_ROWS, Sample, run_on_sample, small_sample
+from rarefit.models.wide_linear import fit_wide
 from rarefit.operators.encoding import Encoder
 from rarefit.runtime import run_concurrently
 
 INTERCEPT = "(intercept)"
 
+# The most features that Newton steps are taken for, by penalty. An L1 step solves many systems, not one.
+MAX_NEWTON_WIDTH = {"none": 4096, "l2": 4096, "l1": 768}
+
 CELLS_PER_BLOCK = 1 << 17
 ROWS_PER_TASK = 1 << 20
+MAX_BYTES_PER_PASS = 128 << 20
 MAX_COLLECTED_BYTES = 64 << 20
 FAN_IN = 32
+PILOT_TOLERANCE = 0.01
 
-_SUM_SCHEMA = "group bigint, model bigint, part bigint, sums binary"
-
-
-class LinearFit(NamedTuple):
-    """Feature weights followed by the intercept, and the objective value that they reach."""
-
-    coefficients: np.ndarray
-    objective: float
+_SUM_SCHEMA = "request bigint, part bigint, sums binary"
 
 
 def balanced_weights(sizes: Sequence[int]) -> tuple[float, float]:
@@ -68,96 +69,102 @@ def fit_linear(encoded: DataFrame, width: int, objectives: Sequence[Objective],
     """Fit one model per objective to ``size`` rows of ``label``, ``numbers``, ``codes`` and, if needed, ``fold``."""
     spark = encoded.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    encoded = encoded.select(*(name for name in ("label", "fold", "numbers", "codes") if name in encoded.columns))
+    if any(width > MAX_NEWTON_WIDTH[objective.penalty] for objective in objectives):
+        return fit_wide(encoded, width, objectives)
     if size <= MAX_SAMPLE_ROWS and (sample := small_sample(encoded)) is not None:
         fits = run_on_sample(spark, sample, objectives, lambda rows, goal: fit_in_task(rows, width, goal), cores)
         return [LinearFit(*fit) for fit in fits]
     if size < cores * ROWS_PER_TASK:
         encoded = encoded.repartition(cores)
-    searches = [NewtonSearch(objective, width) for objective in objectives]
-    run_passes(encoded.withColumn("group", F.lit(0)), {0: searches})
-    return [LinearFit(search.coefficients, search.value) for search in searches]
+
+    # Models with the same loss start out alike, so one pilot takes the first steps for all of them.
+    pilots = {goal.loss: NewtonSearch(replace(goal, tolerance=PILOT_TOLERANCE), width) for goal in reversed(objectives)}
+    with PackedRows(encoded.withColumn("group", F.lit(0)), {0: width}) as packed:
+        packed.finish([(0, pilot) for pilot in pilots.values()])
+        searches = [pilots[objective.loss].branch(objective) for objective in objectives]
+        packed.finish([(0, search) for search in searches])
+    return [search.fit for search in searches]
 
 
 def fit_in_task(sample: Sample, width: int, objective: Objective) -> LinearFit:
     """The same iteration on rows that are few enough for one task."""
-    fitting = sample.without_fold(objective.holdout)
-    blocks = [(block.points.dense(width), block.labels) for block in _cut_blocks(fitting, width)]
-    search = NewtonSearch(objective, width)
+    search, blocks = NewtonSearch(objective, width), _cut_blocks(sample, width)
     while not search.done:
-        search.advance(sum(loss_sums(matrix, labels, objective, search.path) for matrix, labels in blocks))
-    return LinearFit(search.coefficients, search.value)
-
-
-def run_passes(encoded: DataFrame, searches: Mapping[int, Sequence[NewtonSearch]]) -> None:
-    """Finish the searches of every ``group`` on that group's rows."""
-    widths = {group: len(models[0].coefficients) - 1 for group, models in searches.items()}
-    blocks = _pack(encoded, widths).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = blocks.rdd.getNumPartitions()
-        running = {(group, number): search for group in searches for number, search in enumerate(searches[group])}
-        while running:
-            sum_bytes = sum(8 * (widths[group] + 2) ** 2 for group, _ in running)
-            totals = _add_up(_partial_sums(blocks, running, widths), parts, sum_bytes)
-            for key, search in running.items():
-                search.advance(totals[key])
-            running = {key: search for key, search in running.items() if not search.done}
-    finally:
-        blocks.unpersist()
+        search.advance(sum(loss_sums(block.points.dense(width), block, objective, search.path) for block in blocks))
+    return search.fit
+
+
+class PackedRows:
+    """The encoded rows of one or more ``group`` values, cached in blocks so that a pass moves bytes, not values."""
+
+    def __init__(self, encoded: DataFrame, widths: Mapping[int, int]):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sample, groups = Sample.of(batch), np.asarray(batch["group"])
+                for group in np.unique(groups).tolist():
+                    own = sample.take(groups == group)
+                    own = own._replace(codes=own.codes.astype(np.min_scalar_type(-1 - widths[group])))
+                    packed = [pickle.dumps(tuple(block)) for block in _cut_blocks(own, widths[group])]
+                    yield pa.record_batch({"group": [group] * len(packed), "block": packed})
+
+        self._widths = widths
+        self._blocks = encoded.mapInArrow(pack, "group bigint, block binary").withColumn("part", F.spark_partition_id())
+
+    def __enter__(self) -> PackedRows:
+        self._parts = self._blocks.persist(StorageLevel.MEMORY_AND_DISK).rdd.getNumPartitions()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+
+    def finish(self, searches: Sequence[tuple[int, NewtonSearch]]) -> None:
+        """Run each (group, search) to its end. Searches that ask for the same sums share them."""
+        while searches := [(group, search) for group, search in searches if not search.done]:
+            askers = defaultdict(list)
+            for group, search in searches:
+                askers[group, search.request].append(search)
+            requests = [(group, same[0]) for (group, _), same in askers.items()]
+            # Requests whose sums would not fit in a task's memory wait for the next pass.
+            room = np.searchsorted(np.cumsum([self._sum_bytes(group) for group, _ in requests]), MAX_BYTES_PER_PASS)
+            for same, total in zip(askers.values(), self._totals(requests[: max(1, room)])):
+                for search in same:
+                    search.advance(total)
+
+    def _sum_bytes(self, group: int) -> int:
+        return 8 * (self._widths[group] + 3) ** 2
+
+    def _totals(self, requests: Sequence[tuple[int, NewtonSearch]]) -> list[np.ndarray]:
+        """One pass. The tasks' sums are merged on the cluster until what remains is small enough to fetch."""
+        widths, by_group = self._widths, defaultdict(list)
+        for number, (group, search) in enumerate(requests):
+            by_group[group].append((number, search.objective, search.path))
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = defaultdict(float)
+            for group, block, part in (row.values() for batch in batches for row in batch.to_pylist()):
+                if group in by_group:
+                    sample = Sample(*pickle.loads(block))
+                    matrix = sample.points.dense(widths[group])
+                    for number, objective, path in by_group[group]:
+                        sums[number, part] += loss_sums(matrix, sample, objective, path)
+            for (number, part), total in sums.items():
+                yield pa.record_batch({"request": [number], "part": [part], "sums": [total.tobytes()]})
+
+        def merge(rows: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(part) for part in sorted(rows["sums"].to_pylist()))
+            return rows.slice(0, 1).set_column(2, "sums", pa.array([total.tobytes()]))
+
+        sums, parts = self._blocks.mapInArrow(measure, _SUM_SCHEMA), self._parts
+        bytes_per_part = sum(self._sum_bytes(group) for group, _ in requests)
+        while parts > 1 and parts * bytes_per_part > MAX_COLLECTED_BYTES:
+            coarser = sums.withColumn("part", F.expr(f"part div {FAN_IN}"))
+            sums, parts = coarser.groupBy("request", "part").applyInArrow(merge, _SUM_SCHEMA), math.ceil(parts / FAN_IN)
+        totals = [0.0] * len(requests)
+        for number, _, part in sorted(sums.collect()):
+            totals[number] = totals[number] + np.frombuffer(part)
+        return totals
 
 
 def _cut_blocks(sample: Sample, width: int) -> list[Sample]:
-    step = max(256, CELLS_PER_BLOCK // (width + 1))
+    step = max(1024, CELLS_PER_BLOCK // (width + 1))
     return [sample.take(slice(start, start + step)) for start in range(0, len(sample.labels), step)]
-
-
-def _pack(encoded: DataFrame, widths: Mapping[int, int]) -> DataFrame:
-    """One row per block of a group's rows, so that later passes move bytes instead of converting values."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sample, groups = Sample.of(batch), np.asarray(batch["group"])
-            for group in np.unique(groups).tolist():
-                own = sample.take(groups == group)
-                own = own._replace(codes=own.codes.astype(np.min_scalar_type(-1 - widths[group])))
-                packed = [pickle.dumps(tuple(block)) for block in _cut_blocks(own, widths[group])]
-                yield pa.record_batch({"group": [group] * len(packed), "block": packed})
-
-    return encoded.mapInArrow(pack, "group bigint, block binary").withColumn("part", F.spark_partition_id())
-
-
-def _partial_sums(blocks: DataFrame, running: Mapping[tuple, NewtonSearch], widths: Mapping[int, int]) -> DataFrame:
-    """One row of ``loss_sums`` per task, group and running model."""
-    requests = defaultdict(list)
-    for (group, model), search in running.items():
-        requests[group].append((model, search.objective, search.path))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
-        for group, block, part in (row.values() for batch in batches for row in batch.to_pylist()):
-            sample, designs = Sample(*pickle.loads(block)), {}
-            for model, objective, path in requests[group]:
-                if objective.holdout not in designs:
-                    fitting = sample.without_fold(objective.holdout)
-                    designs = {objective.holdout: (fitting.points.dense(widths[group]), fitting.labels)}
-                sums[group, model, part] += loss_sums(*designs[objective.holdout], objective, path)
-        for (group, model, part), total in sums.items():
-            yield pa.record_batch({"group": [group], "model": [model], "part": [part], "sums": [total.tobytes()]})
-
-    return blocks.mapInArrow(measure, _SUM_SCHEMA)
-
-
-def _add_up(sums: DataFrame, parts: int, bytes_per_part: int) -> dict[tuple, np.ndarray]:
-    """Totals by (group, model). Parts are merged on the cluster until what remains is small enough to fetch."""
-
-    def merge(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part) for part in sorted(rows["sums"].to_pylist()))
-        return rows.slice(0, 1).set_column(3, "sums", pa.array([total.tobytes()]))
-
-    while parts > 1 and parts * bytes_per_part > MAX_COLLECTED_BYTES:
-        coarser = sums.withColumn("part", F.expr(f"part div {FAN_IN}"))
-        sums, parts = coarser.groupBy("group", "model", "part").applyInArrow(merge, _SUM_SCHEMA), math.ceil(parts / FAN_IN)
-    totals = defaultdict(float)
-    for group, model, _, part in sorted(sums.collect()):
-        totals[group, model] += np.frombuffer(part)
-    return dict(totals)

@@ -13,9 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from rarefit.features import Features
 from rarefit.functions.chance import DEFAULT_SEED, uniform
-from rarefit.functions.values import constant
+from rarefit.functions.values import array_sql, constant
 from rarefit.models.cells import CellTree, Extents
 from rarefit.models.nearest import Block, Matches, nearest
 from rarefit.models.points import Points
@@ -27,6 +30,7 @@ MATCH_SCHEMA = "query bigint, squared double, neighbour_id bigint, label int"
 CELL_ROWS = 4096
 SAMPLED_PER_CELL = 128
 MAX_SAMPLED_ROWS = 1 << 20
+MIN_SAMPLED_COPIES = 16
 ROWS_PER_MEETING = 1 << 15
 
 
@@ -44,16 +48,14 @@ def scan_for_queries(training: DataFrame, queries: pa.Table, k: int) -> DataFram
     return training.mapInArrow(scan, MATCH_SCHEMA)
 
 
-def search_cells(training: DataFrame, queries: DataFrame, k: int, exact: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def search_cells(training: DataFrame, queries: DataFrame, features: Features, k: int, exact: int) -> DataFrame:
     """Join two large sides through cells of feature space; a query's ``exact`` nearest rows are always found.
 
     A query first meets its own cell, which bounds how far those neighbours can be. It is then sent to just
     the cells that reach within that bound. Their number stays about level as the tables grow.
     """
     context = training.sparkSession.sparkContext
-    copies = Window.partitionBy(F.xxhash64("numbers", "codes"), "numbers", "codes").orderBy("neighbour_id")
-    distinct = checkpoint(training.withColumn("_copy", F.row_number().over(copies)).where(f"_copy <= {k}").drop("_copy"))
-    tree, parts = _learn_cells(distinct, k, cell_rows)
+    training, tree, parts = _learn_cells(training, k)
     shared_tree = context.broadcast(tuple(tree))
     part_count = constant(parts.tolist(), "array<int>")[F.col("cell")]
 
@@ -68,9 +70,9 @@ def search_cells(training: DataFrame, queries: DataFrame, k: int, exact: int, ce
 
     blocks, at_home = run_concurrently(
         training.sparkSession,
-        [lambda: checkpoint(_pack_cells(with_home(distinct, "neighbour_id"), k)), lambda: checkpoint(with_home(queries, "query"))],
+        [lambda: checkpoint(_pack_cells(with_home(training, "neighbour_id"), k)), lambda: checkpoint(with_home(queries, "query"))],
     )
-    shared_extents = context.broadcast(tuple(_cell_extents(blocks, tree)))
+    shared_extents = context.broadcast(tuple(_cell_extents(blocks, tree, features)))
 
     def choose_cells(visitors: pa.Table, block: Block) -> pa.Table:
         points = Points.of(visitors)
@@ -89,34 +91,51 @@ def search_cells(training: DataFrame, queries: DataFrame, k: int, exact: int, ce
     return _meet(probes.withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1))), blocks, parts, match, MATCH_SCHEMA)
 
 
-def _learn_cells(training: DataFrame, k: int, cell_rows: int) -> tuple[CellTree, np.ndarray]:
-    """The cells, from a sample of bounded size, and into how many parts each must be cut to fit a task."""
-    size = max(1, training.count())
-    share = min(1.0, SAMPLED_PER_CELL / cell_rows, MAX_SAMPLED_ROWS / size)
-    sample = training.where(uniform(DEFAULT_SEED, "cells", "neighbour_id") < share).toArrow().sort_by("neighbour_id")
-    tree = CellTree.learn(Points.of(sample), cell_rows * share, min_leaf_size=max(8, k))
-    return tree, np.maximum(1, np.ceil(tree.sampled / share / ROWS_PER_MEETING)).astype(int)
+def _learn_cells(training: DataFrame, k: int) -> tuple[DataFrame, CellTree, np.ndarray]:
+    """From a sample of bounded size: the rows worth searching, their cells, and each cell's number of parts.
+
+    Equal rows cannot be split between cells, but only their ``k`` lowest ids can be anyone's neighbour. So
+    where the sample shows a large group of copies, the other copies are left out.
+    """
+    share = min(1.0, SAMPLED_PER_CELL / CELL_ROWS, MAX_SAMPLED_ROWS / max(1, training.count()))
+    digest = F.xxhash64("numbers", "codes")
+    sampled = training.where(uniform(DEFAULT_SEED, "cells", "neighbour_id") < share).withColumn("digest", digest).toArrow()
+    digests, firsts, copies = np.unique(sampled["digest"], return_index=True, return_counts=True)
+    if crowded := digests[copies >= MIN_SAMPLED_COPIES].tolist():
+        is_crowded = F.expr(f"xxhash64(numbers, codes) IN ({', '.join(f'{value}L' for value in crowded)})")
+        copy_no = F.row_number().over(Window.partitionBy(digest, "numbers", "codes").orderBy("neighbour_id"))
+        thinned = training.where(is_crowded).withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy")
+        training = training.where(~is_crowded).union(thinned)
+    tree = CellTree.learn(Points.of(sampled).take(firsts), CELL_ROWS * share, min_leaf_size=max(8, k))
+    uncrowded = Points.of(sampled).take(~np.isin(sampled["digest"], crowded))
+    sizes = np.bincount(tree.home_cells(uncrowded), minlength=len(tree.axis)) / share
+    return training, tree, np.maximum(1, np.ceil(sizes / ROWS_PER_MEETING)).astype(int)
 
 
 def _pack_cells(routed: DataFrame, k: int) -> DataFrame:
-    """One row per part of a cell: its training rows as one block, and what they span."""
+    """One row per part of a cell: its training rows as one block, and their ``Extents``."""
 
     def pack(rows: pa.Table) -> pa.Table:
-        block, extents = Block.of(rows, k), Extents.of(Points.of(rows))
-        head = rows.select(["cell", "part"]).slice(0, 1)
-        return head.append_column("block", [[pickle.dumps(tuple(block))]]).append_column("extents", [[pickle.dumps(tuple(extents))]])
+        low, high, levels = Extents.of(Points.of(rows))
+        packed = {"block": [pickle.dumps(tuple(Block.of(rows, k)))], "low": [low], "high": [high], "levels": [levels.view(np.int64)]}
+        return pa.table({"cell": rows["cell"][:1], "part": rows["part"][:1], **packed})
 
-    spread = routed.repartition(task_count(routed.sparkSession), "cell", "part")
-    return spread.groupBy("cell", "part").applyInArrow(pack, "cell int, part int, block binary, extents binary")
+    schema = "cell int, part int, block binary, low array<double>, high array<double>, levels array<bigint>"
+    return routed.repartition(task_count(routed.sparkSession), "cell", "part").groupBy("cell", "part").applyInArrow(pack, schema)
 
 
-def _cell_extents(blocks: DataFrame, tree: CellTree) -> Extents:
-    def merge(parts: pa.Table) -> pa.Table:
-        merged = Extents.around([pickle.loads(part) for part in parts["extents"].to_pylist()])
-        return parts.slice(0, 1).set_column(1, "extents", [[pickle.dumps(tuple(merged))]])
-
-    cells = blocks.select("cell", "extents").groupBy("cell").applyInArrow(merge, "cell int, extents binary")
-    return tree.extents({cell: Extents(*pickle.loads(extents)) for cell, extents in cells.collect()})
+def _cell_extents(blocks: DataFrame, tree: CellTree, features: Features) -> Extents:
+    numeric, categorical = range(len(features.numeric)), range(len(features.categorical))
+    cells = blocks.groupBy("cell").agg(
+        F.expr(array_sql((f"min(low[{slot}])" for slot in numeric), "double")),
+        F.expr(array_sql((f"max(high[{slot}])" for slot in numeric), "double")),
+        F.expr(array_sql((f"bit_or(levels[{slot}])" for slot in categorical), "bigint")),
+    )
+    spans = {
+        cell: Extents(np.array(low), np.array(high), np.array(levels, np.int64).view(np.uint64))
+        for cell, low, high, levels in cells.collect()
+    }
+    return tree.extents(spans)
 
 
 def _meet(
@@ -130,9 +149,10 @@ def _meet(
     tasks, place = task_count(visitors.sparkSession), ("cell", "part", "lane")
     guests = visitors.withColumn("lane", F.pmod(F.xxhash64("query"), lanes).cast("int"))
     hosts = blocks.where(lanes > 0).select("cell", "part", "block", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def meet(guests: pa.Table, host: pa.Table) -> pa.Table:
-        return work(guests, Block(*pickle.loads(host["block"][0].as_py())))
+        return work(guests, Block(*pickle.loads(host["block"][0].as_py()))) if guests.num_rows else nothing
 
-    sides = (side.repartition(tasks, *place).groupBy(*place) for side in (guests, hosts))
-    return next(sides).cogroup(next(sides)).applyInArrow(meet, schema)
+    guest_groups, host_groups = (side.repartition(tasks, *place).groupBy(*place) for side in (guests, hosts))
+    return guest_groups.cogroup(host_groups).applyInArrow(meet, schema)

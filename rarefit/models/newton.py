@@ -9,11 +9,13 @@ intercept leaves directions that only the penalty bends.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
+from rarefit.models.samples import Sample
+
 MAX_PASSES = 300
 SHARPENING = 0.25
 TOLERANCES = {"logistic": 1e-13, "hinge": 1e-4}
@@ -40,6 +42,10 @@ class Objective:
         if self.loss not in ("logistic", "hinge") or self.penalty not in ("l2", "l1", "none") or not self.c > 0:
             raise ValueError(f"unsupported objective: loss {self.loss!r}, penalty {self.penalty!r}, c {self.c}")
 
+    @property
+    def stop_at(self) -> float:
+        return self.tolerance or TOLERANCES[self.loss]
+
     def penalty_at(self, coefficients: np.ndarray) -> float:
         weights = coefficients[:-1]
         return {"l2": weights @ weights / 2, "l1": np.abs(weights).sum(), "none": 0.0}[self.penalty]
@@ -52,15 +58,30 @@ class Trial(NamedTuple):
     softness: float
 
 
-def loss_sums(matrix: np.ndarray, labels: np.ndarray, objective: Objective, path: Sequence[Trial]) -> np.ndarray:
-    """At the last trial of ``path``, in one vector: smoothed loss, exact loss, duality gap, gradient and Hessian."""
-    sign, weight = 2.0 * labels - 1, np.take(objective.class_weights, labels)
+class LinearFit(NamedTuple):
+    """Feature weights followed by the intercept, the objective that they reach, and held-out hits by label."""
+
+    coefficients: np.ndarray
+    objective: float
+    held_out_hits: np.ndarray
+
+
+def loss_sums(matrix: np.ndarray, rows: Sample, objective: Objective, path: Sequence[Trial]) -> np.ndarray:
+    """Sums at the last trial of ``path`` over rows with the dense features ``matrix``, in one vector.
+
+    It holds the rightly classified held-out rows of each label, then the fitting rows' smoothed loss, exact
+    loss, duality gap, gradient and Hessian.
+    """
+    labels, held_out = rows.labels, rows.folds == (-1 if objective.holdout is None else objective.holdout)
+    sign, weight = 2.0 * labels - 1, np.take(objective.class_weights, labels) * ~held_out
+    margins = np.stack([trial.coefficients for trial in path]) @ matrix.T
     if objective.loss == "hinge":
-        losses, slope, bend = _hinge_terms(sign * (np.stack([trial.coefficients for trial in path]) @ matrix.T), path)
+        losses, slope, bend = _hinge_terms(sign * margins, path)
     else:
-        losses, slope, bend = _logistic_terms(sign * (matrix @ path[-1].coefficients), np.take(objective.smoothing, labels))
+        losses, slope, bend = _logistic_terms(sign * margins[-1], np.take(objective.smoothing, labels))
+    hits = np.bincount(labels[held_out & ((margins[-1] > 0) == labels)], minlength=2)
     rooted = matrix * np.sqrt(weight * bend)[:, None]
-    return np.concatenate([np.stack(losses) @ weight, (weight * slope * sign) @ matrix, (rooted.T @ rooted).ravel()])
+    return np.concatenate([hits, np.stack(losses) @ weight, (weight * slope * sign) @ matrix, (rooted.T @ rooted).ravel()])
 
 
 def _logistic_terms(margins: np.ndarray, smoothing: np.ndarray) -> tuple[tuple, np.ndarray, np.ndarray]:
@@ -89,51 +110,60 @@ def _hinge_terms(margins: np.ndarray, path: Sequence[Trial]) -> tuple[tuple, np.
 
 
 class NewtonSearch:
-    """One model's search: total ``loss_sums`` for ``path``, call ``advance``, and repeat until ``done``.
-
-    ``coefficients`` end with the intercept, and ``value`` is the exact objective that they reach.
-    """
+    """One model's search: total ``loss_sums`` for ``path``, call ``advance``, and repeat until ``done``."""
 
     def __init__(self, objective: Objective, width: int):
         self.objective = objective
-        self.coefficients = np.zeros(width + 1)
-        self.path = [Trial(self.coefficients, 1.0)]
-        self.value = np.inf
+        self.fit = LinearFit(np.zeros(width + 1), np.inf, np.zeros(2))
+        self.path = [Trial(self.fit.coefficients, 1.0)]
         self.passes = 0
         self.done = False
         self._smooth_value = np.inf
         self._promised = 0.0
 
+    def branch(self, objective: Objective) -> NewtonSearch:
+        """A search for another objective with the same loss, which starts where this one has got to."""
+        search = NewtonSearch(objective, len(self.fit.coefficients) - 1)
+        search.path = list(self.path)
+        return search
+
+    @property
+    def request(self) -> tuple:
+        """Equal for searches that need the same sums; the penalty and its strength play no part in those."""
+        unpenalized = replace(self.objective, c=1.0, penalty="none", tolerance=None)
+        return unpenalized, *((trial.coefficients.tobytes(), trial.softness) for trial in self.path)
+
     def advance(self, totals: np.ndarray) -> None:
         self.passes += 1
         if self.passes > MAX_PASSES or not np.isfinite(totals).all():
             raise ArithmeticError(f"the fit does not converge: {self.objective}")
-        totals = self.objective.c * totals
-        (smooth_loss, loss, gap), (here, softness) = totals[:3], self.path[-1]
+        here, softness = self.path[-1]
+        smooth_loss, loss, gap = self.objective.c * totals[2:5]
+        derivatives = self.objective.c * totals[5:].reshape(-1, len(here))
         penalty = self.objective.penalty_at(here)
         excess = smooth_loss + penalty - self._smooth_value
         if excess > -1e-4 * self._promised + 1e-12 * smooth_loss:
             self._retreat(excess)
             return
 
-        self.coefficients, self._smooth_value, self.value = here, smooth_loss + penalty, float(loss + penalty)
-        derivatives = totals[3:].reshape(-1, len(here))
+        self.fit, self._smooth_value = LinearFit(here, float(loss + penalty), totals[:2].copy()), smooth_loss + penalty
         target = self._model_minimum(derivatives[0], derivatives[1:])
         self._promised = derivatives[0] @ (here - target) + penalty - self.objective.penalty_at(target)
-        tolerance = self.objective.tolerance or TOLERANCES[self.objective.loss]
-        self.done = gap + self._promised <= tolerance * self.value
+        self.done = gap + self._promised <= self.objective.stop_at * self.fit.objective
         self.path.append(Trial(target, softness * SHARPENING if self._promised < gap else softness))
+        if self.objective.loss != "hinge":
+            del self.path[:-1]
 
     def _retreat(self, excess: float) -> None:
         """The step went too far: shorten it to the low point of a parabola through both ends."""
         share = np.clip(self._promised / (2 * (excess + self._promised)), 0.05, 0.5)
         target, softness = self.path.pop()
-        self.path.append(Trial(self.coefficients + share * (target - self.coefficients), softness))
+        self.path.append(Trial(share * target + (1 - share) * self.fit.coefficients, softness))
         self._promised *= share
 
     def _model_minimum(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Where the penalty plus the loss's quadratic model is lowest. A trace of damping keeps it unique."""
-        here = self.coefficients
+        here = self.fit.coefficients
         penalized = np.arange(len(here)) < len(here) - 1
         hessian = hessian + np.eye(len(here)) * (1e-13 * hessian.trace() + 1e-12)
         if self.objective.penalty == "l1":

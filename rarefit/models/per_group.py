@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
-from rarefit.functions.values import exact_deviation, exact_mean, quoted, text_sql
-from rarefit.models.linear import fit_in_task, run_passes
+from rarefit.functions.values import array_sql, deviation_sql, mean_sql, quoted, text_sql
+from rarefit.models.linear import PackedRows, fit_in_task
 from rarefit.models.newton import NewtonSearch, Objective
 from rarefit.models.samples import Sample
-from rarefit.operators.joins import join_lookup
+from rarefit.operators.joins import SaltedLookup
 from rarefit.runtime import small_table, task_count
 from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import Outputs
@@ -68,13 +68,13 @@ def fit_per_group(
 
 
 def _profile_groups(rows: DataFrame, features: Features) -> DataFrame:
-    levels = (F.expr(f"sort_array(collect_set({quoted(name)}))") for name in features.categorical)
+    levels = (f"sort_array(collect_set({quoted(name)}))" for name in features.categorical)
     profiles = rows.groupBy("group").agg(
         F.expr("count_if(label = 0) AS negatives"),
         F.expr("count_if(label = 1) AS positives"),
-        F.array(*map(exact_mean, features.numeric)).cast("array<double>").alias("centers"),
-        F.array(*map(exact_deviation, features.numeric)).cast("array<double>").alias("deviations"),
-        F.array(*levels).cast("array<array<string>>").alias("levels"),
+        F.expr(f"{array_sql(map(mean_sql, features.numeric), 'double')} AS centers"),
+        F.expr(f"{array_sql(map(deviation_sql, features.numeric), 'double')} AS deviations"),
+        F.expr(f"{array_sql(levels, 'array<string>')} AS levels"),
     )
     names = [f"array({text_sql(name)})" for name in features.numeric] + [
         f"transform(levels[{slot}], level -> concat({text_sql(name)}, '_', level))"
@@ -85,20 +85,18 @@ def _profile_groups(rows: DataFrame, features: Features) -> DataFrame:
 
 
 def _encode_by_profile(rows: DataFrame, profiles: DataFrame, features: Features) -> DataFrame:
-    numbers = [
+    numbers = (
         f"({quoted(name)} - centers[{slot}]) / if(deviations[{slot}] = 0, 1, deviations[{slot}])"
         for slot, name in enumerate(features.numeric)
-    ]
-    codes = [
-        f"coalesce(offsets[{slot}] + array_position(levels[{slot}], {quoted(name)}), 0) - 1"
-        for slot, name in enumerate(features.categorical)
-    ]
-    offsets = F.expr("transform(levels, (_, slot) -> size(flatten(slice(levels, 1, slot))))")
-    lookup = profiles.drop("feature_names").withColumn("offsets", offsets)
-    return join_lookup(rows, lookup, "group", spread_by="_row").selectExpr(
+    )
+    lookups = """transform(levels, (own, slot) ->
+        map_from_arrays(own, transform(own, (level, place) -> size(flatten(slice(levels, 1, slot))) + place)))"""
+    values = array_sql(map(quoted, features.categorical), "string")
+    lookup = profiles.withColumn("lookups", F.expr(lookups)).drop("feature_names", "levels")
+    return SaltedLookup(rows, "group", spread_by="_row").join(rows, lookup).selectExpr(
         *("group", "negatives", "positives", "width", "label"),
-        f"cast(array({', '.join(numbers)}) AS array<double>) AS numbers",
-        f"cast(array({', '.join(codes)}) AS array<int>) AS codes",
+        f"{array_sql(numbers, 'double')} AS numbers",
+        f"zip_with({values}, lookups, (value, lookup) -> coalesce(lookup[value], -1)) AS codes",
     )
 
 
@@ -115,8 +113,10 @@ def _fit_large(encoded: DataFrame, profiles: DataFrame, objective_for: Objective
         encoded = scratch.write_table("rows", encoded, partition_by=["wave"])
     for number in range(waves):
         members = profiles.where(wave == number).select("group", "width", "negatives", "positives").collect()
-        searches = {group: [NewtonSearch(objective_for(*sizes), width)] for group, width, *sizes in members}
-        run_passes(encoded.where(f"wave = {number}").repartition(task_count(spark)).sortWithinPartitions("group"), searches)
-        fits = [(group, search.coefficients.tolist(), search.value) for group, (search,) in searches.items()]
+        searches = [(group, NewtonSearch(objective_for(*sizes), width)) for group, width, *sizes in members]
+        spread = encoded.where(f"wave = {number}").repartition(task_count(spark)).sortWithinPartitions("group")
+        with PackedRows(spread, {member["group"]: member["width"] for member in members}) as packed:
+            packed.finish(searches)
+        fits = [(group, search.fit.coefficients.tolist(), search.fit.objective) for group, search in searches]
         scratch.write_table(f"fits/wave={number}", small_table(spark, fits, _FIT_SCHEMA))
     return [scratch.read_table("fits", _FIT_SCHEMA).drop("wave")]

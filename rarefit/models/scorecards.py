@@ -70,14 +70,17 @@ class Scorecards:
         self._feature_nos = [[feature_nos.get(source) for source in sources] for sources in inputs]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, features: Features) -> Scorecards:
-        """Read the tables ``linear_models`` and ``model_terms`` of a folder."""
+    def load(cls, spark: SparkSession, folder: str, features: Features | None = None) -> Scorecards:
+        """Read a folder's ``linear_models`` and ``model_terms``. By default, features are the columns they name."""
         tables = (read_table(spark, folder, name) for name in ("linear_models", "model_terms"))
         heads, lines = run_concurrently(spark, [partial(collect_bounded, rows, MAX_TERMS, "terms") for rows in tables])
         by_model = defaultdict(lambda: {"terms": [], "weights": []})
         for line in sorted(lines, key=lambda line: line["feature"]):
             by_model[line["model_id"]]["terms"].append(Term(*(line[field] for field in Term._fields)))
             by_model[line["model_id"]]["weights"].append(line["weight"])
+        if features is None:
+            is_numeric = dict(sorted((line["column_name"], line["level_name"] is None) for line in lines))
+            features = Features(tuple(is_numeric), tuple(filter(is_numeric.get, is_numeric)))
         heads.sort(key=lambda head: head["model_id"])
         return cls(features, [Scorecard(**head, **by_model[head["model_id"]]) for head in heads])
 
@@ -104,13 +107,10 @@ class Scorecards:
         """One row per encoded row and model, with ``model_id``, ``margin``, ``prediction`` and ``probability``.
 
         The three outputs are null where a numeric or the margin is not finite. ``only`` may give, per row,
-        the array of positions in ``cards`` to apply.
+        the position in ``cards`` of the one model to apply.
         """
         cards = constant([self._compiled(*pair) for pair in zip(self.cards, self._feature_nos)], f"array<{_CARD_TYPE}>")
-        if only is None:
-            paired = encoded.withColumn("_card", F.explode(cards))
-        else:
-            paired = encoded.withColumn("_card", F.explode(only)).withColumn("_card", cards[F.col("_card")])
+        paired = encoded.withColumn("_card", F.explode(cards) if only is None else cards[only])
         summands = [
             "_card.intercept",
             *(

@@ -114,16 +114,11 @@ def fold_sizes(rows: DataFrame, folds: int) -> np.ndarray:
     return sizes
 
 
-def fold_scores(predicted: DataFrame, candidates: int, folds: int, balanced: bool = False) -> np.ndarray:
-    """Accuracy by ``candidate_no`` and ``fold``, or the mean of both recalls. A null prediction is wrong."""
-    counts = np.zeros((2, candidates, folds, 2))
-    tallies = predicted.groupBy("candidate_no", "fold", "label").agg(F.expr("count_if(prediction = label)"), F.count("*"))
-    for candidate_no, fold, label, *tally in tallies.collect():
-        counts[:, candidate_no, fold, label] = tally
-    correct, total = counts if balanced else counts.sum(axis=3, keepdims=True)
-    if not total.all():
-        raise ValueError(f"every one of the {folds} folds needs rows" + " of both classes" * balanced)
-    return (correct / total).mean(axis=2)
+def fold_scores(hits: np.ndarray, sizes: np.ndarray, balanced: bool = False) -> np.ndarray:
+    """From right predictions by candidate, fold and label: each fold's accuracy, or its mean of both recalls."""
+    if not (sizes if balanced else sizes.sum(axis=1)).all():
+        raise ValueError(f"every one of the {len(sizes)} folds needs rows{' of both classes' if balanced else ''}")
+    return (hits / sizes).mean(axis=2) if balanced else hits.sum(axis=2) / sizes.sum(axis=1)
 
 
 def search_knn(rows: DataFrame, key: str, features: Features, candidates: Sequence[KnnParams], folds: int) -> Search:
@@ -139,8 +134,11 @@ def search_knn(rows: DataFrame, key: str, features: Features, candidates: Sequen
     voted = reduce(DataFrame.union, run_concurrently(rows.sparkSession, joins)).select(
         "fold", "label", F.posexplode(votes).alias("candidate_no", "probability")
     )
-    predicted = voted.withColumn("prediction", voted_class(F.col("probability")))
-    return Search(candidates, fold_scores(predicted, len(candidates), folds))
+    is_right = voted_class(F.col("probability")).eqNullSafe(F.col("label"))
+    scores = np.zeros((len(candidates), folds))
+    for candidate_no, fold, accuracy in voted.groupBy("candidate_no", "fold").agg(F.avg(is_right.cast("int"))).collect():
+        scores[candidate_no, fold] = accuracy
+    return Search(candidates, scores)
 
 
 class LinearSearch:
@@ -152,11 +150,10 @@ class LinearSearch:
     def __init__(
         self, rows: DataFrame, encoder: Encoder, kind: str, candidates: Sequence[LinearParams], folds: int, refit: bool = False
     ):
-        self._rows, self._features, self._candidates, self._folds = rows, encoder.features, candidates, folds
-        sizes = fold_sizes(rows, folds)
-        self._class_sizes = sizes.sum(axis=0).tolist()
-        objectives = [
-            Objective(
+        self._rows, self._encoder, self._kind, self._candidates = rows, encoder, kind, candidates
+        self._sizes = sizes = fold_sizes(rows, folds)
+        objectives = {
+            (number, fold): Objective(
                 LOSSES[kind],
                 candidate.c,
                 candidate.penalty,
@@ -164,32 +161,29 @@ class LinearSearch:
                 holdout=fold,
                 tolerance=None if fold is None else FOLD_TOLERANCES[kind],
             )
-            for fold in [*range(folds), *[None] * refit]
-            for candidate in candidates
-        ]
-        fits = fit_linear(encoder.encode(rows, "label", "fold"), encoder.width, objectives, int(sizes.sum()))
-        self._cards = [Scorecard.fitted(number, kind, encoder, fit.coefficients) for number, fit in enumerate(fits)]
-
-    def out_of_fold(self, candidate_nos: range) -> DataFrame:
-        """Every row's ``margin`` and ``prediction`` under the given candidates' fits that left its fold out."""
-        count = len(self._candidates)
-        cards = Scorecards(self._features, self._cards[: count * self._folds])
-        chosen = F.expr(f"sequence(fold * {count} + {candidate_nos[0]}, fold * {count} + {candidate_nos[-1]})")
-        predicted = cards.predict(cards.encoder.encode(self._rows, "label", "fold"), only=chosen)
-        return predicted.withColumn("candidate_no", F.col("model_id") % count)
+            for number, candidate in enumerate(candidates)
+            for fold in [None] * refit + list(range(folds))
+        }
+        encoded = encoder.encode(rows, "label", "fold")
+        self._fits = dict(zip(objectives, fit_linear(encoded, encoder.width, list(objectives.values()), sizes.sum())))
 
     def scores(self, balanced: bool = False) -> Search:
-        count = len(self._candidates)
-        return Search(self._candidates, fold_scores(self.out_of_fold(range(count)), count, self._folds, balanced))
+        folds = range(len(self._sizes))
+        hits = [[self._fits[number, fold].held_out_hits for fold in folds] for number in range(len(self._candidates))]
+        return Search(self._candidates, fold_scores(np.array(hits), self._sizes, balanced))
 
     def refitted(self, candidate_no: int) -> Scorecards:
         """A candidate as fitted to all rows. An SVM gets a sigmoid calibrated on its out-of-fold margins."""
-        card = self._cards[len(self._candidates) * self._folds + candidate_no]
-        if card.model_kind == "svm":
-            margins = self.out_of_fold(range(candidate_no, candidate_no + 1))
-            sigmoid_a, sigmoid_b = fit_sigmoid(margins, self._class_sizes)
+        card = self._scorecard(candidate_no, None)
+        if self._kind == "svm":
+            by_fold = Scorecards(self._encoder.features, [self._scorecard(candidate_no, f) for f in range(len(self._sizes))])
+            margins = by_fold.predict(by_fold.encoder.encode(self._rows, "label", "fold"), only=F.col("fold"))
+            sigmoid_a, sigmoid_b = fit_sigmoid(margins, self._sizes.sum(axis=0).tolist())
             card = replace(card, sigmoid_a=sigmoid_a, sigmoid_b=sigmoid_b)
-        return Scorecards(self._features, [replace(card, model_id=0)])
+        return Scorecards(self._encoder.features, [card])
+
+    def _scorecard(self, candidate_no: int, fold: int | None) -> Scorecard:
+        return Scorecard.fitted(fold or 0, self._kind, self._encoder, self._fits[candidate_no, fold].coefficients)
 
 
 def search_forests(

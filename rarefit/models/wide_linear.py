@@ -1,0 +1,64 @@
+"""Logistic regressions with thousands of features, fitted by MLlib on sparse vectors.
+
+There is no such way out for the SVM: on one-hot features MLlib's solver can stop several percent above the
+minimum, so a model that wide is refused.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rarefit.models.newton import LinearFit, Objective
+
+MAX_ITERATIONS = 1000
+
+
+def with_sparse_vectors(encoded: DataFrame, indicators: int, name: str = "features") -> DataFrame:
+    """Replace ``numbers`` and ``codes`` with the vector ``name``, which stores only what is not 0."""
+    vectors = encoded.withColumns({"numbers": array_to_vector("numbers"), "codes": F.col("codes").cast("array<string>")})
+    if not indicators:
+        return vectors.withColumnRenamed("numbers", name).drop("codes")
+    counter = CountVectorizerModel.from_vocabulary([str(code) for code in range(indicators)], "codes", "indicators")
+    assembler = VectorAssembler(inputCols=["numbers", "indicators"], outputCol=name)
+    return assembler.transform(counter.transform(vectors)).drop("numbers", "codes", "indicators")
+
+
+def fit_wide(encoded: DataFrame, width: int, objectives: Sequence[Objective]) -> list[LinearFit]:
+    if any(objective.loss != "logistic" or any(objective.smoothing) for objective in objectives):
+        raise ValueError(f"only a logistic regression can have {width:,} features; merge rare levels or drop a column")
+    vectors = with_sparse_vectors(encoded, width - len(encoded.first()["numbers"])).persist()
+    try:
+        return [_fit_one(vectors, objective) for objective in objectives]
+    finally:
+        vectors.unpersist()
+
+
+def _fit_one(vectors: DataFrame, objective: Objective) -> LinearFit:
+    is_held_out = F.lit(False) if objective.holdout is None else F.col("fold") == objective.holdout
+    weighted = vectors.withColumn("weight", F.lit(list(objective.class_weights))[F.col("label")])
+    fitting = weighted.where(~is_held_out)
+    # MLlib minimizes the mean loss, so the penalty is divided by the total weight.
+    strength = (objective.penalty != "none") / (objective.c * fitting.agg(F.sum("weight")).first()[0])
+    model = LogisticRegression(
+        regParam=strength,
+        elasticNetParam=float(objective.penalty == "l1"),
+        weightCol="weight",
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=objective.stop_at,
+    ).fit(fitting)
+
+    scored = model.transform(weighted).withColumn("signed", (2 * F.col("label") - 1) * vector_to_array("rawPrediction")[1])
+    total_loss, *hits = scored.agg(
+        F.sum(F.when(~is_held_out, F.expr("weight * (greatest(0, -signed) + log1p(exp(-abs(signed))))"))),
+        *(F.count_if(is_held_out & F.expr(f"label = {label} AND prediction = {label}")) for label in (0, 1)),
+    ).first()
+    coefficients = np.append(model.coefficients.toArray(), model.intercept)
+    return LinearFit(coefficients, float(objective.c * total_loss + objective.penalty_at(coefficients)), np.array(hits))

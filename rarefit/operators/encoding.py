@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
-from rarefit.functions.values import constant, exact_deviation, exact_mean, finite_or_null, quoted, spread_of, text_sql
+from rarefit.functions.values import array_sql, constant, exact_deviation, exact_mean, finite_or_null, quoted, spread_of, text_sql
 from rarefit.operators.profiling import name_of_column, scaling_statistics, stacked_levels
 from rarefit.runtime import collect_bounded, small_table
 
@@ -25,6 +25,11 @@ ENCODED = ("numbers", "codes")
 MAX_FEATURES = 100_000
 TERM_SCHEMA = "feature_no int, feature string, column_name string, level_name string, center double, spread double"
 
+# With more indicators than this, an expression for each would outgrow the largest method that the JVM compiles.
+MAX_UNROLLED_INDICATORS = 64
+
+_IS_UNSEEN = "value IS NOT NULL AND lookup[value] IS NULL"
+
 
 class Term(NamedTuple):
     """One encoded feature: a standardized numeric, or the indicator of ``level_name``."""
@@ -46,9 +51,9 @@ class Encoder:
     levels: tuple[tuple[str, ...], ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Features, levels_from: DataFrame | None = None) -> Encoder:
-        """Learn scaling from ``rows``, and levels from ``levels_from`` or else from ``rows`` too."""
-        levels = stacked_levels(rows if levels_from is None else levels_from, features.categorical).distinct()
+    def fit(cls, rows: DataFrame, features: Features) -> Encoder:
+        """Learn from ``rows``: each numeric from its finite values, and every distinct non-null level."""
+        levels = stacked_levels(rows, features.categorical).distinct()
         terms = levels.select(name_of_column(features.categorical), "level_name")
         if features.numeric:
             scaling = scaling_statistics(rows, features.numeric).selectExpr("column_name", "mean AS center", "spread")
@@ -111,19 +116,18 @@ class Encoder:
             f"(double({quoted(name)}) - double('{center!r}')) / double('{spread!r}')"
             for name, center, spread in zip(self.features.numeric, self.centers, self.spreads)
         )
-        return F.expr(f"array({', '.join(scaled)})" if self.centers else "array_repeat(0D, 0)")
+        return F.expr(array_sql(scaled, "double"))
 
     def codes(self) -> Column:
-        lookups = (f"coalesce({lookup}, -1)" for lookup in self._lookups())
-        return F.expr(f"array({', '.join(lookups)})" if self.levels else "array_repeat(0, 0)")
+        return self._per_categorical("coalesce(lookup[value], -1)")
 
     def unseen_columns(self) -> Column:
         """The categorical columns, in table order, whose value is neither null nor a level."""
-        names = (f"if({unseen}, {text_sql(name)}, NULL)" for name, unseen in zip(self.features.categorical, self._unseen()))
-        return F.expr(f"array_compact(array({', '.join(['string(NULL)', *names])}))")
+        names = constant(self.features.categorical, "array<string>")
+        return F.array_compact(F.zip_with(self._per_categorical(_IS_UNSEEN), names, lambda unseen, name: F.when(unseen, name)))
 
     def has_unseen(self) -> Column:
-        return F.expr(" OR ".join(self._unseen()) or "false")
+        return F.array_contains(self._per_categorical(_IS_UNSEEN), True)
 
     def status(self) -> Column:
         """'bad_number' if a numeric is not finite, else 'unseen_level' if a value is no level, else 'ok'."""
@@ -133,13 +137,16 @@ class Encoder:
         """The columns ``keep`` beside ``numbers`` and ``codes``."""
         return rows.select(*keep, self.numbers().alias("numbers"), self.codes().alias("codes"))
 
-    def indicators(self) -> Column:
+    def indicators(self, data_type: str = "int") -> Column:
         """All indicators as one array, from ``codes``."""
-        return F.expr(f"cast(array({', '.join(self._indicator_sql('int'))}) AS array<int>)")
+        if self.indicator_count <= MAX_UNROLLED_INDICATORS:
+            return F.expr(array_sql(self._indicator_sql(data_type), data_type))
+        slots = constant([slot for slot, levels in enumerate(self.levels) for _ in levels], "array<int>")
+        return F.transform(slots, lambda slot, code: (F.col("codes")[slot] == code).cast(data_type))
 
     def dense(self) -> Column:
         """All encoded features as one array, from ``numbers`` and ``codes``."""
-        return F.expr(f"concat(numbers, cast(array({', '.join(self._indicator_sql('double'))}) AS array<double>))")
+        return F.concat("numbers", self.indicators("double"))
 
     def active_names(self) -> Column:
         """The names of the indicators that are 1, from ``codes``."""
@@ -168,17 +175,18 @@ class Encoder:
             for code in range(first, end)
         ]
 
-    def _lookups(self) -> list[str]:
-        """Per categorical column, SQL for its value's code; null for a null or unseen value."""
-        lookups = []
-        for name, levels, first in zip(self.features.categorical, self.levels, self.offsets):
-            pairs = ", ".join(f"{text_sql(level)}, {code}" for code, level in enumerate(levels, first))
-            lookups.append(f"try_element_at(map({pairs}), {quoted(name)})" if levels else "int(NULL)")
-        return lookups
+    def _per_categorical(self, sql: str) -> Column:
+        """An array of ``sql`` over each categorical's ``value`` and its ``lookup`` from level to code.
 
-    def _unseen(self) -> list[str]:
-        pairs = zip(self.features.categorical, self._lookups())
-        return [f"({quoted(name)} IS NOT NULL AND {lookup} IS NULL)" for name, lookup in pairs]
+        This is one loop. Spelled out per column, it would grow Spark's generated method past the size that
+        the JVM compiles.
+        """
+        lookups = (
+            f"map({', '.join(f'{text_sql(level)}, {code}' for code, level in enumerate(levels, first))})"
+            for levels, first in zip(self.levels, self.offsets)
+        )
+        values = array_sql(map(quoted, self.features.categorical), "string")
+        return F.expr(f"zip_with({values}, {array_sql(lookups, 'map<string, int>')}, (value, lookup) -> {sql})")
 
 
 def standardize(rows: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -240,7 +248,7 @@ def _against_each_fold(summaries: DataFrame, folds: int) -> DataFrame:
 
 
 def _pooled_scaling(rows: DataFrame, names: Sequence[str], folds: int) -> DataFrame:
-    values = f"array({', '.join(f'double({quoted(name)})' for name in names)})"
+    values = array_sql(map(quoted, names), "double")
     moments = (
         rows.selectExpr("fold", f"posexplode({values}) AS (column_no, value)")
         .groupBy("fold", "column_no")

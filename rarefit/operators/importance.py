@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefit.functions.chance import DEFAULT_SEED
+from rarefit.functions.values import array_sql
 from rarefit.operators.encoding import ENCODED, Encoder
 from rarefit.operators.sampling import with_donors
 from rarefit.runtime import small_table
@@ -102,8 +103,8 @@ def _variants(paired: DataFrame, encoder: Encoder, names: Sequence[str], per_ind
         "label",
         f"if(swapped = {_BASELINE}, 1, -1) AS sign",
         f"if(swapped = {_BASELINE}, changed, array(swapped)) AS counts_for",
-        f"cast(array({', '.join(numbers)}) AS array<double>) AS numbers",
-        f"cast(array({', '.join(codes)}) AS array<int>) AS codes",
+        f"{array_sql(numbers, 'double')} AS numbers",
+        f"{array_sql(codes, 'int')} AS codes",
     )
 
 

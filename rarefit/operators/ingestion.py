@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import encode_label, quoted
-from rarefit.operators.joins import join_lookup
+from rarefit.operators.joins import SaltedLookup
 from rarefit.operators.validation import unusable_reason
+from rarefit.sources import csv_lines
 from rarefit.sources.commits import CommittedTable, KeyedTable
-from rarefit.sources.csv_lines import LINE_KEY, distinct_lines, is_data, is_header, parse_lines, readable_headers
+from rarefit.sources.csv_lines import LINE_KEY
 from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import Outputs
 
@@ -39,32 +40,15 @@ class LineLoader:
 
     def load(self, lines: DataFrame) -> None:
         """Load the lines that the table does not have yet."""
-        number, fresh = self._table.next_number(), distinct_lines(lines)
+        number, fresh = self._table.next_number(), csv_lines.distinct_lines(lines)
         if number:
             fresh = fresh.join(self._table.read(), list(LINE_KEY), "anti")
-        self.load_fresh(fresh, number)
+        self._file(fresh, number, csv_lines.file_lookup(lines))
 
-    def load_fresh(self, lines: DataFrame, number: int) -> None:
-        """Load, as commit ``number``, lines that are distinct and in no earlier commit."""
+    def load_batch(self, lines: DataFrame, number: int) -> None:
+        """Load batch ``number`` of a stream that delivers every line once."""
         lines = checkpoint(lines)
-        data, headers = lines.where(is_data()), readable_headers(lines)
-        if number:
-            waiting = self._with_status("waiting").select(*lines.columns)
-            data = data.unionByName(join_lookup(waiting, headers.select("file_id"), "file_id", spread_by="line_no"))
-            headers = headers.union(readable_headers(self._with_status("header")))
-
-        parsed = parse_lines(data, headers, {self._outcome: "string", **self._features.types})
-        judged = parsed.withColumn("label", encode_label(self._outcome)).withColumn(
-            "reason", F.coalesce("reason", unusable_reason(self._features))
-        )
-        filed = judged.withColumns(
-            {
-                "status": F.expr("CASE WHEN reason IS NULL THEN 'loaded' WHEN reason = 'no_header' THEN 'waiting' ELSE 'quarantined' END"),
-                "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
-            }
-        )
-        others = lines.where(~is_data()).withColumn("status", F.when(is_header(), "header").otherwise("blank"))
-        self._table.append(filed.unionByName(others, allowMissingColumns=True), number)
+        self._file(lines, number, csv_lines.file_lookup(lines))
 
     def forms(self) -> DataFrame:
         """The usable forms: ``file_id``, ``line_no``, a 0/1 ``label`` and the features."""
@@ -84,14 +68,37 @@ class LineLoader:
             F.expr("count_if(status = 'loaded' AND label = 1) AS positives"),
         )
 
+    def _file(self, fresh: DataFrame, number: int, by_file: SaltedLookup) -> None:
+        is_data, headers = csv_lines.is_data(), csv_lines.readable_headers(fresh)
+        filed = self._judge(fresh.where(is_data), headers.union(self._known_headers()), by_file)
+        if number:
+            waiting = self._with_status("waiting")
+            by_waiting_file = csv_lines.file_lookup(waiting)
+            filed = filed.union(self._judge(by_waiting_file.join(waiting, headers, "semi"), headers, by_waiting_file))
+        others = fresh.where(~is_data).withColumn("status", F.when(csv_lines.is_header(), "header").otherwise("blank"))
+        self._table.append(filed.unionByName(others, allowMissingColumns=True), number)
+
+    def _judge(self, data: DataFrame, headers: DataFrame, by_file: SaltedLookup) -> DataFrame:
+        parsed = csv_lines.parse_lines(data, headers, {self._outcome: "string", **self._features.types}, by_file)
+        labelled = parsed.withColumn("label", encode_label(self._outcome))
+        judged = labelled.withColumn("reason", F.coalesce("reason", unusable_reason(self._features)))
+        status = "CASE WHEN reason IS NULL THEN 'loaded' WHEN reason = 'no_header' THEN 'waiting' ELSE 'quarantined' END"
+        return csv_lines.with_rejected_text_only(judged).withColumn("status", F.expr(status))
+
     def _with_status(self, status: str) -> DataFrame:
         return self._table.read().where(F.col("status") == status)
 
+    def _known_headers(self) -> DataFrame:
+        return csv_lines.readable_headers(self._with_status("header"))
+
     def _current(self) -> DataFrame:
-        """Every line once: a line that waited for its header has been filed again since that came."""
-        headed = readable_headers(self._with_status("header")).select("file_id", F.lit(True).alias("headed"))
-        waiting = join_lookup(self._with_status("waiting"), headed, "file_id", spread_by="line_no", how="left")
-        return self._table.read().where("status != 'waiting'").unionByName(waiting.where("headed IS NULL").drop("headed"))
+        """Every line once. A line that waited was filed again by the later load that brought its header."""
+        lines = self._table.read()
+        if self._table.next_number() < 2:
+            return lines
+        waiting = self._with_status("waiting")
+        still_waiting = csv_lines.file_lookup(waiting).join(waiting, self._known_headers(), "anti")
+        return lines.where("status != 'waiting'").unionByName(still_waiting)
 
 
 def version_order() -> Column:

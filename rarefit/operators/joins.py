@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarefit.functions.values import constant
 from rarefit.runtime import task_count
 
 HOT_SHARE = 0.01
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per ``key``; ``how`` is 'inner' or 'left'.
+class SaltedLookup:
+    """Joins on an integer ``key`` that spread its hot values over all tasks by the column ``spread_by``.
 
-    A one-pass sketch names at most 100 keys, among them all that hold over 1% of ``rows``. Their rows are
-    salted by ``spread_by`` and their lookup rows copied to every salt. Milder skew is left to adaptive
-    execution, which also decides, from measured sizes, whether a side is small enough to broadcast.
+    A one-pass sketch of ``rows`` names at most 100 keys, among them all that hold over 1% of the rows. Milder
+    skew is left to adaptive execution, which also decides, from measured sizes, whether to broadcast a side.
     """
-    sketch = rows.select(key).where(F.col(key).isNotNull()).freqItems([key], HOT_SHARE)
-    hot_keys = constant(sketch.first()[0], sketch.dtypes[0][1])
-    is_hot = F.array_contains(hot_keys, F.col(key))
-    salts = task_count(rows.sparkSession)
-
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+        hot_keys = rows.select(key).where(f"{key} IS NOT NULL").freqItems([key], HOT_SHARE).first()[0]
+        is_hot = f"{key} IN ({', '.join(map(str, sorted(hot_keys))) or 'NULL'})"
+        salts = task_count(rows.sparkSession)
+        self._key = key
+        self._salt = F.expr(f"if({key} IS NULL OR {is_hot}, pmod(hash({spread_by}), {salts}), 0)")
+        self._every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An 'inner', 'left', 'semi' or 'anti' join of the sketched rows, or of some of them, to ``lookup``."""
+        salted, copied = rows.withColumn("_salt", self._salt), lookup.withColumn("_salt", self._every_salt)
+        return salted.join(copied, [self._key, "_salt"], how).drop("_salt")

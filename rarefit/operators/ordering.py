@@ -10,11 +10,13 @@ input more than once, so it must give the same rows each time.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +46,15 @@ def range_cuts(rows: DataFrame, name: str) -> list:
 
 def with_range_bucket(rows: DataFrame, name: str, cuts: Sequence) -> DataFrame:
     """Add the bucket column: how many ``cuts`` lie at or below the value, found by binary search."""
-    is_text = dict(rows.dtypes)[name] == "string"
-    rows = rows.withColumns({"_cuts": constant(cuts, "array<string>" if is_text else "array<double>"), BUCKET: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn(BUCKET, F.expr(f"{BUCKET} + if(get(_cuts, {BUCKET} + {step - 1}) <= {name}, {step}, 0)"))
-    return rows.drop("_cuts")
+    if not cuts:
+        return rows.withColumn(BUCKET, F.lit(0))
+    if isinstance(cuts[0], str):
+        edges = constant(cuts, "array<string>")
+        steps = constant([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
+        passed = F.reduce(steps, F.lit(0), lambda n, step: F.when(F.get(edges, n + step - 1) <= F.col(name), n + step).otherwise(n))
+        return rows.withColumn(BUCKET, passed)
+    bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=name, outputCol=BUCKET).transform(rows)
+    return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("int"))
 
 
 def running_totals(
@@ -144,10 +149,11 @@ class ClassOrder:
         """The rows with ``stratum`` and ``position``; only those in the given (class, positions) if any."""
         rows, wanted = self._rows, "true"
         if spans is not None:
-            spans = [(stratum, span[0], span[-1]) for stratum, span in spans if span]
-            cells = (f"_cell BETWEEN {self._cell(c, first)} AND {self._cell(c, last)}" for c, first, last in spans)
-            places = (f"(stratum = {c} AND position BETWEEN {first} AND {last})" for c, first, last in spans)
-            rows, wanted = rows.where(" OR ".join(cells) or "false"), " OR ".join(places) or "false"
+            needed, places = np.zeros(len(self._starts), bool), ["false"]
+            for stratum, first, last in ((stratum, span[0], span[-1]) for stratum, span in spans if span):
+                needed[self._cell(stratum, first) : self._cell(stratum, last) + 1] = True
+                places.append(f"(stratum = {stratum} AND position BETWEEN {first} AND {last})")
+            rows, wanted = rows.where(constant(needed.tolist(), "array<boolean>")[F.col("_cell")]), " OR ".join(places)
         start = constant(self._starts.tolist(), "array<bigint>")[F.col("_cell")]
         place = F.row_number().over(Window.partitionBy("_cell").orderBy(*self._order))
         stratum = F.expr(f"int(_cell div {self._buckets})")
@@ -161,14 +167,15 @@ class ClassOrder:
         """
         spans = [(c, range(p, p + 1)) for c, positions in starts.items() for p in positions if p < self.sizes[c]]
         edges = self.numbered(spans).select("stratum", "position", *self._order)
-        types = [field.dataType for field in edges.schema[2:]]
         keys = {row[:2]: row[2:] for row in edges.collect()}
-        own_key = F.struct(*self._order)
-        reached = (
-            (self._stratum == c) & (own_key >= F.struct(*(F.lit(v).cast(t) for v, t in zip(keys[c, span[0]], types))))
-            for c, span in spans
-        )
+        reached = ((self._stratum == c) & self._at_or_after(keys[c, span[0]]) for c, span in spans)
         return reduce(operator.add, (condition.cast("int") for condition in reached), F.lit(0))
 
+    def _at_or_after(self, key: Sequence) -> Column:
+        condition = self._order[-1] >= key[-1]
+        for column, value in zip(self._order[-2::-1], key[-2::-1]):
+            condition = (column > value) | ((column == value) & condition)
+        return condition
+
     def _cell(self, stratum: int, position: int) -> int:
         return stratum * self._buckets + int(np.searchsorted(self._ends[stratum], position, side="right"))

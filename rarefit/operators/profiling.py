@@ -5,35 +5,37 @@ Each profile is one scan with map-side aggregation, so a dominant site or level
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import (
-    column,
+    array_sql,
     constant,
-    exact_deviation,
-    exact_mean,
+    deviation_sql,
     finite_or_null,
+    mean_sql,
+    nan_as_null_sql,
     quoted,
     spread_of,
+    text_sql,
 )
 from rarefit.operators.ordering import number_rows, range_cuts, with_range_bucket
 from rarefit.runtime import small_table
 from rarefit.sources.folders import checkpoint
 
 
-def per_column(rows: DataFrame, names: Sequence[str], summarize: Callable[[str], list[Column]]) -> DataFrame:
-    """One row per ``column_name`` with the aggregates of ``summarize``, also when ``rows`` is empty."""
-    summaries = (F.struct(F.lit(name).alias("column_name"), *summarize(name)) for name in names)
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+def per_column(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per ``column_name`` with its SQL list of ``aggregates``, also when ``rows`` is empty."""
+    summaries = (f"struct({text_sql(name)} AS column_name, {listed})" for name, listed in aggregates.items())
+    return rows.selectExpr(f"array({', '.join(summaries)}) AS summaries").selectExpr("inline(summaries)")
 
 
 def stacked_levels(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null value of the text columns ``names``: ``column_no`` among them and ``level_name``."""
-    values = f"cast(array({', '.join(map(quoted, names))}) AS array<string>)"
+    values = array_sql(map(quoted, names), "string")
     return rows.selectExpr(*keep, f"posexplode({values}) AS (column_no, level_name)").where("level_name IS NOT NULL")
 
 
@@ -66,13 +68,8 @@ def column_roles(rows: DataFrame, label: str, excluded: Collection[str]) -> Data
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per column, the table's rows and those whose value is null or NaN."""
-    types = dict(rows.dtypes)
-
-    def counts(name: str) -> list[Column]:
-        value = f"nanvl({quoted(name)}, NULL)" if types[name] in ("float", "double") else quoted(name)
-        return [F.expr("count(*) AS total_rows"), F.expr(f"count(*) - count({value}) AS missing")]
-
-    return per_column(rows, rows.columns, counts)
+    counts = "count(*) AS total_rows, count(*) - count({}) AS missing"
+    return per_column(rows, {name: counts.format(nan_as_null_sql(name, kind)) for name, kind in rows.dtypes})
 
 
 def _label_counts() -> list[Column]:
@@ -112,10 +109,9 @@ def level_prevalence(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def scaling_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, mean, population deviation and ``spread`` of each column's own finite values. Works on streams too."""
-
-    def statistics(name: str) -> list[Column]:
-        count = F.count(column(name)).alias("value_count")
-        return [count, exact_mean(name).alias("mean"), exact_deviation(name).alias("deviation")]
-
-    finite = rows.select(*(finite_or_null(name).alias(name) for name in names))
-    return per_column(finite, names, statistics).withColumn("spread", spread_of(F.col("deviation")))
+    statistics = {
+        name: f"count({quoted(name)}) AS value_count, {mean_sql(name)} AS mean, {deviation_sql(name)} AS deviation"
+        for name in names
+    }
+    finite = rows.withColumns({name: finite_or_null(name) for name in names})
+    return per_column(finite, statistics).withColumn("spread", spread_of(F.col("deviation")))

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from rarefit.functions.chance import DEFAULT_SEED, ticket, uniform
 from rarefit.functions.values import quoted
 from rarefit.operators.ordering import BUCKET, ClassOrder, number_rows, range_cuts, with_range_bucket
+from rarefit.runtime import task_count
 
 TEST_SHARE = 0.2
 DRAWS_PER_CLASS = 1000
 FOLDS = 5
+SPOT_CHECK_ROWS = 10
 COPIES_PER_TASK = 1 << 16
 
 
@@ -205,4 +207,7 @@ def with_donors(
     everyone = range(order.sizes[0])
     receivers = order.numbered([(repeats, everyone)]).select("position", "_own")
     donors = order.numbered((line, everyone) for line in range(repeats)).select("position", "stratum", "donor")
-    return donors.join(receivers, "position").select(F.col("stratum").alias("repeat_no"), "_own.*", "donor")
+    # Both sides are as large as the table, and what follows is heavy, so the pairs stay spread over all tasks.
+    tasks = task_count(rows.sparkSession)
+    pairs = donors.repartition(tasks, "position").join(receivers.repartition(tasks, "position").hint("merge"), "position")
+    return pairs.select(F.col("stratum").alias("repeat_no"), "_own.*", "donor")

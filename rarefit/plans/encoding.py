@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefit.features import Features
 from rarefit.functions.values import constant
 from rarefit.operators.encoding import Encoder, fold_terms, standardize
 from rarefit.operators.profiling import scaling_statistics
@@ -13,8 +12,6 @@ from rarefit.operators.sampling import FOLDS, with_folds
 from rarefit.sources.outputs import Outputs
 from rarefit.sources.tables import FEATURES, distinct_events, read_table, usable_forms
 
-_CATEGORICALS = Features(FEATURES.categorical, numeric=())
-
 
 def one_hot_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every form's numerics and 0/1 indicators, with levels from the whole survey, and its active indicators.
@@ -23,7 +20,7 @@ def one_hot_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     its column's name there.
     """
     survey = read_table(spark, data_dir, "survey_responses")
-    encoder = Encoder.fit(survey, _CATEGORICALS)
+    encoder = Encoder.fit(survey, FEATURES.categorical_only())
     kept = ("row_id", *FEATURES.numeric)
     encoded = encoder.encode(survey, *kept)
     wide = encoder.widen(encoded, *kept)
@@ -36,8 +33,9 @@ def one_hot_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def one_hot_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """New forms' indicators under the training panel's levels; null, with the columns named, if a level is unseen."""
-    encoder = Encoder.fit(read_table(spark, data_dir, "training_panel"), _CATEGORICALS)
-    encoded = encoder.encode(distinct_events(spark, data_dir), "event_id", encoder.unseen_columns().alias("unseen_columns"))
+    encoder = Encoder.fit(read_table(spark, data_dir, "training_panel"), FEATURES.categorical_only())
+    events = distinct_events(spark, data_dir, FEATURES.categorical)
+    encoded = encoder.encode(events, "event_id", encoder.unseen_columns().alias("unseen_columns"))
     indicators = F.when(F.size("unseen_columns") == 0, encoder.indicators())
     return encoded.select("event_id", "unseen_columns", indicators.alias("indicators"))
 
@@ -49,7 +47,7 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """New forms' numeric answers, standardized by the survey's statistics."""
-    events = distinct_events(spark, data_dir).select("event_id", *FEATURES.numeric)
+    events = distinct_events(spark, data_dir, FEATURES.numeric)
     return standardize(events, scaler_fit(spark, data_dir))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rarefit.functions.values import exact_deviation, exact_mean
 from rarefit.operators import auc_estimates, metrics, roc
 from rarefit.operators.evaluation import evaluate, evaluate_subgroups
-from rarefit.operators.joins import join_lookup
+from rarefit.operators.joins import SaltedLookup
 from rarefit.operators.searches import SCORE_DECIMALS
-from rarefit.sources.outputs import Outputs
+from rarefit.sources.outputs import CLASSIFICATION_REPORT, Outputs
 from rarefit.sources.tables import fold_runs, holdout_runs, read_table
 
 _RUN = ("run_id",)
@@ -32,8 +32,12 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = read_table(spark, data_dir, "run_scores")
-    return join_lookup(scores, holdout_runs(spark, data_dir).select("run_id"), "run_id", spread_by="score_id")
+    return read_table(spark, data_dir, "run_scores").join(holdout_runs(spark, data_dir), "run_id", "semi")
+
+
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's share of right predictions."""
+    return _cells(spark, data_dir).select("run_id", *metrics.measures("scored_rows", "accuracy"))
 
 
 def accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +59,13 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(_cells(spark, data_dir), _RUN)
 
 
+def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every run's classification report as a CSV file of its own, and return what those files hold."""
+    outputs, reports = Outputs.of(spark, out_dir, "reports"), classification_report(spark, data_dir)
+    outputs.write_report(CLASSIFICATION_REPORT, reports, per=_RUN)
+    return outputs.read_report(CLASSIFICATION_REPORT, reports.schema)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's exact ROC curve, without the points that only repeat the next step."""
     return roc.curve_points(roc.curve_steps(_tallies(spark, data_dir), _RUN), _RUN)
@@ -65,6 +76,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.auc(_steps(spark, data_dir), _RUN)
 
 
+def auc_trapezoid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points on every run's thinned ROC curve and the trapezoid area under them, which thinning must not change."""
+    return roc.trapezoid_area(roc_curve(spark, data_dir), _RUN)
+
+
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's AUC to within 0.002, without sorting the log."""
     return auc_estimates.sketched_auc(read_table(spark, data_dir, "run_scores"), _RUN)
@@ -107,7 +123,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout run's cells, accuracy and AUC by sex, age band, race and site, to show whom it fails."""
     people = read_table(spark, data_dir, "survey_responses").select("row_id", *SUBGROUP_COLUMNS)
-    scored = join_lookup(_holdout_scores(spark, data_dir), people, "row_id", spread_by="score_id")
+    scores = _holdout_scores(spark, data_dir)
+    scored = SaltedLookup(scores, "row_id", spread_by="score_id").join(scores, people)
     return evaluate_subgroups(scored, _RUN, SUBGROUP_COLUMNS)
 
 

@@ -29,6 +29,10 @@ _STEPS = f"""(
     QUALIFY positives > 0 AND negatives > 0
 )"""
 
+ACCURACIES = f"""
+SELECT run_id, count(*) AS scored_rows, avg((label = prediction)::INT) AS accuracy FROM {CLASSIFIED} GROUP BY run_id
+"""
+
 LEADERBOARD = f"""
 SELECT *, row_number() OVER (ORDER BY round(balanced_accuracy, 12) DESC NULLS LAST, run_id)::INT AS rank_no
 FROM (
@@ -78,6 +82,10 @@ UNION ALL SELECT DISTINCT run_id, 0, NULL, 0, 0 FROM corners
 
 ROC_AUC = rank_sum_auc(_RANKABLE, "run_id")
 
+CURVE_AREAS = f"""
+SELECT run_id, count(*) AS points, auc AS area FROM ({ROC_CURVE}) JOIN ({ROC_AUC}) USING (run_id) GROUP BY ALL
+"""
+
 GRIDDED_CURVES = f"""
 SELECT run_id, grid_index::INT AS grid_index, grid_index / 99 AS fpr,
     if(grid_index = 0, 0, max(

@@ -22,9 +22,10 @@ def csv_scan_typed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The other data lines go, with their text and reason, to the table ``rejected_lines``.
     """
-    lines = checkpoint(csv_lines.distinct_lines(read_table(spark, data_dir, "survey_lines")))
-    headers = csv_lines.readable_headers(lines)
-    parsed = checkpoint(csv_lines.parse_lines(lines.where(csv_lines.is_data()), headers, ANSWER_TYPES))
+    delivered = read_table(spark, data_dir, "survey_lines")
+    lines, by_file = csv_lines.distinct_lines(delivered), csv_lines.file_lookup(delivered)
+    parsed = csv_lines.parse_lines(lines.where(csv_lines.is_data()), csv_lines.readable_headers(lines), ANSWER_TYPES, by_file)
+    parsed = checkpoint(csv_lines.with_rejected_text_only(parsed))
     rejected = parsed.where("reason IS NOT NULL").select(*csv_lines.LINE_KEY, "line_text", "reason")
     Outputs.of(spark, out_dir, "typed-scan").write_table("rejected_lines", rejected)
     return parsed.where("reason IS NULL").select(*csv_lines.LINE_KEY, *ANSWERS)

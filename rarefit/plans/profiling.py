@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.operators import profiling
-from rarefit.operators.validation import with_failures
+from rarefit.operators.validation import split_by_codebook
 from rarefit.sources.outputs import Outputs
 from rarefit.sources.tables import ANSWERS, FEATURES, OUTCOME, read_as_stored, read_table, with_label
 
@@ -45,8 +45,6 @@ def validate_responses(spark: SparkSession, data_dir: str, out_dir: str | None =
     Forms without such answers go to the table ``clean``, the others with their failures to ``quarantine``.
     """
     survey = read_table(spark, data_dir, "survey_responses")
-    checked = with_failures(survey, read_table(spark, data_dir, "codebook"), ANSWERS)
-    _, quarantine = Outputs.of(spark, out_dir, "validation").write_tables(
-        {"clean": checked.where("size(failures) = 0").drop("failures"), "quarantine": checked.where("size(failures) > 0")}
-    )
+    clean, failed = split_by_codebook(survey, read_table(spark, data_dir, "codebook"), ANSWERS)
+    _, quarantine = Outputs.of(spark, out_dir, "validation").write_tables({"clean": clean, "quarantine": failed})
     return quarantine.select("row_id", F.inline("failures"))

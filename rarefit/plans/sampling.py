@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.operators import sampling
-from rarefit.operators.joins import join_lookup
-from rarefit.sources.folders import checkpoint
+from rarefit.operators.joins import SaltedLookup
 from rarefit.sources.outputs import Outputs
-from rarefit.sources.tables import ANSWERS, FEATURES, labelled_forms, read_table
+from rarefit.sources.tables import ANSWERS, FEATURES, OUTCOME, labelled_forms, read_table
 
 _MEMBER = ("row_id", "label", *FEATURES.names)
 
 
+def class_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the forms with the rare outcome. The filter reaches the scan, which reads two columns."""
+    return read_table(spark, data_dir, "survey_responses").where(F.col(OUTCOME) == "Yes").select("row_id")
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random 80/20 split of the labelled forms, with exact sizes and equal class shares on both sides."""
     return sampling.stratified_split(labelled_forms(spark, data_dir).select("row_id", "label"), ["row_id"])
@@ -37,7 +41,8 @@ def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten distinct random forms for a spot check."""
-    chosen = sampling.sample_exactly(read_table(spark, data_dir, "survey_responses"), ["row_id"], 10)
+    survey = read_table(spark, data_dir, "survey_responses")
+    chosen = sampling.sample_exactly(survey, ["row_id"], sampling.SPOT_CHECK_ROWS)
     return chosen.selectExpr("int(sample_no) AS draw_no", "row_id", *ANSWERS)
 
 
@@ -73,7 +78,7 @@ def union_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The survey answers behind every logged score. Entries that find no form go to the table ``not_found``."""
     wanted = read_table(spark, data_dir, "run_scores").select("score_id", "run_id", "row_id")
-    survey = read_table(spark, data_dir, "survey_responses").select("row_id", F.lit(True).alias("found"), *ANSWERS)
-    looked_up = checkpoint(join_lookup(wanted, survey, "row_id", spread_by="score_id", how="left"))
-    Outputs.of(spark, out_dir, "lookup").write_table("not_found", looked_up.where("found IS NULL").select(*wanted.columns))
-    return looked_up.where("found").select(*wanted.columns, *ANSWERS)
+    survey = read_table(spark, data_dir, "survey_responses").select("row_id", *ANSWERS)
+    by_form = SaltedLookup(wanted, "row_id", spread_by="score_id")
+    Outputs.of(spark, out_dir, "lookup").write_table("not_found", by_form.join(wanted, survey, "anti"))
+    return by_form.join(wanted, survey).select(*wanted.columns, *ANSWERS)

@@ -4,6 +4,8 @@ from rarefit.sources.tables_sql import ANSWER_COLUMNS, LABEL, folded
 
 _LABELLED = f"(SELECT row_id, {LABEL} AS label FROM survey_responses WHERE label IS NOT NULL)"
 
+POSITIVE_IDS = f"SELECT row_id FROM {_LABELLED} WHERE label = 1"
+
 STRATIFIED_FOLDS = f"SELECT * FROM {folded(_LABELLED, 'row_id')}"
 
 LINED_UP_CLASSES = """

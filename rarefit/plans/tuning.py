@@ -16,7 +16,7 @@ from rarefit.runtime import on_every_core, run_concurrently
 from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import Outputs
 from rarefit.sources.progress import Progress, fingerprint
-from rarefit.sources.tables import ANSWERS, FEATURES, OUTCOME, distinct_events, fold_runs, read_table, usable_forms
+from rarefit.sources.tables import ANSWERS, APPENDED_NAMES, FEATURES, fold_runs, read_table, usable_forms
 
 _AS_ACCURACIES = {"fold_scores": "fold_accuracies", "mean_score": "mean_accuracy"}
 
@@ -56,14 +56,10 @@ def refit_best_and_score(spark: SparkSession, data_dir: str, out_dir: str | None
     best = _search_neighbours(spark, data_dir).best
     model = KnnClassifier(panel_index(spark, data_dir, best.k), best.weights)
     form = ("event_id", "row_id", *ANSWERS)
-    scored = model.score(on_every_core(distinct_events(spark, data_dir)), *form).select(
-        *form,
-        F.lit(best.k).alias("k"),
-        F.lit(best.weights).alias("weights"),
-        F.col("prediction").alias(f"predicted_{OUTCOME}"),
-        F.col("probability").alias(f"probability_{OUTCOME}"),
-    )
-    return Outputs.of(spark, out_dir, "refit").write_table("scored_events", scored)
+    events = read_table(spark, data_dir, "intake_events").dropDuplicates(["event_id"])
+    winner = (F.lit(best.k).alias("k"), F.lit(best.weights).alias("weights"))
+    scored = model.score(on_every_core(events), *form).select(*form, *winner, "prediction", "probability")
+    return Outputs.of(spark, out_dir, "refit").write_table("scored_events", scored.withColumnsRenamed(APPENDED_NAMES))
 
 
 def _search_linear(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

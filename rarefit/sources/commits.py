@@ -1,7 +1,8 @@
 """Parquet tables that jobs add to over time, safe against stops and replays. Each has one writer at a time.
 
 A write goes to a new folder and counts once its mark exists. A stopped write is therefore invisible, a
-replayed one is skipped, and nothing that a reader may be using is ever overwritten.
+replayed one is skipped, and no file is ever overwritten. A writer removes its own commits once the table has
+been replaced twice since. Those of earlier runs are left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rarefit.sources.folders import list_names, touch
+from rarefit.sources.folders import list_names, remove_own, touch
 from rarefit.sources.outputs import Outputs
 
 MAX_PENDING_UPSERTS = 32
@@ -27,6 +28,7 @@ class CommittedTable:
         self._folder = outputs.path(name)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._own_commits: list[str] = []
 
     def next_number(self) -> int:
         marks = self._marks()
@@ -36,10 +38,15 @@ class CommittedTable:
         self._commit(rows, number, "part")
 
     def replace(self, rows: DataFrame, number: int) -> None:
+        outgoing, _ = self._live_commits()
         self._commit(rows, number, "whole")
+        while outgoing and self._own_commits and self._own_commits[0] < outgoing[0]:
+            name = self._own_commits.pop(0)
+            remove_own(self._spark, f"{self._folder}/_marks/{name}")
+            remove_own(self._spark, f"{self._folder}/commit={name}")
 
     def read(self) -> DataFrame:
-        """The table as of now. Later commits do not change the DataFrame."""
+        """The table as of now; later commits do not show in the DataFrame."""
         whole, parts = self._live_commits()
         return self._scan(whole + parts).select(*self._schema.names)
 
@@ -51,6 +58,7 @@ class CommittedTable:
         name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.select(*self._schema.names).write.partitionBy(*self._partition_by).parquet(f"{self._folder}/commit={name}")
         touch(self._spark, f"{self._folder}/_marks/{name}")
+        self._own_commits.append(name)
 
     def _marks(self) -> list[str]:
         return list_names(self._spark, f"{self._folder}/_marks")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 READ_OPTIONS = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 
+FIRST_ROWS = 100
+
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what ``Outputs.write_csv`` wrote. Only an empty field is missing; the text NA is a value."""
@@ -45,17 +48,14 @@ def read_csv(
 
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """The narrowest of bigint, double and string that holds every value of each text column, in one pass."""
-    if not names:
-        return {}
-    widths = text.agg(*(F.expr(f"max({_width_sql(quoted(name))})") for name in names)).first()
-    return {name: {0: "bigint", 2: "string"}.get(width, "double") for name, width in zip(names, widths)}
-
-
-def _width_sql(value: str) -> str:
-    # A cast that fails costs an exception, so words are told apart by their characters first.
-    return f"""CASE WHEN {value} IS NULL THEN NULL
-        WHEN NOT {value} RLIKE '^ *[-+]?([0-9.][-+0-9.eE]*|inf|Infinity) *$' THEN 2
-        WHEN {value} RLIKE '^ *[-+]?[0-9]+ *$' AND try_cast({value} AS bigint) IS NOT NULL THEN 0
-        WHEN try_cast({value} AS double) IS NOT NULL THEN 1
-        ELSE 2 END"""
+    """The narrowest of bigint, double and string that holds every value of each text column.
+
+    One word proves a column to be text. So the first rows settle most columns, and the pass over all rows
+    parses and tests only the rest.
+    """
+    possible = [(name, data_type) for name in names for data_type in ("double", "bigint")]
+    for rows in (text.limit(FIRST_ROWS), text):
+        if possible:
+            tests = (f"count({quoted(name)}) = count(try_cast({quoted(name)} AS {kind}))" for name, kind in possible)
+            possible = list(compress(possible, rows.selectExpr(*tests).first()))
+    return dict.fromkeys(names, "string") | dict(possible)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.csv_fields import is_integer, is_missing_word, is_number, split_fields
 from rarefit.functions.values import constant, quoted
-from rarefit.operators.joins import join_lookup
+from rarefit.operators.joins import SaltedLookup
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -37,7 +37,12 @@ def readable_headers(lines: DataFrame) -> DataFrame:
     return headers.select("file_id", split_fields(F.col("line_text")).alias("names")).where("names IS NOT NULL")
 
 
-def parse_lines(data: DataFrame, headers: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def file_lookup(lines: DataFrame) -> SaltedLookup:
+    """How these lines meet their files' headers without a long file landing in one task."""
+    return SaltedLookup(lines, "file_id", spread_by="line_no")
+
+
+def parse_lines(data: DataFrame, headers: DataFrame, types: Mapping[str, str], by_file: SaltedLookup) -> DataFrame:
     """Bind distinct data lines to columns by header name; ``types`` maps each to 'string' or 'double'.
 
     Every line comes back, with ``reason`` null if it is accepted, else 'no_header', 'broken_quoting',
@@ -49,9 +54,7 @@ def parse_lines(data: DataFrame, headers: DataFrame, types: Mapping[str, str]) -
         F.size("names").alias("width"),
         F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
     )
-    split = join_lookup(data, layouts, "file_id", spread_by="line_no", how="left").withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
+    split = by_file.join(data, layouts, "left").withColumn("fields", split_fields(F.col("line_text")))
     picked = F.transform("places", lambda place: F.get("fields", place))
     bound = split.withColumn("texts", F.transform(picked, lambda text: F.when(~is_missing_word(text), text)))
 
@@ -70,6 +73,11 @@ def parse_lines(data: DataFrame, headers: DataFrame, types: Mapping[str, str]) -
     return bound.withColumn("reason", reason).selectExpr(*LINE_KEY, "line_text", "reason", *values)
 
 
+def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
+    """Blank the text of accepted lines, which would otherwise double the size of what is stored."""
+    return parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+
+
 def infer_line_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: the lines kept, the missing values and the type that fits all values.
 

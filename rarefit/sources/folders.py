@@ -53,6 +53,12 @@ def touch(spark: SparkSession, file: str) -> None:
     files.create(path, False).close()
 
 
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller created in this run, under a random name of its own."""
+    files, path = _open(spark, location)
+    files.delete(path, True)
+
+
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small text file. It is written under another name first, so no reader sees half of it."""
     files, draft = _open(spark, f"{file}.{uuid.uuid4().hex[:8]}.draft")

@@ -8,10 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rarefit.functions.values import quoted
+from rarefit.functions.values import nan_as_null_sql, quoted
 from rarefit.runtime import run_concurrently, task_count
-from rarefit.sources.csv_files import WRITE_OPTIONS
+from rarefit.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from rarefit.sources.folders import new_folder
 
 
@@ -84,10 +85,7 @@ class Outputs:
 
         Null, NaN and empty text all become an empty field.
         """
-        fields = [
-            f"nanvl({quoted(field)}, NULL) AS {quoted(field)}" if kind in ("float", "double") else quoted(field)
-            for field, kind in rows.dtypes
-        ]
+        fields = (f"{nan_as_null_sql(field, kind)} AS {quoted(field)}" for field, kind in rows.dtypes)
         rows.selectExpr(*fields).write.csv(self.path(name), mode="overwrite", **WRITE_OPTIONS)
         return self.path(name)
 
@@ -98,3 +96,8 @@ class Outputs:
             *per, *(F.col(name).alias(heading) for name, heading in layout.headings.items())
         )
         headed.write.partitionBy(*per).csv(self.path(layout.name), mode="overwrite", **WRITE_OPTIONS)
+
+    def read_report(self, layout: ReportLayout, schema: StructType) -> DataFrame:
+        """A report's files as one table, under the column names and types that it was written from."""
+        options = READ_OPTIONS | {"enforceSchema": True, "multiLine": True, "lineSep": "\n"}
+        return self.spark.read.csv(self.path(layout.name), schema, **options).select(*schema.names)

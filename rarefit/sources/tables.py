@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ FEATURES = Features(
 ANSWERS = (OUTCOME, *FEATURES.names)
 ANSWER_TYPES = {OUTCOME: "string", **FEATURES.types}
 
+# What a model's outputs are called when they are appended to a form.
+APPENDED_NAMES = {"probability": f"probability_{OUTCOME}", "prediction": f"predicted_{OUTCOME}"}
+
 _ANSWER_COLUMNS = ", ".join(f"{name} {data_type}" for name, data_type in ANSWER_TYPES.items())
 
 SCHEMAS = {
@@ -99,9 +103,9 @@ def usable_forms(spark: SparkSession, data_dir: str, name: str = "survey_respons
     return labelled_forms(spark, data_dir, name).where(FEATURES.all_finite())
 
 
-def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every intake event once, however often it was delivered."""
-    return read_table(spark, data_dir, "intake_events").dropDuplicates(["event_id"])
+def distinct_events(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES.names) -> DataFrame:
+    """``event_id`` and ``columns`` of every intake event, once. Redeliveries are exact copies, so no sort is needed."""
+    return read_table(spark, data_dir, "intake_events").selectExpr("event_id", *columns).distinct()
 
 
 def fold_runs(spark: SparkSession, data_dir: str) -> DataFrame:

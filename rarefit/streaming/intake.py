@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefit.functions.values import constant, utc_date
+from rarefit.functions.values import constant, nan_as_null_sql, utc_date
 from rarefit.models.knn import KnnClassifier
 from rarefit.models.scorecards import Scorecards
 from rarefit.operators import metrics
@@ -17,7 +17,7 @@ from rarefit.plans.neighbours import panel_index
 from rarefit.sources.commits import CommittedTable
 from rarefit.sources.csv_lines import LINE_KEY
 from rarefit.sources.outputs import Outputs
-from rarefit.sources.tables import FEATURES, OUTCOME, read_table, stream_table, with_label
+from rarefit.sources.tables import APPENDED_NAMES, FEATURES, OUTCOME, read_table, stream_table, with_label
 from rarefit.streaming.runner import drain, first_deliveries, keep_published, keep_upserted
 
 
@@ -25,7 +25,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """The usable forms on the CSV lines so far. Lines wait in the table ``lines`` until their header arrives."""
     outputs = Outputs.of(spark, out_dir, "line-stream")
     loader = LineLoader(outputs, OUTCOME, FEATURES)
-    drain(first_deliveries(stream_table(spark, data_dir, "survey_lines"), LINE_KEY), "append", outputs, loader.load_fresh)
+    drain(first_deliveries(stream_table(spark, data_dir, "survey_lines"), LINE_KEY), "append", outputs, loader.load_batch)
     return loader.forms()
 
 
@@ -35,12 +35,11 @@ def stream_score_intake(spark: SparkSession, data_dir: str, out_dir: str | None
     The table is partitioned by ``status``, so the events that cannot be scored lie in quarantine beside it.
     """
     outputs, model = Outputs.of(spark, out_dir, "intake-scores"), KnnClassifier(panel_index(spark, data_dir, k=5))
-    names = {"probability": f"probability_{OUTCOME}", "prediction": f"predicted_{OUTCOME}"}
-    schema = "event_id bigint, row_id bigint, status string, {probability} double, {prediction} int".format(**names)
+    schema = "event_id bigint, row_id bigint, status string, {probability} double, {prediction} int".format(**APPENDED_NAMES)
     table = CommittedTable(outputs, "scored_events", schema, partition_by=["status"])
 
     def append(events: DataFrame, number: int) -> None:
-        table.append(model.score(events, "event_id", "row_id").withColumnsRenamed(names), number)
+        table.append(model.score(events, "event_id", "row_id").withColumnsRenamed(APPENDED_NAMES), number)
 
     events = stream_table(spark, data_dir, "intake_events").select("event_id", "row_id", *FEATURES.names)
     drain(first_deliveries(events, ["event_id"]), "append", outputs, append)
@@ -58,7 +57,7 @@ def stream_upsert_scores(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_daily_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The table ``daily_profile``: events, gaps and outcome rate per site and UTC day of answering."""
-    gaps = (f"{f'nanvl({name}, NULL)' if name in FEATURES.numeric else name} IS NULL" for name in FEATURES.names)
+    gaps = (f"{nan_as_null_sql(name, data_type)} IS NULL" for name, data_type in FEATURES.types.items())
     events = with_label(stream_table(spark, data_dir, "intake_events")).select(
         "event_id",
         "site_id",

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rarefit.sources.commits import CommittedTable, KeyedTable
 from rarefit.sources.outputs import Outputs
 
+# Without a watermark the state grows with the keys, so it belongs on disk and not on the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_settings_lock = threading.Lock()
+
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key`` once, however often and however late it is delivered. The state holds the keys alone.
@@ -31,13 +43,28 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 def drain(stream: DataFrame, mode: str, outputs: Outputs, write: Callable[[DataFrame, int], None]) -> None:
     """Pass all input that has arrived to ``write(batch, batch_no)``, carrying on from ``<outputs>/checkpoint``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", outputs.path("checkpoint"))
-    query = writer.foreachBatch(write).trigger(availableNow=True).start()
+    with _state_on_disk(outputs.spark):
+        query = writer.foreachBatch(write).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend ``STATE_SETTINGS`` to a query that starts now, where the session has made no choice of its own."""
+    with _settings_lock:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
+
+
 def keep_upserted(stream: DataFrame, key: Sequence[str], outputs: Outputs, name: str) -> DataFrame:
     """Keep a streaming aggregation in the table ``name``, writing only the rows that each batch changes."""
     table = KeyedTable(outputs, name, stream.schema.toNullable(), key)

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,18 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_table(folder, name: str, rows: list, part: str | None = None) -> None:
     """Write dicts or tuples as the table ``name``: as one file, or as the file ``part`` in its folder."""
     schema = pa.schema((field.split()[0], _ARROW_TYPES[field.split()[1]]) for field in SCHEMAS[name].split(", "))

@@ -38,6 +38,7 @@ CASES = {
     loading.csv_export_responses: loading_sql.EXPORTED_RESPONSES,
     loading.ingest_survey_files: loading_sql.LOAD_REPORT,
     loading.merge_intake_responses: loading_sql.MERGED_RESPONSES,
+    sampling.class_filter: sampling_sql.POSITIVE_IDS,
     sampling.stratified_kfold: sampling_sql.STRATIFIED_FOLDS,
     sampling.union_classes: sampling_sql.LINED_UP_CLASSES,
     sampling.lookup_rows: sampling_sql.LOOKED_UP_ROWS,
@@ -57,9 +58,12 @@ CASES = {
     tuning.best_params: tuning_sql.WINNING_PARAMETERS,
     tuning.grid_search_knn: tuning_sql.NEIGHBOUR_SEARCH,
     tuning.refit_best_and_score: tuning_sql.BEST_MODEL_SCORES,
+    evaluation.accuracy: evaluation_sql.ACCURACIES,
     evaluation.accuracy_leaderboard: evaluation_sql.LEADERBOARD,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
+    evaluation.csv_sink: evaluation_sql.CLASSIFICATION_REPORT,
+    evaluation.auc_trapezoid: evaluation_sql.CURVE_AREAS,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
     evaluation.roc_interpolate: evaluation_sql.GRIDDED_CURVES,
