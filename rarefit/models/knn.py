@@ -21,6 +21,7 @@ from rarefit.models.nearest import TIE_DECIMALS, Block, nearest
 from rarefit.models.neighbour_joins import scan_for_queries, search_cells
 from rarefit.models.points import Points
 from rarefit.operators.encoding import ENCODED, Encoder
+from rarefit.operators.joins import shuffled
 from rarefit.runtime import collect_if_small, on_every_core
 from rarefit.sources.folders import checkpoint
 
@@ -76,7 +77,7 @@ class NeighbourIndex:
                 ".found AS neighbours"
             )
         )
-        joined = numbered.drop(*ENCODED).join(lists, "_query", "left").drop("_query")
+        joined = numbered.drop(*ENCODED).join(shuffled(lists), "_query", "left").drop("_query")
         return joined.withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
 
     def _look_up_in_place(self, encoded: DataFrame) -> DataFrame:

@@ -77,11 +77,12 @@ def fit_linear(encoded: DataFrame, width: int, objectives: Sequence[Objective],
     if size < cores * ROWS_PER_TASK:
         encoded = encoded.repartition(cores)
 
-    # Models with the same loss start out alike, so one pilot takes the first steps for all of them.
-    pilots = {goal.loss: NewtonSearch(replace(goal, tolerance=PILOT_TOLERANCE), width) for goal in reversed(objectives)}
     with PackedRows(encoded.withColumn("group", F.lit(0)), {0: width}) as packed:
-        packed.finish([(0, pilot) for pilot in pilots.values()])
-        searches = [pilots[objective.loss].branch(objective) for objective in objectives]
+        # Regressions start out alike, so one pilot takes the first steps for all. A warm start only slows an SVM.
+        regressions = [objective for objective in objectives if objective.loss == "logistic"]
+        pilots = [NewtonSearch(replace(first, tolerance=PILOT_TOLERANCE), width) for first in regressions[:1]]
+        packed.finish([(0, pilot) for pilot in pilots])
+        searches = [pilots[0].branch(goal) if goal in regressions else NewtonSearch(goal, width) for goal in objectives]
         packed.finish([(0, search) for search in searches])
     return [search.fit for search in searches]
 

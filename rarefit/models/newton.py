@@ -16,9 +16,11 @@ import numpy as np
 
 from rarefit.models.samples import Sample
 
-MAX_PASSES = 300
+FREE_PASSES = 50
+MAX_PASSES = 500
 SHARPENING = 0.25
 TOLERANCES = {"logistic": 1e-13, "hinge": 1e-4}
+PATH_LENGTHS = {"logistic": 1, "hinge": 8}
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def _hinge_terms(margins: np.ndarray, path: Sequence[Trial]) -> tuple[tuple, np.
     """The smoothed hinge, with the primal-dual curvature of Chan, Golub and Mulet (1999).
 
     Plain Newton steps overshoot on rare levels, whose few rows all lie far from the corner. A dual value per
-    row cures that. It is replayed from the path of trials, so tasks keep no state between passes.
+    row cures that. It is replayed from the latest trials, so tasks keep no state between passes.
     """
     shortfalls = 1 - margins
     lengths = np.sqrt(shortfalls**2 + np.array([[trial.softness**2] for trial in path]))
@@ -142,7 +144,9 @@ class NewtonSearch:
         derivatives = self.objective.c * totals[5:].reshape(-1, len(here))
         penalty = self.objective.penalty_at(here)
         excess = smooth_loss + penalty - self._smooth_value
-        if excess > -1e-4 * self._promised + 1e-12 * smooth_loss:
+        # Primal-dual steps get there fastest when they may go uphill, so they are only reined in if they dawdle.
+        is_free = self.objective.loss == "hinge" and self.passes <= FREE_PASSES
+        if not is_free and excess > -1e-4 * self._promised + 1e-12 * smooth_loss:
             self._retreat(excess)
             return
 
@@ -151,8 +155,7 @@ class NewtonSearch:
         self._promised = derivatives[0] @ (here - target) + penalty - self.objective.penalty_at(target)
         self.done = gap + self._promised <= self.objective.stop_at * self.fit.objective
         self.path.append(Trial(target, softness * SHARPENING if self._promised < gap else softness))
-        if self.objective.loss != "hinge":
-            del self.path[:-1]
+        del self.path[: -PATH_LENGTHS[self.objective.loss]]
 
     def _retreat(self, excess: float) -> None:
         """The step went too far: shorten it to the low point of a parabola through both ends."""

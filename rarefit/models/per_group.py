@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,12 +18,13 @@ from rarefit.functions.values import array_sql, deviation_sql, mean_sql, quoted,
 from rarefit.models.linear import PackedRows, fit_in_task
 from rarefit.models.newton import NewtonSearch, Objective
 from rarefit.models.samples import Sample
-from rarefit.operators.joins import SaltedLookup
+from rarefit.operators.joins import SaltedLookup, broadcast_if_few, shuffled
 from rarefit.runtime import small_table, task_count
 from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import Outputs
 
 MAX_ROWS_IN_TASK = 1 << 16
+MAX_BROADCAST_TERMS = 500_000
 HESSIAN_CELLS_PER_WAVE = 1 << 22
 
 ObjectiveFor = Callable[[int, int], Objective]
@@ -50,8 +50,10 @@ def fit_per_group(
         F.col(key).alias("group"), F.col(row_key).alias("_row"), "label", *map(quoted, features.names)
     )
     profiles = checkpoint(_profile_groups(grouped, features))
-    encoded = _encode_by_profile(grouped, profiles, features)
     is_small = F.expr(f"negatives + positives <= {max_rows_in_task}")
+    large_cells = F.when(~is_small, F.expr("pow(width + 16, 2)"))
+    terms, hessian_cells = (total or 0 for total in profiles.agg(F.sum("width"), F.sum(large_cells)).first())
+    encoded = _encode_by_profile(grouped, broadcast_if_few(profiles, terms, MAX_BROADCAST_TERMS), features)
 
     def fit_small(group: pa.Table) -> pa.Table:
         head = group.slice(0, 1).to_pylist()[0]
@@ -59,12 +61,11 @@ def fit_per_group(
         return pa.table({"group": [head["group"]], "coefficients": [fit.coefficients], "objective": [fit.objective]})
 
     small = encoded.where(is_small).repartition(task_count(rows.sparkSession), "group")
-    fits = [
-        small.groupBy("group").applyInArrow(fit_small, _FIT_SCHEMA),
-        *_fit_large(encoded.where(~is_small), profiles.where(~is_small), objective_for),
-    ]
+    fits = small.groupBy("group").applyInArrow(fit_small, _FIT_SCHEMA)
+    if waves := math.ceil(hessian_cells / HESSIAN_CELLS_PER_WAVE):
+        fits = fits.union(_fit_large(encoded.where(~is_small), profiles.where(~is_small), objective_for, waves))
     described = profiles.select("group", "negatives", "positives", "centers", "deviations", "feature_names")
-    return described.join(reduce(DataFrame.union, fits), "group").withColumnRenamed("group", key)
+    return shuffled(described).join(fits, "group").withColumnRenamed("group", key)
 
 
 def _profile_groups(rows: DataFrame, features: Features) -> DataFrame:
@@ -100,12 +101,9 @@ def _encode_by_profile(rows: DataFrame, profiles: DataFrame, features: Features)
     )
 
 
-def _fit_large(encoded: DataFrame, profiles: DataFrame, objective_for: ObjectiveFor) -> list[DataFrame]:
+def _fit_large(encoded: DataFrame, profiles: DataFrame, objective_for: ObjectiveFor, waves: int) -> DataFrame:
     """Fit the large groups in waves, so that only a bounded number of searches is held at a time."""
     spark = encoded.sparkSession
-    waves = math.ceil(profiles.selectExpr("coalesce(sum(pow(width + 16, 2)), 0)").first()[0] / HESSIAN_CELLS_PER_WAVE)
-    if not waves:
-        return []
     wave = F.pmod(F.xxhash64("group"), F.lit(waves))
     encoded = encoded.select("group", "label", "numbers", "codes", wave.alias("wave"))
     scratch = Outputs.of(spark, None, "large-groups")
@@ -119,4 +117,4 @@ def _fit_large(encoded: DataFrame, profiles: DataFrame, objective_for: Objective
             packed.finish(searches)
         fits = [(group, search.fit.coefficients.tolist(), search.fit.objective) for group, search in searches]
         scratch.write_table(f"fits/wave={number}", small_table(spark, fits, _FIT_SCHEMA))
-    return [scratch.read_table("fits", _FIT_SCHEMA).drop("wave")]
+    return scratch.read_table("fits", _FIT_SCHEMA).drop("wave")

@@ -36,7 +36,7 @@ P = TypeVar("P")
 LOSSES = {"logreg": "logistic", "svm": "hinge"}
 
 # A fit that only has to classify held-out rows can stop well before its coefficients have settled.
-FOLD_TOLERANCES = {"logreg": 1e-7, "svm": 2e-5}
+FOLD_TOLERANCES = {"logreg": 1e-6, "svm": 2e-5}
 
 
 @dataclass(frozen=True)

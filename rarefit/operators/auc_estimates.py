@@ -13,6 +13,8 @@ from rarefit.functions.chance import DEFAULT_SEED, ticket
 from rarefit.functions.values import constant
 from rarefit.operators.ordering import BUCKET, running_totals
 from rarefit.operators.roc import auc, bounded_roc_steps, rankable, with_both_classes
+from rarefit.runtime import task_count
+from rarefit.sources.folders import checkpoint
 
 HISTOGRAM_BINS = 1024
 STRETCH_ROWS = 1 << 13
@@ -70,9 +72,9 @@ def bootstrap_auc(steps: DataFrame, by: Sequence[str], resamples: int = 100, see
         *("pos", "neg", "tp", "fp", "positives", "negatives"),
     )
     schema = stretches.selectExpr(*by, "stretch", "0L AS resample", "pos", "neg", "0D AS pairs").schema
-    sums = stretches.groupBy(*by, "stretch").applyInArrow(
-        lambda stretch: _resample_stretch(stretch, [*by, "stretch"], resamples), schema.toNullable()
-    )
+    keys = [*by, "stretch"]
+    spread = stretches.repartition(task_count(steps.sparkSession), *keys).groupBy(*keys)
+    sums = checkpoint(spread.applyInArrow(lambda rows: _resample_stretch(rows, keys, resamples), schema.toNullable()))
     each = [*by, "resample"]
     bucketed = sums.withColumn(BUCKET, F.expr(f"stretch div {STRETCHES_PER_BUCKET}"))
     areas = running_totals(bucketed, each, ["stretch"], ["pos"]).groupBy(*each).agg(

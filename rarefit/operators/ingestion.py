@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import encode_label, quoted
-from rarefit.operators.joins import SaltedLookup
+from rarefit.operators.joins import SaltedLookup, shuffled
 from rarefit.operators.validation import unusable_reason
 from rarefit.sources import csv_lines
 from rarefit.sources.commits import CommittedTable, KeyedTable
@@ -42,7 +42,7 @@ class LineLoader:
         """Load the lines that the table does not have yet."""
         number, fresh = self._table.next_number(), csv_lines.distinct_lines(lines)
         if number:
-            fresh = fresh.join(self._table.read(), list(LINE_KEY), "anti")
+            fresh = fresh.join(shuffled(self._table.read()), list(LINE_KEY), "anti")
         self._file(fresh, number, csv_lines.file_lookup(lines))
 
     def load_batch(self, lines: DataFrame, number: int) -> None:
@@ -126,7 +126,7 @@ class FormMerger:
         """
         latest = events.groupBy("row_id").agg(F.max_by(F.struct("event_id", *self._fields), version_order()).alias("event"))
         stored = self.read().select("row_id", version_order().alias("stored"), F.col("outcome").alias("was"))
-        compared = latest.select("row_id", "event.*").join(stored, "row_id", "left")
+        compared = latest.select("row_id", "event.*").join(shuffled(stored), "row_id", "left")
         winners = compared.where(F.col("was").isNull() | (version_order() > F.col("stored")))
         outcome = F.expr("if(was IN ('kept', 'updated'), 'updated', 'inserted')")
         self._table.upsert(winners.withColumn("outcome", outcome).drop("stored", "was"), self._table.next_number())

@@ -1,4 +1,8 @@
-"""Lookups that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key and broadcast nothing of unknown size.
+
+Spark guesses a side's size from compressed files, and so may broadcast millions of rows. A join of two growing
+tables therefore names its strategy, through ``shuffled`` or ``broadcast_if_few``.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,21 @@ from rarefit.runtime import task_count
 HOT_SHARE = 0.01
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Ask for a sort-merge join, which spills to disk and which adaptive execution can split under skew."""
+    return side.hint("merge")
+
+
+def broadcast_if_few(side: DataFrame, rows: int, limit: int) -> DataFrame:
+    """Broadcast a side that is known to have at most ``limit`` rows, and shuffle any other."""
+    return F.broadcast(side) if rows <= limit else shuffled(side)
+
+
 class SaltedLookup:
     """Joins on an integer ``key`` that spread its hot values over all tasks by the column ``spread_by``.
 
     A one-pass sketch of ``rows`` names at most 100 keys, among them all that hold over 1% of the rows. Milder
-    skew is left to adaptive execution, which also decides, from measured sizes, whether to broadcast a side.
+    skew is left to adaptive execution.
     """
 
     def __init__(self, rows: DataFrame, key: str, spread_by: str):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.chance import DEFAULT_SEED, ticket, uniform
 from rarefit.functions.values import quoted
+from rarefit.operators.joins import broadcast_if_few, shuffled
 from rarefit.operators.ordering import BUCKET, ClassOrder, number_rows, range_cuts, with_range_bucket
 from rarefit.runtime import task_count
 
@@ -24,6 +25,7 @@ TEST_SHARE = 0.2
 DRAWS_PER_CLASS = 1000
 FOLDS = 5
 SPOT_CHECK_ROWS = 10
+MAX_BROADCAST_ROWS = 50_000
 COPIES_PER_TASK = 1 << 16
 
 
@@ -125,7 +127,8 @@ def draw(order: ClassOrder, plans: Sequence[Draws], seed: int, purpose: str) ->
     """The rows that ``plans`` draw, with replacement, from a random order; one row per ``sample_no``."""
     rows = order.numbered((plan.stratum, plan.reachable) for plan in plans)
     positions = reduce(DataFrame.union, (plan.positions(rows.sparkSession, seed, purpose) for plan in plans))
-    return positions.join(rows, ["stratum", "position"]).drop("stratum", "position")
+    pool = broadcast_if_few(rows, sum(len(plan.reachable) for plan in plans), MAX_BROADCAST_ROWS)
+    return positions.join(pool, ["stratum", "position"]).drop("stratum", "position")
 
 
 def bootstrap(rows: DataFrame, key: Sequence[str], count: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -209,5 +212,5 @@ def with_donors(
     donors = order.numbered((line, everyone) for line in range(repeats)).select("position", "stratum", "donor")
     # Both sides are as large as the table, and what follows is heavy, so the pairs stay spread over all tasks.
     tasks = task_count(rows.sparkSession)
-    pairs = donors.repartition(tasks, "position").join(receivers.repartition(tasks, "position").hint("merge"), "position")
+    pairs = donors.repartition(tasks, "position").join(shuffled(receivers.repartition(tasks, "position")), "position")
     return pairs.select(F.col("stratum").alias("repeat_no"), "_own.*", "donor")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rarefit.functions.values import exact_deviation, exact_mean
 from rarefit.operators import auc_estimates, metrics, roc
 from rarefit.operators.evaluation import evaluate, evaluate_subgroups
-from rarefit.operators.joins import SaltedLookup
+from rarefit.operators.joins import SaltedLookup, shuffled
 from rarefit.operators.searches import SCORE_DECIMALS
 from rarefit.sources.outputs import CLASSIFICATION_REPORT, Outputs
 from rarefit.sources.tables import fold_runs, holdout_runs, read_table
@@ -124,7 +124,7 @@ def metrics_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout run's cells, accuracy and AUC by sex, age band, race and site, to show whom it fails."""
     people = read_table(spark, data_dir, "survey_responses").select("row_id", *SUBGROUP_COLUMNS)
     scores = _holdout_scores(spark, data_dir)
-    scored = SaltedLookup(scores, "row_id", spread_by="score_id").join(scores, people)
+    scored = SaltedLookup(scores, "row_id", spread_by="score_id").join(scores, shuffled(people))
     return evaluate_subgroups(scored, _RUN, SUBGROUP_COLUMNS)
 
 

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rarefit.operators.joins import broadcast_if_few
 from rarefit.sources.folders import list_names, remove_own, touch
 from rarefit.sources.outputs import Outputs
 
 MAX_PENDING_UPSERTS = 32
+MAX_BROADCAST_KEYS = 500_000
 
 
 class CommittedTable:
@@ -110,4 +112,5 @@ class KeyedTable(CommittedTable):
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         same_key = [F.col(f"older.{name}").eqNullSafe(F.col(f"newer.{name}")) for name in self._key]
-        return older.alias("older").join(newer.alias("newer"), same_key, "anti").unionByName(newer)
+        replaced = broadcast_if_few(newer.select(*self._key), newer.count(), MAX_BROADCAST_KEYS)
+        return older.alias("older").join(replaced.alias("newer"), same_key, "anti").unionByName(newer)

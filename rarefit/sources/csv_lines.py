@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.csv_fields import is_integer, is_missing_word, is_number, split_fields
 from rarefit.functions.values import constant, quoted
-from rarefit.operators.joins import SaltedLookup
+from rarefit.operators.joins import SaltedLookup, shuffled
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -103,7 +103,7 @@ def infer_line_types(lines: DataFrame) -> DataFrame:
     columns = readable_headers(lines).select(
         "file_id", F.size("names").alias("width"), F.posexplode("names").alias("column_no", "column_name")
     )
-    return columns.join(tallies, ["file_id", "width", "column_no"], "left").selectExpr(
+    return columns.join(shuffled(tallies), ["file_id", "width", "column_no"], "left").selectExpr(
         "file_id",
         "column_no",
         "column_name",
