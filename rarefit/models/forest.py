@@ -24,7 +24,7 @@ from rarefit.models.points import Points
 from rarefit.models.samples import Sample, run_on_sample
 from rarefit.models.trees import Trees, grow
 from rarefit.operators.encoding import ENCODED, Encoder
-from rarefit.sources.folders import checkpoint, new_folder
+from rarefit.sources.folders import checkpoint, new_folder, remove_own
 
 TREES_PER_BATCH = 25
 MAX_MLLIB_DEPTH = 30
@@ -129,6 +129,7 @@ def trees_of(spark: SparkSession, model: RandomForestClassificationModel) -> Tre
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
     )
     ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    remove_own(spark, folder)
     _, node_no, rows, left, right, feature, share, threshold = map(np.asarray, ordered.columns)
     root = np.arange(len(node_no)) - node_no
     trees = Trees(np.zeros(len(root), int), rows, share, feature, threshold, root + left, root + right)
@@ -148,6 +149,14 @@ class Forest:
         self.trees = trees.cut_back(params.max_depth, params.min_samples_split)
         self._shared_trees = spark.sparkContext.broadcast(tuple(self.trees))
 
+    @classmethod
+    def fit(cls, draws: DataFrame, key: str, encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED) -> Forest:
+        """Grow a forest on a balanced set: in tasks if the set is small enough, else with MLlib."""
+        spark, sample = draws.sparkSession, small_sample(encoder.encode(draws, "label"))
+        if sample is None:
+            return cls(spark, encoder, grow_on_table(draws, key, encoder, params, seed), params)
+        return cls(spark, encoder, grow_on_sample(spark, sample, encoder.width, params, seed), params)
+
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Replace the encoding with ``probability``, the trees' mean leaf share of class 1, and ``prediction``."""
         shared, width, count = self._shared_trees, self.encoder.width, self.params.n_estimators

@@ -10,20 +10,22 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import array_sql, deviation_sql, mean_sql, quoted, text_sql
-from rarefit.models.linear import PackedRows, fit_in_task
+from rarefit.models.linear import MAX_NEWTON_WIDTH, PackedRows, fit_in_task
 from rarefit.models.newton import NewtonSearch, Objective
 from rarefit.models.samples import Sample
-from rarefit.operators.joins import SaltedLookup, broadcast_if_few, shuffled
+from rarefit.operators.joins import SaltedLookup, shuffled
+from rarefit.operators.profiling import name_of_column, stacked_levels
 from rarefit.runtime import small_table, task_count
 from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import Outputs
 
 MAX_ROWS_IN_TASK = 1 << 16
+MAX_WIDTH = MAX_NEWTON_WIDTH["l2"]
 MAX_BROADCAST_TERMS = 500_000
 HESSIAN_CELLS_PER_WAVE = 1 << 22
 
@@ -52,8 +54,15 @@ def fit_per_group(
     profiles = checkpoint(_profile_groups(grouped, features))
     is_small = F.expr(f"negatives + positives <= {max_rows_in_task}")
     large_cells = F.when(~is_small, F.expr("pow(width + 16, 2)"))
-    terms, hessian_cells = (total or 0 for total in profiles.agg(F.sum("width"), F.sum(large_cells)).first())
-    encoded = _encode_by_profile(grouped, broadcast_if_few(profiles, terms, MAX_BROADCAST_TERMS), features)
+    totals = profiles.agg(F.max("width"), F.sum("width"), F.sum(large_cells)).first()
+    widest, terms, hessian_cells = (total or 0 for total in totals)
+    if widest > MAX_WIDTH:
+        raise ValueError(f"a group has over {MAX_WIDTH:,} features; merge rare levels or drop a column")
+    if terms <= MAX_BROADCAST_TERMS:
+        with_profiles = grouped.join(F.broadcast(profiles), "group")
+    else:
+        with_profiles = SaltedLookup(grouped, "group", spread_by="_row").join(grouped, shuffled(profiles))
+    encoded = _encode_by_profile(with_profiles, features)
 
     def fit_small(group: pa.Table) -> pa.Table:
         head = group.slice(0, 1).to_pylist()[0]
@@ -69,32 +78,38 @@ def fit_per_group(
 
 
 def _profile_groups(rows: DataFrame, features: Features) -> DataFrame:
-    levels = (f"sort_array(collect_set({quoted(name)}))" for name in features.categorical)
-    profiles = rows.groupBy("group").agg(
+    """Per group with both classes: class sizes, scaling, feature names and a lookup of codes per categorical."""
+    statistics = rows.groupBy("group").agg(
         F.expr("count_if(label = 0) AS negatives"),
         F.expr("count_if(label = 1) AS positives"),
         F.expr(f"{array_sql(map(mean_sql, features.numeric), 'double')} AS centers"),
         F.expr(f"{array_sql(map(deviation_sql, features.numeric), 'double')} AS deviations"),
-        F.expr(f"{array_sql(levels, 'array<string>')} AS levels"),
     )
-    names = [f"array({text_sql(name)})" for name in features.numeric] + [
-        f"transform(levels[{slot}], level -> concat({text_sql(name)}, '_', level))"
-        for slot, name in enumerate(features.categorical)
-    ]
-    named = profiles.where("negatives > 0 AND positives > 0").withColumn("feature_names", F.expr(f"concat({', '.join(names)})"))
-    return named.withColumn("width", F.size("feature_names"))
+    code = F.row_number().over(Window.partitionBy("group").orderBy("column_no", "level_name")) - 1
+    coded = stacked_levels(rows, features.categorical, ["group"]).distinct().withColumn("code", code)
+    # One level past the limit is enough to see that a group must be refused.
+    vocabularies = coded.where(f"code <= {MAX_WIDTH}").groupBy("group").agg(
+        F.sort_array(F.collect_list(F.struct("code", name_of_column(features.categorical), "level_name"))).alias("levels")
+    )
+    profiles = statistics.where("negatives > 0 AND positives > 0").join(shuffled(vocabularies), "group", "left")
+    numeric, categorical = (array_sql(map(text_sql, names), "string") for names in (features.numeric, features.categorical))
+    lookups = f"""transform({categorical}, name -> map_from_entries(
+        transform(filter(levels, level -> level.column_name = name), level -> (level.level_name, level.code))))"""
+    return profiles.withColumn("levels", F.expr("coalesce(levels, array())")).selectExpr(
+        *statistics.columns,
+        f"concat({numeric}, transform(levels, level -> level.column_name || '_' || level.level_name)) AS feature_names",
+        f"size({numeric}) + size(levels) AS width",
+        f"{lookups} AS lookups",
+    )
 
 
-def _encode_by_profile(rows: DataFrame, profiles: DataFrame, features: Features) -> DataFrame:
+def _encode_by_profile(rows: DataFrame, features: Features) -> DataFrame:
     numbers = (
         f"({quoted(name)} - centers[{slot}]) / if(deviations[{slot}] = 0, 1, deviations[{slot}])"
         for slot, name in enumerate(features.numeric)
     )
-    lookups = """transform(levels, (own, slot) ->
-        map_from_arrays(own, transform(own, (level, place) -> size(flatten(slice(levels, 1, slot))) + place)))"""
     values = array_sql(map(quoted, features.categorical), "string")
-    lookup = profiles.withColumn("lookups", F.expr(lookups)).drop("feature_names", "levels")
-    return SaltedLookup(rows, "group", spread_by="_row").join(rows, lookup).selectExpr(
+    return rows.selectExpr(
         *("group", "negatives", "positives", "width", "label"),
         f"{array_sql(numbers, 'double')} AS numbers",
         f"zip_with({values}, lookups, (value, lookup) -> coalesce(lookup[value], -1)) AS codes",

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from rarefit.functions.chance import DEFAULT_SEED, ticket
 from rarefit.functions.values import constant
 from rarefit.operators.ordering import BUCKET, running_totals
-from rarefit.operators.roc import auc, bounded_roc_steps, rankable, with_both_classes
+from rarefit.operators.roc import auc, bounded_roc_steps, class_counts, rankable, with_both_classes
 from rarefit.runtime import task_count
 from rarefit.sources.folders import checkpoint
 
 HISTOGRAM_BINS = 1024
+MAX_ERROR = 0.002
 STRETCH_ROWS = 1 << 13
 STRETCHES_PER_BUCKET = 1 << 16
 
@@ -24,9 +25,7 @@ STRETCHES_PER_BUCKET = 1 << 16
 def score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count both classes in 1,024 equal bins of probabilities from 0 to 1. Works on streams too."""
     counted = scored.where("label IN (0, 1) AND probability BETWEEN 0 AND 1")
-    return counted.groupBy(*by, F.expr(f"floor(probability * {HISTOGRAM_BINS}) AS threshold")).agg(
-        F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")
-    )
+    return counted.groupBy(*by, F.expr(f"floor(probability * {HISTOGRAM_BINS}) AS threshold")).agg(*class_counts())
 
 
 def histogram_auc(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -34,7 +33,25 @@ def histogram_auc(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     return auc(bounded_roc_steps(histogram, by), by)
 
 
-def sketched_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.002) -> DataFrame:
+def estimated_auc(scored: DataFrame, by: Sequence[str], max_error: float = MAX_ERROR) -> DataFrame:
+    """AUC within ``max_error`` without sorting the rows, from a histogram where that provably suffices.
+
+    Only pairs that share a bin of unequal scores can be misjudged, each by at most a half. The groups whose
+    scores crowd too much for that get a second pass, by ``sketched_auc``.
+    """
+    bin_no = F.expr(f"floor(least(greatest(probability, 0), 1) * {HISTOGRAM_BINS}) AS threshold")
+    bins = rankable(scored).groupBy(*by, bin_no).agg(*class_counts(), F.expr("min(probability) < max(probability) AS mixed"))
+    doubt = F.expr("try_divide(sum(if(mixed, pos / 2 * neg, 0)), double(sum(pos)) * sum(neg)) AS doubt")
+    estimates = checkpoint(auc(bounded_roc_steps(bins, by), by, also=[doubt]))
+    is_crowded = F.expr(f"coalesce(doubt, 0) > {max_error}")
+    settled, crowded = estimates.where(~is_crowded).drop("doubt"), estimates.where(is_crowded)
+    if crowded.isEmpty():
+        return settled
+    groups = crowded.select(F.struct(*by).alias("_crowded"))
+    return settled.union(sketched_auc(scored.join(groups, F.struct(*by) == F.col("_crowded"), "semi"), by, max_error))
+
+
+def sketched_auc(scored: DataFrame, by: Sequence[str], max_error: float = MAX_ERROR) -> DataFrame:
     """AUC within ``max_error`` from one pass that shuffles only a quantile sketch per group and class.
 
     Each class is replaced by evenly spaced quantiles. That moves its distribution function by at most half

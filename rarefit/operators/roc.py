@@ -23,6 +23,10 @@ def rankable(scored: DataFrame, score: str = "probability") -> DataFrame:
     return scored.where(F.expr("label IN (0, 1)") & is_finite(score))
 
 
+def class_counts() -> list[Column]:
+    return [F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")]
+
+
 def score_cuts(scored: DataFrame, score: str = "probability") -> list[float]:
     """Bucket edges for the descending order of a score. Any table with similar scores will do."""
     return range_cuts(rankable(scored, score).selectExpr(f"-{score} AS _descending"), "_descending")
@@ -39,7 +43,7 @@ def tally_scores(
     tallies = (
         rankable(scored, score)
         .groupBy(*by, F.col(score).alias("threshold"))
-        .agg(F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg"), *also)
+        .agg(*class_counts(), *also)
         .withColumn("_descending", F.expr("-threshold"))
     )
     return with_range_bucket(tallies, "_descending", score_cuts(scored, score) if cuts is None else cuts)

@@ -83,7 +83,7 @@ def auc_trapezoid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's AUC to within 0.002, without sorting the log."""
-    return auc_estimates.sketched_auc(read_table(spark, data_dir, "run_scores"), _RUN)
+    return auc_estimates.estimated_auc(read_table(spark, data_dir, "run_scores"), _RUN)
 
 
 def roc_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:

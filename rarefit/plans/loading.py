@@ -9,7 +9,7 @@ from rarefit.sources import csv_lines
 from rarefit.sources.csv_files import read_exported_csv
 from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import Outputs
-from rarefit.sources.tables import ANSWER_TYPES, ANSWERS, FEATURES, OUTCOME, read_table
+from rarefit.sources.tables import ANSWER_SCHEMA, ANSWER_TYPES, ANSWERS, FEATURES, OUTCOME, read_table
 
 
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +31,15 @@ def csv_scan_typed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return parsed.where("reason IS NULL").select(*csv_lines.LINE_KEY, *ANSWERS)
 
 
+def export_survey(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
+    """Write every form's id and answers to the folder ``survey_csv`` and return its path."""
+    return outputs.write_csv("survey_csv", read_table(spark, data_dir, "survey_responses").select("row_id", *ANSWERS))
+
+
 def csv_export_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the survey to the folder ``survey_csv`` and return what reads back from it, as proof of the export."""
-    survey = read_table(spark, data_dir, "survey_responses").select("row_id", *ANSWERS)
-    path = Outputs.of(spark, out_dir, "export").write_csv("survey_csv", survey)
-    return read_exported_csv(spark, path, survey.schema)
+    """Export the survey as headed CSV and return what reads back from the files, as proof of the export."""
+    path = export_survey(spark, data_dir, Outputs.of(spark, out_dir, "export"))
+    return read_exported_csv(spark, path, f"row_id bigint, {ANSWER_SCHEMA}")
 
 
 def ingest_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,14 +6,19 @@ from collections.abc import Mapping, Sequence
 from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rarefit.functions.csv_fields import MISSING_WORDS
 from rarefit.functions.values import quoted
 
-# RFC 4180 in place of Spark's defaults, which escape with backslashes and trim what they write.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 in place of Spark's defaults, which escape with backslashes, trim spaces and swallow NUL characters.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 READ_OPTIONS = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 

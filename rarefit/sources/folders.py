@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -15,7 +17,7 @@ _root_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder named in ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     with _root_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -23,6 +25,7 @@ def shared_root(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             root = tempfile.mkdtemp(prefix="rarefit-")
+            atexit.register(shutil.rmtree, root, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -43,16 +43,16 @@ ANSWER_TYPES = {OUTCOME: "string", **FEATURES.types}
 # What a model's outputs are called when they are appended to a form.
 APPENDED_NAMES = {"probability": f"probability_{OUTCOME}", "prediction": f"predicted_{OUTCOME}"}
 
-_ANSWER_COLUMNS = ", ".join(f"{name} {data_type}" for name, data_type in ANSWER_TYPES.items())
+ANSWER_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in ANSWER_TYPES.items())
 
 SCHEMAS = {
-    "survey_responses": f"row_id bigint, site_id bigint, answered_at timestamp, {_ANSWER_COLUMNS}",
+    "survey_responses": f"row_id bigint, site_id bigint, answered_at timestamp, {ANSWER_SCHEMA}",
     "survey_lines": "file_id bigint, line_no bigint, line_text string",
     "intake_events": (
         "event_id bigint, row_id bigint, site_id bigint, answered_at timestamp, received_at timestamp, "
-        f"{_ANSWER_COLUMNS}, remark string"
+        f"{ANSWER_SCHEMA}, remark string"
     ),
-    "training_panel": f"sample_id bigint, {_ANSWER_COLUMNS}",
+    "training_panel": f"sample_id bigint, {ANSWER_SCHEMA}",
     "codebook": "column_name string, allowed_levels array<string>, low double, high double",
     "run_scores": (
         "score_id bigint, run_id bigint, row_id bigint, scored_at timestamp, "

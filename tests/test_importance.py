@@ -4,8 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rarefit.models.forest import Forest, ForestParams, grow_on_sample
-from rarefit.models.samples import small_sample
+from rarefit.models.forest import Forest, ForestParams
 from rarefit.operators.encoding import Encoder
 from rarefit.operators.importance import permutation_importance
 from rarefit.operators.sampling import with_donors
@@ -92,7 +91,7 @@ def test_neighbour_importances(spark, rough_dir):
 def test_forest_importances_by_indicator_and_plain_accuracy(spark, rough_dir):
     rows, forms, params = usable_forms(spark, rough_dir), usable_frame(rough_dir), ForestParams(max_depth=8, n_estimators=9)
     encoder = Encoder.fit(rows, FEATURES).unscaled()
-    model = Forest(spark, encoder, grow_on_sample(spark, small_sample(encoder.encode(rows, "label")), encoder.width, params, 1), params)
+    model = Forest.fit(rows, "row_id", encoder, params)
     table = design(forms).assign(**forms[list(FEATURES.numeric)])
     orders = permutations(spark, forms.row_id)
     expected = plain_importances(table, forms.label, lambda x: model.trees.vote(x.to_numpy(), 9) > 0.5, orders, None)

@@ -151,8 +151,16 @@ def test_groups_too_large_for_a_task_get_the_same_fits(spark, rough_dir, monkeyp
         result = per_group.fit_per_group(rows, "site_id", "row_id", FEATURES, lambda *_: Objective(), max_rows_in_task)
         return {row.site_id: row.coefficients for row in result.collect()}
 
+    in_tasks = {site: pytest.approx(point, abs=1e-6) for site, point in fits(10**6).items()}
     monkeypatch.setattr(per_group, "HESSIAN_CELLS_PER_WAVE", cells_per_wave)
-    assert fits(90) == {site: pytest.approx(point, abs=1e-6) for site, point in fits(10**6).items()}
+    monkeypatch.setattr(per_group, "MAX_BROADCAST_TERMS", 0)
+    assert fits(90) == in_tasks
+
+
+def test_a_group_with_too_many_levels_is_refused(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(per_group, "MAX_WIDTH", 20)
+    with pytest.raises(ValueError, match="over 20 features"):
+        training.logreg_per_site(spark, rough_dir)
 
 
 @pytest.mark.parametrize("tables", ["rough_dir", "small_dir"])
