@@ -29,14 +29,15 @@ from rarefit.studies.inputs import ROW_KEY, StudyInput, read_input
 from rarefit.studies.sets import StudySettings
 from rarefit.studies.study import compare_models
 
-JOB_MODULES = (loading, profiling, sampling, encoding, neighbours, training, tuning, evaluation, explanation, studies, intake, scores)
+BATCH_MODULES = (loading, profiling, sampling, encoding, neighbours, training, tuning, evaluation, explanation, studies)
+STREAM_MODULES = (intake, scores)
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need no more than a session and a folder of tables."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in BATCH_MODULES + STREAM_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
@@ -60,7 +61,8 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         seed=args.seed,
     )
     grids = {kind: GRIDS[kind] for kind in args.models}
-    return compare_models(source.rows, [ROW_KEY], source.features, Outputs.of(spark, args.out, "study"), grids, settings)
+    outputs = Outputs.of(spark, args.out, "study")
+    return compare_models(source.rows, [ROW_KEY], source.features, outputs, grids, settings)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--negative", default="No", help="the outcome that counts as class 0")
     study.add_argument("--key", help="a column that identifies each row, if there is one")
     study.add_argument("--ignore", nargs="+", default=[], metavar="COLUMN", help="columns that are no features")
-    study.add_argument("--type", nargs=2, action="append", default=[], metavar=("COLUMN", "TYPE"), help="declare a type")
+    study.add_argument(
+        "--type", nargs=2, action="append", default=[], metavar=("COLUMN", "TYPE"), help="declare a column's type"
+    )
     study.add_argument("--models", nargs="+", choices=GRIDS, default=list(GRIDS))
     study.add_argument("--test-share", type=float, default=defaults.test_share)
     study.add_argument("--draws-per-class", type=int, default=defaults.draws_per_class)

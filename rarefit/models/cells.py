@@ -46,7 +46,8 @@ class CellTree(NamedTuple):
         """Split a sample of the rows until each leaf holds at most ``leaf_size`` of them."""
         values, members, nodes = _axes(sample), [np.arange(sample.size)], []
         for rows in members:
-            split = _choose_split(values[rows], sample.numbers.shape[1], min_leaf_size) if len(rows) > leaf_size else None
+            is_large = len(rows) > leaf_size
+            split = _choose_split(values[rows], sample.numbers.shape[1], min_leaf_size) if is_large else None
             axis, above, up_to = split or (-1, 0.0, 0.0)
             nodes.append((axis, above, up_to, len(members)))
             if split:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rarefit.functions.chance import DEFAULT_SEED
 from rarefit.models.linear import balanced_weights, class_sizes
 from rarefit.models.points import Points
-from rarefit.models.samples import Sample, run_on_sample
+from rarefit.models.samples import Sample, run_on_sample, small_sample
 from rarefit.models.trees import Trees, grow
 from rarefit.operators.encoding import ENCODED, Encoder
 from rarefit.sources.folders import checkpoint, new_folder, remove_own
@@ -74,7 +74,8 @@ def grow_batch(sample: Sample, width: int, params: ForestParams, seed: int, batc
     copies = np.ones((TREES_PER_BATCH, size), int)
     if params.bootstrap:
         copies = chance.multinomial(size, np.full(size, 1 / size), TREES_PER_BATCH)
-    return grow(sample.points, sample.labels, width, copies, params.features_per_split(width), params.min_samples_leaf, chance)
+    choices = params.features_per_split(width)
+    return grow(sample.points, sample.labels, width, copies, choices, params.min_samples_leaf, chance)
 
 
 def batch_nos(params: ForestParams) -> range:
@@ -82,8 +83,10 @@ def batch_nos(params: ForestParams) -> range:
 
 
 def grow_on_sample(spark: SparkSession, sample: Sample, width: int, params: ForestParams, seed: int) -> Trees:
-    batches = batch_nos(params)
-    grown = run_on_sample(spark, sample, batches, lambda rows, n: grow_batch(rows, width, params, seed, n), len(batches))
+    def grow_one(rows: Sample, batch_no: int) -> Trees:
+        return grow_batch(rows, width, params, seed, batch_no)
+
+    grown = run_on_sample(spark, sample, batch_nos(params), grow_one, tasks=len(batch_nos(params)))
     return Trees.concat([Trees(*batch) for batch in grown])
 
 
@@ -150,7 +153,9 @@ class Forest:
         self._shared_trees = spark.sparkContext.broadcast(tuple(self.trees))
 
     @classmethod
-    def fit(cls, draws: DataFrame, key: str, encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED) -> Forest:
+    def fit(
+        cls, draws: DataFrame, key: str, encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED
+    ) -> Forest:
         """Grow a forest on a balanced set: in tasks if the set is small enough, else with MLlib."""
         spark, sample = draws.sparkSession, small_sample(encoder.encode(draws, "label"))
         if sample is None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.models.nearest import TIE_DECIMALS, Block, nearest
-from rarefit.models.neighbour_joins import scan_for_queries, search_cells
+from rarefit.models.neighbour_joins import CellIndex, scan_for_queries
 from rarefit.models.points import Points
 from rarefit.operators.encoding import ENCODED, Encoder
 from rarefit.operators.joins import shuffled
@@ -33,7 +34,9 @@ _NEIGHBOURS_TYPE = "array<struct<neighbour_id: bigint, label: int, distance: dou
 class NeighbourIndex:
     """Labelled training rows, with a unique integer ``key``, ready to be searched for up to ``k`` neighbours."""
 
-    def __init__(self, rows: DataFrame, key: str, encoder: Encoder, k: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(
+        self, rows: DataFrame, key: str, encoder: Encoder, k: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    ):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
         self.encoder = encoder
@@ -68,18 +71,19 @@ class NeighbourIndex:
             pairs = scan_for_queries(on_every_core(self._training), few, self.k)
         else:
             exact = max(1, math.ceil(round(recall * self.k, 9)))
-            pairs = search_cells(self._training, queries, self.encoder.features, self.k, exact)
+            pairs = self._cells.search(queries, exact)
         nearest_first = Window.partitionBy("query").orderBy(F.rint(F.col("squared") * 10**TIE_DECIMALS), "neighbour_id")
         ranked = pairs.withColumn("place", F.row_number().over(nearest_first)).where(f"place <= {self.k}")
-        lists = ranked.groupBy(F.col("query").alias("_query")).agg(
-            F.expr(
-                "sort_array(collect_list(struct(place, struct(neighbour_id, label, sqrt(squared) AS distance) AS found)))"
-                ".found AS neighbours"
-            )
-        )
+        entry = F.expr("struct(place, struct(neighbour_id, label, sqrt(squared) AS distance) AS found)")
+        in_order = F.sort_array(F.collect_list(entry))["found"]
+        lists = ranked.groupBy(F.col("query").alias("_query")).agg(in_order.alias("neighbours"))
         joined = numbered.drop(*ENCODED).join(shuffled(lists), "_query", "left").drop("_query")
         return joined.withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
 
+    @cached_property
+    def _cells(self) -> CellIndex:
+        return CellIndex(self._training, self.encoder.features, self.k)
+
     def _look_up_in_place(self, encoded: DataFrame) -> DataFrame:
         shared, k = self._shared_block, self.k
 

@@ -58,9 +58,12 @@ def class_sizes(rows: DataFrame) -> list[int]:
     return list(rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
 
 
-def fit_balanced(rows: DataFrame, features: Features, objectives: Sequence[Objective]) -> tuple[Encoder, list[LinearFit]]:
+def fit_balanced(
+    rows: DataFrame, features: Features, objectives: Sequence[Objective]
+) -> tuple[Encoder, list[LinearFit]]:
     """Learn an encoder from labelled ``rows``, then fit each objective with both classes weighing equally."""
-    encoder, sizes = run_concurrently(rows.sparkSession, [lambda: Encoder.fit(rows, features), lambda: class_sizes(rows)])
+    spark = rows.sparkSession
+    encoder, sizes = run_concurrently(spark, [lambda: Encoder.fit(rows, features), lambda: class_sizes(rows)])
     balanced = [replace(objective, class_weights=balanced_weights(sizes)) for objective in objectives]
     return encoder, fit_linear(encoder.encode(rows, "label"), encoder.width, balanced, sum(sizes))
 

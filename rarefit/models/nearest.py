@@ -94,9 +94,13 @@ def _product_form(queries: Points, pool: Points) -> tuple[np.ndarray, np.ndarray
     used[-1] = False
     renumbered, width = np.where(used, used.cumsum() - 1, -1), queries.numbers.shape[1] + used.sum()
     left, right = (Points(side.numbers, renumbered[side.codes]).dense(width, np.float32) for side in (queries, pool))
-    query_norms, pool_norms = ((side.numbers**2).sum(axis=1) + (side.codes >= 0).sum(axis=1) for side in (queries, pool))
+    query_norms, pool_norms = _squared_norms(queries), _squared_norms(pool)
     right *= -2
     right[:, -1] = pool_norms
     terms = queries.numbers.shape[1] + queries.codes.shape[1] + 4
     slack = 2 * terms * float(np.finfo(np.float32).eps) * (query_norms + pool_norms.max() + 1)
     return left, np.ascontiguousarray(right.T), query_norms, np.where(slack < 1e30, slack, np.inf)
+
+
+def _squared_norms(points: Points) -> np.ndarray:
+    return (points.numbers**2).sum(axis=1) + (points.codes >= 0).sum(axis=1)

@@ -7,11 +7,11 @@ joins return candidate pairs, at most ``k`` per query and task, among which the
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ from rarefit.functions.values import array_sql, constant
 from rarefit.models.cells import CellTree, Extents
 from rarefit.models.nearest import Block, Matches, nearest
 from rarefit.models.points import Points
-from rarefit.runtime import run_concurrently, task_count
+from rarefit.runtime import task_count
 from rarefit.sources.folders import checkpoint
 
 MATCH_SCHEMA = "query bigint, squared double, neighbour_id bigint, label int"
@@ -33,6 +33,10 @@ MAX_SAMPLED_ROWS = 1 << 20
 MIN_SAMPLED_COPIES = 16
 ROWS_PER_MEETING = 1 << 15
 
+_BLOCK_SCHEMA = "cell int, part int, block binary, low array<double>, high array<double>, levels array<bigint>"
+_PROBE_SCHEMA = "query bigint, numbers array<double>, codes array<int>, limit double, cell int"
+_DIGEST = "xxhash64(numbers, codes)"
+
 
 def scan_for_queries(training: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """Broadcast a few queries. Each task reads its training rows once and keeps every query's best so far."""
@@ -48,83 +52,111 @@ def scan_for_queries(training: DataFrame, queries: pa.Table, k: int) -> DataFram
     return training.mapInArrow(scan, MATCH_SCHEMA)
 
 
-def search_cells(training: DataFrame, queries: DataFrame, features: Features, k: int, exact: int) -> DataFrame:
-    """Join two large sides through cells of feature space; a query's ``exact`` nearest rows are always found.
+class CellIndex:
+    """Training rows stored by cell of feature space, for joins in which both sides are large.
 
-    A query first meets its own cell, which bounds how far those neighbours can be. It is then sent to just
-    the cells that reach within that bound. Their number stays about level as the tables grow.
+    A query first meets its own cell, which bounds how far its neighbours can be. It is then sent to just the
+    cells that reach within that bound. Their number stays about level as the tables grow. A cell with many
+    training rows is cut into parts, and one with many visitors is served in several lanes.
     """
-    context = training.sparkSession.sparkContext
-    training, tree, parts = _learn_cells(training, k)
-    shared_tree = context.broadcast(tuple(tree))
-    part_count = constant(parts.tolist(), "array<int>")[F.col("cell")]
 
-    def with_home(rows: DataFrame, key: str) -> DataFrame:
+    def __init__(self, training: DataFrame, features: Features, k: int):
+        self._k, self._tasks = k, task_count(training.sparkSession)
+        context = training.sparkSession.sparkContext
+        training, tree, self._parts = _learn_cells(training, k)
+        self._tree = context.broadcast(tuple(tree))
+        self._blocks = checkpoint(self._pack(self._with_home(training, "neighbour_id")))
+        self._extents = context.broadcast(tuple(_measure_cells(self._blocks, tree, features)))
+
+    def search(self, queries: DataFrame, exact: int) -> DataFrame:
+        """Candidate pairs among which every query's ``exact`` nearest rows are sure to be."""
+        k, tree, extents = self._k, self._tree, self._extents
+
+        def choose_cells(visitors: pa.Table, block: Block) -> pa.Table:
+            points = Points.of(visitors)
+            at_home = nearest(points, block, k)
+            reach, limits = at_home.radii(exact, points.size), at_home.radii(k, points.size)
+            rows, cells = CellTree(*tree.value).cells_within(points, reach, Extents(*extents.value))
+            probes = visitors.select(["query", "numbers", "codes"]).append_column("limit", [limits])
+            return probes.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+
+        def match(visitors: pa.Table, block: Block) -> pa.Table:
+            found = nearest(Points.of(visitors), block, k, np.asarray(visitors["limit"]))
+            return pa.table(found._replace(query=np.asarray(visitors["query"])[found.query])._asdict())
+
+        probes = checkpoint(self._meet(checkpoint(self._with_home(queries, "query")), choose_cells, _PROBE_SCHEMA))
+        every_part = F.explode(F.sequence(F.lit(0), _by_cell(self._parts) - 1))
+        return self._meet(probes.withColumn("part", every_part), match, MATCH_SCHEMA)
+
+    def _with_home(self, rows: DataFrame, key: str) -> DataFrame:
+        tree = self._tree
+
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = CellTree(*shared_tree.value).home_cells(Points.of(batch))
+                cells = CellTree(*tree.value).home_cells(Points.of(batch))
                 yield batch.append_column("cell", pa.array(cells, pa.int32()))
 
         routed = rows.mapInArrow(route, rows.schema.toNullable().add("cell", "integer"))
-        return routed.withColumn("part", F.pmod(F.hash(key), part_count))
+        return routed.withColumn("part", F.pmod(F.hash(key), _by_cell(self._parts)))
 
-    blocks, at_home = run_concurrently(
-        training.sparkSession,
-        [lambda: checkpoint(_pack_cells(with_home(training, "neighbour_id"), k)), lambda: checkpoint(with_home(queries, "query"))],
-    )
-    shared_extents = context.broadcast(tuple(_cell_extents(blocks, tree, features)))
+    def _pack(self, routed: DataFrame) -> DataFrame:
+        """One row per part of a cell: its training rows as one block, and their ``Extents``."""
+        k = self._k
 
-    def choose_cells(visitors: pa.Table, block: Block) -> pa.Table:
-        points = Points.of(visitors)
-        found = nearest(points, block, k)
-        radii = found.radii(exact, points.size)
-        rows, cells = CellTree(*shared_tree.value).cells_within(points, radii, Extents(*shared_extents.value))
-        probes = visitors.select(["query", "numbers", "codes"]).append_column("limit", [found.radii(k, points.size)])
-        return probes.take(rows).append_column("cell", pa.array(cells, pa.int32()))
+        def pack(rows: pa.Table) -> pa.Table:
+            low, high, levels = Extents.of(Points.of(rows))
+            place = {"cell": rows["cell"][:1], "part": rows["part"][:1]}
+            block = pickle.dumps(tuple(Block.of(rows, k)))
+            return pa.table(place | {"block": [block], "low": [low], "high": [high], "levels": [levels.view(np.int64)]})
 
-    def match(visitors: pa.Table, block: Block) -> pa.Table:
-        found = nearest(Points.of(visitors), block, k, np.asarray(visitors["limit"]))
-        return pa.table(found._replace(query=np.asarray(visitors["query"])[found.query])._asdict())
+        return routed.repartition(self._tasks, "cell", "part").groupBy("cell", "part").applyInArrow(pack, _BLOCK_SCHEMA)
 
-    probe_schema = "query bigint, numbers array<double>, codes array<int>, limit double, cell int"
-    probes = checkpoint(_meet(at_home, blocks, parts, choose_cells, probe_schema))
-    return _meet(probes.withColumn("part", F.explode(F.sequence(F.lit(0), part_count - 1))), blocks, parts, match, MATCH_SCHEMA)
+    def _meet(self, visitors: DataFrame, work: Callable[[pa.Table, Block], pa.Table], schema: str) -> DataFrame:
+        """Apply ``work`` to the visitors of each ``(cell, part)``, a lane at a time, and to its block."""
+        crowds = np.zeros(len(self._parts))
+        for cell, count in visitors.groupBy("cell").count().collect():
+            crowds[cell] = count
+        lanes = _by_cell(np.ceil(crowds / self._parts / ROWS_PER_MEETING))
+        guests = visitors.withColumn("lane", F.pmod(F.xxhash64("query"), lanes).cast("int"))
+        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+        hosts = self._blocks.where(lanes > 0).select("cell", "part", "block", every_lane.alias("lane"))
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
+        def meet(lane: pa.Table, host: pa.Table) -> pa.Table:
+            return work(lane, Block(*pickle.loads(host["block"][0].as_py()))) if lane.num_rows else nothing
 
-def _learn_cells(training: DataFrame, k: int) -> tuple[DataFrame, CellTree, np.ndarray]:
-    """From a sample of bounded size: the rows worth searching, their cells, and each cell's number of parts.
+        place = ("cell", "part", "lane")
+        guest_groups, host_groups = (side.repartition(self._tasks, *place).groupBy(*place) for side in (guests, hosts))
+        return guest_groups.cogroup(host_groups).applyInArrow(meet, schema)
 
-    Equal rows cannot be split between cells, but only their ``k`` lowest ids can be anyone's neighbour. So
-    where the sample shows a large group of copies, the other copies are left out.
-    """
+
+def _by_cell(counts: np.ndarray) -> Column:
+    return constant(counts.astype(int).tolist(), "array<int>")[F.col("cell")]
+
+
+def _learn_cells(training: DataFrame, k: int) -> tuple[DataFrame, CellTree, np.ndarray]:
+    """From a sample of bounded size: the rows worth searching, their cells, and each cell's number of parts."""
     share = min(1.0, SAMPLED_PER_CELL / CELL_ROWS, MAX_SAMPLED_ROWS / max(1, training.count()))
-    digest = F.xxhash64("numbers", "codes")
-    sampled = training.where(uniform(DEFAULT_SEED, "cells", "neighbour_id") < share).withColumn("digest", digest).toArrow()
+    chosen = training.where(uniform(DEFAULT_SEED, "cells", "neighbour_id") < share)
+    sampled = chosen.selectExpr("numbers", "codes", f"{_DIGEST} AS digest").toArrow()
     digests, firsts, copies = np.unique(sampled["digest"], return_index=True, return_counts=True)
-    if crowded := digests[copies >= MIN_SAMPLED_COPIES].tolist():
-        is_crowded = F.expr(f"xxhash64(numbers, codes) IN ({', '.join(f'{value}L' for value in crowded)})")
-        copy_no = F.row_number().over(Window.partitionBy(digest, "numbers", "codes").orderBy("neighbour_id"))
-        thinned = training.where(is_crowded).withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy")
-        training = training.where(~is_crowded).union(thinned)
-    tree = CellTree.learn(Points.of(sampled).take(firsts), CELL_ROWS * share, min_leaf_size=max(8, k))
-    uncrowded = Points.of(sampled).take(~np.isin(sampled["digest"], crowded))
-    sizes = np.bincount(tree.home_cells(uncrowded), minlength=len(tree.axis)) / share
-    return training, tree, np.maximum(1, np.ceil(sizes / ROWS_PER_MEETING)).astype(int)
+    crowded, points = digests[copies >= MIN_SAMPLED_COPIES].tolist(), Points.of(sampled)
 
+    tree = CellTree.learn(points.take(firsts), CELL_ROWS * share, min_leaf_size=max(8, k))
+    homes = tree.home_cells(points.take(~np.isin(sampled["digest"], crowded)))
+    parts = np.maximum(1, np.ceil(np.bincount(homes, minlength=len(tree.axis)) / share / ROWS_PER_MEETING))
+    return _without_surplus_copies(training, crowded, k) if crowded else training, tree, parts
 
-def _pack_cells(routed: DataFrame, k: int) -> DataFrame:
-    """One row per part of a cell: its training rows as one block, and their ``Extents``."""
 
-    def pack(rows: pa.Table) -> pa.Table:
-        low, high, levels = Extents.of(Points.of(rows))
-        packed = {"block": [pickle.dumps(tuple(Block.of(rows, k)))], "low": [low], "high": [high], "levels": [levels.view(np.int64)]}
-        return pa.table({"cell": rows["cell"][:1], "part": rows["part"][:1], **packed})
+def _without_surplus_copies(training: DataFrame, digests: Sequence[int], k: int) -> DataFrame:
+    """Equal rows cannot be split between cells, but only their ``k`` lowest ids can be anyone's neighbour."""
+    is_crowded = F.expr(f"{_DIGEST} IN ({', '.join(map(str, digests))})")
+    copy_no = F.row_number().over(Window.partitionBy(F.expr(_DIGEST), "numbers", "codes").orderBy("neighbour_id"))
+    thinned = training.where(is_crowded).withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy")
+    return training.where(~is_crowded).union(thinned)
 
-    schema = "cell int, part int, block binary, low array<double>, high array<double>, levels array<bigint>"
-    return routed.repartition(task_count(routed.sparkSession), "cell", "part").groupBy("cell", "part").applyInArrow(pack, schema)
 
-
-def _cell_extents(blocks: DataFrame, tree: CellTree, features: Features) -> Extents:
+def _measure_cells(blocks: DataFrame, tree: CellTree, features: Features) -> Extents:
     numeric, categorical = range(len(features.numeric)), range(len(features.categorical))
     cells = blocks.groupBy("cell").agg(
         F.expr(array_sql((f"min(low[{slot}])" for slot in numeric), "double")),
@@ -136,23 +168,3 @@ def _cell_extents(blocks: DataFrame, tree: CellTree, features: Features) -> Exte
         for cell, low, high, levels in cells.collect()
     }
     return tree.extents(spans)
-
-
-def _meet(
-    visitors: DataFrame, blocks: DataFrame, parts: np.ndarray, work: Callable[[pa.Table, Block], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``work`` to the visitors of each ``(cell, part)`` and its block; a crowded cell gets several lanes."""
-    crowds = np.zeros(len(parts))
-    for cell, count in visitors.groupBy("cell").count().collect():
-        crowds[cell] = count
-    lanes = constant(np.ceil(crowds / parts / ROWS_PER_MEETING).astype(int).tolist(), "array<int>")[F.col("cell")]
-    tasks, place = task_count(visitors.sparkSession), ("cell", "part", "lane")
-    guests = visitors.withColumn("lane", F.pmod(F.xxhash64("query"), lanes).cast("int"))
-    hosts = blocks.where(lanes > 0).select("cell", "part", "block", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-
-    def meet(guests: pa.Table, host: pa.Table) -> pa.Table:
-        return work(guests, Block(*pickle.loads(host["block"][0].as_py()))) if guests.num_rows else nothing
-
-    guest_groups, host_groups = (side.repartition(tasks, *place).groupBy(*place) for side in (guests, hosts))
-    return guest_groups.cogroup(host_groups).applyInArrow(meet, schema)

@@ -83,7 +83,8 @@ def loss_sums(matrix: np.ndarray, rows: Sample, objective: Objective, path: Sequ
         losses, slope, bend = _logistic_terms(sign * margins[-1], np.take(objective.smoothing, labels))
     hits = np.bincount(labels[held_out & ((margins[-1] > 0) == labels)], minlength=2)
     rooted = matrix * np.sqrt(weight * bend)[:, None]
-    return np.concatenate([hits, np.stack(losses) @ weight, (weight * slope * sign) @ matrix, (rooted.T @ rooted).ravel()])
+    gradient, hessian = (weight * slope * sign) @ matrix, rooted.T @ rooted
+    return np.concatenate([hits, np.stack(losses) @ weight, gradient, hessian.ravel()])
 
 
 def _logistic_terms(margins: np.ndarray, smoothing: np.ndarray) -> tuple[tuple, np.ndarray, np.ndarray]:

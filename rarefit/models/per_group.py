@@ -88,11 +88,12 @@ def _profile_groups(rows: DataFrame, features: Features) -> DataFrame:
     code = F.row_number().over(Window.partitionBy("group").orderBy("column_no", "level_name")) - 1
     coded = stacked_levels(rows, features.categorical, ["group"]).distinct().withColumn("code", code)
     # One level past the limit is enough to see that a group must be refused.
-    vocabularies = coded.where(f"code <= {MAX_WIDTH}").groupBy("group").agg(
-        F.sort_array(F.collect_list(F.struct("code", name_of_column(features.categorical), "level_name"))).alias("levels")
-    )
+    bounded = coded.where(f"code <= {MAX_WIDTH}")
+    entry = F.struct("code", name_of_column(features.categorical), "level_name")
+    vocabularies = bounded.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("levels"))
     profiles = statistics.where("negatives > 0 AND positives > 0").join(shuffled(vocabularies), "group", "left")
-    numeric, categorical = (array_sql(map(text_sql, names), "string") for names in (features.numeric, features.categorical))
+    numeric = array_sql(map(text_sql, features.numeric), "string")
+    categorical = array_sql(map(text_sql, features.categorical), "string")
     lookups = f"""transform({categorical}, name -> map_from_entries(
         transform(filter(levels, level -> level.column_name = name), level -> (level.level_name, level.code))))"""
     return profiles.withColumn("levels", F.expr("coalesce(levels, array())")).selectExpr(

@@ -86,7 +86,9 @@ class Scorecards:
 
     def save(self, outputs: Outputs) -> None:
         """Write the two tables that ``load`` reads."""
-        heads = [(card.model_id, card.model_kind, card.intercept, card.sigmoid_a, card.sigmoid_b) for card in self.cards]
+        heads = [
+            (card.model_id, card.model_kind, card.intercept, card.sigmoid_a, card.sigmoid_b) for card in self.cards
+        ]
         outputs.write_tables(
             {
                 "linear_models.parquet": small_table(outputs.spark, heads, SCHEMAS["linear_models"]).coalesce(1),
@@ -121,7 +123,8 @@ class Scorecards:
             # A row has one code to spare when a single indicator is being shuffled.
             f"_card.effects[coalesce(get(codes, {len(self.encoder.levels)}), -1) + 1]",
         ]
-        summed = paired.withColumn("margin", F.expr(" + ".join(summands))).withColumn("margin", finite_or_null("margin"))
+        unchecked = paired.withColumn("margin", F.expr(" + ".join(summands)))
+        summed = unchecked.withColumn("margin", finite_or_null("margin"))
         outputs = {
             "model_id": F.col("_card.model_id"),
             "prediction": F.expr("int(margin > 0)"),

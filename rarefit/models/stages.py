@@ -22,7 +22,9 @@ from rarefit.models.wide_linear import with_sparse_vectors
 from rarefit.operators.encoding import Encoder
 
 
-class FeatureEncoder(Estimator, HasInputCols, HasOutputCol, HasHandleInvalid, DefaultParamsReadable, DefaultParamsWritable):
+class FeatureEncoder(
+    Estimator, HasInputCols, HasOutputCol, HasHandleInvalid, DefaultParamsReadable, DefaultParamsWritable
+):
     """Standardizes the numeric and one-hot encodes the text columns among ``inputCols`` into one vector.
 
     ``handleInvalid`` says what an unseen level does: 'error' fails the job, and 'keep' gives zeros.
@@ -53,5 +55,6 @@ class FeatureEncoderModel(Model, HasOutputCol, HasHandleInvalid, DefaultParamsRe
         encoded = encoder.encode(dataset, "*")
         if self.getHandleInvalid() == "error":
             complaint = F.concat(F.lit("unseen level in "), F.array_join(encoder.unseen_columns(), ", "))
-            encoded = encoded.withColumn("codes", F.when(encoder.has_unseen(), F.raise_error(complaint)).otherwise(F.col("codes")))
+            checked = F.when(encoder.has_unseen(), F.raise_error(complaint)).otherwise(F.col("codes"))
+            encoded = encoded.withColumn("codes", checked)
         return with_sparse_vectors(encoded, encoder.indicator_count, self.getOutputCol())

@@ -26,7 +26,8 @@ from rarefit.models.newton import Objective
 from rarefit.models.samples import MAX_SAMPLE_ROWS, Sample, run_on_sample, small_sample
 from rarefit.models.scorecards import Scorecard, Scorecards
 from rarefit.models.trees import Trees
-from rarefit.operators.encoding import Encoder, fold_encoders
+from rarefit.operators.encoding import Encoder
+from rarefit.operators.fold_encoding import fold_encoders
 from rarefit.operators.searches import SCORE_DECIMALS
 from rarefit.runtime import run_concurrently, small_table
 from rarefit.sources.progress import Progress
@@ -136,7 +137,8 @@ def search_knn(rows: DataFrame, key: str, features: Features, candidates: Sequen
     )
     is_right = voted_class(F.col("probability")).eqNullSafe(F.col("label"))
     scores = np.zeros((len(candidates), folds))
-    for candidate_no, fold, accuracy in voted.groupBy("candidate_no", "fold").agg(F.avg(is_right.cast("int"))).collect():
+    accuracies = voted.groupBy("candidate_no", "fold").agg(F.avg(is_right.cast("int")))
+    for candidate_no, fold, accuracy in accuracies.collect():
         scores[candidate_no, fold] = accuracy
     return Search(candidates, scores)
 
@@ -148,7 +150,13 @@ class LinearSearch:
     """
 
     def __init__(
-        self, rows: DataFrame, encoder: Encoder, kind: str, candidates: Sequence[LinearParams], folds: int, refit: bool = False
+        self,
+        rows: DataFrame,
+        encoder: Encoder,
+        kind: str,
+        candidates: Sequence[LinearParams],
+        folds: int,
+        refit: bool = False,
     ):
         self._rows, self._encoder, self._kind, self._candidates = rows, encoder, kind, candidates
         self._sizes = sizes = fold_sizes(rows, folds)
@@ -176,7 +184,8 @@ class LinearSearch:
         """A candidate as fitted to all rows. An SVM gets a sigmoid calibrated on its out-of-fold margins."""
         card = self._scorecard(candidate_no, None)
         if self._kind == "svm":
-            by_fold = Scorecards(self._encoder.features, [self._scorecard(candidate_no, f) for f in range(len(self._sizes))])
+            fold_cards = [self._scorecard(candidate_no, fold) for fold in range(len(self._sizes))]
+            by_fold = Scorecards(self._encoder.features, fold_cards)
             margins = by_fold.predict(by_fold.encoder.encode(self._rows, "label", "fold"), only=F.col("fold"))
             sigmoid_a, sigmoid_b = fit_sigmoid(margins, self._sizes.sum(axis=0).tolist())
             card = replace(card, sigmoid_a=sigmoid_a, sigmoid_b=sigmoid_b)
@@ -223,7 +232,9 @@ def search_forests(
     return Search(candidates, np.array(run_concurrently(spark, steps)).T)
 
 
-def _score_family_in_task(sample: Sample, family: Sequence[ForestParams], width: int, fold: int, seed: int) -> list[float]:
+def _score_family_in_task(
+    sample: Sample, family: Sequence[ForestParams], width: int, fold: int, seed: int
+) -> list[float]:
     fitting, held_out, cover = sample.without_fold(fold), sample.take(sample.folds == fold), covering_forest(family)
     trees = Trees.concat([grow_batch(fitting, width, cover, seed, number) for number in batch_nos(cover)])
     matrix = held_out.points.dense(width)

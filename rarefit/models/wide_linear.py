@@ -22,7 +22,8 @@ MAX_ITERATIONS = 1000
 
 def with_sparse_vectors(encoded: DataFrame, indicators: int, name: str = "features") -> DataFrame:
     """Replace ``numbers`` and ``codes`` with the vector ``name``, which stores only what is not 0."""
-    vectors = encoded.withColumns({"numbers": array_to_vector("numbers"), "codes": F.col("codes").cast("array<string>")})
+    tokens = F.col("codes").cast("array<string>")
+    vectors = encoded.withColumns({"numbers": array_to_vector("numbers"), "codes": tokens})
     if not indicators:
         return vectors.withColumnRenamed("numbers", name).drop("codes")
     counter = CountVectorizerModel.from_vocabulary([str(code) for code in range(indicators)], "codes", "indicators")
@@ -55,7 +56,8 @@ def _fit_one(vectors: DataFrame, objective: Objective) -> LinearFit:
         tol=objective.stop_at,
     ).fit(fitting)
 
-    scored = model.transform(weighted).withColumn("signed", (2 * F.col("label") - 1) * vector_to_array("rawPrediction")[1])
+    signed_margin = (2 * F.col("label") - 1) * vector_to_array("rawPrediction")[1]
+    scored = model.transform(weighted).withColumn("signed", signed_margin)
     total_loss, *hits = scored.agg(
         F.sum(F.when(~is_held_out, F.expr("weight * (greatest(0, -signed) + log1p(exp(-abs(signed))))"))),
         *(F.count_if(is_held_out & F.expr(f"label = {label} AND prediction = {label}")) for label in (0, 1)),

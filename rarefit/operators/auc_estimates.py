@@ -40,7 +40,8 @@ def estimated_auc(scored: DataFrame, by: Sequence[str], max_error: float = MAX_E
     scores crowd too much for that get a second pass, by ``sketched_auc``.
     """
     bin_no = F.expr(f"floor(least(greatest(probability, 0), 1) * {HISTOGRAM_BINS}) AS threshold")
-    bins = rankable(scored).groupBy(*by, bin_no).agg(*class_counts(), F.expr("min(probability) < max(probability) AS mixed"))
+    is_mixed = F.expr("min(probability) < max(probability) AS mixed")
+    bins = rankable(scored).groupBy(*by, bin_no).agg(*class_counts(), is_mixed)
     doubt = F.expr("try_divide(sum(if(mixed, pos / 2 * neg, 0)), double(sum(pos)) * sum(neg)) AS doubt")
     estimates = checkpoint(auc(bounded_roc_steps(bins, by), by, also=[doubt]))
     is_crowded = F.expr(f"coalesce(doubt, 0) > {max_error}")

@@ -8,16 +8,16 @@ does not grow with the number of levels, which keeps shuffles and caches small.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate, count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
-from rarefit.functions.values import array_sql, constant, exact_deviation, exact_mean, finite_or_null, quoted, spread_of, text_sql
+from rarefit.functions.values import array_sql, constant, finite_or_null, quoted, text_sql
 from rarefit.operators.profiling import name_of_column, scaling_statistics, stacked_levels
 from rarefit.runtime import collect_bounded, small_table
 
@@ -124,7 +124,8 @@ class Encoder:
     def unseen_columns(self) -> Column:
         """The categorical columns, in table order, whose value is neither null nor a level."""
         names = constant(self.features.categorical, "array<string>")
-        return F.array_compact(F.zip_with(self._per_categorical(_IS_UNSEEN), names, lambda unseen, name: F.when(unseen, name)))
+        flags = self._per_categorical(_IS_UNSEEN)
+        return F.array_compact(F.zip_with(flags, names, lambda is_unseen, name: F.when(is_unseen, name)))
 
     def has_unseen(self) -> Column:
         return F.array_contains(self._per_categorical(_IS_UNSEEN), True)
@@ -196,77 +197,3 @@ def standardize(rows: DataFrame, statistics: DataFrame) -> DataFrame:
         for entry in collect_bounded(statistics, len(rows.columns), "columns to scale")
     }
     return rows.withColumns(scaled)
-
-
-def fold_terms(rows: DataFrame, features: Features, folds: int) -> DataFrame:
-    """For every ``fold``, the terms learned from the other folds and each term's mean over the fold's own rows.
-
-    The table is summarized once per fold. The fit that leaves a fold out is pooled from the other folds'
-    summaries, so more folds cost no further pass.
-    """
-    sizes = dict(rows.groupBy("fold").count().collect())
-    own_rows = constant([sizes.get(fold, 0) for fold in range(folds)], "array<bigint>")[F.col("fold")]
-
-    tallies = stacked_levels(rows, features.categorical, ["fold"]).groupBy("column_no", "level_name", "fold").count()
-    indicators = (
-        _against_each_fold(tallies, folds)
-        .groupBy("fold", "column_no", "level_name")
-        .agg(F.expr("sum(if(held_out, count, 0)) AS own"), F.expr("bool_or(NOT held_out) AS learned"))
-        .where("learned")
-        .select(
-            "fold",
-            name_of_column(features.categorical),
-            "level_name",
-            F.lit(0.0).alias("center"),
-            F.lit(1.0).alias("spread"),
-            F.try_divide("own", own_rows).alias("holdout_mean"),
-        )
-    )
-    terms = indicators
-    if features.numeric:
-        terms = terms.unionByName(_pooled_scaling(rows, features.numeric, folds), allowMissingColumns=True)
-    described = terms.withColumns(
-        {"feature": F.concat_ws("_", "column_name", "level_name"), "fit_rows": sum(sizes.values()) - own_rows}
-    )
-    return described.where((own_rows > 0) & (F.col("fit_rows") > 0))
-
-
-def fold_encoders(rows: DataFrame, features: Features, folds: int) -> list[Encoder]:
-    """For every ``fold``, the encoder fitted to the other folds. A fold without rows is an error."""
-    terms = defaultdict(list)
-    for term in collect_bounded(fold_terms(rows, features, folds), folds * MAX_FEATURES, "encoded features"):
-        terms[term["fold"]].append(term)
-    if len(terms) < folds:
-        raise ValueError(f"there are too few rows for {folds} folds")
-    return [Encoder.from_terms(features, terms[fold]) for fold in range(folds)]
-
-
-def _against_each_fold(summaries: DataFrame, folds: int) -> DataFrame:
-    """Repeat per-fold summaries for every ``fold`` that can be left out; ``held_out`` marks that fold's own."""
-    repeated = summaries.withColumnRenamed("fold", "source").withColumn("fold", F.expr(f"explode(sequence(0, {folds - 1}))"))
-    return repeated.withColumn("held_out", F.expr("source = fold"))
-
-
-def _pooled_scaling(rows: DataFrame, names: Sequence[str], folds: int) -> DataFrame:
-    values = array_sql(map(quoted, names), "double")
-    moments = (
-        rows.selectExpr("fold", f"posexplode({values}) AS (column_no, value)")
-        .groupBy("fold", "column_no")
-        .agg(F.count("*").alias("count"), exact_mean("value").alias("mean"), exact_deviation("value").alias("deviation"))
-    )
-    # Means are pooled as offsets from one of them, which is exact for a constant column.
-    anchor = F.min(F.when(~F.col("held_out"), F.col("mean"))).over(Window.partitionBy("fold", "column_no"))
-    parts = _against_each_fold(moments, folds).withColumns({"anchor": anchor, "weight": F.expr("if(held_out, NULL, count)")})
-    pooled = parts.groupBy("fold", "column_no", "anchor").agg(
-        F.expr("sum(weight * (mean - anchor)) / sum(weight) AS shift"),
-        F.expr("sum(weight * (pow(deviation, 2) + pow(mean - anchor, 2))) / sum(weight) AS square"),
-        F.expr("max(if(held_out, mean, NULL)) AS own_mean"),
-    )
-    center, spread = F.expr("anchor + shift"), spread_of(F.expr("sqrt(greatest(square - shift * shift, 0D))"))
-    return pooled.select(
-        "fold",
-        name_of_column(names),
-        center.alias("center"),
-        spread.alias("spread"),
-        ((F.col("own_mean") - center) / spread).alias("holdout_mean"),
-    )

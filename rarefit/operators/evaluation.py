@@ -15,7 +15,9 @@ from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import CLASSIFICATION_REPORT, CONFUSION_MATRIX, Outputs
 
 
-def evaluate(scored: DataFrame, by: str, outputs: Outputs, score: str = "probability", one_group: bool = False) -> DataFrame:
+def evaluate(
+    scored: DataFrame, by: str, outputs: Outputs, score: str = "probability", one_group: bool = False
+) -> DataFrame:
     """Write each group's classification report, confusion matrix, ROC points and 100-point curve.
 
     A row counts if ``label`` and ``prediction`` are 0 or 1 and its score is finite. The result has one row
@@ -38,7 +40,8 @@ def evaluate(scored: DataFrame, by: str, outputs: Outputs, score: str = "probabi
 
     def write_curves() -> DataFrame:
         steps = checkpoint(roc.curve_steps(roc.tally_scores(counted, groups, score), groups))
-        outputs.write_tables({"roc_points": roc.curve_points(steps, groups), "roc_grid": roc.gridded_curve(steps, groups)})
+        points, gridded = roc.curve_points(steps, groups), roc.gridded_curve(steps, groups)
+        outputs.write_tables({"roc_points": points, "roc_grid": gridded})
         return roc.both_areas(steps, groups).select(by, "auc", "grid_auc")
 
     cells, areas = run_concurrently(spark, [write_reports, write_curves])

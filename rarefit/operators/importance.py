@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -34,6 +34,19 @@ class Classifier(Protocol):
         """Replace ``numbers`` and ``codes`` with at least a 0/1 ``prediction``, keeping the other columns."""
 
 
+class _Swaps(NamedTuple):
+    """The features that can be shuffled, and SQL over a row, its ``donor`` and the feature number ``swapped``.
+
+    Each of ``changes`` gives the number of a feature that the donor changes, or null. ``numbers`` and
+    ``codes`` give the entries of the variant.
+    """
+
+    names: list[str]
+    changes: list[str]
+    numbers: list[str]
+    codes: list[str]
+
+
 def permutation_importance(
     rows: DataFrame,
     key: Sequence[str],
@@ -50,64 +63,83 @@ def permutation_importance(
     classes equally. ``by`` names columns that tell apart several predictions per row. The result has those,
     ``feature_no``, ``feature``, the unshuffled ``baseline`` and the ``importance``.
     """
-    encoder = model.encoder
-    names = encoder.feature_names if per_indicator else list(dict.fromkeys(encoder.features.names))
-    paired = with_donors(encoder.encode(rows, *key, "label"), key, ["label", *ENCODED], ENCODED, repeats, seed)
-    predicted = model.predict(_variants(paired, encoder, names, per_indicator))
+    swaps = _indicator_swaps(model.encoder) if per_indicator else _column_swaps(model.encoder)
+    encoded = model.encoder.encode(rows, *key, "label")
+    paired = with_donors(encoded, key, ["label", *ENCODED], ENCODED, repeats, seed)
     tallies = (
-        predicted.selectExpr(*by, "label", "sign * int(prediction <=> label) AS lost", "explode(counts_for) AS feature_no")
+        model.predict(_variants(paired, swaps))
+        .select(*by, "label", "sign", "prediction", F.explode("counts_for").alias("feature_no"))
         .groupBy(*by, "feature_no", "label")
-        .agg(F.sum("lost"), F.count("*"))
+        .agg(F.expr("sum(if(prediction = label, sign, 0)) AS hits"), F.count("*").alias("rows"))
     )
+    return _mean_drops(tallies, by, swaps.names, balanced)
 
-    lost, sizes = defaultdict(lambda: np.zeros((len(names) + 1, 2))), np.zeros(2)
-    for *group, feature_no, label, correct_lost, count in tallies.collect():
-        lost[tuple(group)][feature_no, label] = correct_lost
-        if feature_no == _BASELINE:
-            sizes[label] = count
-    if not sizes.all():
-        raise ValueError("permutation importance needs rows of both classes")
-    result = []
-    for group, counts in lost.items():
-        *drops, baseline = ((counts / sizes).mean(axis=1) if balanced else counts.sum(axis=1) / sizes.sum()).tolist()
-        result += [(*group, number, name, baseline, drop) for number, (name, drop) in enumerate(zip(names, drops))]
-    groups = "".join(f"{name} {data_type}, " for name, data_type in tallies.dtypes[: len(by)])
-    return small_table(rows.sparkSession, result, f"{groups}feature_no int, feature string, baseline double, importance double")
+
+def _swap_entries(array: str, feature_nos: Sequence[int]) -> tuple[list[str], list[str]]:
+    """``changes`` and variant entries for an array whose slots belong to the given features."""
+    slots = [(f"{array}[{slot}]", number) for slot, number in enumerate(feature_nos)]
+    return (
+        [f"if({own} != donor.{own}, {number}, NULL)" for own, number in slots],
+        [f"if(swapped = {number}, donor.{own}, {own})" for own, number in slots],
+    )
 
 
-def _variants(paired: DataFrame, encoder: Encoder, names: Sequence[str], per_indicator: bool) -> DataFrame:
+def _column_swaps(encoder: Encoder) -> _Swaps:
+    names = list(dict.fromkeys(encoder.features.names))
+    number_changes, numbers = _swap_entries("numbers", [names.index(name) for name in encoder.features.numeric])
+    code_changes, codes = _swap_entries("codes", [names.index(name) for name in encoder.features.categorical])
+    return _Swaps(names, number_changes + code_changes, numbers, codes)
+
+
+def _indicator_swaps(encoder: Encoder) -> _Swaps:
+    """Shuffling one indicator turns the row's own level off, or turns the donor's on in a spare code."""
+    numerics = len(encoder.centers)
+    changes, numbers = _swap_entries("numbers", range(numerics))
+    code, codes = f"(swapped - {numerics})", []
+    for own in (f"codes[{slot}]" for slot in range(len(encoder.levels))):
+        for side in (own, f"donor.{own}"):
+            changes.append(f"if({own} != donor.{own} AND {side} >= 0, {side} + {numerics}, NULL)")
+        codes.append(f"if({own} = {code}, -1, {own})")
+    codes.append(f"if({code} < 0 OR array_contains(codes, {code}), -1, {code})")
+    return _Swaps(encoder.feature_names, changes, numbers, codes)
+
+
+def _variants(paired: DataFrame, swaps: _Swaps) -> DataFrame:
     """Each row as it is, and once with each changed feature swapped in.
 
     A right prediction adds ``sign`` to every feature in ``counts_for``. The row itself adds 1 to the baseline
     and to all its changed features, and each variant takes 1 back from its own.
     """
-    numeric, categorical = range(len(encoder.centers)), range(len(encoder.levels))
-    number_features = list(numeric) if per_indicator else [names.index(name) for name in encoder.features.numeric]
-    changes = [f"if(numbers[{s}] != donor.numbers[{s}], {number_features[s]}, NULL)" for s in numeric]
-    numbers = [f"if(swapped = {number_features[s]}, donor.numbers[{s}], numbers[{s}])" for s in numeric]
-    if per_indicator:
-        # Shuffling one indicator turns the row's own level off, or turns the donor's on beside it.
-        code = f"swapped - {len(numeric)}"
-        for s in categorical:
-            sides = (f"codes[{s}]", f"donor.codes[{s}]")
-            changes += [f"if({sides[0]} != {sides[1]} AND {side} >= 0, {side} + {len(numeric)}, NULL)" for side in sides]
-        codes = [f"if(codes[{s}] = {code}, -1, codes[{s}])" for s in categorical]
-        codes.append(f"if({code} < 0 OR array_contains(codes, {code}), -1, {code})")
-    else:
-        code_features = [names.index(name) for name in encoder.features.categorical]
-        changes += [f"if(codes[{s}] != donor.codes[{s}], {code_features[s]}, NULL)" for s in categorical]
-        codes = [f"if(swapped = {code_features[s]}, donor.codes[{s}], codes[{s}])" for s in categorical]
-
-    listed = paired.withColumn("changed", F.expr(f"array_except(array({', '.join([str(_BASELINE), *changes])}), array(int(NULL)))"))
+    candidates = array_sql([str(_BASELINE), *swaps.changes], "int")
+    listed = paired.withColumn("changed", F.expr(f"array_except({candidates}, array(int(NULL)))"))
     return listed.withColumn("swapped", F.explode_outer("changed")).selectExpr(
         "label",
         f"if(swapped = {_BASELINE}, 1, -1) AS sign",
         f"if(swapped = {_BASELINE}, changed, array(swapped)) AS counts_for",
-        f"{array_sql(numbers, 'double')} AS numbers",
-        f"{array_sql(codes, 'int')} AS codes",
+        f"{array_sql(swaps.numbers, 'double')} AS numbers",
+        f"{array_sql(swaps.codes, 'int')} AS codes",
     )
 
 
+def _mean_drops(tallies: DataFrame, by: Sequence[str], names: Sequence[str], balanced: bool) -> DataFrame:
+    """Turn the tallies, two per model and feature, into shares of each class's rows."""
+    hits, sizes = defaultdict(lambda: np.zeros((len(names) + 1, 2))), np.zeros(2)
+    for *group, feature_no, label, count, rows in tallies.collect():
+        hits[tuple(group)][feature_no, label] = count
+        if feature_no == _BASELINE:
+            sizes[label] = rows
+    if not sizes.all():
+        raise ValueError("permutation importance needs a model and rows of both classes")
+
+    result = []
+    for group, counts in hits.items():
+        shares = (counts / sizes).mean(axis=1) if balanced else counts.sum(axis=1) / sizes.sum()
+        result += [(*group, number, name, shares[_BASELINE], shares[number]) for number, name in enumerate(names)]
+    groups = "".join(f"{name} {data_type}, " for name, data_type in tallies.dtypes[: len(by)])
+    schema = f"{groups}feature_no int, feature string, baseline double, importance double"
+    return small_table(tallies.sparkSession, result, schema)
+
+
 def rank_features(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_no`` from 1 by signed ``value``, highest first, NaN last and ties by ``feature``.
 

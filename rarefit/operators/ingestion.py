@@ -82,7 +82,9 @@ class LineLoader:
         parsed = csv_lines.parse_lines(data, headers, {self._outcome: "string", **self._features.types}, by_file)
         labelled = parsed.withColumn("label", encode_label(self._outcome))
         judged = labelled.withColumn("reason", F.coalesce("reason", unusable_reason(self._features)))
-        status = "CASE WHEN reason IS NULL THEN 'loaded' WHEN reason = 'no_header' THEN 'waiting' ELSE 'quarantined' END"
+        status = """CASE WHEN reason IS NULL THEN 'loaded'
+                         WHEN reason = 'no_header' THEN 'waiting'
+                         ELSE 'quarantined' END"""
         return csv_lines.with_rejected_text_only(judged).withColumn("status", F.expr(status))
 
     def _with_status(self, status: str) -> DataFrame:
@@ -124,7 +126,8 @@ class FormMerger:
 
         Events are first reduced to one per form, map-side, so a form with a flood of events skews nothing.
         """
-        latest = events.groupBy("row_id").agg(F.max_by(F.struct("event_id", *self._fields), version_order()).alias("event"))
+        event = F.struct("event_id", *self._fields)
+        latest = events.groupBy("row_id").agg(F.max_by(event, version_order()).alias("event"))
         stored = self.read().select("row_id", version_order().alias("stored"), F.col("outcome").alias("was"))
         compared = latest.select("row_id", "event.*").join(shuffled(stored), "row_id", "left")
         winners = compared.where(F.col("was").isNull() | (version_order() > F.col("stored")))

@@ -51,8 +51,11 @@ def with_range_bucket(rows: DataFrame, name: str, cuts: Sequence) -> DataFrame:
     if isinstance(cuts[0], str):
         edges = constant(cuts, "array<string>")
         steps = constant([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
-        passed = F.reduce(steps, F.lit(0), lambda n, step: F.when(F.get(edges, n + step - 1) <= F.col(name), n + step).otherwise(n))
-        return rows.withColumn(BUCKET, passed)
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(edges, passed + step - 1) <= F.col(name), passed + step).otherwise(passed)
+
+        return rows.withColumn(BUCKET, F.reduce(steps, F.lit(0), advance))
     bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=name, outputCol=BUCKET).transform(rows)
     return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("int"))
 

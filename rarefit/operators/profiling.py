@@ -63,7 +63,8 @@ def column_roles(rows: DataFrame, label: str, excluded: Collection[str]) -> Data
         .otherwise("excluded")
     )
     described = column_types(rows).withColumn("column_role", role).join(widths, "column_name", "left")
-    return described.withColumn("encoded_width", F.expr("coalesce(levels, int(column_role = 'numeric'))")).drop("levels")
+    width = F.expr("coalesce(levels, int(column_role = 'numeric'))")
+    return described.withColumn("encoded_width", width).drop("levels")
 
 
 def null_counts(rows: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def candidate_scores(runs: DataFrame) -> DataFrame:
         F.when(complete, exact_deviation("accuracy")).alias("std_accuracy"),
     )
     best_first = F.round("mean_accuracy", SCORE_DECIMALS).desc_nulls_last()
-    return scores.withColumn("rank_no", F.row_number().over(Window.partitionBy("search_id").orderBy(best_first, "candidate_no")))
+    ranking = Window.partitionBy("search_id").orderBy(best_first, "candidate_no")
+    return scores.withColumn("rank_no", F.row_number().over(ranking))
 
 
 def winning_parameters(scores: DataFrame, grids: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.functions.values import constant
-from rarefit.operators.encoding import Encoder, fold_terms, standardize
+from rarefit.operators.encoding import Encoder, standardize
+from rarefit.operators.fold_encoding import fold_terms
 from rarefit.operators.profiling import scaling_statistics
 from rarefit.operators.sampling import FOLDS, with_folds
 from rarefit.sources.outputs import Outputs
@@ -58,7 +59,8 @@ def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     encoder = Encoder.fit(usable_forms(spark, data_dir, "training_panel"), FEATURES)
     Outputs.of(spark, out_dir, "design-matrix").write_table("encoder", encoder.to_table(spark))
-    encoded = encoder.encode(read_table(spark, data_dir, "survey_responses"), "row_id", encoder.status().alias("status"))
+    survey = read_table(spark, data_dir, "survey_responses")
+    encoded = encoder.encode(survey, "row_id", encoder.status().alias("status"))
     return encoded.select("row_id", "status", F.when(F.col("status") == "ok", encoder.dense()).alias("features"))
 
 

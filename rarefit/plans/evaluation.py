@@ -43,7 +43,8 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout runs ranked by the mean of both recalls, which is fair between balanced and natural test sets."""
     runs = holdout_runs(spark, data_dir).join(_cells(spark, data_dir), "run_id", "left").fillna(0, list(metrics.CELLS))
-    measured = runs.select("run_id", "model_kind", *metrics.measures("scored_rows", "prevalence", "accuracy", "balanced_accuracy"))
+    figures = metrics.measures("scored_rows", "prevalence", "accuracy", "balanced_accuracy")
+    measured = runs.select("run_id", "model_kind", *figures)
     # One row per holdout run is left here, however long the log is.
     best_first = Window.orderBy(F.round("balanced_accuracy", SCORE_DECIMALS).desc_nulls_last(), "run_id")
     return measured.withColumn("rank_no", F.row_number().over(best_first))

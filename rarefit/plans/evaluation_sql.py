@@ -60,7 +60,8 @@ WITH classes AS (
 )
 SELECT * FROM classes
 UNION ALL
-SELECT run_id, 'accuracy', avg((label = prediction)::INT) AS share, share, share, share FROM {CLASSIFIED} GROUP BY run_id
+SELECT run_id, 'accuracy', avg((label = prediction)::INT) AS share, share, share, share
+FROM {CLASSIFIED} GROUP BY run_id
 UNION ALL
 SELECT run_id, 'macro avg', avg("precision"), avg(recall), avg(f1_score), sum(support) FROM classes GROUP BY run_id
 UNION ALL
@@ -113,7 +114,8 @@ USING (search_id, candidate_no)
 """
 
 BEST_THRESHOLDS = f"""
-SELECT run_id, threshold, negatives - fp AS tn, fp, positives - tp AS fn, tp, tp / positives AS tpr, fp / negatives AS fpr
+SELECT run_id, threshold, negatives - fp AS tn, fp, positives - tp AS fn, tp,
+    tp / positives AS tpr, fp / negatives AS fpr
 FROM {_STEPS}
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY tp * negatives - fp * positives DESC, threshold DESC) = 1
 """

@@ -24,7 +24,8 @@ def csv_scan_typed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     delivered = read_table(spark, data_dir, "survey_lines")
     lines, by_file = csv_lines.distinct_lines(delivered), csv_lines.file_lookup(delivered)
-    parsed = csv_lines.parse_lines(lines.where(csv_lines.is_data()), csv_lines.readable_headers(lines), ANSWER_TYPES, by_file)
+    data, headers = lines.where(csv_lines.is_data()), csv_lines.readable_headers(lines)
+    parsed = csv_lines.parse_lines(data, headers, ANSWER_TYPES, by_file)
     parsed = checkpoint(csv_lines.with_rejected_text_only(parsed))
     rejected = parsed.where("reason IS NOT NULL").select(*csv_lines.LINE_KEY, "line_text", "reason")
     Outputs.of(spark, out_dir, "typed-scan").write_table("rejected_lines", rejected)

@@ -35,7 +35,8 @@ def cv_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged search's winner, with its score and the value of every parameter."""
-    return searches.winning_parameters(cv_candidate_scores(spark, data_dir), read_table(spark, data_dir, "search_grids"))
+    grids = read_table(spark, data_dir, "search_grids")
+    return searches.winning_parameters(cv_candidate_scores(spark, data_dir), grids)
 
 
 def _folded_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """The usable forms on the CSV lines so far. Lines wait in the table ``lines`` until their header arrives."""
     outputs = Outputs.of(spark, out_dir, "line-stream")
     loader = LineLoader(outputs, OUTCOME, FEATURES)
-    drain(first_deliveries(stream_table(spark, data_dir, "survey_lines"), LINE_KEY), "append", outputs, loader.load_batch)
+    lines = first_deliveries(stream_table(spark, data_dir, "survey_lines"), LINE_KEY)
+    drain(lines, "append", outputs, loader.load_batch)
     return loader.forms()
 
 
@@ -35,7 +36,8 @@ def stream_score_intake(spark: SparkSession, data_dir: str, out_dir: str | None
     The table is partitioned by ``status``, so the events that cannot be scored lie in quarantine beside it.
     """
     outputs, model = Outputs.of(spark, out_dir, "intake-scores"), KnnClassifier(panel_index(spark, data_dir, k=5))
-    schema = "event_id bigint, row_id bigint, status string, {probability} double, {prediction} int".format(**APPENDED_NAMES)
+    appended = "{probability} double, {prediction} int".format(**APPENDED_NAMES)
+    schema = f"event_id bigint, row_id bigint, status string, {appended}"
     table = CommittedTable(outputs, "scored_events", schema, partition_by=["status"])
 
     def append(events: DataFrame, number: int) -> None:
@@ -51,8 +53,9 @@ def stream_upsert_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     cards = Scorecards.load(spark, data_dir, FEATURES)
     events = cards.encoder.encode(stream_table(spark, data_dir, "intake_events"), "row_id", "event_id", "answered_at")
     latest = events.groupBy("row_id").agg(F.max_by(F.struct("event_id", *ENCODED), version_order()).alias("latest"))
-    scores = cards.predict(latest.select("row_id", "latest.*")).select("row_id", "model_id", "event_id", "prediction", "probability")
-    return keep_upserted(scores, ["row_id", "model_id"], Outputs.of(spark, out_dir, "current-scores"), "current_scores")
+    key = ["row_id", "model_id"]
+    scores = cards.predict(latest.select("row_id", "latest.*")).select(*key, "event_id", "prediction", "probability")
+    return keep_upserted(scores, key, Outputs.of(spark, out_dir, "current-scores"), "current_scores")
 
 
 def stream_daily_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -72,7 +72,9 @@ def keep_upserted(stream: DataFrame, key: Sequence[str], outputs: Outputs, name:
     return table.read()
 
 
-def keep_published(stream: DataFrame, finish: Callable[[DataFrame], DataFrame], outputs: Outputs, name: str) -> DataFrame:
+def keep_published(
+    stream: DataFrame, finish: Callable[[DataFrame], DataFrame], outputs: Outputs, name: str
+) -> DataFrame:
     """After each batch, replace the table ``name`` with ``finish`` of a small streaming aggregation's whole state."""
     table = CommittedTable(outputs, name, finish(stream).schema.toNullable())
     drain(stream, "complete", outputs, lambda state, number: table.replace(finish(state), number))

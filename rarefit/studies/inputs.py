@@ -19,10 +19,10 @@ ROW_KEY = "row_key"
 WORKING_COLUMNS = (ROW_KEY, "label", "reason", "stratum", "position", "sample_no", "fold", "side")
 
 
-def read_input(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False) -> DataFrame:
+def read_input(spark: SparkSession, path: str, types: Mapping[str, str], multi_line: bool = False) -> DataFrame:
     """A path that ends in .parquet is read as Parquet, and any other as headed CSV."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).withColumns({name: column(name).cast(kind) for name, kind in (types or {}).items()})
+        return spark.read.parquet(path).withColumns({name: column(name).cast(kind) for name, kind in types.items()})
     return read_csv(spark, path, types, multi_line=multi_line)
 
 

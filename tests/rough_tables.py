@@ -22,6 +22,9 @@ LEVELS = {
     "asthma": ("No",),
 }
 
+NUMBERS = ("+7", "7.", ".5", "-1E-2", "007")
+NOT_NUMBERS = (" 7", "7\n", "1e", "0x7", "7d", "Infinity", "\N{ARABIC-INDIC DIGIT SEVEN}")
+
 
 def form(chance: random.Random, gaps: float = 0.02) -> dict:
     """One form whose outcome depends on body mass and stroke."""
@@ -62,6 +65,7 @@ def survey(chance: random.Random, size: int) -> list[dict]:
 
 def events(chance: random.Random, known: list[dict], size: int) -> list[dict]:
     rows = []
+    twists = [{}] * 6 + [{"heart_disease": None}] * 4 + [{"sex": "new", "asthma": "new"}, {"bmi": 1e6}]
     for event_id in chance.sample(range(-50, 5 * size), size):
         source = chance.choice(known)
         answers = chance.choice((form(chance), form(chance), {name: source[name] for name in ANSWERS}))
@@ -73,7 +77,7 @@ def events(chance: random.Random, known: list[dict], size: int) -> list[dict]:
                 "answered_at": chance.choice((None, source["answered_at"], _time(chance))),
                 "received_at": _time(chance),
                 **answers,
-                **chance.choice([{}] * 6 + [{"heart_disease": None}] * 4 + [{"sex": "new", "asthma": "new"}, {"bmi": 1e6}]),
+                **chance.choice(twists),
             }
         )
     return rows + [rows[0]] * (size // 2) + chance.sample(rows, 20)
@@ -102,8 +106,7 @@ def lines(chance: random.Random) -> list[dict]:
         lambda text: text + '"',
         lambda text: '"a"b' + text,
         lambda text: ' "a"' + text,
-        *(lambda text, junk=junk: text.replace("7.1", junk) for junk in (" 7", "7\n", "1e", "0x7", "7d", "Infinity", "٧")),
-        *(lambda text, number=number: text.replace("7.1", number) for number in ("+7", "7.", ".5", "-1E-2", "007")),
+        *(lambda text, spelling=spelling: text.replace("7.1", spelling) for spelling in NUMBERS + NOT_NUMBERS),
     ]
     rows = []
     for file_id, names in layouts.items():
@@ -131,7 +134,7 @@ def scores(chance: random.Random, known: list[dict], size: int) -> list[dict]:
         row = {
             "score_id": score_id,
             "run_id": run_id,
-            "row_id": chance.choice((known[5]["row_id"], known[5]["row_id"], None, -7777, *(k["row_id"] for k in chance.sample(known, 3)))),
+            "row_id": chance.choice([known[5]["row_id"], chance.choice(known)["row_id"]] * 3 + [None, -7777]),
             "scored_at": _time(chance),
             "label": label,
             "prediction": 0 if run_id == 4 else int(margin > 0.2),

@@ -152,10 +152,12 @@ def exact_svm(matrix, labels, costs) -> tuple[np.ndarray, float]:
         aim = 0.15 * gap / len(signs)
         ease = 1 / (slack / room + surplus / duals)
         push = 1 - rows @ point + aim / duals - aim / room
-        step = np.linalg.solve(rows.T * ease @ rows + np.diag(penalty), rows.T @ (duals + ease * push) - penalty * point)
+        normal = rows.T * ease @ rows + np.diag(penalty)
+        step = np.linalg.solve(normal, rows.T @ (duals + ease * push) - penalty * point)
         change = ease * (push - rows @ step)
         values = np.stack([duals, room, surplus, slack])
-        moves = np.stack([change, -change, (aim - surplus * change) / duals - surplus, (aim + slack * change) / room - slack])
+        targets = ((aim - surplus * change) / duals, (aim + slack * change) / room)
+        moves = np.stack([change, -change, targets[0] - surplus, targets[1] - slack])
         length = 0.95 / max(0.95, (-moves / values).max())
         point += length * step
         duals, _, surplus, slack = values + length * moves

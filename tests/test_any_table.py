@@ -35,7 +35,8 @@ def machines(tmp_path):
 
 def test_types_are_inferred_from_every_value_unless_declared(spark, tmp_path):
     path = tmp_path / "table.csv"
-    path.write_text("whole,late_point,late_word,gaps,declared\r\n" + "1,1,1,NA,007\r\n" * 500 + '2,2.5,"x, ""y""",1e3,8\r\n')
+    lines = ["whole,late_point,late_word,gaps,declared", *["1,1,1,NA,007"] * 500, '2,2.5,"x, ""y""",1e3,8']
+    path.write_text("\r\n".join(lines))
     table = read_csv(spark, str(path), types={"declared": "string"})
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "string", "double", "string"]
     assert set(table.collect()) == {(1, 1.0, "1", None, "007"), (2, 2.5, 'x, "y"', 1000.0, "8")}
@@ -53,8 +54,9 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
     rows = spark.createDataFrame([(1, 5, "b"), (2, 5, "a"), (3, 5, None)], "x int, same int, kind string")
     model = FeatureEncoder(rows.columns).fit(rows)
-    vectors = model.transform(spark.createDataFrame([(1, 7, "b"), (3, 5, None)], rows.schema)).select("features").collect()
-    np.testing.assert_allclose([row[0].toArray() for row in vectors], [[-1.224745, 2, 0, 1], [1.224745, 0, 0, 0]], atol=1e-6)
+    fresh = model.transform(spark.createDataFrame([(1, 7, "b"), (3, 5, None)], rows.schema))
+    vectors = [row.features.toArray() for row in fresh.collect()]
+    np.testing.assert_allclose(vectors, [[-1.224745, 2, 0, 1], [1.224745, 0, 0, 0]], atol=1e-6)
     with pytest.raises(Exception, match="unseen level in kind"):
         model.transform(spark.createDataFrame([(1, 5, "z")], rows.schema)).collect()
 
@@ -108,7 +110,8 @@ def test_a_study_refuses_a_bad_key_and_clashing_names(spark):
 @pytest.mark.parametrize("ignored", [["Age"], ["shift.name"], ["Age", "Heat (°C)"]], ids=["mixed", "numbers", "text"])
 def test_studying_and_scoring_a_keyless_csv_file(spark, machines, outputs, ignored):
     sizes = ["--draws-per-class", "60", "--folds", "2", "--repeats", "1", "--ignore", *ignored]
-    cli.main(["study", machines, "--out", outputs.folder, "--outcome", "Failed?", "--positive", "1", "--negative", "0", *sizes])
+    outcome = ["--outcome", "Failed?", "--positive", "1", "--negative", "0"]
+    cli.main(["study", machines, "--out", outputs.folder, *outcome, *sizes])
     cli.main(["score", machines, "--out", outputs.folder, "--model", outputs.path("svm/model")])
     comparison, scored = pd.read_parquet(outputs.path("comparison")), pd.read_parquet(outputs.path("scored"))
     assert len(comparison) == 4 and set(comparison.usable_rows) == {600} and scored.probability.count() == 600

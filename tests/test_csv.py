@@ -15,7 +15,8 @@ AWKWARD = [*"\",\n\r\\ \t#'\0\x85\x1a", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATO
 
 def test_any_text_and_any_double_survive_the_export(spark, tmp_path):
     chance = random.Random(0)
-    texts = ["".join(parts) for size in range(4) for parts in itertools.product(AWKWARD, repeat=size)] + ['x"' * 600_000]
+    texts = ["".join(parts) for size in range(4) for parts in itertools.product(AWKWARD, repeat=size)]
+    texts.append('x"' * 600_000)
     forms = [
         {
             "row_id": row_id,
@@ -25,7 +26,8 @@ def test_any_text_and_any_double_survive_the_export(spark, tmp_path):
         for row_id, text in enumerate(texts)
     ]
     write_table(tmp_path, "survey_responses", forms)
-    assert_same_rows(loading.csv_export_responses(spark, str(tmp_path)), run_sql(tmp_path, loading_sql.EXPORTED_RESPONSES))
+    read_back = loading.csv_export_responses(spark, str(tmp_path))
+    assert_same_rows(read_back, run_sql(tmp_path, loading_sql.EXPORTED_RESPONSES))
 
 
 def plain_fields(line: str) -> list[str] | None:

@@ -76,7 +76,8 @@ def test_trees_read_from_mllib_score_as_mllib_does(spark, rough_dir):
     trees = forest.trees_of(spark, model)
     assert trees.depth.max() == max(tree.depth for tree in model.trees)
     scored = Forest(spark, encoder, trees, ForestParams(n_estimators=5)).score(rows, "row_id").drop("prediction")
-    assert_same_rows(scored, model.transform(vectors).select("row_id", vector_to_array("probability")[1].alias("probability")))
+    expected = model.transform(vectors).select("row_id", vector_to_array("probability")[1].alias("probability"))
+    assert_same_rows(scored, expected)
 
 
 def test_the_survey_forest_ranks_new_forms_well(spark, medium_dir):

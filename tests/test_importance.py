@@ -26,11 +26,12 @@ def plain_importances(table: pd.DataFrame, labels, predict, orders, weights) ->
     def accuracy(rows):
         return np.average(predict(rows) == np.asarray(labels), weights=weights)
 
+    def mean_drop(name):
+        shuffled = (table.assign(**{name: table[name].to_numpy()[order]}) for order in orders)
+        return np.mean([baseline - accuracy(rows) for rows in shuffled])
+
     baseline = accuracy(table)
-    return {
-        name: (baseline, np.mean([baseline - accuracy(table.assign(**{name: table[name].to_numpy()[o]})) for o in orders]))
-        for name in table.columns
-    }
+    return {name: (baseline, mean_drop(name)) for name in table.columns}
 
 
 def assert_importances(result: pd.DataFrame, expected: dict) -> None:
@@ -63,7 +64,8 @@ def test_scorecard_importances(spark, request, outputs, tables, job):
             margins = intercept + (values.to_numpy() * [term["weight"] for term in terms]).sum(axis=1)
             return np.where(np.isfinite(margins), margins > 0, -1)
 
-        table, own = forms[list(FEATURES.names)] if is_raw else term_values(forms, terms), result[result.model_id == model["model_id"]]
+        table = forms[list(FEATURES.names)] if is_raw else term_values(forms, terms)
+        own = result[result.model_id == model["model_id"]]
         assert_importances(own, plain_importances(table, forms.label, predict, orders, class_weights(forms.label)))
         assert list(own.feature) == list(own.sort_values(["importance", "feature"], ascending=[False, True]).feature)
         assert (own[own.feature.isin([term["feature"] for term in terms if term["weight"] == 0])].importance == 0).all()
@@ -89,13 +91,15 @@ def test_neighbour_importances(spark, rough_dir):
 
 
 def test_forest_importances_by_indicator_and_plain_accuracy(spark, rough_dir):
-    rows, forms, params = usable_forms(spark, rough_dir), usable_frame(rough_dir), ForestParams(max_depth=8, n_estimators=9)
+    rows, forms = usable_forms(spark, rough_dir), usable_frame(rough_dir)
+    params = ForestParams(max_depth=8, n_estimators=9)
     encoder = Encoder.fit(rows, FEATURES).unscaled()
     model = Forest.fit(rows, "row_id", encoder, params)
     table = design(forms).assign(**forms[list(FEATURES.numeric)])
     orders = permutations(spark, forms.row_id)
     expected = plain_importances(table, forms.label, lambda x: model.trees.vote(x.to_numpy(), 9) > 0.5, orders, None)
-    assert_importances(permutation_importance(rows, ["row_id"], model, per_indicator=True, balanced=False).toPandas(), expected)
+    found = permutation_importance(rows, ["row_id"], model, per_indicator=True, balanced=False)
+    assert_importances(found.toPandas(), expected)
     with pytest.raises(ValueError, match="both classes"):
         permutation_importance(rows.where("label = 1"), ["row_id"], model)
 
@@ -104,4 +108,4 @@ def test_coefficient_reports_keep_order_and_awkward_names(spark, rough_dir, outp
     ranked = explanation.rank_coefficients(spark, rough_dir, outputs.folder).where("model_id = 1").orderBy("rank_no")
     header, *lines = read_report(outputs.path("feature_coefficients/model_id=1"))
     assert header == ["", "Coefficient"]
-    assert [(name, float(value)) for name, value in lines] == [(row.feature, row.coefficient) for row in ranked.collect()]
+    assert [(name, float(value)) for name, value in lines] == ranked.select("feature", "coefficient").collect()

@@ -121,7 +121,8 @@ def assert_same_fits(actual, expected):
 def test_passes_that_merge_sums_on_the_cluster_agree_with_fits_in_tasks(fit_rough, monkeypatch):
     objectives = [Objective(), Objective(c=0.1, penalty="l1"), Objective("hinge", c=0.1)]
     in_tasks = fit_rough(objectives)
-    for name, value in {"MAX_SAMPLE_ROWS": 0, "MAX_COLLECTED_BYTES": 0, "FAN_IN": 2, "MAX_BYTES_PER_PASS": 40_000}.items():
+    limits = {"MAX_SAMPLE_ROWS": 0, "MAX_COLLECTED_BYTES": 0, "FAN_IN": 2, "MAX_BYTES_PER_PASS": 40_000}
+    for name, value in limits.items():
         monkeypatch.setattr(linear, name, value)
     assert_same_fits(fit_rough(objectives), in_tasks)
 
@@ -167,9 +168,10 @@ def test_a_group_with_too_many_levels_is_refused(spark, rough_dir, monkeypatch):
 def test_sigmoids_minimize_the_smoothed_cross_entropy(spark, request, tables):
     folder = request.getfixturevalue(tables)
     scores, runs = (pd.read_parquet(f"{folder}/{name}.parquet") for name in ("run_scores", "model_runs"))
-    logged = scores[scores.label.isin([0, 1]) & np.isfinite(scores.margin)].merge(runs[runs.model_kind == "svm"].dropna())
+    counted = scores[scores.label.isin([0, 1]) & np.isfinite(scores.margin)]
+    logged = counted.merge(runs[runs.model_kind == "svm"].dropna()).groupby(["search_id", "candidate_no"])
     fitted = {row[:2]: row for row in training.platt_calibration(spark, folder).collect()}
-    pools = [p for p in logged.groupby(["search_id", "candidate_no"]) if min(p[1].label.nunique(), p[1].margin.nunique()) > 1]
+    pools = [(key, pool) for key, pool in logged if pool.label.nunique() == 2 and pool.margin.nunique() > 1]
     assert pools and set(fitted) == {key for key, _ in pools}
     for key, pool in pools:
         row = fitted[key]

@@ -34,14 +34,15 @@ def ten_nearest(spark, folder, max_broadcast_rows, recall=1.0):
 
 
 @pytest.mark.parametrize("tables", ["rough_dir", "small_dir"])
-@pytest.mark.parametrize("max_broadcast_rows", [10_000, 700, 0], ids=["training broadcast", "queries broadcast", "cells"])
+@pytest.mark.parametrize("max_broadcast_rows", [10_000, 700, 0], ids=["few training rows", "few queries", "cells"])
 def test_every_join_finds_the_exact_neighbours(spark, request, tiny_cells, tables, max_broadcast_rows):
     folder = request.getfixturevalue(tables)
     assert_same_rows(ten_nearest(spark, folder, max_broadcast_rows), run_sql(folder, TEN_NEAREST))
 
 
 def test_a_partial_search_returns_full_lists_whose_head_is_exact(spark, small_dir, tiny_cells):
-    found, expected = ten_nearest(spark, small_dir, 0, recall=0.6), spark.createDataFrame(run_sql(small_dir, TEN_NEAREST))
+    found = ten_nearest(spark, small_dir, 0, recall=0.6)
+    expected = spark.createDataFrame(run_sql(small_dir, TEN_NEAREST))
     assert found.select("event_id", "row_id").distinct().count() == expected.count()
     assert_same_rows(found.where("neighbour_no <= 6"), expected.where("neighbour_no <= 6"))
 

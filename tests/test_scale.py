@@ -77,16 +77,18 @@ def test_filters_and_column_choices_reach_the_scan(spark, rough_dir):
 
 
 def test_one_huge_run_or_class_is_spread_over_the_tasks(spark, sixteen_tasks):
-    scored = spark.range(60_000).selectExpr("id", "1 AS run_id", "int(id % 9 = 0) AS label", "pow(id, 9) AS probability")
+    scored = spark.range(60_000).selectExpr("id", "1 AS run_id", "int(id % 9 = 0) AS label", "sqrt(id) AS probability")
     steps = roc.roc_steps(roc.tally_scores(scored, ["run_id"]), ["run_id"])
     assert largest_task_share(folders.checkpoint(steps)) < 0.15
-    assert largest_task_share(folders.checkpoint(ordering.ClassOrder.by_value(scored, "id", F.col("label"), 2).numbered())) < 0.15
+    numbered = ordering.ClassOrder.by_value(scored, "id", F.col("label"), 2).numbered()
+    assert largest_task_share(folders.checkpoint(numbered)) < 0.15
 
 
 @pytest.mark.parametrize("hot_key", ["-9223372036854775808L", "NULL"])
 def test_a_hot_lookup_key_is_spread_over_the_tasks(spark, sixteen_tasks, hot_key):
     rows = spark.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
-    joined = folders.checkpoint(SaltedLookup(rows, "key", "id").join(rows, shuffled(rows.select("key").distinct()), "left"))
+    lookup = shuffled(rows.select("key").distinct())
+    joined = folders.checkpoint(SaltedLookup(rows, "key", "id").join(rows, lookup, "left"))
     assert joined.count() == 60_000 and largest_task_share(joined) < 0.15
 
 
