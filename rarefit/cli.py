@@ -27,11 +27,13 @@ from rarefit.sources.outputs import Outputs
 from rarefit.streaming import intake, scores
 from rarefit.studies.inputs import ROW_KEY, StudyInput, read_input
 from rarefit.studies.sets import StudySettings
-from rarefit.studies.study import compare_models
+from rarefit.studies.study import Study
 
 BATCH_MODULES = (loading, profiling, sampling, encoding, neighbours, training, tuning, evaluation, explanation, studies)
 STREAM_MODULES = (intake, scores)
 
+SHOWN_FIGURES = ("rank_no", "model_kind", "cv_accuracy", "accuracy", "auc", "best_params")
+
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need no more than a session and a folder of tables."""
@@ -60,15 +62,17 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         repeats=args.repeats,
         seed=args.seed,
     )
-    grids = {kind: GRIDS[kind] for kind in args.models}
-    outputs = Outputs.of(spark, args.out, "study")
-    return compare_models(source.rows, [ROW_KEY], source.features, outputs, grids, settings)
+    study = Study(source.rows, [ROW_KEY], source.features, Outputs.of(spark, args.out, "study"), settings)
+    study.write_profile()
+    return study.compare({kind: GRIDS[kind] for kind in args.models}).select(*SHOWN_FIGURES)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     cards = Scorecards.load(spark, args.model)
+    if len(cards.cards) != 1:
+        raise ValueError(f"{args.model} holds {len(cards.cards)} models, not one")
     table = read_input(spark, args.input, cards.encoder.features.types, args.multi_line)
-    return Outputs.of(spark, args.out, "score").write_table("scored", cards.score(table, "*"))
+    return Outputs.of(spark, args.out, "score").write_table("scored", cards.append_scores(table))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,4 +129,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in ready_made_jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     else:
-        args.action(SparkSession.getActiveSession() or build_session(), args).show(truncate=40)
+        args.action(SparkSession.getActiveSession() or build_session(), args).show(truncate=140)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 MICROSECONDS_PER_DAY = 86_400_000_000
 
+# Sums of squares of numbers above HUGE may overflow; divided by HUGE_UNIT, no finite number's do.
+HUGE = 1e140
+HUGE_UNIT = 2.0**560
+
 
 def quoted(name: str) -> str:
     """A column name as SQL, whatever dots, spaces or backticks it holds."""
@@ -66,14 +70,21 @@ def encode_label(name: str, positive: str = "Yes", negative: str = "No") -> Colu
 
 def mean_sql(name: str) -> str:
     """SQL for a group's mean; exactly the common value if all are equal, which a rounded sum may miss."""
-    value = f"double({quoted(name)})"
-    return f"if(min({value}) = max({value}), min({value}), avg({value}))"
+    return _statistic_sql("avg", name, if_equal=f"min(double({quoted(name)}))")
 
 
 def deviation_sql(name: str) -> str:
     """SQL for a group's population standard deviation; exactly 0 if all values are equal."""
+    return _statistic_sql("stddev_pop", name, if_equal="0D")
+
+
+def _statistic_sql(function: str, name: str, if_equal: str) -> str:
+    """Where squares would overflow, values are measured in ``HUGE_UNIT``; ordinary ones are then as good as 0."""
     value = f"double({quoted(name)})"
-    return f"if(min({value}) = max({value}), 0D, stddev_pop({value}))"
+    shrunk = f"if(abs({value}) > 1e100, {value} / {HUGE_UNIT}, {value} * 0)"
+    return f"""CASE WHEN min({value}) = max({value}) THEN {if_equal}
+        WHEN greatest(-min({value}), max({value})) > {HUGE} THEN {function}({shrunk}) * {HUGE_UNIT}
+        ELSE {function}({value}) END"""
 
 
 def exact_mean(name: str) -> Column:

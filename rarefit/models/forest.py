@@ -8,26 +8,28 @@ deep trees on 2,000 rows would cost MLlib a Spark job per forest and level.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.functions.chance import DEFAULT_SEED
 from rarefit.models.linear import balanced_weights, class_sizes
 from rarefit.models.points import Points
 from rarefit.models.samples import Sample, run_on_sample, small_sample
+from rarefit.models.scoring import Classifier, map_encoding
 from rarefit.models.trees import Trees, grow
-from rarefit.operators.encoding import ENCODED, Encoder
+from rarefit.operators.encoding import Encoder, with_sparse_vectors
 from rarefit.sources.folders import checkpoint, new_folder, remove_own
 
 TREES_PER_BATCH = 25
 MAX_MLLIB_DEPTH = 30
+LEVELS_PER_CHECKPOINT = 16
 MAX_NODES = 20_000_000
 ROWS_PER_PARTITION = 1 << 18
 MIN_PARTITIONS = 8
@@ -90,60 +92,88 @@ def grow_on_sample(spark: SparkSession, sample: Sample, width: int, params: Fore
     return Trees.concat([Trees(*batch) for batch in grown])
 
 
-def grow_on_table(rows: DataFrame, key: str, encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED) -> Trees:
-    """Grow a forest with MLlib on all of ``rows``, both classes weighing equally.
-
-    MLlib draws its bootstrap per partition, so rows are first laid out by their unique ``key`` and their
-    values. The forest then depends on the rows alone, not on the files or the cluster.
-    """
-    sizes = class_sizes(rows)
-    # Weights with few binary digits add up exactly in any order, so equally good splits tie in every run.
-    weights = [round(weight * 4096) / 4096 for weight in balanced_weights(sizes)]
-    partitions = max(MIN_PARTITIONS, math.ceil(sum(sizes) / ROWS_PER_PARTITION))
-    laid_out = encoder.encode(rows, key, "label").repartition(partitions, key).sortWithinPartitions("codes", key)
-    training = checkpoint(laid_out).select(
-        "label",
-        F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]).alias("weight"),
-        array_to_vector(encoder.dense()).alias("features"),
-    )
-    estimator = RandomForestClassifier(
-        weightCol="weight",
-        impurity="gini",
-        numTrees=params.n_estimators,
-        bootstrap=params.bootstrap,
-        maxDepth=MAX_MLLIB_DEPTH if params.max_depth is None else params.max_depth,
-        featureSubsetStrategy=str(params.features_per_split(encoder.width)),
-        minInstancesPerNode=params.min_samples_leaf,
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    return trees_of(rows.sparkSession, estimator.fit(training))
-
-
-def trees_of(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:
-    """The model's nodes, which Python can only read from its saved form."""
-    if model.totalNumNodes > MAX_NODES:
-        raise ValueError(f"the forest has over {MAX_NODES:,} nodes; lower max_depth or raise min_samples_leaf")
-    folder = new_folder(spark, "forest")
-    model.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*").selectExpr(
-        *("treeID", "id", "rawCount", "leftChild", "rightChild", "split.featureIndex"),
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS share",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-    )
-    ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    remove_own(spark, folder)
-    _, node_no, rows, left, right, feature, share, threshold = map(np.asarray, ordered.columns)
-    root = np.arange(len(node_no)) - node_no
-    trees = Trees(np.zeros(len(root), int), rows, share, feature, threshold, root + left, root + right)
-    level = np.unique(root)
-    while len(parents := level[feature[level] >= 0]):
-        level = np.concatenate([trees.left[parents], trees.right[parents]])
-        trees.depth[level] = trees.depth[parents[0]] + 1
-    return trees
-
-
-class Forest:
+@dataclass(frozen=True)
+class MllibForest(Classifier):
+    """A forest that MLlib grew on a table of any size. It scores rows in the JVM."""
+
+    encoder: Encoder
+    model: RandomForestClassificationModel
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, key: Sequence[str], encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED
+    ) -> MllibForest:
+        """Grow the forest on all of ``rows``, both classes weighing equally.
+
+        MLlib draws its bootstrap per partition, so rows are first laid out by their unique ``key`` and their
+        values. The forest then depends on the rows alone, not on the files or the cluster.
+        """
+        if params.min_samples_split > 2:
+            raise ValueError("MLlib has no min_samples_split; Forest.fit applies it by cutting the trees back")
+        sizes = class_sizes(rows)
+        # Weights with few binary digits add up exactly in any order, so equally good splits tie in every run.
+        weights = [round(weight * 4096) / 4096 for weight in balanced_weights(sizes)]
+        partitions = max(MIN_PARTITIONS, math.ceil(sum(sizes) / ROWS_PER_PARTITION))
+        laid_out = encoder.encode(rows, *key, "label").repartition(partitions, *key).sortWithinPartitions("codes", *key)
+        training = checkpoint(laid_out).select(
+            "label",
+            F.lit(weights)[F.col("label")].alias("weight"),
+            array_to_vector(encoder.dense()).alias("_features"),
+        )
+        estimator = RandomForestClassifier(
+            featuresCol="_features",
+            weightCol="weight",
+            rawPredictionCol="",
+            predictionCol="",
+            impurity="gini",
+            numTrees=params.n_estimators,
+            bootstrap=params.bootstrap,
+            maxDepth=MAX_MLLIB_DEPTH if params.max_depth is None else params.max_depth,
+            featureSubsetStrategy=str(params.features_per_split(encoder.width)),
+            minInstancesPerNode=params.min_samples_leaf,
+            cacheNodeIds=True,
+            checkpointInterval=LEVELS_PER_CHECKPOINT,
+            seed=seed,
+        )
+        return cls(encoder, estimator.fit(training))
+
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """Replace the encoding with ``probability``, the trees' mean leaf share of class 1, and ``prediction``."""
+        vectors = with_sparse_vectors(encoded, self.encoder.indicator_count, "_features")
+        voted = self.model.transform(vectors).withColumn("probability", vector_to_array("probability")[1])
+        return voted.drop("_features").withColumn("prediction", F.expr("int(probability > 0.5)"))
+
+    def trees(self, spark: SparkSession) -> Trees:
+        """The model's nodes, which Python can only read from its saved form."""
+        if self.model.totalNumNodes > MAX_NODES:
+            raise ValueError(f"the forest has over {MAX_NODES:,} nodes; lower max_depth or raise min_samples_leaf")
+        folder = new_folder(spark, "forest")
+        self.model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            *("treeID", "id", "rawCount", "leftChild", "rightChild", "split.featureIndex"),
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS share",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        )
+        ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        remove_own(spark, folder)
+
+        _, node_no, rows, left, right, feature, share, threshold = map(np.asarray, ordered.columns)
+        root = np.arange(len(node_no)) - node_no
+        trees = Trees(np.zeros(len(root), int), rows, share, feature, threshold, root + left, root + right)
+        level = np.unique(root)
+        while len(parents := level[feature[level] >= 0]):
+            level = np.concatenate([trees.left[parents], trees.right[parents]])
+            trees.depth[level] = trees.depth[parents[0]] + 1
+        return trees
+
+
+def grow_on_table(rows: DataFrame, key: Sequence[str], encoder: Encoder, params: ForestParams, seed: int) -> Trees:
+    """MLlib's trees in the form that can be cut back, which is how they get a ``min_samples_split``."""
+    return MllibForest.fit(rows, key, encoder, replace(params, min_samples_split=2), seed).trees(rows.sparkSession)
+
+
+class Forest(Classifier):
     """Grown trees, cut back to ``params`` and broadcast for scoring."""
 
     def __init__(self, spark: SparkSession, encoder: Encoder, trees: Trees, params: ForestParams):
@@ -154,7 +184,7 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, draws: DataFrame, key: str, encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED
+        cls, draws: DataFrame, key: Sequence[str], encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED
     ) -> Forest:
         """Grow a forest on a balanced set: in tasks if the set is small enough, else with MLlib."""
         spark, sample = draws.sparkSession, small_sample(encoder.encode(draws, "label"))
@@ -166,14 +196,8 @@ class Forest:
         """Replace the encoding with ``probability``, the trees' mean leaf share of class 1, and ``prediction``."""
         shared, width, count = self._shared_trees, self.encoder.width, self.params.n_estimators
 
-        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shares = Trees(*shared.value).vote(Points.of(batch).dense(width), count)
-                yield batch.append_column("probability", pa.array(shares)).drop_columns(list(ENCODED))
+        def vote(batch: pa.RecordBatch) -> pa.Array:
+            return pa.array(Trees(*shared.value).vote(Points.of(batch).dense(width), count))
 
-        voted = encoded.mapInArrow(vote, encoded.drop(*ENCODED).schema.toNullable().add("probability", "double"))
+        voted = map_encoding(encoded, "probability", "double", vote)
         return voted.withColumn("prediction", F.expr("int(probability > 0.5)"))
-
-    def score(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
-        """``predict`` for raw rows with finite numerics. An unseen level counts as no level."""
-        return self.predict(self.encoder.encode(rows, *keep))

@@ -8,8 +8,6 @@ meet in cells of feature space. No step ever lists all pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -21,6 +19,7 @@ from rarefit.features import Features
 from rarefit.models.nearest import TIE_DECIMALS, Block, nearest
 from rarefit.models.neighbour_joins import CellIndex, scan_for_queries
 from rarefit.models.points import Points
+from rarefit.models.scoring import Classifier, map_encoding
 from rarefit.operators.encoding import ENCODED, Encoder
 from rarefit.operators.joins import shuffled
 from rarefit.runtime import collect_if_small, on_every_core
@@ -87,17 +86,14 @@ class NeighbourIndex:
     def _look_up_in_place(self, encoded: DataFrame) -> DataFrame:
         shared, k = self._shared_block, self.k
 
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = np.flatnonzero(batch["numbers"].is_valid())
-                found = nearest(Points.of(batch.select(ENCODED).take(rows)), Block(*shared.value), k)
-                fields = {"neighbour_id": found.neighbour_id, "label": found.label, "distance": np.sqrt(found.squared)}
-                offsets = np.searchsorted(rows[found.query], np.arange(len(batch) + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
-                yield batch.append_column("neighbours", lists).drop_columns(list(ENCODED))
+        def look_up(batch: pa.RecordBatch) -> pa.Array:
+            rows = np.flatnonzero(batch["numbers"].is_valid())
+            found = nearest(Points.of(batch.take(rows)), Block(*shared.value), k)
+            fields = {"neighbour_id": found.neighbour_id, "label": found.label, "distance": np.sqrt(found.squared)}
+            offsets = np.searchsorted(rows[found.query], np.arange(len(batch) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
-        result = encoded.drop(*ENCODED).withColumn("neighbours", F.lit(None).cast(_NEIGHBOURS_TYPE))
-        return encoded.mapInArrow(look_up, result.schema)
+        return map_encoding(encoded, "neighbours", _NEIGHBOURS_TYPE, look_up)
 
 
 def neighbour_rows(found: DataFrame, *keep: str) -> DataFrame:
@@ -128,17 +124,13 @@ def voted_class(probability: Column) -> Column:
     return (F.rint(probability * 10**TIE_DECIMALS) > 10**TIE_DECIMALS // 2).cast("int")
 
 
-@dataclass(frozen=True)
-class KnnClassifier:
-    index: NeighbourIndex
-    weights: str = "uniform"
+class KnnClassifier(Classifier):
+    """The ``vote`` of a row's neighbours in an index."""
 
-    @property
-    def encoder(self) -> Encoder:
-        return self.index.encoder
+    def __init__(self, index: NeighbourIndex, weights: str = "uniform"):
+        self.index, self.weights, self.encoder = index, weights, index.encoder
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Replace the encoding with ``probability`` and ``prediction``."""
         voted = self.index.with_neighbours(encoded).withColumn("probability", vote(self.index.k, self.weights))
         return voted.withColumn("prediction", voted_class(F.col("probability"))).drop("neighbours")
 

@@ -153,9 +153,11 @@ class NewtonSearch:
 
         self.fit, self._smooth_value = LinearFit(here, float(loss + penalty), totals[:2].copy()), smooth_loss + penalty
         target = self._model_minimum(derivatives[0], derivatives[1:])
-        self._promised = derivatives[0] @ (here - target) + penalty - self.objective.penalty_at(target)
-        self.done = gap + self._promised <= self.objective.stop_at * self.fit.objective
-        self.path.append(Trial(target, softness * SHARPENING if self._promised < gap else softness))
+        promised = derivatives[0] @ (here - target) + penalty - self.objective.penalty_at(target)
+        is_noise = 0 < self._promised <= gap + promised <= 1e-14 * self.fit.objective
+        self.done = is_noise or gap + promised <= self.objective.stop_at * self.fit.objective
+        self._promised = promised
+        self.path.append(Trial(target, softness * SHARPENING if promised < gap else softness))
         del self.path[: -PATH_LENGTHS[self.objective.loss]]
 
     def _retreat(self, excess: float) -> None:
@@ -169,7 +171,7 @@ class NewtonSearch:
         """Where the penalty plus the loss's quadratic model is lowest. A trace of damping keeps it unique."""
         here = self.fit.coefficients
         penalized = np.arange(len(here)) < len(here) - 1
-        hessian = hessian + np.eye(len(here)) * (1e-13 * hessian.trace() + 1e-12)
+        hessian = hessian + np.diag(1e-12 * hessian.diagonal() + 1e-18)
         if self.objective.penalty == "l1":
             return _lasso_minimum(hessian, gradient, here, penalized)
         ridge = penalized * float(self.objective.penalty == "l2")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import constant, finite_or_null, sigmoid_probability
+from rarefit.models.scoring import Classifier
 from rarefit.operators.encoding import Encoder, Term
 from rarefit.runtime import collect_bounded, run_concurrently, small_table
 from rarefit.sources.outputs import Outputs
@@ -48,7 +49,7 @@ class Scorecard:
         return cls(model_id, model_kind, intercept, -1.0, 0.0, encoder.terms, weights)
 
 
-class Scorecards:
+class Scorecards(Classifier):
     """Several scorecards over the same columns. Rows are encoded once, unscaled, for all of them."""
 
     def __init__(self, features: Features, cards: Sequence[Scorecard]):
@@ -132,10 +133,6 @@ class Scorecards:
         }
         return summed.withColumns(outputs).drop("_card", "numbers", "codes")
 
-    def score(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
-        """``predict`` for raw rows, of which the columns ``keep`` stay."""
-        return self.predict(self.encoder.encode(rows, *keep))
-
     def _compiled(self, card: Scorecard, feature_nos: Sequence[int | None]) -> dict:
         numerics = len(self.encoder.centers)
         centers, spreads, weights = [0.0] * numerics, [1.0] * numerics, [0.0] * self.encoder.width

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import quoted
-from rarefit.models.wide_linear import with_sparse_vectors
-from rarefit.operators.encoding import Encoder
+from rarefit.operators.encoding import Encoder, with_sparse_vectors
 
 
 class FeatureEncoder(

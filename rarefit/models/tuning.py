@@ -197,7 +197,7 @@ class LinearSearch:
 
 def search_forests(
     rows: DataFrame,
-    key: str,
+    key: Sequence[str],
     encoder: Encoder,
     candidates: Sequence[ForestParams],
     folds: int,
@@ -243,7 +243,7 @@ def _score_family_in_task(
 
 
 def _score_family_on_table(
-    rows: DataFrame, key: str, encoder: Encoder, family: Sequence[ForestParams], fold: int, seed: int
+    rows: DataFrame, key: Sequence[str], encoder: Encoder, family: Sequence[ForestParams], fold: int, seed: int
 ) -> list[float]:
     trees = grow_on_table(rows.where(f"fold != {fold}"), key, encoder, covering_forest(family), seed)
     forests = (Forest(rows.sparkSession, encoder, trees, candidate) for candidate in family)

@@ -10,27 +10,16 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.models.newton import LinearFit, Objective
+from rarefit.operators.encoding import with_sparse_vectors
 
 MAX_ITERATIONS = 1000
 
 
-def with_sparse_vectors(encoded: DataFrame, indicators: int, name: str = "features") -> DataFrame:
-    """Replace ``numbers`` and ``codes`` with the vector ``name``, which stores only what is not 0."""
-    tokens = F.col("codes").cast("array<string>")
-    vectors = encoded.withColumns({"numbers": array_to_vector("numbers"), "codes": tokens})
-    if not indicators:
-        return vectors.withColumnRenamed("numbers", name).drop("codes")
-    counter = CountVectorizerModel.from_vocabulary([str(code) for code in range(indicators)], "codes", "indicators")
-    assembler = VectorAssembler(inputCols=["numbers", "indicators"], outputCol=name)
-    return assembler.transform(counter.transform(vectors)).drop("numbers", "codes", "indicators")
-
-
 def fit_wide(encoded: DataFrame, width: int, objectives: Sequence[Objective]) -> list[LinearFit]:
     if any(objective.loss != "logistic" or any(objective.smoothing) for objective in objectives):
         raise ValueError(f"only a logistic regression can have {width:,} features; merge rare levels or drop a column")

@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from itertools import accumulate, count
 from typing import NamedTuple
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,6 +192,17 @@ class Encoder:
         return F.expr(f"zip_with({values}, {array_sql(lookups, 'map<string, int>')}, (value, lookup) -> {sql})")
 
 
+def with_sparse_vectors(encoded: DataFrame, indicators: int, name: str = "features") -> DataFrame:
+    """Replace ``numbers`` and ``codes`` with the MLlib vector ``name``, which stores only what is not 0."""
+    tokens = F.col("codes").cast("array<string>")
+    vectors = encoded.withColumns({"numbers": array_to_vector("numbers"), "codes": tokens})
+    if not indicators:
+        return vectors.withColumnRenamed("numbers", name).drop("codes")
+    counter = CountVectorizerModel.from_vocabulary([str(code) for code in range(indicators)], "codes", "indicators")
+    assembler = VectorAssembler(inputCols=["numbers", "indicators"], outputCol=name)
+    return assembler.transform(counter.transform(vectors)).drop("numbers", "codes", "indicators")
+
+
 def standardize(rows: DataFrame, statistics: DataFrame) -> DataFrame:
     """Scale the columns that ``scaling_statistics`` describes; null where a value or its statistics are missing."""
     scaled = {

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.chance import DEFAULT_SEED
 from rarefit.functions.values import array_sql
+from rarefit.models.scoring import Classifier
 from rarefit.operators.encoding import ENCODED, Encoder
 from rarefit.operators.sampling import with_donors
 from rarefit.runtime import small_table
@@ -27,13 +28,6 @@ REPEATS = 2
 _BASELINE = -1
 
 
-class Classifier(Protocol):
-    encoder: Encoder
-
-    def predict(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``numbers`` and ``codes`` with at least a 0/1 ``prediction``, keeping the other columns."""
-
-
 class _Swaps(NamedTuple):
     """The features that can be shuffled, and SQL over a row, its ``donor`` and the feature number ``swapped``.
 
@@ -61,7 +55,7 @@ def permutation_importance(
 
     A feature is a raw column, or with ``per_indicator`` one encoded feature alone. ``balanced`` weighs both
     classes equally. ``by`` names columns that tell apart several predictions per row. The result has those,
-    ``feature_no``, ``feature``, the unshuffled ``baseline`` and the ``importance``.
+    ``feature_no``, ``feature``, the unshuffled ``baseline``, the ``importance`` and its ``rank_no``.
     """
     swaps = _indicator_swaps(model.encoder) if per_indicator else _column_swaps(model.encoder)
     encoded = model.encoder.encode(rows, *key, "label")
@@ -134,13 +128,14 @@ def _mean_drops(tallies: DataFrame, by: Sequence[str], names: Sequence[str], bal
     result = []
     for group, counts in hits.items():
         shares = (counts / sizes).mean(axis=1) if balanced else counts.sum(axis=1) / sizes.sum()
-        result += [(*group, number, name, shares[_BASELINE], shares[number]) for number, name in enumerate(names)]
+        for rank_no, (_, name, number) in enumerate(sorted(zip(-shares, names, range(len(names)))), 1):
+            result.append((*group, number, name, shares[_BASELINE], shares[number], rank_no))
     groups = "".join(f"{name} {data_type}, " for name, data_type in tallies.dtypes[: len(by)])
-    schema = f"{groups}feature_no int, feature string, baseline double, importance double"
+    schema = f"{groups}feature_no int, feature string, baseline double, importance double, rank_no int"
     return small_table(tallies.sparkSession, result, schema)
 
 
-def rank_features(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def rank_features(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add ``rank_no`` from 1 by signed ``value``, highest first, NaN last and ties by ``feature``.
 
     Each group is one model's features, so it is small.

@@ -12,7 +12,7 @@ from rarefit.sources.folders import checkpoint
 from rarefit.sources.outputs import COEFFICIENTS, IMPORTANCES, Outputs
 from rarefit.sources.tables import FEATURES, read_table, usable_forms, with_label
 from rarefit.studies.rankings import compare_rankings
-from rarefit.studies.sets import StudySettings, prepare_sets
+from rarefit.studies.study import Study
 
 _MODEL = ("model_id",)
 
@@ -20,8 +20,7 @@ _MODEL = ("model_id",)
 def permutation_importance_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 17 answers ranked by how much shuffling each costs every stored scorecard; also written as CSV."""
     cards = Scorecards.load(spark, data_dir, FEATURES)
-    drops = permutation_importance(usable_forms(spark, data_dir), ["row_id"], cards, by=_MODEL)
-    ranked = rank_features(drops.drop("feature_no"), "importance", _MODEL)
+    ranked = permutation_importance(usable_forms(spark, data_dir), ["row_id"], cards, by=_MODEL).drop("feature_no")
     Outputs.of(spark, out_dir, "raw-importance").write_report(IMPORTANCES, ranked, per=_MODEL)
     return ranked
 
@@ -46,8 +45,8 @@ def permutation_importance_knn(spark: SparkSession, data_dir: str, out_dir: str
     """The 17 answers ranked for the ten-neighbour vote, judged on labelled new forms; also written as CSV."""
     model = KnnClassifier(panel_index(spark, data_dir, k=10))
     events = usable_forms(spark, data_dir, "intake_events").where(~model.encoder.has_unseen())
-    judged = checkpoint(events.select("event_id", "label", *FEATURES.names).dropDuplicates(["event_id"]))
-    ranked = rank_features(permutation_importance(judged, ["event_id"], model).drop("feature_no"), "importance")
+    judged = checkpoint(events.select("event_id", "label", *FEATURES.names).distinct())
+    ranked = permutation_importance(judged, ["event_id"], model).drop("feature_no")
     Outputs.of(spark, out_dir, "neighbour-importance").write_report(IMPORTANCES, ranked)
     return ranked
 
@@ -62,7 +61,6 @@ def rank_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def compare_feature_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per answer with its importance under all four tuned models, and how far they agree on it."""
-    outputs, settings = Outputs.of(spark, out_dir, "rankings"), StudySettings()
-    survey = with_label(read_table(spark, data_dir, "survey_responses"))
-    sets = prepare_sets(survey, ["row_id"], FEATURES, outputs.subfolder("sets"), settings)
-    return outputs.write_table("feature_rankings", compare_rankings(sets, settings))
+    outputs = Outputs.of(spark, out_dir, "rankings")
+    study = Study(with_label(read_table(spark, data_dir, "survey_responses")), ["row_id"], FEATURES, outputs)
+    return outputs.write_table("feature_rankings", compare_rankings(study.prepare(), study.settings))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarefit.operators.ingestion import FormMerger, LineLoader
+from rarefit.runtime import on_every_core
 from rarefit.sources import csv_lines
 from rarefit.sources.csv_files import read_exported_csv
 from rarefit.sources.folders import checkpoint
@@ -34,7 +35,8 @@ def csv_scan_typed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def export_survey(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
     """Write every form's id and answers to the folder ``survey_csv`` and return its path."""
-    return outputs.write_csv("survey_csv", read_table(spark, data_dir, "survey_responses").select("row_id", *ANSWERS))
+    survey = read_table(spark, data_dir, "survey_responses").select("row_id", *ANSWERS)
+    return outputs.write_csv("survey_csv", on_every_core(survey))
 
 
 def csv_export_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

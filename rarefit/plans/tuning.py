@@ -84,5 +84,5 @@ def grid_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows, candidates = _folded_panel(spark, data_dir), GRIDS["forest"]
     progress = Progress(Outputs.of(spark, out_dir, "forest-search"), fingerprint(rows, candidates, DEFAULT_SEED))
     encoder = Encoder.fit(rows, FEATURES).unscaled()
-    search = search_forests(rows, "sample_id", encoder, candidates, FOLDS, DEFAULT_SEED, progress)
+    search = search_forests(rows, ["sample_id"], encoder, candidates, FOLDS, DEFAULT_SEED, progress)
     return search.to_table(spark).withColumnsRenamed(_AS_ACCURACIES)

@@ -15,6 +15,8 @@ from rarefit.runtime import run_concurrently, task_count
 from rarefit.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from rarefit.sources.folders import new_folder
 
+ROWS_PER_CSV_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class ReportLayout:
@@ -81,12 +83,14 @@ class Outputs:
         return reader.parquet(self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame) -> str:
-        """Write a folder of headed CSV files, one per task, and return its path.
+        """Write a folder of headed CSV files and return its path.
 
-        Null, NaN and empty text all become an empty field.
+        Null, NaN and empty text all become an empty field. Files are kept small, since one with line breaks
+        in its fields cannot be split between tasks when it is read.
         """
         fields = (f"{nan_as_null_sql(field, kind)} AS {quoted(field)}" for field, kind in rows.dtypes)
-        rows.selectExpr(*fields).write.csv(self.path(name), mode="overwrite", **WRITE_OPTIONS)
+        writer = rows.selectExpr(*fields).write.option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
+        writer.csv(self.path(name), mode="overwrite", **WRITE_OPTIONS)
         return self.path(name)
 
     def write_report(self, layout: ReportLayout, rows: DataFrame, per: Sequence[str] = ()) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rarefit.models.scorecards import Scorecards
 from rarefit.models.tuning import GRIDS
-from rarefit.operators.importance import permutation_importance, rank_features
+from rarefit.operators.importance import permutation_importance
 from rarefit.runtime import run_concurrently
 from rarefit.studies.sets import StudySets, StudySettings
-from rarefit.studies.study import tune
+from rarefit.studies.steps import tune
 
 TOP_RANKS = 5
 
@@ -33,9 +33,7 @@ def compare_rankings(sets: StudySets, settings: StudySettings, grids: Mapping[st
         drops = permutation_importance(
             tuned.scorable(sets.test), ["sample_no"], tuned.model, repeats=settings.repeats, seed=settings.seed
         )
-        ranked = rank_features(drops, "importance").selectExpr(
-            "feature", f"importance AS {kind}_importance", f"rank_no AS {kind}_rank"
-        )
+        ranked = drops.selectExpr("feature", f"importance AS {kind}_importance", f"rank_no AS {kind}_rank")
         if not isinstance(tuned.model, Scorecards):
             return ranked
         effect = F.expr(f"if(count(level_name) = 0, max(weight), max(weight) - min(weight)) AS {kind}_effect")
@@ -49,4 +47,5 @@ def compare_rankings(sets: StudySets, settings: StudySettings, grids: Mapping[st
             "mean_rank": F.expr(" + ".join(f"{kind}_rank" for kind in grids)) / len(grids),
         }
     )
+    # There is one row per feature here, however large the table is.
     return agreed.withColumn("rank_no", F.row_number().over(Window.orderBy("mean_rank", "feature")))

@@ -1,5 +1,7 @@
 """The library on tables other than the survey: the CSV reader, the MLlib stage and the command line."""
 
+import statistics
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +15,7 @@ from rarefit.features import Features
 from rarefit.models.stages import FeatureEncoder
 from rarefit.operators import encoding
 from rarefit.operators.encoding import Encoder
+from rarefit.operators.fold_encoding import fold_encoders
 from rarefit.operators.sampling import with_folds
 from rarefit.plans.encoding import one_hot_wide
 from rarefit.plans.profiling import validate_responses
@@ -28,7 +31,8 @@ def machines(tmp_path):
     chance = np.random.default_rng(0)
     heat, shift = chance.normal(size=600).round(2), chance.choice(["day", "night, late", "NA"], 600)
     failed = (2 * heat + (shift == "day") + chance.normal(size=600) > 2).astype(int)
-    table = pd.DataFrame({"Failed?": failed, "Heat (°C)": heat, "shift.name": shift, "Age": chance.integers(0, 9, 600)})
+    table = pd.DataFrame({"Failed?": failed, "Heat (°C)": heat, "shift.name": shift})
+    table["status"] = chance.integers(0, 9, 600)
     table.to_csv(tmp_path / "machines.csv", index=False)
     return str(tmp_path / "machines.csv")
 
@@ -61,6 +65,18 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
         model.transform(spark.createDataFrame([(1, 5, "z")], rows.schema)).collect()
 
 
+@pytest.mark.parametrize(
+    "values", [[1e300, -1.7e308, 3.0, 5e-324, 4.0, 1e99], [1e9 + n / 7 for n in range(6)], [0.1] * 6]
+)
+def test_scaling_is_accurate_for_extreme_values(spark, values):
+    rows = spark.createDataFrame([(value, place % 3) for place, value in enumerate(values)], "x double, fold int")
+    features = Features(("x",), ("x",))
+    subsets = [values, *([value for place, value in enumerate(values) if place % 3 != fold] for fold in range(3))]
+    for encoder, subset in zip([Encoder.fit(rows, features), *fold_encoders(rows, features, 3)], subsets):
+        assert encoder.centers[0] == pytest.approx(statistics.mean(subset), rel=1e-12)
+        assert encoder.spreads[0] == pytest.approx(statistics.pstdev(subset) or 1, rel=1e-6)
+
+
 def test_the_encoder_stage_cross_validates_and_is_saved_with_its_model(spark, rough_dir, tmp_path):
     rows, tree = with_folds(usable_forms(spark, rough_dir), "row_id", folds=2), DecisionTreeClassifier()
     search = CrossValidator(
@@ -107,16 +123,18 @@ def test_a_study_refuses_a_bad_key_and_clashing_names(spark):
         StudyInput.of(table.withColumnRenamed("Fold", "x"), "outcome", key="id")
 
 
-@pytest.mark.parametrize("ignored", [["Age"], ["shift.name"], ["Age", "Heat (°C)"]], ids=["mixed", "numbers", "text"])
+@pytest.mark.parametrize(
+    "ignored", [["status"], ["shift.name"], ["status", "Heat (°C)"]], ids=["mixed", "numbers", "text"]
+)
 def test_studying_and_scoring_a_keyless_csv_file(spark, machines, outputs, ignored):
     sizes = ["--draws-per-class", "60", "--folds", "2", "--repeats", "1", "--ignore", *ignored]
     outcome = ["--outcome", "Failed?", "--positive", "1", "--negative", "0"]
     cli.main(["study", machines, "--out", outputs.folder, *outcome, *sizes])
     cli.main(["score", machines, "--out", outputs.folder, "--model", outputs.path("svm/model")])
     comparison, scored = pd.read_parquet(outputs.path("comparison")), pd.read_parquet(outputs.path("scored"))
-    assert len(comparison) == 4 and set(comparison.usable_rows) == {600} and scored.probability.count() == 600
+    assert len(comparison) == 4 and set(comparison.usable_rows) == {600} and scored.probability_label.count() == 600
     if "Heat (°C)" not in ignored:
-        assert comparison.auc.min() > 0.8 and (scored["Failed?"] == scored.prediction).mean() > 0.75
+        assert comparison.auc.min() > 0.8 and (scored["Failed?"] == scored.predicted_label).mean() > 0.75
         assert read_report(outputs.path("logreg/permutation_importance"))[1][0] == "Heat (°C)"
 
 

@@ -2,12 +2,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from rarefit.models import forest
 from rarefit.models import tuning as searching
-from rarefit.models.forest import Forest, ForestParams
+from rarefit.models.forest import Forest, ForestParams, MllibForest
 from rarefit.models.points import Points
 from rarefit.models.trees import Trees, grow
 from rarefit.operators.encoding import Encoder
@@ -70,14 +67,11 @@ def test_votes_of_trees_cut_back_equal_a_walk_that_obeys_the_limits():
 
 def test_trees_read_from_mllib_score_as_mllib_does(spark, rough_dir):
     rows = usable_forms(spark, rough_dir)
-    encoder = Encoder.fit(rows, FEATURES)
-    vectors = encoder.encode(rows, "row_id", "label").withColumn("features", array_to_vector(encoder.dense()))
-    model = RandomForestClassifier(numTrees=5, maxDepth=6, seed=1).fit(vectors)
-    trees = forest.trees_of(spark, model)
-    assert trees.depth.max() == max(tree.depth for tree in model.trees)
-    scored = Forest(spark, encoder, trees, ForestParams(n_estimators=5)).score(rows, "row_id").drop("prediction")
-    expected = model.transform(vectors).select("row_id", vector_to_array("probability")[1].alias("probability"))
-    assert_same_rows(scored, expected)
+    encoder, params = Encoder.fit(rows, FEATURES), ForestParams(max_depth=6, n_estimators=5)
+    fitted = MllibForest.fit(rows, ["row_id"], encoder, params)
+    trees = fitted.trees(spark)
+    assert trees.depth.max() == max(tree.depth for tree in fitted.model.trees)
+    assert_same_rows(Forest(spark, encoder, trees, params).score(rows, "row_id"), fitted.score(rows, "row_id"))
 
 
 def test_the_survey_forest_ranks_new_forms_well(spark, medium_dir):
@@ -112,7 +106,7 @@ def small_search(spark, small_dir):
     rows = with_folds(usable_forms(spark, small_dir, "training_panel"), "sample_id", folds=3)
     encoder = Encoder.fit(rows, FEATURES)
     candidates = searching.grid(ForestParams, max_depth=[3, 6], min_samples_split=[2, 5000], n_estimators=[25])
-    return lambda **options: searching.search_forests(rows, "sample_id", encoder, candidates, 3, 42, **options)
+    return lambda **options: searching.search_forests(rows, ["sample_id"], encoder, candidates, 3, 42, **options)
 
 
 def test_a_sample_too_large_for_tasks_is_searched_with_mllib(small_search):

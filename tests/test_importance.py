@@ -94,7 +94,7 @@ def test_forest_importances_by_indicator_and_plain_accuracy(spark, rough_dir):
     rows, forms = usable_forms(spark, rough_dir), usable_frame(rough_dir)
     params = ForestParams(max_depth=8, n_estimators=9)
     encoder = Encoder.fit(rows, FEATURES).unscaled()
-    model = Forest.fit(rows, "row_id", encoder, params)
+    model = Forest.fit(rows, ["row_id"], encoder, params)
     table = design(forms).assign(**forms[list(FEATURES.numeric)])
     orders = permutations(spark, forms.row_id)
     expected = plain_importances(table, forms.label, lambda x: model.trees.vote(x.to_numpy(), 9) > 0.5, orders, None)
