@@ -12,7 +12,7 @@ from rarefit.models.points import Points
 
 # Squared distances that agree to this many decimals tie; the lower id then comes first.
 TIE_DECIMALS = 9
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 21
 
 
 class Matches(NamedTuple):

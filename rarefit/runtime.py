@@ -15,11 +15,21 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """True if all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many pieces to cut a large table into: enough for every core and for the session's shuffles."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many pieces to cut a large table into: enough for every core and for the session's shuffles.
+
+    Spark's default of 200 shuffle partitions says nothing about a local session, so there it does not count.
+    """
+    partitions = spark.conf.get(SHUFFLE_SETTING, None) if is_local(spark) else spark.conf.get(SHUFFLE_SETTING)
+    return max(spark.sparkContext.defaultParallelism, int(partitions or 1))
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:

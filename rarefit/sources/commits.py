@@ -7,7 +7,6 @@ been replaced twice since. Those of earlier runs are left to the storage's reten
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rarefit.operators.joins import broadcast_if_few
-from rarefit.sources.folders import list_names, remove_own, touch
+from rarefit.sources.folders import list_names, remove_own, touch, unique_name
 from rarefit.sources.outputs import Outputs
 
 MAX_PENDING_UPSERTS = 32
@@ -57,7 +56,7 @@ class CommittedTable:
             # A stream saves its state only as its batch is read, so a replayed batch must still be read.
             rows.write.format("noop").mode("append").save()
             return
-        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        name = unique_name(f"{number:010d}-{kind}")
         rows.select(*self._schema.names).write.partitionBy(*self._partition_by).parquet(f"{self._folder}/commit={name}")
         touch(self._spark, f"{self._folder}/_marks/{name}")
         self._own_commits.append(name)

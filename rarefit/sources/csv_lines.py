@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.csv_fields import is_integer, is_missing_word, is_number, split_fields
 from rarefit.functions.values import constant, quoted
-from rarefit.operators.joins import SaltedLookup, shuffled
+from rarefit.operators.joins import SaltedLookup
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -81,35 +81,25 @@ def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
 def infer_line_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: the lines kept, the missing values and the type that fits all values.
 
-    Values are tallied per field count first, so only those small tallies meet the headers.
+    Headers and values are tallied in the same pass, by file, field count and position. A header then finds
+    the values of lines as wide as itself under its own key, so no line is joined to anything.
     """
-    value = F.col("value")
-    tallies = (
-        lines.where(is_data())
-        .select("file_id", split_fields(F.col("line_text")).alias("fields"))
-        .select("file_id", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("column_no", "value"))
-        .withColumn(
-            "kind",
-            F.when(is_missing_word(value), "missing")
-            .when(~is_number(value), "text")
-            .when(is_integer(value), "integer"),
-        )
-        .groupBy("file_id", "width", "column_no")
-        .agg(
-            F.count("*").alias("data_rows"),
-            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("missing", "text", "integer")),
-        )
+    value, place = F.col("value"), ("file_id", "width", "column_no")
+    kind = F.when(is_missing_word(value), "missing").when(~is_number(value), "text").when(is_integer(value), "integer")
+    split = lines.where("line_text != ''").withColumn("fields", split_fields(F.col("line_text")))
+    each_field = F.posexplode_outer("fields").alias("column_no", "value")
+    values = split.select(*LINE_KEY, F.size("fields").alias("width"), each_field)
+    tallies = values.groupBy(*place, F.when(is_header(), value).alias("name"), kind.alias("kind")).count()
+    columns = tallies.groupBy(*place).agg(
+        F.expr("max(name) AS column_name"),
+        F.expr("sum(if(name IS NULL, count, 0)) AS data_rows"),
+        F.expr("sum(if(name IS NULL AND kind = 'missing', count, 0)) AS missing"),
+        F.expr("sum(if(name IS NULL AND kind = 'text', count, 0)) AS texts"),
+        F.expr("sum(if(name IS NULL AND kind = 'integer', count, 0)) AS integers"),
     )
-    columns = readable_headers(lines).select(
-        "file_id", F.size("names").alias("width"), F.posexplode("names").alias("column_no", "column_name")
-    )
-    return columns.join(shuffled(tallies), ["file_id", "width", "column_no"], "left").selectExpr(
-        "file_id",
-        "column_no",
-        "column_name",
-        "coalesce(data_rows, 0) AS data_rows",
-        "coalesce(missing, 0) AS missing",
-        """CASE WHEN data_rows IS NULL OR text > 0 THEN 'string'
-                WHEN `integer` = data_rows THEN 'bigint'
+    return columns.where("column_name IS NOT NULL").selectExpr(
+        *("file_id", "column_no", "column_name", "data_rows", "missing"),
+        """CASE WHEN data_rows = 0 OR texts > 0 THEN 'string'
+                WHEN integers = data_rows THEN 'bigint'
                 ELSE 'double' END AS inferred_type""",
     )

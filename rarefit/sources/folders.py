@@ -11,9 +11,12 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarefit.runtime import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _root_lock = threading.Lock()
+_own_suffixes: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     with _root_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not root:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             root = tempfile.mkdtemp(prefix="rarefit-")
             atexit.register(shutil.rmtree, root, ignore_errors=True)
@@ -31,9 +34,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def unique_name(stem: str) -> str:
+    """``stem`` with a random suffix, by which this run knows the files and folders that it made."""
+    suffix = uuid.uuid4().hex[:12]
+    _own_suffixes.add(suffix)
+    return f"{stem}-{suffix}"
+
+
 def new_folder(spark: SparkSession, job: str) -> str:
     """The path of a shared folder that no other run uses."""
-    return f"{shared_root(spark)}/rarefit/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/rarefit/{unique_name(job)}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -57,14 +67,16 @@ def touch(spark: SparkSession, file: str) -> None:
 
 
 def remove_own(spark: SparkSession, location: str) -> None:
-    """Remove a file or folder that the caller created in this run, under a random name of its own."""
+    """Remove a file or folder that this run made under a ``unique_name``. Any other is refused."""
+    if location.rpartition("-")[2] not in _own_suffixes:
+        raise ValueError(f"{location} was not made by this run")
     files, path = _open(spark, location)
     files.delete(path, True)
 
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small text file. It is written under another name first, so no reader sees half of it."""
-    files, draft = _open(spark, f"{file}.{uuid.uuid4().hex[:8]}.draft")
+    files, draft = _open(spark, unique_name(f"{file}.draft"))
     with closing(files.create(draft, False)) as stream:
         stream.write(text.encode())
     if not files.rename(draft, _open(spark, file)[1]):

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,7 +70,7 @@ class Outputs:
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back, free of the lineage that made it."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        _replacing(rows, partition_by).parquet(self.path(name))
         written = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return written.select(*map(quoted, rows.columns)) if partition_by else written
 
@@ -89,8 +89,8 @@ class Outputs:
         in its fields cannot be split between tasks when it is read.
         """
         fields = (f"{nan_as_null_sql(field, kind)} AS {quoted(field)}" for field, kind in rows.dtypes)
-        writer = rows.selectExpr(*fields).write.option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
-        writer.csv(self.path(name), mode="overwrite", **WRITE_OPTIONS)
+        writer = _replacing(rows.selectExpr(*fields)).option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
+        writer.csv(self.path(name), **WRITE_OPTIONS)
         return self.path(name)
 
     def write_report(self, layout: ReportLayout, rows: DataFrame, per: Sequence[str] = ()) -> None:
@@ -99,9 +99,14 @@ class Outputs:
         headed = gathered.sortWithinPartitions(*per, layout.order).select(
             *per, *(F.col(name).alias(heading) for name, heading in layout.headings.items())
         )
-        headed.write.partitionBy(*per).csv(self.path(layout.name), mode="overwrite", **WRITE_OPTIONS)
+        _replacing(headed, per).csv(self.path(layout.name), **WRITE_OPTIONS)
 
     def read_report(self, layout: ReportLayout, schema: StructType) -> DataFrame:
         """A report's files as one table, under the column names and types that it was written from."""
         options = READ_OPTIONS | {"enforceSchema": True, "multiLine": True, "lineSep": "\n"}
         return self.spark.read.csv(self.path(layout.name), schema, **options).select(*schema.names)
+
+
+def _replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces the whole result, also where the session would keep partitions of an earlier run."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

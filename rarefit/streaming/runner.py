@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rarefit.runtime import SHUFFLE_SETTING, task_count
 from rarefit.sources.commits import CommittedTable, KeyedTable
 from rarefit.sources.outputs import Outputs
 
@@ -43,7 +44,7 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 def drain(stream: DataFrame, mode: str, outputs: Outputs, write: Callable[[DataFrame, int], None]) -> None:
     """Pass all input that has arrived to ``write(batch, batch_no)``, carrying on from ``<outputs>/checkpoint``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", outputs.path("checkpoint"))
-    with _state_on_disk(outputs.spark):
+    with _state_settings(outputs.spark):
         query = writer.foreachBatch(write).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -52,12 +53,13 @@ def drain(stream: DataFrame, mode: str, outputs: Outputs, write: Callable[[DataF
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend ``STATE_SETTINGS`` to a query that starts now, where the session has made no choice of its own."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend settings for its state to a query that starts now, where the session has made no choice of its own."""
+    settings = {**STATE_SETTINGS, SHUFFLE_SETTING: task_count(spark)}
     with _settings_lock:
-        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        lent = [name for name in settings if spark.conf.get(name, None) is None]
         for name in lent:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:

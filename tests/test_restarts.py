@@ -11,6 +11,7 @@ from rarefit.operators.ingestion import LineLoader
 from rarefit.plans import loading, loading_sql
 from rarefit.sources import commits
 from rarefit.sources.commits import CommittedTable, KeyedTable
+from rarefit.sources.folders import remove_own
 from rarefit.sources.tables import FEATURES, OUTCOME
 from rarefit.streaming import intake, intake_sql, runner, scores, scores_sql
 from tests.support import assert_same_rows, run_sql, table_rows, write_table
@@ -98,3 +99,13 @@ def test_a_writer_removes_only_its_own_outdated_commits(spark, outputs):
         table.replace(spark.range(number), number)
     kept = sorted(int(path.name.removeprefix("commit=")[:10]) for path in Path(outputs.path("table")).glob("commit=*"))
     assert kept == [0, 3, 4] and table.read().count() == 4
+
+
+def test_files_that_the_library_did_not_make_are_left_alone(spark, outputs):
+    notes = Path(outputs.path("notes-0123456789ab"))
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    outputs.write_table("table", spark.range(1))
+    with pytest.raises(ValueError, match="not made by this run"):
+        remove_own(spark, str(notes))
+    assert notes.read_text() == "keep me"
