@@ -20,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarefit.functions.chance import ticket
+from rarefit.functions.chance import DEFAULT_SEED, ticket
 from rarefit.functions.values import constant
 from rarefit.runtime import task_count
 
@@ -36,12 +36,11 @@ def bucket_bits(spark: SparkSession) -> int:
 
 
 def range_cuts(rows: DataFrame, name: str) -> list:
-    """Ascending values that cut a column of finite numbers, or of text, into ranges of similar size."""
-    buckets = 1 << bucket_bits(rows.sparkSession)
-    if dict(rows.dtypes)[name] == "string":
-        sample = rows.select(name).orderBy(F.xxhash64(name)).limit(SAMPLES_PER_BUCKET * buckets)
-        return sorted({row[0] for row in sample.collect()})[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET]
-    return sorted(set(rows.approxQuantile(name, [cut / buckets for cut in range(1, buckets)], 0.5 / buckets)))
+    """Values that cut a column of finite numbers, or of text, into ranges of similar size; from a bounded sample."""
+    wanted = SAMPLES_PER_BUCKET << bucket_bits(rows.sparkSession)
+    sample = rows.select(name).sample(min(1.0, wanted / max(1, rows.count())), seed=DEFAULT_SEED)
+    values = sorted(value for (value,) in sample.collect())
+    return sorted(set(values[SAMPLES_PER_BUCKET::SAMPLES_PER_BUCKET]))
 
 
 def with_range_bucket(rows: DataFrame, name: str, cuts: Sequence) -> DataFrame:

@@ -33,24 +33,27 @@ def task_count(spark: SparkSession) -> int:
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
-    """All of ``rows`` if there are at most ``limit``, else None."""
-    table = rows.limit(limit + 1).toArrow()
-    return table if table.num_rows <= limit else None
+    """All of ``rows`` if there are at most ``limit``, else None. Of a large table, only the first files are read."""
+    taken = rows.take(limit + 1)
+    return _to_arrow(taken, rows.schema) if len(taken) <= limit else None
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[dict]:
     """All of ``rows``, which must be few: more than ``limit`` is an error, never a silent cut."""
-    table = collect_if_small(rows, limit)
-    if table is None:
+    taken = rows.take(limit + 1)
+    if len(taken) > limit:
         raise ValueError(f"expected at most {limit:,} {what}")
-    return table.to_pylist()
+    return [row.asDict() for row in taken]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python tuples that Spark can read without starting a Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_to_arrow(rows, struct), struct)
+
+
+def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

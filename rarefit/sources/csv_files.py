@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rarefit.functions.csv_fields import MISSING_WORDS
 from rarefit.functions.values import quoted
+from rarefit.runtime import small_table
 
 # RFC 4180 in place of Spark's defaults, which escape with backslashes, trim spaces and swallow NUL characters.
 _DIALECT = {
@@ -59,7 +60,7 @@ def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     parses and tests only the rest.
     """
     possible = [(name, data_type) for name in names for data_type in ("double", "bigint")]
-    for rows in (text.limit(FIRST_ROWS), text):
+    for rows in (small_table(text.sparkSession, text.take(FIRST_ROWS), text.schema), text):
         if possible:
             tests = (f"count({quoted(name)}) = count(try_cast({quoted(name)} AS {kind}))" for name, kind in possible)
             possible = list(compress(possible, rows.selectExpr(*tests).first()))
