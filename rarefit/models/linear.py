@@ -35,11 +35,15 @@ INTERCEPT = "(intercept)"
 # The most features that Newton steps are taken for, by penalty. An L1 step solves many systems, not one.
 MAX_NEWTON_WIDTH = {"none": 4096, "l2": 4096, "l1": 768}
 
+# A block's dense matrix should fit a core's cache. Smaller tables than ROWS_PER_TASK per core are spread first.
 CELLS_PER_BLOCK = 1 << 17
 ROWS_PER_TASK = 1 << 20
+
+# Bounds on the sums that one task holds and that one pass fetches, and how many are merged per step.
 MAX_BYTES_PER_PASS = 128 << 20
 MAX_COLLECTED_BYTES = 64 << 20
 FAN_IN = 32
+
 PILOT_TOLERANCE = 0.01
 
 _SUM_SCHEMA = "request bigint, part bigint, sums binary"

@@ -27,10 +27,15 @@ from rarefit.sources.folders import checkpoint
 
 MATCH_SCHEMA = "query bigint, squared double, neighbour_id bigint, label int"
 
+# Cells are split until they hold about this many training rows, as estimated from a bounded sample.
 CELL_ROWS = 4096
 SAMPLED_PER_CELL = 128
 MAX_SAMPLED_ROWS = 1 << 20
+
+# A row that is sampled this often has enough copies to be worth thinning out.
 MIN_SAMPLED_COPIES = 16
+
+# About the most rows of either side that a task holds at once.
 ROWS_PER_MEETING = 1 << 15
 
 _BLOCK_SCHEMA = "cell int, part int, block binary, low array<double>, high array<double>, levels array<bigint>"

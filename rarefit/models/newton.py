@@ -18,7 +18,11 @@ from rarefit.models.samples import Sample
 
 FREE_PASSES = 50
 MAX_PASSES = 500
+
+# The hinge's smoothing shrinks by this factor whenever it has become the larger error.
 SHARPENING = 0.25
+
+# By loss: the default relative tolerance, and how many of the latest trials a task needs.
 TOLERANCES = {"logistic": 1e-13, "hinge": 1e-4}
 PATH_LENGTHS = {"logistic": 1, "hinge": 8}
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.chance import DEFAULT_SEED, ticket
 from rarefit.functions.values import constant
+from rarefit.operators.joins import broadcast_if_few
 from rarefit.operators.ordering import BUCKET, running_totals
 from rarefit.operators.roc import auc, bounded_roc_steps, class_counts, rankable, with_both_classes
 from rarefit.runtime import task_count
@@ -48,7 +49,7 @@ def estimated_auc(scored: DataFrame, by: Sequence[str], max_error: float = MAX_E
     settled, crowded = estimates.where(~is_crowded).drop("doubt"), estimates.where(is_crowded)
     if crowded.isEmpty():
         return settled
-    groups = crowded.select(F.struct(*by).alias("_crowded"))
+    groups = broadcast_if_few(crowded.select(F.struct(*by).alias("_crowded")))
     return settled.union(sketched_auc(scored.join(groups, F.struct(*by) == F.col("_crowded"), "semi"), by, max_error))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rarefit.runtime import task_count
 
 HOT_SHARE = 0.01
+MAX_BROADCAST_KEYS = 500_000
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -19,9 +20,9 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_few(side: DataFrame, rows: int, limit: int) -> DataFrame:
-    """Broadcast a side that is known to have at most ``limit`` rows, and shuffle any other."""
-    return F.broadcast(side) if rows <= limit else shuffled(side)
+def broadcast_if_few(side: DataFrame, limit: int = MAX_BROADCAST_KEYS, rows: int | None = None) -> DataFrame:
+    """Broadcast a side of at most ``limit`` rows and shuffle any other. It is counted unless ``rows`` is known."""
+    return F.broadcast(side) if (side.count() if rows is None else rows) <= limit else shuffled(side)
 
 
 class SaltedLookup:

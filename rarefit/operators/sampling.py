@@ -21,10 +21,12 @@ from rarefit.operators.joins import broadcast_if_few, shuffled
 from rarefit.operators.ordering import BUCKET, ClassOrder, number_rows, range_cuts, with_range_bucket
 from rarefit.runtime import task_count
 
+# The sizes that a study uses unless it is told otherwise.
 TEST_SHARE = 0.2
 DRAWS_PER_CLASS = 1000
 FOLDS = 5
 SPOT_CHECK_ROWS = 10
+
 MAX_BROADCAST_ROWS = 50_000
 COPIES_PER_TASK = 1 << 16
 
@@ -127,7 +129,7 @@ def draw(order: ClassOrder, plans: Sequence[Draws], seed: int, purpose: str) ->
     """The rows that ``plans`` draw, with replacement, from a random order; one row per ``sample_no``."""
     rows = order.numbered((plan.stratum, plan.reachable) for plan in plans)
     positions = reduce(DataFrame.union, (plan.positions(rows.sparkSession, seed, purpose) for plan in plans))
-    pool = broadcast_if_few(rows, sum(len(plan.reachable) for plan in plans), MAX_BROADCAST_ROWS)
+    pool = broadcast_if_few(rows, MAX_BROADCAST_ROWS, rows=sum(len(plan.reachable) for plan in plans))
     return positions.join(pool, ["stratum", "position"]).drop("stratum", "position")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rarefit.functions.values import exact_deviation, exact_mean
 from rarefit.operators import auc_estimates, metrics, roc
 from rarefit.operators.evaluation import evaluate, evaluate_subgroups
-from rarefit.operators.joins import SaltedLookup, shuffled
+from rarefit.operators.joins import SaltedLookup, broadcast_if_few, shuffled
 from rarefit.operators.searches import SCORE_DECIMALS
 from rarefit.sources.outputs import CLASSIFICATION_REPORT, Outputs
 from rarefit.sources.tables import fold_runs, holdout_runs, read_table
@@ -32,7 +32,8 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_scores").join(holdout_runs(spark, data_dir), "run_id", "semi")
+    runs = broadcast_if_few(holdout_runs(spark, data_dir).select("run_id"))
+    return read_table(spark, data_dir, "run_scores").join(runs, "run_id", "semi")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

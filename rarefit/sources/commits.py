@@ -18,7 +18,6 @@ from rarefit.sources.folders import list_names, remove_own, touch, unique_name
 from rarefit.sources.outputs import Outputs
 
 MAX_PENDING_UPSERTS = 32
-MAX_BROADCAST_KEYS = 500_000
 
 
 class CommittedTable:
@@ -111,5 +110,5 @@ class KeyedTable(CommittedTable):
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         same_key = [F.col(f"older.{name}").eqNullSafe(F.col(f"newer.{name}")) for name in self._key]
-        replaced = broadcast_if_few(newer.select(*self._key), newer.count(), MAX_BROADCAST_KEYS)
+        replaced = broadcast_if_few(newer.select(*self._key))
         return older.alias("older").join(replaced.alias("newer"), same_key, "anti").unionByName(newer)
