@@ -37,7 +37,7 @@ def histogram_auc(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
 def estimated_auc(scored: DataFrame, by: Sequence[str], max_error: float = MAX_ERROR) -> DataFrame:
     """AUC within ``max_error`` without sorting the rows, from a histogram where that provably suffices.
 
-    Only pairs that share a bin of unequal scores can be misjudged, each by at most a half. The groups whose
+    Only pairs that share a bin of unequal scores can be miscounted, each by at most a half. The groups whose
     scores crowd too much for that get a second pass, by ``sketched_auc``.
     """
     bin_no = F.expr(f"floor(least(greatest(probability, 0), 1) * {HISTOGRAM_BINS}) AS threshold")

@@ -70,22 +70,23 @@ class LineLoader:
 
     def _file(self, fresh: DataFrame, number: int, by_file: SaltedLookup) -> None:
         is_data, headers = csv_lines.is_data(), csv_lines.readable_headers(fresh)
-        filed = self._judge(fresh.where(is_data), headers.union(self._known_headers()), by_file)
+        filed = self._classify(fresh.where(is_data), headers.union(self._known_headers()), by_file)
         if number:
             waiting = self._with_status("waiting")
             by_waiting_file = csv_lines.file_lookup(waiting)
-            filed = filed.union(self._judge(by_waiting_file.join(waiting, headers, "semi"), headers, by_waiting_file))
+            released = by_waiting_file.join(waiting, headers, "semi")
+            filed = filed.union(self._classify(released, headers, by_waiting_file))
         others = fresh.where(~is_data).withColumn("status", F.when(csv_lines.is_header(), "header").otherwise("blank"))
         self._table.append(filed.unionByName(others, allowMissingColumns=True), number)
 
-    def _judge(self, data: DataFrame, headers: DataFrame, by_file: SaltedLookup) -> DataFrame:
+    def _classify(self, data: DataFrame, headers: DataFrame, by_file: SaltedLookup) -> DataFrame:
         parsed = csv_lines.parse_lines(data, headers, {self._outcome: "string", **self._features.types}, by_file)
         labelled = parsed.withColumn("label", encode_label(self._outcome))
-        judged = labelled.withColumn("reason", F.coalesce("reason", unusable_reason(self._features)))
+        checked = labelled.withColumn("reason", F.coalesce("reason", unusable_reason(self._features)))
         status = """CASE WHEN reason IS NULL THEN 'loaded'
                          WHEN reason = 'no_header' THEN 'waiting'
                          ELSE 'quarantined' END"""
-        return csv_lines.with_rejected_text_only(judged).withColumn("status", F.expr(status))
+        return csv_lines.with_rejected_text_only(checked).withColumn("status", F.expr(status))
 
     def _with_status(self, status: str) -> DataFrame:
         return self._table.read().where(F.col("status") == status)

@@ -42,11 +42,11 @@ def permutation_importance_encoded(spark: SparkSession, data_dir: str, out_dir:
 
 
 def permutation_importance_knn(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The 17 answers ranked for the ten-neighbour vote, judged on labelled new forms; also written as CSV."""
+    """The 17 answers ranked for the ten-neighbour vote, measured on labelled new forms; also written as CSV."""
     model = KnnClassifier(panel_index(spark, data_dir, k=10))
     events = usable_forms(spark, data_dir, "intake_events").where(~model.encoder.has_unseen())
-    judged = checkpoint(events.select("event_id", "label", *FEATURES.names).distinct())
-    ranked = permutation_importance(judged, ["event_id"], model).drop("feature_no")
+    distinct = checkpoint(events.select("event_id", "label", *FEATURES.names).distinct())
+    ranked = permutation_importance(distinct, ["event_id"], model).drop("feature_no")
     Outputs.of(spark, out_dir, "neighbour-importance").write_report(IMPORTANCES, ranked)
     return ranked
 

@@ -50,7 +50,7 @@ FROM cells GROUP BY file_id, place, column_name
 """
 
 LOAD_REPORT = f"""
-WITH judged AS (
+WITH fates AS (
     SELECT file_id, {LABEL} AS label,
         coalesce(fault, CASE WHEN label IS NULL THEN 'bad_label' WHEN {ALL_FINITE} THEN 'loaded' ELSE 'incomplete' END)
         AS fate
@@ -60,7 +60,7 @@ SELECT file_id, count(fate) AS data_lines,
     count(*) FILTER (fate = 'malformed') AS malformed, count(*) FILTER (fate = 'bad_number') AS bad_number,
     count(*) FILTER (fate = 'bad_label') AS bad_label, count(*) FILTER (fate = 'incomplete') AS incomplete,
     count(*) FILTER (fate = 'loaded') AS loaded, count(*) FILTER (fate = 'loaded' AND label = 1) AS positives
-FROM (SELECT DISTINCT file_id FROM survey_lines) LEFT JOIN judged USING (file_id) GROUP BY file_id
+FROM (SELECT DISTINCT file_id FROM survey_lines) LEFT JOIN fates USING (file_id) GROUP BY file_id
 """
 
 _BLANKED = (f"nullif({name}, '{'NaN' if name in FEATURES.numeric else ''}') AS {name}" for name in ANSWERS)

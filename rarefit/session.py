@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python stack trace for every column expression triples the time to build a wide plan.
+    # A study generates several hundred classes; the default cache of 100 would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python stack trace for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -42,11 +42,11 @@ FROM ({scaling_of(DISTINCT_EVENTS)}) fresh JOIN ({SCALING_STATISTICS}) survey US
 """
 
 DELAYED_LABEL_CELLS = f"""
-WITH histories AS {_HISTORIES}, judged AS (
+WITH histories AS {_HISTORIES}, resolved AS (
     FROM ({scorecard_scores("(FROM histories WHERE version_no = 1 AND label IS NULL)", "row_id")})
     JOIN (SELECT row_id, arg_max(label, version_no) AS label FROM histories WHERE label IS NOT NULL GROUP BY row_id)
     USING (row_id)
 )
 SELECT model_id, {CELL_COUNTS}, avg((label = prediction)::INT) AS accuracy
-FROM linear_models LEFT JOIN judged USING (model_id) GROUP BY model_id
+FROM linear_models LEFT JOIN resolved USING (model_id) GROUP BY model_id
 """

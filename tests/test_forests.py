@@ -78,8 +78,8 @@ def test_the_survey_forest_ranks_new_forms_well(spark, medium_dir):
     scored = training.random_forest(spark, medium_dir).toPandas()
     assert sorted(scored.event_id) == list(usable_frame(medium_dir, "intake_events", labelled=False).event_id)
     assert ((scored.probability > 0.5) == scored.prediction).all()
-    judged = scored.merge(usable_frame(medium_dir, "intake_events"), on="event_id")
-    assert pairwise_auc(judged.label, judged.probability) > 0.76
+    known = scored.merge(usable_frame(medium_dir, "intake_events"), on="event_id")
+    assert pairwise_auc(known.label, known.probability) > 0.76
 
 
 def test_the_survey_forest_ignores_file_layout_and_parallelism(spark, rough_dir, tmp_path):

@@ -213,9 +213,9 @@ def test_calibrated_svm_ranks_well_and_is_centred(spark, medium_dir):
     assert sorted(scored.event_id) == list(usable_frame(medium_dir, "intake_events", labelled=False).event_id)
     assert ((scored.margin > 0) == scored.prediction).all()
     assert scored.probability.to_numpy() == pytest.approx(sigmoid(-scored.sigmoid_a * scored.margin - scored.sigmoid_b))
-    judged = scored.merge(usable_frame(medium_dir, "intake_events"), on="event_id")
-    assert pairwise_auc(judged.label, judged.probability) > 0.77
-    assert judged.groupby("label").probability.mean().mean() == pytest.approx(0.5, abs=0.05)
+    known = scored.merge(usable_frame(medium_dir, "intake_events"), on="event_id")
+    assert pairwise_auc(known.label, known.probability) > 0.77
+    assert known.groupby("label").probability.mean().mean() == pytest.approx(0.5, abs=0.05)
 
 
 def test_a_saved_model_scores_like_the_minimizer_without_the_survey(spark, rough_dir, outputs, tmp_path):
