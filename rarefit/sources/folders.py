@@ -15,7 +15,15 @@ from rarefit.runtime import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_root_lock = threading.Lock()
+
+class _Lock(threading.Semaphore):
+    """A lock that can be pickled, as a new one: a class that cuts lineage may travel to tasks with this module."""
+
+    def __reduce__(self):
+        return _Lock, ()
+
+
+_root_lock = _Lock()
 _own_suffixes: set[str] = set()
 
 
