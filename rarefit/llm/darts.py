@@ -27,6 +27,8 @@ from rarefit.llm.arrays import (
     word_hashes,
 )
 
+DARTS_AT_ONCE = 1 << 13
+MAX_VOLLEY = 256
 NO_DART = np.iinfo(np.uint64).max
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -100,15 +102,24 @@ def _throw(
     state = scramble(elements[entry] + level.astype(np.uint64) * GOLDEN_STEP)
     width, time = np.exp2(level), np.zeros(len(entry))
     while len(entry):
-        state += GOLDEN_STEP
-        dart = scramble(state)
-        time -= np.log(((dart >> 11).view(np.int64) + 1) * 2.0**-53) / width
-        due = np.flatnonzero(time < deadlines[entry])
-        entry, state, width, time, dart = entry[due], state[due], width[due], time[due], dart[due]
-        place = scramble(dart)
-        hit = width - 1 + width * ((place & LOW_HALF).view(np.int64) * 2.0**-32) < weights[entry]
+        # The few regions of a short text take many darts each, so those are thrown in volleys.
+        volley = min(MAX_VOLLEY, max(1, DARTS_AT_ONCE // len(entry)))
+        states = state + np.arange(1, volley + 1, dtype=np.uint64)[:, None] * GOLDEN_STEP
+        thrown = scramble(states)
+        gaps = np.log(((thrown >> 11).view(np.int64) + 1) * 2.0**-53) / -width
+        gaps[0] += time
+        times = np.cumsum(gaps, axis=0) if volley > 1 else gaps
+        is_due = times < deadlines[entry]
+
+        due = np.flatnonzero(is_due)
+        dart, region = thrown.ravel()[due], due % len(entry)
+        place, span, source = scramble(dart), width[region], entry[region]
+        hit = span - 1 + span * ((place & LOW_HALF).view(np.int64) * 2.0**-32) < weights[source]
         coordinate = ((place >> 32) * earliest.shape[1] >> 32).view(np.int64)
         # Positive floats sort like their bits.
-        stamp = time.astype(np.float32).view(np.uint32).astype(np.uint64) << 32 | dart & LOW_HALF
+        stamp = times.ravel()[due].astype(np.float32).view(np.uint32).astype(np.uint64) << 32 | dart & LOW_HALF
         stamp[~hit] = NO_DART
-        np.minimum.at(earliest.reshape(-1), owners[entry] * earliest.shape[1] + coordinate, stamp)
+        np.minimum.at(earliest.reshape(-1), owners[source] * earliest.shape[1] + coordinate, stamp)
+
+        going = np.flatnonzero(is_due[-1])
+        entry, state, width, time = entry[going], states[-1, going], width[going], times[-1, going]
