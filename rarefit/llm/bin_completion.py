@@ -111,12 +111,12 @@ class _Search:
         self._put_back(largest)
 
     def _reachable_sums(self, room: int) -> tuple[list[int], list[int]]:
-        """The sizes that fit, ascending; bit t of ``sums[i]`` is set if items of the first i sizes can add up to t."""
+        """The sizes that fit, descending; bit t of ``sums[i]`` is set if items of the first i sizes can add up to t."""
         within = (2 << room) - 1
         sizes, sums, left = [], [1], self._present & within
         while left:
-            size = (left & -left).bit_length() - 1
-            left &= left - 1
+            size = left.bit_length() - 1
+            left ^= 1 << size
             reached, copies, batch = sums[-1], min(self._counts[size], room // size), 1
             while copies > 0:
                 reached |= reached << size * min(batch, copies)
@@ -127,25 +127,19 @@ class _Search:
         return sizes, sums
 
     def _fillings(self, total: int, sizes: list[int], sums: list[int]) -> Iterator[list[int]]:
-        """Every multiset of the items left that adds up to ``total``, those with larger items first."""
-        chosen: list[int] = []
-        index = len(sizes) - 1
-        while self._steps > 0:
+        """Every multiset of the items left that adds up to ``total``. Those that spare small items come first."""
+        branches: list[tuple[int, int, list[int]]] = [(len(sizes), total, [])]
+        while branches and self._steps > 0:
             self._steps -= 1
-            if total == 0:
-                yield [sizes[place] for place in chosen]
-            elif sums[index + 1] >> total & 1:
-                rest = total - sizes[index]
-                if rest >= 0 and sums[index + 1] >> rest & 1 and chosen.count(index) < self._counts[sizes[index]]:
-                    chosen.append(index)
-                    total = rest
-                else:
-                    index -= 1
+            allowed, missing, chosen = branches.pop()
+            if not missing:
+                yield chosen
                 continue
-            if not chosen:
-                return
-            total += sizes[chosen[-1]]
-            index = chosen.pop() - 1
+            size = sizes[allowed - 1]
+            if size <= missing and sums[allowed] >> (missing - size) & 1 and chosen.count(size) < self._counts[size]:
+                branches.append((allowed, missing - size, [*chosen, size]))
+            if sums[allowed - 1] >> missing & 1:
+                branches.append((allowed - 1, missing, chosen))
 
     def _is_dominated(self, filling: list[int], slack: int) -> bool:
         """True if an item left could join the filling, or replace a smaller item or several that are no larger."""
