@@ -29,6 +29,8 @@ PASSAGE_CHARS = 128
 OVERSAMPLING = 4
 # A lead of this many bits makes a language e times as likely. Phrases are not independent, so it is above 1.44.
 BITS_PER_NAT = 8.0
+# What the letters of any script cost without a model; every phrase costs more.
+RAW_BITS_PER_BYTE = 7.0
 PARSED_BYTES = 4 << 20
 
 
@@ -76,7 +78,7 @@ class LanguageIdentifier:
             data, offsets = letter_stream(texts)
             blocks, owners = side_by_side(data, offsets)
             bits = [np.bincount(owners, c.phrases(blocks), len(texts)) * c.bits_per_phrase for c in self.counters.values()]
-            costs = np.array([*bits, 8.0 * np.diff(offsets)])
+            costs = np.array([*bits, RAW_BITS_PER_BYTE * np.diff(offsets)])
             odds = np.exp((costs.min(axis=0) - costs) / BITS_PER_NAT)
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             languages[lettered] = np.array(list(self.counters), object)[costs[:-1].argmin(axis=0)][lettered]
