@@ -21,7 +21,7 @@ CUES = (
 # What marks a sentence that matches no known one as legal wording all the same.
 LEGAL_WORDING = "licensed|licensee|licensor|this license|license agreement|redistribut\\w+|hereby|license identifier"
 
-_UNDER = "(?:under|by|to|license|identifier)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+_UNDER = "(?:under|governed by|subject to|license)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 _VERSION = "(?: as published by the free software foundation)?(?: either)?(?: version | v ?|v| )"
 _COMMONS = "(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv(?:ative)?s)", "(?:sa|share ?alike)"
@@ -32,9 +32,9 @@ SENTENCES = {
     "RIGHTS_RESERVED": "all rights reserved",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MIT_KEEP_NOTICE": "the above copyright notice and this permission notice(?: \\w+){0,5} shall be included in all",
-    "MIT_NAME": f"{_UNDER} mit(?= license| or| and|$)|mit licensed?",
+    "MIT_NAME": f"{_UNDER} mit(?= license| or| and|$)|mit licensed?|license identifier mit",
     "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
-    "ISC_NAME": f"{_UNDER} isc(?= license|$)",
+    "ISC_NAME": f"{_UNDER} isc(?= license|$)|license identifier isc",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "redistributions of source code must retain the above copyright notice",
     "BSD_BINARY": "redistributions in binary form must reproduce the above copyright notice",
