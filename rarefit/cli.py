@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarefit.models.saving import load_model
 from rarefit.models.scorecards import Scorecards
 from rarefit.models.tuning import GRIDS
 from rarefit.plans import (
@@ -68,11 +69,11 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    cards = Scorecards.load(spark, args.model)
-    if len(cards.cards) != 1:
-        raise ValueError(f"{args.model} holds {len(cards.cards)} models, not one")
-    table = read_input(spark, args.input, cards.encoder.features.types, args.multi_line)
-    return Outputs.of(spark, args.out, "score").write_table("scored", cards.append_scores(table))
+    model = load_model(Outputs(spark, args.model))
+    if isinstance(model, Scorecards) and len(model.cards) != 1:
+        raise ValueError(f"{args.model} holds {len(model.cards)} models, not one")
+    table = read_input(spark, args.input, model.encoder.features.types, args.multi_line)
+    return Outputs.of(spark, args.out, "score").write_table("scored", model.append_scores(table))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

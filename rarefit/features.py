@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from rarefit.functions.values import finite_sql
 
@@ -21,17 +21,24 @@ class Features:
 
     @classmethod
     def of(cls, schema: StructType, exclude: Collection[str] = ()) -> Features:
-        """Roles by type alone: numbers are numeric, text is categorical and other types are no features."""
-        fields = [
-            field
-            for field in schema
-            if field.name not in exclude and isinstance(field.dataType, (NumericType, StringType))
-        ]
+        """Roles by type alone: text is categorical; numbers are numeric, and so are booleans, as 0 and 1.
+
+        A column of any other type is an error unless it is excluded, so that no answer is lost in silence.
+        """
+        if others := [name for name in cls.unsupported(schema) if name not in exclude]:
+            raise ValueError(f"convert or ignore the columns {others}: a feature must be text, a number or a boolean")
+        fields = [field for field in schema if field.name not in exclude]
         return cls(
             names=tuple(field.name for field in fields),
-            numeric=tuple(field.name for field in fields if isinstance(field.dataType, NumericType)),
+            numeric=tuple(field.name for field in fields if not isinstance(field.dataType, StringType)),
         )
 
+    @staticmethod
+    def unsupported(schema: StructType) -> list[str]:
+        """The columns whose types cannot be features."""
+        supported = (BooleanType, NumericType, StringType)
+        return [field.name for field in schema if not isinstance(field.dataType, supported)]
+
     @property
     def categorical(self) -> tuple[str, ...]:
         return tuple(name for name in self.names if name not in self.numeric)

@@ -10,6 +10,7 @@ import numpy as np
 from rarefit.models.points import Points
 
 _NULL_BIT = np.uint64(1 << 63)
+_NODES_PER_TREE = (1 << 14) + 1
 
 
 class Extents(NamedTuple):
@@ -19,10 +20,6 @@ class Extents(NamedTuple):
     high: np.ndarray
     levels: np.ndarray
 
-    @classmethod
-    def of(cls, points: Points) -> Extents:
-        return cls(points.numbers.min(axis=0), points.numbers.max(axis=0), np.bitwise_or.reduce(_bits(points.codes)))
-
     @classmethod
     def around(cls, parts: Sequence[Extents]) -> Extents:
         lows, highs, levels = zip(*parts)
@@ -87,6 +84,11 @@ class CellTree(NamedTuple):
         return tuple(np.concatenate(side) for side in zip(*found))
 
 
+def child_cells(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The numbers, unique within their level, of the cells that are the given leaves of their parents' trees."""
+    return parents * _NODES_PER_TREE + nodes
+
+
 def _axes(points: Points) -> np.ndarray:
     """The numerics, the codes, and whether a row has a null, since such rows would loosen every cell's bounds."""
     return np.column_stack([points.numbers, points.codes, (points.codes < 0).any(axis=1)])
@@ -112,4 +114,7 @@ def _choose_split(values: np.ndarray, numerics: int, min_leaf_size: int) -> tupl
         inside = ((column > above) & (column <= up_to)).sum()
         if min(inside, len(column) - inside) >= min_leaf_size:
             options.append((gap * inside * (len(column) - inside), axis, above, up_to))
+        elif min_leaf_size <= (column <= np.median(column)).sum() <= len(column) - min_leaf_size:
+            # Rows that differ only in rare levels are still split, by a range of codes.
+            options.append((0.0, axis, -np.inf, np.median(column)))
     return max(options)[1:] if options else None

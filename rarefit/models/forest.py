@@ -1,8 +1,7 @@
-"""Random forests of Gini trees.
+"""Random forests of Gini trees, grown from distributed counts whatever the size of the table.
 
-On a large table MLlib grows the forest from distributed histograms. On a training sample of checked size,
-batches of trees are grown as tasks instead, with exact thresholds. That suits a search, whose thousands of
-deep trees on 2,000 rows would cost MLlib a Spark job per forest and level.
+``Forest`` is what searches and studies tune. It takes any depth and ``min_samples_split``, and its many candidates
+share their passes. ``MllibForest`` is one shallow, class-weighted forest on a whole table, for which MLlib suffices.
 """
 
 from __future__ import annotations
@@ -18,22 +17,30 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefit.functions.chance import DEFAULT_SEED
-from rarefit.models.linear import balanced_weights, class_sizes
+from rarefit.features import Features
+from rarefit.functions.chance import DEFAULT_SEED, ticket
+from rarefit.models.growth import Growth
+from rarefit.models.linear import balanced_weights
 from rarefit.models.points import Points
-from rarefit.models.samples import Sample, run_on_sample, small_sample
 from rarefit.models.scoring import Classifier, map_encoding
-from rarefit.models.trees import Trees, grow
-from rarefit.operators.encoding import Encoder, with_sparse_vectors
-from rarefit.sources.folders import checkpoint, new_folder, remove_own
+from rarefit.models.splits import Bins, Nodes, Rules
+from rarefit.models.trees import Trees
+from rarefit.operators.encoding import Encoder, levels_and_class_sizes, with_sparse_vectors
+from rarefit.runtime import on_every_core
+from rarefit.sources.folders import checkpoint
+
+# A numeric's thresholds are its quantiles in a random sample of this size.
+QUANTILES = 128
+QUANTILE_SAMPLE_ROWS = 10_000
 
-TREES_PER_BATCH = 25
 MAX_MLLIB_DEPTH = 30
 LEVELS_PER_CHECKPOINT = 16
-MAX_NODES = 20_000_000
 ROWS_PER_PARTITION = 1 << 18
 MIN_PARTITIONS = 8
 
+# Tells MLlib the number of classes, which it would otherwise scan for.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -65,31 +72,61 @@ def covering_forest(candidates: Sequence[ForestParams]) -> ForestParams:
     return replace(
         candidates[0],
         max_depth=None if None in depths else max(depths),
-        min_samples_split=min(candidate.min_samples_split for candidate in candidates),
         n_estimators=max(candidate.n_estimators for candidate in candidates),
     )
 
 
-def grow_batch(sample: Sample, width: int, params: ForestParams, seed: int, batch_no: int) -> Trees:
-    """One batch of a forest's trees. It depends on its number alone, so a smaller forest is a prefix of a larger."""
-    chance, size = np.random.default_rng([seed, batch_no]), len(sample.labels)
-    copies = np.ones((TREES_PER_BATCH, size), int)
-    if params.bootstrap:
-        copies = chance.multinomial(size, np.full(size, 1 / size), TREES_PER_BATCH)
-    choices = params.features_per_split(width)
-    return grow(sample.points, sample.labels, width, copies, choices, params.min_samples_leaf, chance)
+def grow_forests(
+    rows: DataFrame, key: Sequence[str], encoder: Encoder, candidates: Sequence[ForestParams], seed: int
+) -> dict[tuple, Trees]:
+    """For each ``growth`` among the candidates, the trees from which they can be cut. Rows need a unique ``key``."""
+    growths = list(dict.fromkeys(candidate.growth for candidate in candidates))
+    covers = [covering_forest([own for own in candidates if own.growth == growth]) for growth in growths]
+    encoded = checkpoint(on_every_core(encoder.encode(rows, "label", ticket(seed, "bootstrap", *key).alias("ticket"))))
+    bins = Bins(_quantiles(encoded, len(encoder.centers)), [len(levels) for levels in encoder.levels])
+    rules = Rules(
+        np.array([cover.features_per_split(encoder.width) for cover in covers]),
+        np.array([cover.min_samples_leaf for cover in covers]),
+        np.array([np.inf if cover.max_depth is None else cover.max_depth for cover in covers]),
+    )
+    bootstrap, tree_counts = np.array([[cover.bootstrap, cover.n_estimators] for cover in covers]).T
+    nodes = Growth(bins, rules, bootstrap, tree_counts).grow(encoded, seed)
+    return {growth: _trees_of(nodes, nodes.forest == number, bins) for number, growth in enumerate(growths)}
+
 
+def _quantiles(encoded: DataFrame, numerics: int) -> list[np.ndarray]:
+    if not numerics:
+        return []
+    shares = F.lit([step / QUANTILES for step in range(QUANTILES)])
+    sample = encoded.orderBy("ticket").limit(QUANTILE_SAMPLE_ROWS)
+    found = sample.agg(*(F.percentile(F.col("numbers")[slot], shares) for slot in range(numerics))).first()
+    return [np.unique(values or []) for values in found]
 
-def batch_nos(params: ForestParams) -> range:
-    return range(math.ceil(params.n_estimators / TREES_PER_BATCH))
 
+def _trees_of(nodes: Nodes, chosen: np.ndarray, bins: Bins) -> Trees:
+    own = nodes.take(chosen)
+    left = (np.cumsum(chosen, dtype=np.int32) - 1).take(own.left, mode="clip")
+    share = own.counts[:, 2] / np.maximum(own.counts[:, 1:].sum(axis=1), 1)
+    feature = bins.feature[own.split].astype(np.int32)
+    return Trees(own.depth, own.counts[:, 0].copy(), share, feature, bins.threshold[own.split], left, left + 1)
 
-def grow_on_sample(spark: SparkSession, sample: Sample, width: int, params: ForestParams, seed: int) -> Trees:
-    def grow_one(rows: Sample, batch_no: int) -> Trees:
-        return grow_batch(rows, width, params, seed, batch_no)
 
-    grown = run_on_sample(spark, sample, batch_nos(params), grow_one, tasks=len(batch_nos(params)))
-    return Trees.concat([Trees(*batch) for batch in grown])
+def accuracies(
+    grown: dict[tuple, Trees], candidates: Sequence[ForestParams], encoded: DataFrame, width: int
+) -> list[float]:
+    """Each candidate's accuracy on labelled rows, from one broadcast of the trees and one pass."""
+    shared = encoded.sparkSession.sparkContext.broadcast({growth: tuple(trees) for growth, trees in grown.items()})
+
+    def predict_all(batch: pa.RecordBatch) -> pa.Array:
+        whole = {growth: Trees(*fields) for growth, fields in shared.value.items()}
+        forests = (whole[own.growth].cut_back(own.max_depth, own.min_samples_split) for own in candidates)
+        votes = [trees.vote(Points.of(batch), width, own.n_estimators) for trees, own in zip(forests, candidates)]
+        return pa.array(list(np.transpose(votes) > 0.5), pa.list_(pa.bool_()))
+
+    predicted = map_encoding(encoded, "votes", "array<boolean>", predict_all).select("label", F.posexplode("votes"))
+    found = sorted(predicted.groupBy("pos").agg(F.expr("avg(int(int(col) = label))")).collect())
+    shared.destroy()
+    return [accuracy for _, accuracy in found]
 
 
 @dataclass(frozen=True)
@@ -101,22 +138,22 @@ class MllibForest(Classifier):
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: Sequence[str], encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED
+        cls, rows: DataFrame, key: Sequence[str], features: Features, params: ForestParams, seed: int = DEFAULT_SEED
     ) -> MllibForest:
-        """Grow the forest on all of ``rows``, both classes weighing equally.
+        """Grow the forest on all of ``rows``, both classes weighing equally. Trees need no scaling.
 
         MLlib draws its bootstrap per partition, so rows are first laid out by their unique ``key`` and their
         values. The forest then depends on the rows alone, not on the files or the cluster.
         """
-        if params.min_samples_split > 2:
-            raise ValueError("MLlib has no min_samples_split; Forest.fit applies it by cutting the trees back")
-        sizes = class_sizes(rows)
+        if params.min_samples_split > 2 or params.max_depth not in range(MAX_MLLIB_DEPTH + 1):
+            raise ValueError(f"MLlib needs a max_depth of at most {MAX_MLLIB_DEPTH} and has no min_samples_split")
+        encoder, sizes = levels_and_class_sizes(rows, features)
         # Weights with few binary digits add up exactly in any order, so equally good splits tie in every run.
         weights = [round(weight * 4096) / 4096 for weight in balanced_weights(sizes)]
         partitions = max(MIN_PARTITIONS, math.ceil(sum(sizes) / ROWS_PER_PARTITION))
         laid_out = encoder.encode(rows, *key, "label").repartition(partitions, *key).sortWithinPartitions("codes", *key)
         training = checkpoint(laid_out).select(
-            "label",
+            F.col("label").alias("label", metadata=_TWO_CLASSES),
             F.lit(weights)[F.col("label")].alias("weight"),
             array_to_vector(encoder.dense()).alias("_features"),
         )
@@ -128,7 +165,7 @@ class MllibForest(Classifier):
             impurity="gini",
             numTrees=params.n_estimators,
             bootstrap=params.bootstrap,
-            maxDepth=MAX_MLLIB_DEPTH if params.max_depth is None else params.max_depth,
+            maxDepth=params.max_depth,
             featureSubsetStrategy=str(params.features_per_split(encoder.width)),
             minInstancesPerNode=params.min_samples_leaf,
             cacheNodeIds=True,
@@ -143,35 +180,6 @@ class MllibForest(Classifier):
         voted = self.model.transform(vectors).withColumn("probability", vector_to_array("probability")[1])
         return voted.drop("_features").withColumn("prediction", F.expr("int(probability > 0.5)"))
 
-    def trees(self, spark: SparkSession) -> Trees:
-        """The model's nodes, which Python can only read from its saved form."""
-        if self.model.totalNumNodes > MAX_NODES:
-            raise ValueError(f"the forest has over {MAX_NODES:,} nodes; lower max_depth or raise min_samples_leaf")
-        folder = new_folder(spark, "forest")
-        self.model.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        nodes = saved.selectExpr(
-            *("treeID", "id", "rawCount", "leftChild", "rightChild", "split.featureIndex"),
-            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS share",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        )
-        ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-        remove_own(spark, folder)
-
-        _, node_no, rows, left, right, feature, share, threshold = map(np.asarray, ordered.columns)
-        root = np.arange(len(node_no)) - node_no
-        trees = Trees(np.zeros(len(root), int), rows, share, feature, threshold, root + left, root + right)
-        level = np.unique(root)
-        while len(parents := level[feature[level] >= 0]):
-            level = np.concatenate([trees.left[parents], trees.right[parents]])
-            trees.depth[level] = trees.depth[parents[0]] + 1
-        return trees
-
-
-def grow_on_table(rows: DataFrame, key: Sequence[str], encoder: Encoder, params: ForestParams, seed: int) -> Trees:
-    """MLlib's trees in the form that can be cut back, which is how they get a ``min_samples_split``."""
-    return MllibForest.fit(rows, key, encoder, replace(params, min_samples_split=2), seed).trees(rows.sparkSession)
-
 
 class Forest(Classifier):
     """Grown trees, cut back to ``params`` and broadcast for scoring."""
@@ -184,20 +192,19 @@ class Forest(Classifier):
 
     @classmethod
     def fit(
-        cls, draws: DataFrame, key: Sequence[str], encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED
+        cls, rows: DataFrame, key: Sequence[str], encoder: Encoder, params: ForestParams, seed: int = DEFAULT_SEED
     ) -> Forest:
-        """Grow a forest on a balanced set: in tasks if the set is small enough, else with MLlib."""
-        spark, sample = draws.sparkSession, small_sample(encoder.encode(draws, "label"))
-        if sample is None:
-            return cls(spark, encoder, grow_on_table(draws, key, encoder, params, seed), params)
-        return cls(spark, encoder, grow_on_sample(spark, sample, encoder.width, params, seed), params)
+        """Grow a forest on a balanced set."""
+        return cls(rows.sparkSession, encoder, grow_forests(rows, key, encoder, [params], seed)[params.growth], params)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Replace the encoding with ``probability``, the trees' mean leaf share of class 1, and ``prediction``."""
+        """Replace the encoding with ``probability`` and ``prediction``; both are null if a numeric is not finite."""
         shared, width, count = self._shared_trees, self.encoder.width, self.params.n_estimators
 
         def vote(batch: pa.RecordBatch) -> pa.Array:
-            return pa.array(Trees(*shared.value).vote(Points.of(batch).dense(width), count))
+            points = Points.of(batch)
+            shares = Trees(*shared.value).vote(points, width, count)
+            return pa.array(shares, mask=~np.isfinite(points.numbers).all(axis=1))
 
         voted = map_encoding(encoded, "probability", "double", vote)
         return voted.withColumn("prediction", F.expr("int(probability > 0.5)"))

@@ -22,34 +22,43 @@ from rarefit.models.points import Points
 from rarefit.models.scoring import Classifier, map_encoding
 from rarefit.operators.encoding import ENCODED, Encoder
 from rarefit.operators.joins import shuffled
-from rarefit.runtime import collect_if_small, on_every_core
+from rarefit.runtime import collect_if_small, on_every_core, task_count
 from rarefit.sources.folders import checkpoint
 
 MAX_BROADCAST_ROWS = 10_000
 
+# The candidates that many more tasks than this find for one query are merged in two steps.
+TASKS_PER_MERGE = 64
+
 _NEIGHBOURS_TYPE = "array<struct<neighbour_id: bigint, label: int, distance: double>>"
 
 
+def as_training(rows: DataFrame, key: str, encoder: Encoder) -> DataFrame:
+    return encoder.encode(rows, F.col(key).cast("bigint").alias("neighbour_id"), "label")
+
+
 class NeighbourIndex:
-    """Labelled training rows, with a unique integer ``key``, ready to be searched for up to ``k`` neighbours."""
+    """Encoded ``training`` rows, with a unique ``neighbour_id`` and a label, to be searched for ``k`` neighbours.
 
-    def __init__(
-        self, rows: DataFrame, key: str, encoder: Encoder, k: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-    ):
+    With ``max_broadcast_rows`` at 0, every search goes through the cells.
+    """
+
+    def __init__(self, training: DataFrame, encoder: Encoder, k: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        self.encoder = encoder
-        self.k = k
+        self.training, self.encoder, self.k = training, encoder, k
         self._max_broadcast_rows = max_broadcast_rows
-        self._training = encoder.encode(rows, F.col(key).cast("bigint").alias("neighbour_id"), "label")
         self._shared_block = None
-        if (few := collect_if_small(self._training, max_broadcast_rows)) is not None:
-            self._shared_block = rows.sparkSession.sparkContext.broadcast(tuple(Block.of(few, k)))
+        if (few := collect_if_small(training, max_broadcast_rows)) is not None:
+            self._shared_block = training.sparkSession.sparkContext.broadcast(tuple(Block.of(few, k)))
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, features: Features, k: int) -> NeighbourIndex:
-        """Learn scaling and levels from the training rows themselves."""
-        return cls(rows, key, Encoder.fit(rows, features), k)
+    def fit(
+        cls, rows: DataFrame, key: str, features: Features, k: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    ) -> NeighbourIndex:
+        """From labelled rows with a unique integer ``key``, which also supply the scaling and the levels."""
+        encoder = Encoder.fit(rows, features)
+        return cls(as_training(rows, key, encoder), encoder, k, max_broadcast_rows)
 
     def encode_queries(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
         """Encode raw rows beside their ``status``. Rows that are not 'ok' get null ``numbers``."""
@@ -67,21 +76,27 @@ class NeighbourIndex:
         numbered = checkpoint(encoded.withColumn("_query", F.monotonically_increasing_id()))
         queries = numbered.where("numbers IS NOT NULL").selectExpr("_query AS query", *ENCODED)
         if (few := collect_if_small(queries, self._max_broadcast_rows)) is not None:
-            pairs = scan_for_queries(on_every_core(self._training), few, self.k)
+            pairs = scan_for_queries(on_every_core(self.training), few, self.k)
+            if (lanes := task_count(pairs.sparkSession) // TASKS_PER_MERGE) > 1:
+                pairs = self._nearest_first(pairs, F.pmod(F.xxhash64("neighbour_id"), F.lit(lanes)))
         else:
             exact = max(1, math.ceil(round(recall * self.k, 9)))
             pairs = self._cells.search(queries, exact)
-        nearest_first = Window.partitionBy("query").orderBy(F.rint(F.col("squared") * 10**TIE_DECIMALS), "neighbour_id")
-        ranked = pairs.withColumn("place", F.row_number().over(nearest_first)).where(f"place <= {self.k}")
+        ranked = self._nearest_first(pairs)
         entry = F.expr("struct(place, struct(neighbour_id, label, sqrt(squared) AS distance) AS found)")
         in_order = F.sort_array(F.collect_list(entry))["found"]
         lists = ranked.groupBy(F.col("query").alias("_query")).agg(in_order.alias("neighbours"))
         joined = numbered.drop(*ENCODED).join(shuffled(lists), "_query", "left").drop("_query")
         return joined.withColumn("neighbours", F.expr("coalesce(neighbours, array())"))
 
+    def _nearest_first(self, pairs: DataFrame, *lane: Column) -> DataFrame:
+        """Each query's ``k`` nearest pairs, in each lane if one is given, with their ``place``."""
+        order = Window.partitionBy("query", *lane).orderBy(F.rint(F.col("squared") * 10**TIE_DECIMALS), "neighbour_id")
+        return pairs.withColumn("place", F.row_number().over(order)).where(f"place <= {self.k}")
+
     @cached_property
     def _cells(self) -> CellIndex:
-        return CellIndex(self._training, self.encoder.features, self.k)
+        return CellIndex(self.training, self.encoder.features, self.k)
 
     def _look_up_in_place(self, encoded: DataFrame) -> DataFrame:
         shared, k = self._shared_block, self.k

@@ -3,10 +3,7 @@
 Rows are packed into compact blocks and cached. In every pass each task sums the loss and its derivatives for
 all unfinished models, Spark adds those sums up, and each model takes one Newton step. A search over 50
 candidates and folds thus reads the table about as often as a single fit does. Tasks keep no state, so a lost
-executor costs only the repacking of its blocks.
-
-A Newton step needs a matrix that is square in the number of features. Logistic regressions too wide for that
-are fitted by MLlib instead, one at a time and in many more passes.
+executor costs only the repacking of its blocks. A fit that does not converge is an error.
 """
 
 from __future__ import annotations
@@ -25,18 +22,15 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.models.newton import LinearFit, NewtonSearch, Objective, loss_sums
-from rarefit.models.samples import MAX_SAMPLE_ROWS, Sample, run_on_sample, small_sample
-from rarefit.models.wide_linear import fit_wide
+from rarefit.models.samples import Sample
+from rarefit.models.sparse import DENSE_LEVELS, Design, SparseSums
 from rarefit.operators.encoding import Encoder
 from rarefit.runtime import run_concurrently
 
 INTERCEPT = "(intercept)"
 
-# The most features that Newton steps are taken for, by penalty. An L1 step solves many systems, not one.
-MAX_NEWTON_WIDTH = {"none": 4096, "l2": 4096, "l1": 768}
-
 # A block's dense matrix should fit a core's cache. Smaller tables than ROWS_PER_TASK per core are spread first.
-CELLS_PER_BLOCK = 1 << 17
+ROWS_PER_BLOCK = 2048
 ROWS_PER_TASK = 1 << 20
 
 # Bounds on the sums that one task holds and that one pass fetches, and how many are merged per step.
@@ -46,7 +40,7 @@ FAN_IN = 32
 
 PILOT_TOLERANCE = 0.01
 
-_SUM_SCHEMA = "request bigint, part bigint, sums binary"
+_SUM_SCHEMA = "group bigint, part bigint, sums binary"
 
 
 def balanced_weights(sizes: Sequence[int]) -> tuple[float, float]:
@@ -74,13 +68,7 @@ def fit_balanced(
 
 def fit_linear(encoded: DataFrame, width: int, objectives: Sequence[Objective], size: int) -> list[LinearFit]:
     """Fit one model per objective to ``size`` rows of ``label``, ``numbers``, ``codes`` and, if needed, ``fold``."""
-    spark = encoded.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if any(width > MAX_NEWTON_WIDTH[objective.penalty] for objective in objectives):
-        return fit_wide(encoded, width, objectives)
-    if size <= MAX_SAMPLE_ROWS and (sample := small_sample(encoded)) is not None:
-        fits = run_on_sample(spark, sample, objectives, lambda rows, goal: fit_in_task(rows, width, goal), cores)
-        return [LinearFit(*fit) for fit in fits]
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
     if size < cores * ROWS_PER_TASK:
         encoded = encoded.repartition(cores)
 
@@ -94,11 +82,27 @@ def fit_linear(encoded: DataFrame, width: int, objectives: Sequence[Objective],
     return [search.fit for search in searches]
 
 
+def fit_draws(encoded: DataFrame, width: int, objectives: Sequence[Objective]) -> list[LinearFit]:
+    """The same fits for a fixed number of draws. There the models are what is plentiful, so tasks share those out."""
+    tasks = min(len(objectives), encoded.sparkSession.sparkContext.defaultParallelism)
+
+    def fit_share(rows: pa.Table) -> pa.Table:
+        sample, numbers = Sample.of(rows).in_value_order(), range(rows["task"][0].as_py(), len(objectives), tasks)
+        fits = [pickle.dumps(tuple(fit_in_task(sample, width, objectives[number]))) for number in numbers]
+        return pa.table({"number": list(numbers), "fit": fits})
+
+    copies = encoded.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    fitted = copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(fit_share, "number bigint, fit binary")
+    return [LinearFit(*pickle.loads(fit)) for _, fit in sorted(fitted.collect())]
+
+
 def fit_in_task(sample: Sample, width: int, objective: Objective) -> LinearFit:
     """The same iteration on rows that are few enough for one task."""
-    search, blocks = NewtonSearch(objective, width), _cut_blocks(sample, width)
+    search = NewtonSearch(objective, width)
+    blocks = [(Design(block.points, width), block) for block in _cut_blocks(sample)]
     while not search.done:
-        search.advance(sum(loss_sums(block.points.dense(width), block, objective, search.path) for block in blocks))
+        places, (totals,) = SparseSums.total([loss_sums(*block, [(objective, search.path)]) for block in blocks])
+        search.advance(places, totals)
     return search.fit
 
 
@@ -112,10 +116,12 @@ class PackedRows:
                 for group in np.unique(groups).tolist():
                     own = sample.take(groups == group)
                     own = own._replace(codes=own.codes.astype(np.min_scalar_type(-1 - widths[group])))
-                    packed = [pickle.dumps(tuple(block)) for block in _cut_blocks(own, widths[group])]
+                    packed = [pickle.dumps(tuple(block)) for block in _cut_blocks(own)]
                     yield pa.record_batch({"group": [group] * len(packed), "block": packed})
 
         self._widths = widths
+        # The size of one request's sums: a guess, until the first pass has shown it.
+        self._sum_bytes = {group: 8 * (width + 3) * min(width + 3, 2 * DENSE_LEVELS) for group, width in widths.items()}
         self._blocks = encoded.mapInArrow(pack, "group bigint, block binary").withColumn("part", F.spark_partition_id())
 
     def __enter__(self) -> PackedRows:
@@ -133,46 +139,49 @@ class PackedRows:
                 askers[group, search.request].append(search)
             requests = [(group, same[0]) for (group, _), same in askers.items()]
             # Requests whose sums would not fit in a task's memory wait for the next pass.
-            room = np.searchsorted(np.cumsum([self._sum_bytes(group) for group, _ in requests]), MAX_BYTES_PER_PASS)
-            for same, total in zip(askers.values(), self._totals(requests[: max(1, room)])):
+            room = np.searchsorted(np.cumsum([self._sum_bytes[group] for group, _ in requests]), MAX_BYTES_PER_PASS)
+            for same, (places, totals) in zip(askers.values(), self._totals(requests[: max(1, room)])):
                 for search in same:
-                    search.advance(total)
-
-    def _sum_bytes(self, group: int) -> int:
-        return 8 * (self._widths[group] + 3) ** 2
+                    search.advance(places, totals)
 
-    def _totals(self, requests: Sequence[tuple[int, NewtonSearch]]) -> list[np.ndarray]:
+    def _totals(self, requests: Sequence[tuple[int, NewtonSearch]]) -> list[tuple[np.ndarray, np.ndarray]]:
         """One pass. The tasks' sums are merged on the cluster until what remains is small enough to fetch."""
         widths, by_group = self._widths, defaultdict(list)
-        for number, (group, search) in enumerate(requests):
-            by_group[group].append((number, search.objective, search.path))
+        for group, search in requests:
+            by_group[group].append((search.objective, search.path))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(float)
+            sums = defaultdict(list)
             for group, block, part in (row.values() for batch in batches for row in batch.to_pylist()):
                 if group in by_group:
-                    sample = Sample(*pickle.loads(block))
-                    matrix = sample.points.dense(widths[group])
-                    for number, objective, path in by_group[group]:
-                        sums[number, part] += loss_sums(matrix, sample, objective, path)
-            for (number, part), total in sums.items():
-                yield pa.record_batch({"request": [number], "part": [part], "sums": [total.tobytes()]})
+                    sample, pending = Sample(*pickle.loads(block)), sums[group, part]
+                    pending.append(loss_sums(Design(sample.points, widths[group]), sample, by_group[group]))
+                    if sum(len(own.places) for own in pending) > 3 * len(pending[0].places):
+                        pending[:] = [SparseSums.total(pending)]
+            for (group, part), pending in sums.items():
+                yield pa.record_batch({"group": [group], "part": [part], "sums": [_packed_total(pending)]})
 
         def merge(rows: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(part) for part in sorted(rows["sums"].to_pylist()))
-            return rows.slice(0, 1).set_column(2, "sums", pa.array([total.tobytes()]))
+            total = _packed_total([pickle.loads(part) for part in sorted(rows["sums"].to_pylist())])
+            return rows.slice(0, 1).set_column(2, "sums", pa.array([total]))
 
         sums, parts = self._blocks.mapInArrow(measure, _SUM_SCHEMA), self._parts
-        bytes_per_part = sum(self._sum_bytes(group) for group, _ in requests)
+        bytes_per_part = sum(self._sum_bytes[group] for group, _ in requests)
         while parts > 1 and parts * bytes_per_part > MAX_COLLECTED_BYTES:
             coarser = sums.withColumn("part", F.expr(f"part div {FAN_IN}"))
-            sums, parts = coarser.groupBy("request", "part").applyInArrow(merge, _SUM_SCHEMA), math.ceil(parts / FAN_IN)
-        totals = [0.0] * len(requests)
-        for number, _, part in sorted(sums.collect()):
-            totals[number] = totals[number] + np.frombuffer(part)
-        return totals
+            sums, parts = coarser.groupBy("group", "part").applyInArrow(merge, _SUM_SCHEMA), math.ceil(parts / FAN_IN)
+        fetched = defaultdict(list)
+        for group, _, part in sorted(sums.collect()):
+            fetched[group].append(pickle.loads(part))
+        totals = {group: SparseSums.total(own) for group, own in fetched.items()}
+        self._sum_bytes |= {group: 8 * len(total.places) for group, total in totals.items()}
+        lines = {group: iter(total.values) for group, total in totals.items()}
+        return [(totals[group].places, next(lines[group])) for group, _ in requests]
+
+
+def _packed_total(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> bytes:
+    return pickle.dumps(tuple(SparseSums.total(parts)))
 
 
-def _cut_blocks(sample: Sample, width: int) -> list[Sample]:
-    step = max(1024, CELLS_PER_BLOCK // (width + 1))
-    return [sample.take(slice(start, start + step)) for start in range(0, len(sample.labels), step)]
+def _cut_blocks(sample: Sample) -> list[Sample]:
+    return [sample.take(slice(start, start + ROWS_PER_BLOCK)) for start in range(0, len(sample.labels), ROWS_PER_BLOCK)]

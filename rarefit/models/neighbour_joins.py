@@ -7,40 +7,38 @@ joins return candidate pairs, at most ``k`` per query and task, among which the
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rarefit.features import Features
 from rarefit.functions.chance import DEFAULT_SEED, uniform
-from rarefit.functions.values import array_sql, constant
-from rarefit.models.cells import CellTree, Extents
+from rarefit.functions.values import array_sql
+from rarefit.models.cells import CellTree, Extents, child_cells
 from rarefit.models.nearest import Block, Matches, nearest
 from rarefit.models.points import Points
+from rarefit.operators.joins import broadcast_if_few
 from rarefit.runtime import task_count
 from rarefit.sources.folders import checkpoint
 
 MATCH_SCHEMA = "query bigint, squared double, neighbour_id bigint, label int"
 
-# Cells are split until they hold about this many training rows, as estimated from a bounded sample.
+# Cells are split until they hold about CELL_ROWS training rows. One tree makes about CELLS_PER_TREE of them.
 CELL_ROWS = 4096
+CELLS_PER_TREE = 256
 SAMPLED_PER_CELL = 128
-MAX_SAMPLED_ROWS = 1 << 20
-
-# A row that is sampled this often has enough copies to be worth thinning out.
-MIN_SAMPLED_COPIES = 16
 
 # About the most rows of either side that a task holds at once.
 ROWS_PER_MEETING = 1 << 15
 
-_BLOCK_SCHEMA = "cell int, part int, block binary, low array<double>, high array<double>, levels array<bigint>"
-_PROBE_SCHEMA = "query bigint, numbers array<double>, codes array<int>, limit double, cell int"
-_DIGEST = "xxhash64(numbers, codes)"
+_HOST_SCHEMA = "cell bigint, content binary"
+_PROBE_SCHEMA = "query bigint, numbers array<double>, codes array<int>, cell bigint, reach double, limit double"
 
 
 def scan_for_queries(training: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -60,116 +58,164 @@ def scan_for_queries(training: DataFrame, queries: pa.Table, k: int) -> DataFram
 class CellIndex:
     """Training rows stored by cell of feature space, for joins in which both sides are large.
 
-    A query first meets its own cell, which bounds how far its neighbours can be. It is then sent to just the
-    cells that reach within that bound. Their number stays about level as the tables grow. A cell with many
-    training rows is cut into parts, and one with many visitors is served in several lanes.
+    Tasks learn a tree for every cell from a bounded sample of its rows, and its leaves are the cells of the next
+    level. Levels are added while any cell is too large, so the index grows with the table; it is itself a table.
+
+    A query first meets its own cell, which bounds how far its neighbours can be. It is then sent down the levels
+    to just the cells that reach within that bound. Their number stays about level as the tables grow.
     """
 
     def __init__(self, training: DataFrame, features: Features, k: int):
-        self._k, self._tasks = k, task_count(training.sparkSession)
-        context = training.sparkSession.sparkContext
-        training, tree, self._parts = _learn_cells(training, k)
-        self._tree = context.broadcast(tuple(tree))
-        self._blocks = checkpoint(self._pack(self._with_home(training, "neighbour_id")))
-        self._extents = context.broadcast(tuple(_measure_cells(self._blocks, tree, features)))
+        self._k, self._levels = k, []
+        rows = checkpoint(_without_surplus_copies(training, k).withColumn("cell", F.lit(0).cast("bigint")))
+        sizes, cells_before = checkpoint(rows.groupBy("cell").agg(F.count("*").alias("rows"))), 0
+        while True:
+            cells, largest = sizes.agg(F.count("*"), F.max("rows")).first()
+            if largest <= 3 * CELL_ROWS or cells == cells_before:
+                break
+            sized = rows.join(broadcast_if_few(sizes.select("cell", "rows"), rows=cells), "cell")
+            trees = _Hosts.of(_learn_trees(sized, sizes.select("cell"), k), cells)
+            rows = checkpoint(trees.meet(rows.withColumn("parent", F.col("cell")), _to_home_cells))
+            sizes, cells_before = checkpoint(_measure_cells(rows, features)), cells
+            self._levels.append(_Hosts.of(_with_extents(trees.table, sizes), cells))
+
+        def pack(cell: pa.Table) -> pa.Table:
+            return pa.table({"cell": cell["cell"][:1], "content": [pickle.dumps(tuple(Block.of(cell, k)))]})
+
+        self._blocks = _Hosts.of(_by_cell(rows).applyInArrow(pack, _HOST_SCHEMA), cells)
+        self.sizes = sizes.select("cell", "rows")
+
+    def probes(self, queries: DataFrame, exact: int) -> DataFrame:
+        """Each query once for every ``cell`` that may hold one of its ``exact`` nearest rows."""
+        k = self._k
+
+        def with_bounds(visitors: pa.Table, block: tuple) -> pa.Table:
+            at_home = nearest(Points.of(visitors), Block(*block), k)
+            bounded = visitors.append_column("reach", [at_home.radii(exact, len(visitors))])
+            return bounded.append_column("limit", [at_home.radii(k, len(visitors))])
+
+        top = F.lit(0).cast("bigint")
+        routed = queries.select("query", "numbers", "codes", top.alias("cell"))
+        for level in self._levels:
+            routed = level.meet(routed, _to_home_cells)
+        probes = self._blocks.meet(routed, with_bounds, _PROBE_SCHEMA).withColumn("cell", top)
+        for level in self._levels:
+            probes = level.meet(probes, _to_cells_within_reach)
+        return probes
 
     def search(self, queries: DataFrame, exact: int) -> DataFrame:
         """Candidate pairs among which every query's ``exact`` nearest rows are sure to be."""
-        k, tree, extents = self._k, self._tree, self._extents
-
-        def choose_cells(visitors: pa.Table, block: Block) -> pa.Table:
-            points = Points.of(visitors)
-            at_home = nearest(points, block, k)
-            reach, limits = at_home.radii(exact, points.size), at_home.radii(k, points.size)
-            rows, cells = CellTree(*tree.value).cells_within(points, reach, Extents(*extents.value))
-            probes = visitors.select(["query", "numbers", "codes"]).append_column("limit", [limits])
-            return probes.take(rows).append_column("cell", pa.array(cells, pa.int32()))
-
-        def match(visitors: pa.Table, block: Block) -> pa.Table:
-            found = nearest(Points.of(visitors), block, k, np.asarray(visitors["limit"]))
+        k = self._k
+
+        def match(visitors: pa.Table, block: tuple) -> pa.Table:
+            found = nearest(Points.of(visitors), Block(*block), k, np.asarray(visitors["limit"]))
             return pa.table(found._replace(query=np.asarray(visitors["query"])[found.query])._asdict())
 
-        probes = checkpoint(self._meet(checkpoint(self._with_home(queries, "query")), choose_cells, _PROBE_SCHEMA))
-        every_part = F.explode(F.sequence(F.lit(0), _by_cell(self._parts) - 1))
-        return self._meet(probes.withColumn("part", every_part), match, MATCH_SCHEMA)
+        return self._blocks.meet(self.probes(queries, exact), match, MATCH_SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Hosts:
+    """One pickled ``content`` per cell of a level: its tree, or its training rows."""
 
-    def _with_home(self, rows: DataFrame, key: str) -> DataFrame:
-        tree = self._tree
+    table: DataFrame
+    only_content: bytes | None
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @classmethod
+    def of(cls, table: DataFrame, cells: int) -> _Hosts:
+        table = checkpoint(table)
+        return cls(table, table.collect()[0]["content"] if cells == 1 else None)
+
+    def meet(self, visitors: DataFrame, work: Callable[[pa.Table, tuple], pa.Table], schema: str = "") -> DataFrame:
+        """Apply ``work`` to each cell's visitors and its content; by default the columns stay as they are.
+
+        A crowded cell is served in several lanes, chosen by the visitors' first column, which is their id. The one
+        cell of the top level travels to its visitors instead.
+        """
+        result = StructType.fromDDL(schema) if schema else visitors.schema.toNullable()
+        nothing, only_content = to_arrow_schema(result).empty_table(), self.only_content
+
+        def meet_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = CellTree(*tree.value).home_cells(Points.of(batch))
-                yield batch.append_column("cell", pa.array(cells, pa.int32()))
+                yield from work(pa.table(batch), pickle.loads(only_content)).to_batches()
 
-        routed = rows.mapInArrow(route, rows.schema.toNullable().add("cell", "integer"))
-        return routed.withColumn("part", F.pmod(F.hash(key), _by_cell(self._parts)))
+        def meet_lane(lane: pa.Table, host: pa.Table) -> pa.Table:
+            return work(lane, pickle.loads(host["content"][0].as_py())).cast(nothing.schema) if len(lane) else nothing
 
-    def _pack(self, routed: DataFrame) -> DataFrame:
-        """One row per part of a cell: its training rows as one block, and their ``Extents``."""
-        k = self._k
+        if only_content:
+            return visitors.mapInArrow(meet_in_place, result)
+        visitors = checkpoint(visitors)
+        crowds = visitors.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_MEETING).alias("lanes"))
+        crowded, lanes = broadcast_if_few(checkpoint(crowds.where("lanes > 1"))), F.coalesce("lanes", F.lit(1))
+        own_lane = F.pmod(F.xxhash64(visitors.columns[0]), lanes)
+        guests = visitors.join(crowded, "cell", "left").withColumn("lane", own_lane)
+        hosts = self.table.join(crowded, "cell", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        meetings = _by_cell(guests.select(*visitors.columns, "lane"), "lane").cogroup(_by_cell(hosts, "lane"))
+        return meetings.applyInArrow(lambda lane, host: meet_lane(lane.drop_columns("lane"), host), result)
 
-        def pack(rows: pa.Table) -> pa.Table:
-            low, high, levels = Extents.of(Points.of(rows))
-            place = {"cell": rows["cell"][:1], "part": rows["part"][:1]}
-            block = pickle.dumps(tuple(Block.of(rows, k)))
-            return pa.table(place | {"block": [block], "low": [low], "high": [high], "levels": [levels.view(np.int64)]})
 
-        return routed.repartition(self._tasks, "cell", "part").groupBy("cell", "part").applyInArrow(pack, _BLOCK_SCHEMA)
+def _by_cell(rows: DataFrame, *also: str):
+    return rows.repartition(task_count(rows.sparkSession), "cell", *also).groupBy("cell", *also)
 
-    def _meet(self, visitors: DataFrame, work: Callable[[pa.Table, Block], pa.Table], schema: str) -> DataFrame:
-        """Apply ``work`` to the visitors of each ``(cell, part)``, a lane at a time, and to its block."""
-        crowds = np.zeros(len(self._parts))
-        for cell, count in visitors.groupBy("cell").count().collect():
-            crowds[cell] = count
-        lanes = _by_cell(np.ceil(crowds / self._parts / ROWS_PER_MEETING))
-        guests = visitors.withColumn("lane", F.pmod(F.xxhash64("query"), lanes).cast("int"))
-        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-        hosts = self._blocks.where(lanes > 0).select("cell", "part", "block", every_lane.alias("lane"))
-        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-        def meet(lane: pa.Table, host: pa.Table) -> pa.Table:
-            return work(lane, Block(*pickle.loads(host["block"][0].as_py()))) if lane.num_rows else nothing
+def _without_surplus_copies(training: DataFrame, k: int) -> DataFrame:
+    """Equal rows cannot be split between cells, but only their ``k`` lowest ids can be anyone's neighbour."""
+    copies = Window.partitionBy(F.xxhash64("numbers", "codes"), F.xxhash64("codes", "numbers")).orderBy("neighbour_id")
+    return training.withColumn("_copy", F.row_number().over(copies)).where(f"_copy <= {k}").drop("_copy")
+
+
+def _learn_trees(sized: DataFrame, every_cell: DataFrame, k: int) -> DataFrame:
+    """A tree per cell, whose leaves hold ``k`` rows or more. A cell that is small enough is one leaf."""
+    leaf_size = SAMPLED_PER_CELL
+
+    def learn(sample: pa.Table) -> pa.Table:
+        tree = CellTree.learn(Points.of(sample.sort_by("neighbour_id").drop_null()), leaf_size, max(8, k))
+        return pa.table({"cell": sample["cell"][:1], "content": [pickle.dumps((tuple(tree),))]})
+
+    share = SAMPLED_PER_CELL / F.greatest(F.lit(CELL_ROWS), F.col("rows") / CELLS_PER_TREE)
+    drawn = sized.where(uniform(DEFAULT_SEED, "cells", "cell", "neighbour_id") < share)
+    # A row of nulls per cell, so that a cell from which nothing is drawn still gets its tree.
+    samples = drawn.select("cell", "neighbour_id", "numbers", "codes").unionByName(every_cell, allowMissingColumns=True)
+    return _by_cell(samples).applyInArrow(learn, _HOST_SCHEMA)
+
+
+def _measure_cells(rows: DataFrame, features: Features) -> DataFrame:
+    """Each cell's ``parent``, its ``rows`` and the fields of its ``Extents``."""
+    numeric, codes = range(len(features.numeric)), [f"codes[{slot}]" for slot in range(len(features.categorical))]
+    masks = (f"bit_or(shiftleft(1L, if({code} < 0, 63, {code} % 63)))" for code in codes)
+    return rows.groupBy("parent", "cell").agg(
+        F.count("*").alias("rows"),
+        F.expr(array_sql((f"min(numbers[{slot}])" for slot in numeric), "double")).alias("low"),
+        F.expr(array_sql((f"max(numbers[{slot}])" for slot in numeric), "double")).alias("high"),
+        F.expr(array_sql(masks, "bigint")).alias("levels"),
+    )
 
-        place = ("cell", "part", "lane")
-        guest_groups, host_groups = (side.repartition(self._tasks, *place).groupBy(*place) for side in (guests, hosts))
-        return guest_groups.cogroup(host_groups).applyInArrow(meet, schema)
 
+def _with_extents(trees: DataFrame, children: DataFrame) -> DataFrame:
+    def attach(host: pa.Table, cells: pa.Table) -> pa.Table:
+        tree = CellTree(*pickle.loads(host["content"][0].as_py())[0])
+        nodes = np.arange(len(tree.axis))
+        node_of = dict(zip(child_cells(np.asarray(host["cell"]), nodes), nodes))
+        spans = {
+            node_of[cell]: Extents(np.array(low), np.array(high), np.array(levels, np.int64).view(np.uint64))
+            for cell, low, high, levels in zip(*(cells[name].to_pylist() for name in ("child", *Extents._fields)))
+        }
+        return pa.table({"cell": host["cell"], "content": [pickle.dumps((tuple(tree), tuple(tree.extents(spans))))]})
 
-def _by_cell(counts: np.ndarray) -> Column:
-    return constant(counts.astype(int).tolist(), "array<int>")[F.col("cell")]
+    by_parent = children.selectExpr("parent AS cell", "cell AS child", *Extents._fields)
+    return trees.groupBy("cell").cogroup(by_parent.groupBy("cell")).applyInArrow(attach, _HOST_SCHEMA)
 
 
-def _learn_cells(training: DataFrame, k: int) -> tuple[DataFrame, CellTree, np.ndarray]:
-    """From a sample of bounded size: the rows worth searching, their cells, and each cell's number of parts."""
-    share = min(1.0, SAMPLED_PER_CELL / CELL_ROWS, MAX_SAMPLED_ROWS / max(1, training.count()))
-    chosen = training.where(uniform(DEFAULT_SEED, "cells", "neighbour_id") < share)
-    sampled = chosen.selectExpr("numbers", "codes", f"{_DIGEST} AS digest").toArrow()
-    digests, firsts, copies = np.unique(sampled["digest"], return_index=True, return_counts=True)
-    crowded, points = digests[copies >= MIN_SAMPLED_COPIES].tolist(), Points.of(sampled)
+def _to_home_cells(visitors: pa.Table, content: tuple) -> pa.Table:
+    return _moved_down(visitors, CellTree(*content[0]).home_cells(Points.of(visitors)))
 
-    tree = CellTree.learn(points.take(firsts), CELL_ROWS * share, min_leaf_size=max(8, k))
-    homes = tree.home_cells(points.take(~np.isin(sampled["digest"], crowded)))
-    parts = np.maximum(1, np.ceil(np.bincount(homes, minlength=len(tree.axis)) / share / ROWS_PER_MEETING))
-    return _without_surplus_copies(training, crowded, k) if crowded else training, tree, parts
 
+def _to_cells_within_reach(visitors: pa.Table, content: tuple) -> pa.Table:
+    tree, extents = CellTree(*content[0]), Extents(*content[1])
+    rows, nodes = tree.cells_within(Points.of(visitors), np.asarray(visitors["reach"]), extents)
+    return _moved_down(visitors.take(rows), nodes)
 
-def _without_surplus_copies(training: DataFrame, digests: Sequence[int], k: int) -> DataFrame:
-    """Equal rows cannot be split between cells, but only their ``k`` lowest ids can be anyone's neighbour."""
-    is_crowded = F.expr(f"{_DIGEST} IN ({', '.join(map(str, digests))})")
-    copy_no = F.row_number().over(Window.partitionBy(F.expr(_DIGEST), "numbers", "codes").orderBy("neighbour_id"))
-    thinned = training.where(is_crowded).withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy")
-    return training.where(~is_crowded).union(thinned)
-
-
-def _measure_cells(blocks: DataFrame, tree: CellTree, features: Features) -> Extents:
-    numeric, categorical = range(len(features.numeric)), range(len(features.categorical))
-    cells = blocks.groupBy("cell").agg(
-        F.expr(array_sql((f"min(low[{slot}])" for slot in numeric), "double")),
-        F.expr(array_sql((f"max(high[{slot}])" for slot in numeric), "double")),
-        F.expr(array_sql((f"bit_or(levels[{slot}])" for slot in categorical), "bigint")),
-    )
-    spans = {
-        cell: Extents(np.array(low), np.array(high), np.array(levels, np.int64).view(np.uint64))
-        for cell, low, high, levels in cells.collect()
-    }
-    return tree.extents(spans)
+
+def _moved_down(visitors: pa.Table, nodes: np.ndarray) -> pa.Table:
+    cells = child_cells(np.asarray(visitors["cell"]), nodes)
+    return visitors.set_column(visitors.column_names.index("cell"), "cell", [cells])

@@ -1,9 +1,10 @@
 """The two halves of a Newton iteration: sums over rows, and the step that follows from them.
 
 ``loss_sums`` is additive over any split of the rows, so tasks compute it on their own blocks and Spark adds
-the results. ``NewtonSearch`` sees only those totals. With some dozens of features this takes about ten
-passes over the data, where a first-order solver takes hundreds: a full set of indicators beside an
-intercept leaves directions that only the penalty bends.
+the results. ``NewtonSearch`` sees only those totals. This takes about ten passes over the data, where a
+first-order solver takes hundreds: a full set of indicators beside an intercept leaves directions that only
+the penalty bends. The Hessian has entries only for levels that share a row, and steps are found by conjugate
+gradients, so the same solver serves any number of features.
 """
 
 from __future__ import annotations
@@ -15,10 +16,14 @@ from typing import NamedTuple
 import numpy as np
 
 from rarefit.models.samples import Sample
+from rarefit.models.sparse import Curvature, Design, SparseSums
 
 FREE_PASSES = 50
 MAX_PASSES = 500
 
+# The sums that come before the gradient: held-out hits of both labels, smoothed loss, exact loss and duality gap.
+LEADING_SUMS = 5
+
 # The hinge's smoothing shrinks by this factor whenever it has become the larger error.
 SHARPENING = 0.25
 
@@ -72,23 +77,22 @@ class LinearFit(NamedTuple):
     held_out_hits: np.ndarray
 
 
-def loss_sums(matrix: np.ndarray, rows: Sample, objective: Objective, path: Sequence[Trial]) -> np.ndarray:
-    """Sums at the last trial of ``path`` over rows with the dense features ``matrix``, in one vector.
+def loss_sums(design: Design, rows: Sample, requests: Sequence[tuple[Objective, Sequence[Trial]]]) -> SparseSums:
+    """For each objective, at the last trial of its path: the ``LEADING_SUMS``, the gradient and the Hessian."""
+    places = np.append(np.arange(LEADING_SUMS), LEADING_SUMS + design.places)
+    return SparseSums(places, np.stack([_sums_at(design, rows, objective, path) for objective, path in requests]))
 
-    It holds the rightly classified held-out rows of each label, then the fitting rows' smoothed loss, exact
-    loss, duality gap, gradient and Hessian.
-    """
+
+def _sums_at(design: Design, rows: Sample, objective: Objective, path: Sequence[Trial]) -> np.ndarray:
     labels, held_out = rows.labels, rows.folds == (-1 if objective.holdout is None else objective.holdout)
     sign, weight = 2.0 * labels - 1, np.take(objective.class_weights, labels) * ~held_out
-    margins = np.stack([trial.coefficients for trial in path]) @ matrix.T
+    margins = design.margins([trial.coefficients for trial in path])
     if objective.loss == "hinge":
         losses, slope, bend = _hinge_terms(sign * margins, path)
     else:
         losses, slope, bend = _logistic_terms(sign * margins[-1], np.take(objective.smoothing, labels))
     hits = np.bincount(labels[held_out & ((margins[-1] > 0) == labels)], minlength=2)
-    rooted = matrix * np.sqrt(weight * bend)[:, None]
-    gradient, hessian = (weight * slope * sign) @ matrix, rooted.T @ rooted
-    return np.concatenate([hits, np.stack(losses) @ weight, gradient, hessian.ravel()])
+    return np.concatenate([hits, np.stack(losses) @ weight, design.derivatives(weight * slope * sign, weight * bend)])
 
 
 def _logistic_terms(margins: np.ndarray, smoothing: np.ndarray) -> tuple[tuple, np.ndarray, np.ndarray]:
@@ -140,13 +144,13 @@ class NewtonSearch:
         unpenalized = replace(self.objective, c=1.0, penalty="none", tolerance=None)
         return unpenalized, *((trial.coefficients.tobytes(), trial.softness) for trial in self.path)
 
-    def advance(self, totals: np.ndarray) -> None:
+    def advance(self, places: np.ndarray, totals: np.ndarray) -> None:
+        """Take one step, given the totals at their ascending ``places``."""
         self.passes += 1
         if self.passes > MAX_PASSES or not np.isfinite(totals).all():
             raise ArithmeticError(f"the fit does not converge: {self.objective}")
         here, softness = self.path[-1]
-        smooth_loss, loss, gap = self.objective.c * totals[2:5]
-        derivatives = self.objective.c * totals[5:].reshape(-1, len(here))
+        smooth_loss, loss, gap = self.objective.c * totals[2:LEADING_SUMS]
         penalty = self.objective.penalty_at(here)
         excess = smooth_loss + penalty - self._smooth_value
         # Primal-dual steps get there fastest when they may go uphill, so they are only reined in if they dawdle.
@@ -156,8 +160,11 @@ class NewtonSearch:
             return
 
         self.fit, self._smooth_value = LinearFit(here, float(loss + penalty), totals[:2].copy()), smooth_loss + penalty
-        target = self._model_minimum(derivatives[0], derivatives[1:])
-        promised = derivatives[0] @ (here - target) + penalty - self.objective.penalty_at(target)
+        places, derivatives = places[LEADING_SUMS:] - LEADING_SUMS, self.objective.c * totals[LEADING_SUMS:]
+        slopes = np.searchsorted(places, len(here))
+        gradient = np.bincount(places[:slopes], derivatives[:slopes], len(here))
+        target = self._model_minimum(gradient, places[slopes:] - len(here), derivatives[slopes:])
+        promised = gradient @ (here - target) + penalty - self.objective.penalty_at(target)
         is_noise = 0 < self._promised <= gap + promised <= 1e-14 * self.fit.objective
         self.done = is_noise or gap + promised <= self.objective.stop_at * self.fit.objective
         self._promised = promised
@@ -171,35 +178,48 @@ class NewtonSearch:
         self.path.append(Trial(share * target + (1 - share) * self.fit.coefficients, softness))
         self._promised *= share
 
-    def _model_minimum(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """Where the penalty plus the loss's quadratic model is lowest. A trace of damping keeps it unique."""
+    def _model_minimum(self, gradient: np.ndarray, places: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        """Where the penalty plus the loss's quadratic model is lowest."""
         here = self.fit.coefficients
         penalized = np.arange(len(here)) < len(here) - 1
-        hessian = hessian + np.diag(1e-12 * hessian.diagonal() + 1e-18)
+        ridge = penalized * float(self.objective.penalty == "l2")
+        hessian = Curvature.of(places, halves, ridge)
         if self.objective.penalty == "l1":
             return _lasso_minimum(hessian, gradient, here, penalized)
-        ridge = penalized * float(self.objective.penalty == "l2")
-        return here - np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * here)
+        return here - hessian.solve(gradient + ridge * here)
+
 
+def _lasso_minimum(hessian: Curvature, gradient: np.ndarray, start: np.ndarray, penalized: np.ndarray) -> np.ndarray:
+    """Minimize a quadratic plus the L1 norm by feature-sign search (Lee et al. 2007); zeros come out exact.
 
-def _lasso_minimum(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, penalized: np.ndarray) -> np.ndarray:
-    """Minimize a quadratic plus the L1 norm by feature-sign search (Lee et al. 2007); zeros come out exact."""
-    point, signs = start.copy(), np.sign(start) * penalized
-    for _ in range(20 * len(start)):
-        free = np.flatnonzero((signs != 0) | ~penalized)
-        slope = gradient + hessian @ (point - start)
-        step = np.zeros_like(point)
-        step[free] = -np.linalg.solve(hessian[np.ix_(free, free)], (slope + signs)[free])
+    Any number of features may enter or leave the active set at once, so few systems are solved at any width.
+    """
+    point, signs, slope = start, np.sign(start) * penalized, gradient
+
+    def gain(target: np.ndarray) -> float:
+        return -(target - point) @ (slope + signs + hessian.times(target - point) / 2)
+
+    for _ in range(100 + 20 * len(start)):
+        free, step = (signs != 0) | ~penalized, np.zeros(len(point))
+        step[free] = -hessian.among(free).solve((slope + signs)[free])
         crossing = np.flatnonzero((point + step) * signs < 0)
-        if len(crossing):
-            first = crossing[np.argmin(-point[crossing] / step[crossing])]
-            point -= step * (point[first] / step[first])
-            point[first] = signs[first] = 0.0
+        reach = -point[crossing] / step[crossing]
+        if not reach.all():
+            signs[crossing[reach == 0]] = 0
+            if not signs[point == 0].any():
+                return point
             continue
-        point += step
-        slope = np.where(signs == 0, slope + hessian @ step, 0) * penalized
-        steepest = np.argmax(np.abs(slope))
-        if abs(slope[steepest]) <= 1 + 1e-6:
-            break
-        signs[steepest] = -np.sign(slope[steepest])
-    return point
+        if len(crossing):
+            # Stopping at the first zero always gains. Going on, with crossed weights held at 0, often gains more.
+            stops = point + np.geomspace(reach.min(), 1, 8)[:, None] * step
+            stops[:, crossing[reach.argmin()]] = 0
+            point = max(np.where(stops * signs < 0, 0.0, stops), key=gain)
+        else:
+            point = point + step
+        signs, slope = np.sign(point) * penalized, gradient + hessian.times(point - start)
+        if not len(crossing):
+            entering = (signs == 0) & penalized & (np.abs(slope) > 1 + 1e-6)
+            if not entering.any():
+                return point
+            signs[entering] = -np.sign(slope[entering])
+    raise ArithmeticError("the active set of an L1 step does not settle")

@@ -10,22 +10,22 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import array_sql, deviation_sql, mean_sql, quoted, text_sql
-from rarefit.models.linear import MAX_NEWTON_WIDTH, PackedRows, fit_in_task
+from rarefit.models.linear import PackedRows, fit_in_task
 from rarefit.models.newton import NewtonSearch, Objective
 from rarefit.models.samples import Sample
+from rarefit.operators.encoding import MAX_FEATURES
 from rarefit.operators.joins import SaltedLookup, shuffled
 from rarefit.operators.profiling import name_of_column, stacked_levels
 from rarefit.runtime import small_table, task_count
-from rarefit.sources.folders import checkpoint
+from rarefit.sources.folders import checkpoint, new_folder, remove_own
 from rarefit.sources.outputs import Outputs
 
 MAX_ROWS_IN_TASK = 1 << 16
-MAX_WIDTH = MAX_NEWTON_WIDTH["l2"]
 MAX_BROADCAST_TERMS = 500_000
 HESSIAN_CELLS_PER_WAVE = 1 << 22
 
@@ -53,11 +53,8 @@ def fit_per_group(
     )
     profiles = checkpoint(_profile_groups(grouped, features))
     is_small = F.expr(f"negatives + positives <= {max_rows_in_task}")
-    large_cells = F.when(~is_small, F.expr("pow(width + 16, 2)"))
-    totals = profiles.agg(F.max("width"), F.sum("width"), F.sum(large_cells)).first()
-    widest, terms, hessian_cells = (total or 0 for total in totals)
-    if widest > MAX_WIDTH:
-        raise ValueError(f"a group has over {MAX_WIDTH:,} features; merge rare levels or drop a column")
+    large_cells = F.when(~is_small, F.expr("(width + 16) * least(width + 16, 128)"))
+    terms, hessian_cells = (total or 0 for total in profiles.agg(F.sum("width"), F.sum(large_cells)).first())
     if terms <= MAX_BROADCAST_TERMS:
         with_profiles = grouped.join(F.broadcast(profiles), "group")
     else:
@@ -85,17 +82,16 @@ def _profile_groups(rows: DataFrame, features: Features) -> DataFrame:
         F.expr(f"{array_sql(map(mean_sql, features.numeric), 'double')} AS centers"),
         F.expr(f"{array_sql(map(deviation_sql, features.numeric), 'double')} AS deviations"),
     )
-    code = F.row_number().over(Window.partitionBy("group").orderBy("column_no", "level_name")) - 1
-    coded = stacked_levels(rows, features.categorical, ["group"]).distinct().withColumn("code", code)
-    # One level past the limit is enough to see that a group must be refused.
-    bounded = coded.where(f"code <= {MAX_WIDTH}")
-    entry = F.struct("code", name_of_column(features.categorical), "level_name")
-    vocabularies = bounded.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("levels"))
+    levels = checkpoint(stacked_levels(rows, features.categorical, ["group"]).distinct())
+    if features.categorical and not levels.groupBy("group").count().where(f"count > {MAX_FEATURES}").isEmpty():
+        raise ValueError(f"expected at most {MAX_FEATURES:,} encoded features per group")
+    entry = F.struct("column_no", name_of_column(features.categorical), "level_name")
+    vocabularies = levels.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("levels"))
     profiles = statistics.where("negatives > 0 AND positives > 0").join(shuffled(vocabularies), "group", "left")
     numeric = array_sql(map(text_sql, features.numeric), "string")
     categorical = array_sql(map(text_sql, features.categorical), "string")
-    lookups = f"""transform({categorical}, name -> map_from_entries(
-        transform(filter(levels, level -> level.column_name = name), level -> (level.level_name, level.code))))"""
+    lookups = f"""transform({categorical}, name -> map_from_entries(array_compact(
+        transform(levels, (level, code) -> if(level.column_name = name, (level.level_name, code), NULL)))))"""
     return profiles.withColumn("levels", F.expr("coalesce(levels, array())")).selectExpr(
         *statistics.columns,
         f"concat({numeric}, transform(levels, level -> level.column_name || '_' || level.level_name)) AS feature_names",
@@ -109,11 +105,11 @@ def _encode_by_profile(rows: DataFrame, features: Features) -> DataFrame:
         f"({quoted(name)} - centers[{slot}]) / if(deviations[{slot}] = 0, 1, deviations[{slot}])"
         for slot, name in enumerate(features.numeric)
     )
-    values = array_sql(map(quoted, features.categorical), "string")
+    codes = (f"coalesce(lookups[{slot}][{quoted(name)}], -1)" for slot, name in enumerate(features.categorical))
     return rows.selectExpr(
         *("group", "negatives", "positives", "width", "label"),
         f"{array_sql(numbers, 'double')} AS numbers",
-        f"zip_with({values}, lookups, (value, lookup) -> coalesce(lookup[value], -1)) AS codes",
+        f"{array_sql(codes, 'int')} AS codes",
     )
 
 
@@ -122,9 +118,9 @@ def _fit_large(encoded: DataFrame, profiles: DataFrame, objective_for: Objective
     spark = encoded.sparkSession
     wave = F.pmod(F.xxhash64("group"), F.lit(waves))
     encoded = encoded.select("group", "label", "numbers", "codes", wave.alias("wave"))
-    scratch = Outputs.of(spark, None, "large-groups")
+    scratch, copy = Outputs.of(spark, None, "large-groups"), Outputs(spark, new_folder(spark, "large-group-rows"))
     if waves > 1:
-        encoded = scratch.write_table("rows", encoded, partition_by=["wave"])
+        encoded = copy.write_table("rows", encoded, partition_by=["wave"])
     for number in range(waves):
         members = profiles.where(wave == number).select("group", "width", "negatives", "positives").collect()
         searches = [(group, NewtonSearch(objective_for(*sizes), width)) for group, width, *sizes in members]
@@ -133,4 +129,5 @@ def _fit_large(encoded: DataFrame, profiles: DataFrame, objective_for: Objective
             packed.finish(searches)
         fits = [(group, search.fit.coefficients.tolist(), search.fit.objective) for group, search in searches]
         scratch.write_table(f"fits/wave={number}", small_table(spark, fits, _FIT_SCHEMA))
+    remove_own(spark, copy.folder)
     return scratch.read_table("fits", _FIT_SCHEMA).drop("wave")

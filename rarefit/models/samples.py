@@ -1,25 +1,13 @@
-"""Many fits on one training sample of checked size, spread over the cluster as one task each.
-
-A study trains on a fixed number of draws, however large its table is. There the candidates and folds are
-what is plentiful, so they are what Spark distributes.
-"""
+"""Labelled rows as NumPy arrays, for the arithmetic that runs inside tasks."""
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 
 from rarefit.models.points import Points
-from rarefit.runtime import collect_if_small
-
-Job = TypeVar("Job")
-
-MAX_SAMPLE_ROWS = 20_000
 
 
 class Sample(NamedTuple):
@@ -44,33 +32,6 @@ class Sample(NamedTuple):
     def take(self, rows: np.ndarray | slice) -> Sample:
         return Sample(*(field[rows] for field in self))
 
-    def without_fold(self, fold: int | None) -> Sample:
-        return self if fold is None else self.take(self.folds != fold)
-
-
-def small_sample(encoded: DataFrame, limit: int = MAX_SAMPLE_ROWS) -> Sample | None:
-    """The rows in an order that depends on their values alone, or None if there are more than ``limit``."""
-    table = collect_if_small(encoded, limit)
-    if table is None:
-        return None
-    if not table.num_rows:
-        raise ValueError("there are no rows to train on")
-    sample = Sample.of(table)
-    return sample.take(np.lexsort(np.column_stack(sample).T))
-
-
-def run_on_sample(
-    spark: SparkSession, sample: Sample, jobs: Sequence[Job], work: Callable[[Sample, Job], tuple], tasks: int
-) -> list[tuple]:
-    """``work(sample, job)`` for every job, in at most ``tasks`` tasks. Results are plain tuples, in job order."""
-    shared = spark.sparkContext.broadcast(tuple(sample))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [pickle.dumps(tuple(work(Sample(*shared.value), jobs[n]))) for n in batch["id"].to_pylist()]
-            yield batch.append_column("result", pa.array(results, pa.binary()))
-
-    numbers = spark.range(0, len(jobs), 1, max(1, min(tasks, len(jobs))))
-    results = dict(numbers.mapInArrow(run, "id bigint, result binary").collect())
-    shared.destroy()
-    return [pickle.loads(results[number]) for number in range(len(jobs))]
+    def in_value_order(self) -> Sample:
+        """The rows in an order that does not depend on how they arrived, so that sums over them repeat exactly."""
+        return self.take(np.lexsort(np.column_stack(self).T))

@@ -86,16 +86,17 @@ class Scorecards(Classifier):
         return cls(features, [Scorecard(**head, **by_model[head["model_id"]]) for head in heads])
 
     def save(self, outputs: Outputs) -> None:
-        """Write the two tables that ``load`` reads."""
+        outputs.write_tables(self.tables(outputs.spark))
+
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The two tables that ``load`` reads, by name."""
         heads = [
             (card.model_id, card.model_kind, card.intercept, card.sigmoid_a, card.sigmoid_b) for card in self.cards
         ]
-        outputs.write_tables(
-            {
-                "linear_models.parquet": small_table(outputs.spark, heads, SCHEMAS["linear_models"]).coalesce(1),
-                "model_terms.parquet": self.term_table(outputs.spark).drop("feature_no").coalesce(1),
-            }
-        )
+        return {
+            "linear_models.parquet": small_table(spark, heads, SCHEMAS["linear_models"]).coalesce(1),
+            "model_terms.parquet": self.term_table(spark).drop("feature_no").coalesce(1),
+        }
 
     def term_table(self, spark: SparkSession) -> DataFrame:
         """Every term with its weight, and the ``feature_no`` that it reads in this set's encoding."""

@@ -7,8 +7,7 @@ candidates share one join per fold, and forest candidates are cut from shared tr
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial, reduce
 from typing import Generic, TypeVar
@@ -19,13 +18,11 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.models.calibration import fit_sigmoid
-from rarefit.models.forest import Forest, ForestParams, batch_nos, covering_forest, grow_batch, grow_on_table
-from rarefit.models.knn import NeighbourIndex, vote, voted_class
-from rarefit.models.linear import balanced_weights, fit_linear
+from rarefit.models.forest import ForestParams, accuracies, grow_forests
+from rarefit.models.knn import NeighbourIndex, as_training, vote, voted_class
+from rarefit.models.linear import balanced_weights, fit_draws, fit_linear
 from rarefit.models.newton import Objective
-from rarefit.models.samples import MAX_SAMPLE_ROWS, Sample, run_on_sample, small_sample
 from rarefit.models.scorecards import Scorecard, Scorecards
-from rarefit.models.trees import Trees
 from rarefit.operators.encoding import Encoder
 from rarefit.operators.fold_encoding import fold_encoders
 from rarefit.operators.searches import SCORE_DECIMALS
@@ -127,7 +124,7 @@ def search_knn(rows: DataFrame, key: str, features: Features, candidates: Sequen
     most = max(candidate.k for candidate in candidates)
 
     def neighbours_of(fold: int, encoder: Encoder) -> DataFrame:
-        index = NeighbourIndex(rows.where(f"fold != {fold}"), key, encoder, most)
+        index = NeighbourIndex(as_training(rows.where(f"fold != {fold}"), key, encoder), encoder, most)
         return index.with_neighbours(index.encode_queries(rows.where(f"fold = {fold}"), "fold", "label"))
 
     joins = [partial(neighbours_of, *pair) for pair in enumerate(fold_encoders(rows, features, folds))]
@@ -137,8 +134,8 @@ def search_knn(rows: DataFrame, key: str, features: Features, candidates: Sequen
     )
     is_right = voted_class(F.col("probability")).eqNullSafe(F.col("label"))
     scores = np.zeros((len(candidates), folds))
-    accuracies = voted.groupBy("candidate_no", "fold").agg(F.avg(is_right.cast("int")))
-    for candidate_no, fold, accuracy in accuracies.collect():
+    by_fold = voted.groupBy("candidate_no", "fold").agg(F.avg(is_right.cast("int")))
+    for candidate_no, fold, accuracy in by_fold.collect():
         scores[candidate_no, fold] = accuracy
     return Search(candidates, scores)
 
@@ -146,7 +143,8 @@ def search_knn(rows: DataFrame, key: str, features: Features, candidates: Sequen
 class LinearSearch:
     """Every candidate of a 'logreg' or 'svm' search, fitted without each fold in turn, classes weighing equally.
 
-    With ``refit``, the same passes also fit every candidate to all rows.
+    With ``refit``, the same passes also fit every candidate to all rows. ``drawn`` says that the rows are a fixed
+    number of draws, which every task may hold.
     """
 
     def __init__(
@@ -157,6 +155,7 @@ class LinearSearch:
         candidates: Sequence[LinearParams],
         folds: int,
         refit: bool = False,
+        drawn: bool = False,
     ):
         self._rows, self._encoder, self._kind, self._candidates = rows, encoder, kind, candidates
         self._sizes = sizes = fold_sizes(rows, folds)
@@ -172,8 +171,9 @@ class LinearSearch:
             for number, candidate in enumerate(candidates)
             for fold in [None] * refit + list(range(folds))
         }
-        encoded = encoder.encode(rows, "label", "fold")
-        self._fits = dict(zip(objectives, fit_linear(encoded, encoder.width, list(objectives.values()), sizes.sum())))
+        fit = fit_draws if drawn else partial(fit_linear, size=sizes.sum())
+        fits = fit(encoder.encode(rows, "label", "fold"), encoder.width, list(objectives.values()))
+        self._fits = dict(zip(objectives, fits))
 
     def scores(self, balanced: bool = False) -> Search:
         folds = range(len(self._sizes))
@@ -203,49 +203,19 @@ def search_forests(
     folds: int,
     seed: int,
     progress: Progress | None = None,
-    max_sample_rows: int = MAX_SAMPLE_ROWS,
 ) -> Search:
     """Grow one forest per fold and ``growth``, and score every candidate that can be cut from it.
 
     Each fold's scores are stored in ``progress`` once known, and a restart fits only the missing folds.
     """
-    spark, width = rows.sparkSession, encoder.width
-    families: Mapping[tuple, list[ForestParams]] = defaultdict(list)
-    for candidate in candidates:
-        families[candidate.growth].append(candidate)
-    sample = small_sample(encoder.encode(rows, "label", "fold"), max_sample_rows)
-    if sample is not None and len(np.unique(sample.folds)) < folds:
+    if not fold_sizes(rows, folds).sum(axis=1).all():
         raise ValueError(f"every one of the {folds} folds needs rows")
 
     def score_fold(fold: int) -> list[float]:
-        if sample is not None:
-            work = partial(_score_family_in_task, width=width, fold=fold, seed=seed)
-            results = run_on_sample(spark, sample, list(families.values()), work, len(families))
-        else:
-            results = [_score_family_on_table(rows, key, encoder, family, fold, seed) for family in families.values()]
-        scores = dict(zip(itertools.chain(*families.values()), itertools.chain(*results)))
-        return [scores[candidate] for candidate in candidates]
+        grown = grow_forests(rows.where(f"fold != {fold}"), key, encoder, candidates, seed)
+        return accuracies(grown, candidates, encoder.encode(rows.where(f"fold = {fold}"), "label"), encoder.width)
 
     steps = [partial(score_fold, fold) for fold in range(folds)]
     if progress:
         steps = [partial(progress.once, f"forest-fold-{fold}", step) for fold, step in enumerate(steps)]
-    return Search(candidates, np.array(run_concurrently(spark, steps)).T)
-
-
-def _score_family_in_task(
-    sample: Sample, family: Sequence[ForestParams], width: int, fold: int, seed: int
-) -> list[float]:
-    fitting, held_out, cover = sample.without_fold(fold), sample.take(sample.folds == fold), covering_forest(family)
-    trees = Trees.concat([grow_batch(fitting, width, cover, seed, number) for number in batch_nos(cover)])
-    matrix = held_out.points.dense(width)
-    votes = (trees.cut_back(c.max_depth, c.min_samples_split).vote(matrix, c.n_estimators) for c in family)
-    return [float(np.mean((shares > 0.5) == held_out.labels)) for shares in votes]
-
-
-def _score_family_on_table(
-    rows: DataFrame, key: Sequence[str], encoder: Encoder, family: Sequence[ForestParams], fold: int, seed: int
-) -> list[float]:
-    trees = grow_on_table(rows.where(f"fold != {fold}"), key, encoder, covering_forest(family), seed)
-    forests = (Forest(rows.sparkSession, encoder, trees, candidate) for candidate in family)
-    held_out = rows.where(f"fold = {fold}")
-    return [forest.score(held_out, "label").selectExpr("avg(int(prediction = label))").first()[0] for forest in forests]
+    return Search(candidates, np.array(run_concurrently(rows.sparkSession, steps)).T)

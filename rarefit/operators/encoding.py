@@ -7,6 +7,7 @@ does not grow with the number of levels, which keeps shuffles and caches small.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -30,7 +31,8 @@ TERM_SCHEMA = "feature_no int, feature string, column_name string, level_name st
 # With more indicators than this, an expression for each would outgrow the largest method that the JVM compiles.
 MAX_UNROLLED_INDICATORS = 64
 
-_IS_UNSEEN = "value IS NOT NULL AND lookup[value] IS NULL"
+# Spark searches a map from its start, so a column's levels are spread by checksum over maps of about this size.
+LEVELS_PER_MAP = 16
 
 
 class Term(NamedTuple):
@@ -121,16 +123,15 @@ class Encoder:
         return F.expr(array_sql(scaled, "double"))
 
     def codes(self) -> Column:
-        return self._per_categorical("coalesce(lookup[value], -1)")
+        return F.expr(array_sql((f"coalesce({lookup}, -1)" for lookup in self._lookup_sql()), "int"))
 
     def unseen_columns(self) -> Column:
         """The categorical columns, in table order, whose value is neither null nor a level."""
-        names = constant(self.features.categorical, "array<string>")
-        flags = self._per_categorical(_IS_UNSEEN)
-        return F.array_compact(F.zip_with(flags, names, lambda is_unseen, name: F.when(is_unseen, name)))
+        named = (f"if({test}, {text_sql(n)}, NULL)" for n, test in zip(self.features.categorical, self._unseen_sql()))
+        return F.array_compact(F.expr(array_sql(named, "string")))
 
     def has_unseen(self) -> Column:
-        return F.array_contains(self._per_categorical(_IS_UNSEEN), True)
+        return F.expr(" OR ".join(self._unseen_sql()) or "false")
 
     def status(self) -> Column:
         """'bad_number' if a numeric is not finite, else 'unseen_level' if a value is no level, else 'ok'."""
@@ -178,18 +179,31 @@ class Encoder:
             for code in range(first, end)
         ]
 
-    def _per_categorical(self, sql: str) -> Column:
-        """An array of ``sql`` over each categorical's ``value`` and its ``lookup`` from level to code.
-
-        This is one loop. Spelled out per column, it would grow Spark's generated method past the size that
-        the JVM compiles.
-        """
-        lookups = (
-            f"map({', '.join(f'{text_sql(level)}, {code}' for code, level in enumerate(levels, first))})"
-            for levels, first in zip(self.levels, self.offsets)
-        )
-        values = array_sql(map(quoted, self.features.categorical), "string")
-        return F.expr(f"zip_with({values}, {array_sql(lookups, 'map<string, int>')}, (value, lookup) -> {sql})")
+    def _lookup_sql(self) -> list[str]:
+        """Per categorical, SQL for its value's code or null: a lookup in a constant, which Spark compiles."""
+        lookups = []
+        for name, levels, first in zip(self.features.categorical, self.levels, self.offsets):
+            value, maps = f"string({quoted(name)})", [[] for _ in range(len(levels) // LEVELS_PER_MAP + 1)]
+            for code, level in enumerate(levels, first):
+                maps[zlib.crc32(level.encode()) % len(maps)].append(f"{text_sql(level)}, {code}")
+            constants = array_sql((f"map({', '.join(entries)})" for entries in maps), "map<string, int>")
+            chosen = f"int(crc32(binary(coalesce({value}, ''))) % {len(maps)})" if len(maps) > 1 else "0"
+            lookups.append(f"element_at({constants}[{chosen}], {value})")
+        return lookups
+
+    def _unseen_sql(self) -> list[str]:
+        names = map(quoted, self.features.categorical)
+        return [f"({name} IS NOT NULL AND {lookup} IS NULL)" for name, lookup in zip(names, self._lookup_sql())]
+
+
+def levels_and_class_sizes(rows: DataFrame, features: Features) -> tuple[Encoder, list[int]]:
+    """From one scan: an encoder that leaves numerics as they are, and the number of rows with ``label`` 0 and 1."""
+    names = (*features.categorical, "label")
+    counts = stacked_levels(rows, names).groupBy("column_no", "level_name").count()
+    named = counts.select(name_of_column(names), "level_name", "count")
+    found = collect_bounded(named, MAX_FEATURES, "encoded features")
+    sizes = {term["level_name"]: term["count"] for term in found if term["column_name"] == "label"}
+    return Encoder.from_terms(features, found), [sizes.get("0", 0), sizes.get("1", 0)]
 
 
 def with_sparse_vectors(encoded: DataFrame, indicators: int, name: str = "features") -> DataFrame:

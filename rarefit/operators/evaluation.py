@@ -16,7 +16,7 @@ from rarefit.sources.outputs import CLASSIFICATION_REPORT, CONFUSION_MATRIX, Out
 
 
 def evaluate(
-    scored: DataFrame, by: str, outputs: Outputs, score: str = "probability", one_group: bool = False
+    scored: DataFrame, by: Sequence[str], outputs: Outputs, score: str = "probability", one_group: bool = False
 ) -> DataFrame:
     """Write each group's classification report, confusion matrix, ROC points and 100-point curve.
 
@@ -24,12 +24,12 @@ def evaluate(
     per value of ``by``, with ``total_rows``, the confusion cells, ``auc`` and ``grid_auc``. The CSV reports
     go to a subfolder per group, unless there is only ``one_group``.
     """
-    spark, groups = scored.sparkSession, [by]
+    spark, groups = scored.sparkSession, list(by)
     counted = roc.rankable(scored.where(metrics.is_classified()), score)
 
     def write_reports() -> DataFrame:
         masked = scored.withColumn("prediction", F.when(is_finite(score), F.col("prediction")))
-        cells = checkpoint(masked.groupBy(by).agg(F.count("*").alias("total_rows"), *metrics.cell_counts()))
+        cells = checkpoint(masked.groupBy(*by).agg(F.count("*").alias("total_rows"), *metrics.cell_counts()))
         filled, per = cells.where("tn + fp + fn + tp > 0"), [] if one_group else groups
         reports = [
             (CLASSIFICATION_REPORT, metrics.classification_report(filled, groups)),
@@ -42,10 +42,10 @@ def evaluate(
         steps = checkpoint(roc.curve_steps(roc.tally_scores(counted, groups, score), groups))
         points, gridded = roc.curve_points(steps, groups), roc.gridded_curve(steps, groups)
         outputs.write_tables({"roc_points": points, "roc_grid": gridded})
-        return roc.both_areas(steps, groups).select(by, "auc", "grid_auc")
+        return roc.both_areas(steps, groups).select(*by, "auc", "grid_auc")
 
     cells, areas = run_concurrently(spark, [write_reports, write_curves])
-    return cells.join(areas, by, "left")
+    return cells.join(areas, groups, "left")
 
 
 def evaluate_subgroups(scored: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarefit.features import Features
 from rarefit.functions.values import encode_label, quoted
-from rarefit.operators.joins import SaltedLookup, shuffled
+from rarefit.operators.joins import SaltedLookup, broadcast_if_few, shuffled
 from rarefit.operators.validation import unusable_reason
 from rarefit.sources import csv_lines
 from rarefit.sources.commits import CommittedTable, KeyedTable
@@ -29,7 +29,8 @@ class LineLoader:
 
     'loaded' lines are typed forms, keyed by file and line number. 'quarantined' ones keep their text and a
     reason. 'waiting' ones have no header yet and are parsed when it comes. 'header' and 'blank' are the rest.
-    One load is one commit, so a stop cannot separate a form from the record that its line was seen.
+    One load is one commit, so a stop cannot separate a form from the record that its line was seen. Each commit
+    carries all lines that still wait, so the next load reads those alone, and the headers of its own files.
     """
 
     def __init__(self, outputs: Outputs, outcome: str, features: Features):
@@ -43,12 +44,12 @@ class LineLoader:
         number, fresh = self._table.next_number(), csv_lines.distinct_lines(lines)
         if number:
             fresh = fresh.join(shuffled(self._table.read()), list(LINE_KEY), "anti")
-        self._file(fresh, number, csv_lines.file_lookup(lines))
+        self._file(fresh, number, lines)
 
     def load_batch(self, lines: DataFrame, number: int) -> None:
         """Load batch ``number`` of a stream that delivers every line once."""
         lines = checkpoint(lines)
-        self._file(lines, number, csv_lines.file_lookup(lines))
+        self._file(lines, number, lines)
 
     def forms(self) -> DataFrame:
         """The usable forms: ``file_id``, ``line_no``, a 0/1 ``label`` and the features."""
@@ -68,16 +69,18 @@ class LineLoader:
             F.expr("count_if(status = 'loaded' AND label = 1) AS positives"),
         )
 
-    def _file(self, fresh: DataFrame, number: int, by_file: SaltedLookup) -> None:
-        is_data, headers = csv_lines.is_data(), csv_lines.readable_headers(fresh)
-        filed = self._classify(fresh.where(is_data), headers.union(self._known_headers()), by_file)
+    def _file(self, fresh: DataFrame, number: int, delivered: DataFrame) -> None:
+        """Commit the ``fresh`` ones of the ``delivered`` lines, and file the waiting lines anew."""
+        is_data, line = csv_lines.is_data(), (*LINE_KEY, "line_text")
+        data, at_hand = fresh.where(is_data).select(*line), delivered.select(*line)
+        headers = csv_lines.readable_headers(fresh)
         if number:
-            waiting = self._with_status("waiting")
-            by_waiting_file = csv_lines.file_lookup(waiting)
-            released = by_waiting_file.join(waiting, headers, "semi")
-            filed = filed.union(self._classify(released, headers, by_waiting_file))
+            waiting = self._waiting().select(*line)
+            data, at_hand = data.union(waiting), at_hand.union(waiting)
+            headers = headers.union(self._stored_headers(at_hand.select("file_id").distinct()))
+        filed = self._classify(data, headers, csv_lines.file_lookup(at_hand))
         others = fresh.where(~is_data).withColumn("status", F.when(csv_lines.is_header(), "header").otherwise("blank"))
-        self._table.append(filed.unionByName(others, allowMissingColumns=True), number)
+        self._table.append(filed.unionByName(others, allowMissingColumns=True), number, F.col("status") != "waiting")
 
     def _classify(self, data: DataFrame, headers: DataFrame, by_file: SaltedLookup) -> DataFrame:
         parsed = csv_lines.parse_lines(data, headers, {self._outcome: "string", **self._features.types}, by_file)
@@ -91,17 +94,18 @@ class LineLoader:
     def _with_status(self, status: str) -> DataFrame:
         return self._table.read().where(F.col("status") == status)
 
-    def _known_headers(self) -> DataFrame:
-        return csv_lines.readable_headers(self._with_status("header"))
+    def _waiting(self) -> DataFrame:
+        return self._table.read_latest().where("status = 'waiting'")
+
+    def _stored_headers(self, files: DataFrame) -> DataFrame:
+        """The earlier headers of the given files. The range of their ids lets the scan skip those of older files."""
+        count, first, last = files.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+        stored = self._with_status("header").where(F.col("file_id").between(first, last))
+        return csv_lines.readable_headers(stored.join(broadcast_if_few(files, rows=count), "file_id", "semi"))
 
     def _current(self) -> DataFrame:
-        """Every line once. A line that waited was filed again by the later load that brought its header."""
-        lines = self._table.read()
-        if self._table.next_number() < 2:
-            return lines
-        waiting = self._with_status("waiting")
-        still_waiting = csv_lines.file_lookup(waiting).join(waiting, self._known_headers(), "anti")
-        return lines.where("status != 'waiting'").unionByName(still_waiting)
+        """Every line once. A line that waited was filed again by every later load."""
+        return self._table.read().where("status != 'waiting'").unionByName(self._waiting())
 
 
 def version_order() -> Column:

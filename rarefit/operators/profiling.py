@@ -52,7 +52,7 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 def column_roles(rows: DataFrame, label: str, excluded: Collection[str]) -> DataFrame:
     """Each column's type, its role in a study and the number of features that encoding makes of it."""
-    features = Features.of(rows.schema, exclude=[label, *excluded])
+    features = Features.of(rows.schema, exclude=[label, *excluded, *Features.unsupported(rows.schema)])
     levels = stacked_levels(rows, features.categorical).distinct()
     widths = levels.groupBy(name_of_column(features.categorical)).agg(F.count("*").alias("levels"))
     name = F.col("column_name")

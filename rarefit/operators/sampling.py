@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ FOLDS = 5
 SPOT_CHECK_ROWS = 10
 
 MAX_BROADCAST_ROWS = 50_000
+MAX_HEAD_ROWS = 100
 COPIES_PER_TASK = 1 << 16
 
 
@@ -141,7 +143,17 @@ def bootstrap(rows: DataFrame, key: Sequence[str], count: int | None = None, see
 
 
 def sample_exactly(rows: DataFrame, key: Sequence[str], count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``count`` distinct rows, chosen uniformly; adds ``sample_no``."""
+    """Exactly ``count`` distinct rows, chosen uniformly; adds ``sample_no``.
+
+    They are the head of a random order. A short head is found in one scan, in which each task keeps its first few.
+    """
+    if count <= MAX_HEAD_ROWS:
+        at_random = (ticket(seed, "sample", F.lit(0), *key), *key)
+        head = rows.orderBy(*at_random).limit(count).toArrow()
+        if len(head) < count:
+            raise ValueError(f"cannot take {count} distinct rows from {len(head)}")
+        numbered = head.append_column("sample_no", pa.array(range(count), pa.int64()))
+        return rows.sparkSession.createDataFrame(numbered, rows.schema.toNullable().add("sample_no", "long"))
     order = ClassOrder.at_random(rows, key, F.lit(0), 1, seed, "sample")
     if order.sizes[0] < count:
         raise ValueError(f"cannot take {count} distinct rows from {order.sizes[0]}")

@@ -132,7 +132,7 @@ def metrics_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One summary row per run, after writing its report, confusion matrix, ROC points and 100-point curve."""
-    summary = evaluate(read_table(spark, data_dir, "run_scores"), "run_id", Outputs.of(spark, out_dir, "evaluation"))
+    summary = evaluate(read_table(spark, data_dir, "run_scores"), _RUN, Outputs.of(spark, out_dir, "evaluation"))
     return summary.select(
         "run_id",
         *metrics.measures("scored_rows"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rarefit.functions.values import constant, nan_as_null_sql
+from rarefit.operators import profiling
 from rarefit.operators.ingestion import FormMerger, LineLoader
 from rarefit.runtime import on_every_core
 from rarefit.sources import csv_lines
-from rarefit.sources.csv_files import read_exported_csv
-from rarefit.sources.folders import checkpoint
+from rarefit.sources.csv_files import USUAL_MISSING_WORDS, read_csv, read_exported_csv
 from rarefit.sources.outputs import Outputs
 from rarefit.sources.tables import ANSWER_SCHEMA, ANSWER_TYPES, ANSWERS, FEATURES, OUTCOME, read_table
 
@@ -21,15 +23,16 @@ def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The answers on every well-formed raw CSV line, bound by each file's own header.
 
-    The other data lines go, with their text and reason, to the table ``rejected_lines``.
+    All data lines go to the table ``parsed_lines``, and the others, with their text and reason, to ``rejected_lines``.
     """
+    outputs = Outputs.of(spark, out_dir, "typed-scan")
     delivered = read_table(spark, data_dir, "survey_lines")
     lines, by_file = csv_lines.distinct_lines(delivered), csv_lines.file_lookup(delivered)
     data, headers = lines.where(csv_lines.is_data()), csv_lines.readable_headers(lines)
     parsed = csv_lines.parse_lines(data, headers, ANSWER_TYPES, by_file)
-    parsed = checkpoint(csv_lines.with_rejected_text_only(parsed))
+    parsed = outputs.write_table("parsed_lines", csv_lines.with_rejected_text_only(parsed))
     rejected = parsed.where("reason IS NOT NULL").select(*csv_lines.LINE_KEY, "line_text", "reason")
-    Outputs.of(spark, out_dir, "typed-scan").write_table("rejected_lines", rejected)
+    outputs.write_table("rejected_lines", rejected)
     return parsed.where("reason IS NULL").select(*csv_lines.LINE_KEY, *ANSWERS)
 
 
@@ -45,6 +48,28 @@ def csv_export_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_exported_csv(spark, path, f"row_id bigint, {ANSWER_SCHEMA}")
 
 
+def export_events(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
+    """Write every event to the folder ``events_csv``, its gaps spelled by each of the usual missing words in turn."""
+    events = read_table(spark, data_dir, "intake_events").select("event_id", "row_id", *ANSWERS, "remark")
+    word = constant(USUAL_MISSING_WORDS, "array<string>")[F.pmod("event_id", F.lit(len(USUAL_MISSING_WORDS)))]
+    texts = {name: F.expr(nan_as_null_sql(name, data_type)).cast("string") for name, data_type in events.dtypes}
+    fields = (F.coalesce(text, word).alias(name) for name, text in texts.items())
+    return outputs.write_csv("events_csv", on_every_core(events).select(*fields))
+
+
+def csv_scan_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the events as CSV files and read them back, with the features' types declared and the rest inferred.
+
+    The records go to the table ``events``, and each column's type and number of missing values to ``columns``.
+    """
+    outputs = Outputs.of(spark, out_dir, "file-scan")
+    scanned = read_csv(spark, export_events(spark, data_dir, outputs), FEATURES.types, multi_line=True)
+    events = outputs.write_table("events", scanned)
+    outputs.write_table("columns", profiling.column_types(events).join(profiling.null_counts(events), "column_name"))
+    expected = {"event_id": "bigint", "row_id": "bigint", OUTCOME: "string", "remark": "string"}
+    return events.withColumns({name: F.col(name).cast(data_type) for name, data_type in expected.items()})
+
+
 def ingest_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw CSV lines that the table ``lines`` lacks, and report per file what became of its lines."""
     loader = LineLoader(Outputs.of(spark, out_dir, "ingestion"), OUTCOME, FEATURES)

@@ -1,6 +1,7 @@
 """The results of the loading jobs in plain DuckDB SQL."""
 
 from rarefit.functions.csv_fields import MISSING_WORDS
+from rarefit.sources.csv_files import USUAL_MISSING_WORDS
 from rarefit.sources.tables import ANSWERS, FEATURES
 from rarefit.sources.tables_sql import ALL_FINITE, ANSWER_COLUMNS, LABEL
 
@@ -67,6 +68,15 @@ _BLANKED = (f"nullif({name}, '{'NaN' if name in FEATURES.numeric else ''}') AS {
 
 EXPORTED_RESPONSES = f"SELECT row_id, {', '.join(_BLANKED)} FROM survey_responses"
 
+_WITHOUT_MISSING = (
+    f"if(isnan({name}), NULL, {name}) AS {name}"
+    if name in FEATURES.numeric
+    else f"if({name} IN {USUAL_MISSING_WORDS}, NULL, {name}) AS {name}"
+    for name in (*ANSWERS, "remark")
+)
+
+SCANNED_EVENTS = f"SELECT event_id, row_id, {', '.join(_WITHOUT_MISSING)} FROM intake_events"
+
 MERGED_RESPONSES = f"""
 SELECT row_id, event_id,
     CASE WHEN event_id IS NULL THEN 'kept'

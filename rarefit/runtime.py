@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+ROW_GROUP_BYTES = 128 << 20
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -56,14 +57,22 @@ def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], most: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Run independent Spark actions at once, under the caller's job group; results keep their order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(most) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
 def on_every_core(rows: DataFrame) -> DataFrame:
-    """Spread a table over all cores ahead of heavy arithmetic, unless its files are many enough to do so."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """Spread a table over all cores ahead of heavy arithmetic, unless its files are many or large enough to do so."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file)) for file in files]
+    settings = spark._jsc.hadoopConfiguration()
+    size = sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    return rows if size >= cores * ROW_GROUP_BYTES else rows.repartition(cores)

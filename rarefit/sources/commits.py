@@ -1,15 +1,15 @@
 """Parquet tables that jobs add to over time, safe against stops and replays. Each has one writer at a time.
 
 A write goes to a new folder and counts once its mark exists. A stopped write is therefore invisible, a
-replayed one is skipped, and no file is ever overwritten. A writer removes its own commits once the table has
-been replaced twice since. Those of earlier runs are left to the storage's retention rules.
+replayed one is skipped, and no file is ever overwritten. A writer removes its own commits once two later ones
+have replaced or merged them. Those of earlier runs are left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from rarefit.sources.folders import list_names, remove_own, touch, unique_name
 from rarefit.sources.outputs import Outputs
 
 MAX_PENDING_UPSERTS = 32
+MERGED_APPENDS = 8
 
 
 class CommittedTable:
@@ -32,24 +33,47 @@ class CommittedTable:
 
     def next_number(self) -> int:
         marks = self._marks()
-        return int(marks[-1].split("-")[0]) + 1 if marks else 0
-
-    def append(self, rows: DataFrame, number: int) -> None:
-        self._commit(rows, number, "part")
+        return _number_of(marks[-1]) + 1 if marks else 0
+
+    def append(self, rows: DataFrame, number: int, lasting: Column | None = None) -> None:
+        """Add rows. Every 8th commit absorbs the 7 before it, every 64th the 63 before it, and so on.
+
+        The commits to read thus grow only with the logarithm of those made. Rows that are not ``lasting`` matter
+        only in the latest commit, and are dropped when theirs is absorbed.
+        """
+        span = 1
+        while (number + 1) % (span * MERGED_APPENDS) == 0:
+            span *= MERGED_APPENDS
+        absorbed = [name for name in self._live_commits()[1] if number - span < _number_of(name) < number]
+        if not absorbed:
+            self._commit(rows, number, "part")
+            return
+        earlier = self._scan(absorbed).where(F.lit(True) if lasting is None else lasting).drop("commit")
+        merged = rows.select(*self._schema.names).unionByName(earlier)
+        self._supersede(merged, number, f"since{_number_of(absorbed[0])}")
 
     def replace(self, rows: DataFrame, number: int) -> None:
-        outgoing, _ = self._live_commits()
-        self._commit(rows, number, "whole")
-        while outgoing and self._own_commits and self._own_commits[0] < outgoing[0]:
-            name = self._own_commits.pop(0)
-            remove_own(self._spark, f"{self._folder}/_marks/{name}")
-            remove_own(self._spark, f"{self._folder}/commit={name}")
+        self._supersede(rows, number, "whole")
 
     def read(self) -> DataFrame:
         """The table as of now; later commits do not show in the DataFrame."""
         whole, parts = self._live_commits()
         return self._scan(whole + parts).select(*self._schema.names)
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the latest commit alone."""
+        return self._scan(self._marks()[-1:]).select(*self._schema.names)
+
+    def _supersede(self, rows: DataFrame, number: int, kind: str) -> None:
+        """The commits that were live until now stay, since a reader may still hold them."""
+        whole, parts = self._live_commits()
+        outdated = [name for name in self._own_commits if name not in whole + parts]
+        self._commit(rows, number, kind)
+        for name in outdated:
+            self._own_commits.remove(name)
+            remove_own(self._spark, f"{self._folder}/_marks/{name}")
+            remove_own(self._spark, f"{self._folder}/commit={name}")
+
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         if number < self.next_number():
             # A stream saves its state only as its batch is read, so a replayed batch must still be read.
@@ -64,11 +88,14 @@ class CommittedTable:
         return list_names(self._spark, f"{self._folder}/_marks")
 
     def _live_commits(self) -> tuple[list[str], list[str]]:
-        """The last commit that replaced the table, if any, and the commits after it."""
+        """The last commit that replaced the table, if any, and the commits after it that none has absorbed."""
         whole, parts = [], []
         for name in self._marks():
-            if "-whole-" in name:
+            kind = name.split("-")[1]
+            if kind == "whole":
                 whole, parts = [name], []
+            elif kind.startswith("since"):
+                parts = [*(part for part in parts if _number_of(part) < int(kind.removeprefix("since"))), name]
             else:
                 parts.append(name)
         return whole, parts
@@ -79,6 +106,10 @@ class CommittedTable:
         return reader.parquet(*(f"{self._folder}/commit={name}" for name in commits))
 
 
+def _number_of(commit: str) -> int:
+    return int(commit.split("-")[0])
+
+
 class KeyedTable(CommittedTable):
     """A table with one row per ``key``. An upsert writes only the rows that change."""
 
@@ -89,7 +120,7 @@ class KeyedTable(CommittedTable):
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert or replace by key. Once many upserts are pending, the table is rewritten to keep reads cheap."""
         if len(self._live_commits()[1]) < MAX_PENDING_UPSERTS:
-            self.append(rows, number)
+            self._commit(rows, number, "part")
             return
         changed = rows.persist()
         try:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rarefit.functions.csv_fields import MISSING_WORDS
-from rarefit.functions.values import quoted
+from rarefit.functions.csv_fields import is_integer, is_number
+from rarefit.functions.values import column, quoted
 from rarefit.runtime import small_table
 
 # RFC 4180 in place of Spark's defaults, which escape with backslashes, trim spaces and swallow NUL characters.
@@ -25,6 +26,12 @@ READ_OPTIONS = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 
 FIRST_ROWS = 100
 
+# The words that spreadsheets and data frame libraries commonly write for a missing value.
+USUAL_MISSING_WORDS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what ``Outputs.write_csv`` wrote. Only an empty field is missing; the text NA is a value."""
@@ -35,7 +42,7 @@ def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
-    missing_words: Sequence[str] = MISSING_WORDS,
+    missing_words: Sequence[str] = USUAL_MISSING_WORDS,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV with ``types`` declared by column name; other columns are inferred from all of their values.
@@ -54,14 +61,21 @@ def read_csv(
 
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """The narrowest of bigint, double and string that holds every value of each text column.
+    """Each text column's type: bigint if all values are integers and none is missing, else double if all are numbers.
 
-    One word proves a column to be text. So the first rows settle most columns, and the pass over all rows
-    parses and tests only the rest.
+    Any other column, and every column of a table without rows, is string. One word proves a column to be text. So
+    the first rows settle most columns, and the pass over all rows parses and tests only the rest.
     """
     possible = [(name, data_type) for name in names for data_type in ("double", "bigint")]
     for rows in (small_table(text.sparkSession, text.take(FIRST_ROWS), text.schema), text):
         if possible:
-            tests = (f"count({quoted(name)}) = count(try_cast({quoted(name)} AS {kind}))" for name, kind in possible)
-            possible = list(compress(possible, rows.selectExpr(*tests).first()))
+            tests = (F.bool_and(_fits(column(name), data_type)) for name, data_type in possible)
+            possible = list(compress(possible, rows.select(*tests).first()))
     return dict.fromkeys(names, "string") | dict(possible)
+
+
+def _fits(value: Column, data_type: str) -> Column:
+    """Stricter than a cast, which would read the codes 1d and 1f as numbers. Spark writes infinities in full."""
+    if data_type == "bigint":
+        return value.isNotNull() & is_integer(value)
+    return value.isNull() | is_number(value) | value.isin("Infinity", "-Infinity")

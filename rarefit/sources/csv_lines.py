@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.csv_fields import is_integer, is_missing_word, is_number, split_fields
 from rarefit.functions.values import constant, quoted
-from rarefit.operators.joins import SaltedLookup
+from rarefit.operators.joins import SaltedLookup, broadcast_if_few
+from rarefit.sources.folders import checkpoint
 
 LINE_KEY = ("file_id", "line_no")
+MAX_BROADCAST_HEADERS = 100_000
 
 
 def is_header() -> Column:
@@ -54,7 +56,8 @@ def parse_lines(data: DataFrame, headers: DataFrame, types: Mapping[str, str], b
         F.size("names").alias("width"),
         F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
     )
-    split = by_file.join(data, layouts, "left").withColumn("fields", split_fields(F.col("line_text")))
+    with_layouts = by_file.join(data, broadcast_if_few(checkpoint(layouts), MAX_BROADCAST_HEADERS), "left")
+    split = with_layouts.withColumn("fields", split_fields(F.col("line_text")))
     picked = F.transform("places", lambda place: F.get("fields", place))
     bound = split.withColumn("texts", F.transform(picked, lambda text: F.when(~is_missing_word(text), text)))
 

@@ -43,7 +43,7 @@ class StudyInput:
         key: str | None = None,
         ignored: Collection[str] = (),
     ) -> StudyInput:
-        """Every number or text column but the outcome, the key and the ``ignored`` ones is a feature.
+        """Every column but the outcome, the key and the ``ignored`` ones is a feature: text, a number or a boolean.
 
         Without a ``key`` column, rows are keyed by their content, so the study does not depend on their order.
         """

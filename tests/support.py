@@ -138,6 +138,23 @@ def ridge_logistic(matrix, targets, weights, ridge: float = 1.0) -> tuple[np.nda
     return point, weights @ (np.logaddexp(0, margins) - targets * margins) + penalty @ point**2 / 2
 
 
+def lasso_logistic(matrix, targets, weights) -> tuple[np.ndarray, float]:
+    """The same under an L1 penalty, by coordinate descent on successive quadratic models."""
+    matrix = np.column_stack([matrix, np.ones(len(matrix))])
+    penalty, point = np.append(np.ones(matrix.shape[1] - 1), 0), np.zeros(matrix.shape[1])
+    for _ in range(12):
+        shares = sigmoid(matrix @ point)
+        hessian = matrix.T * (weights * shares * (1 - shares)) @ matrix
+        slopes = matrix.T @ (weights * (shares - targets))
+        for place in np.tile(np.flatnonzero(hessian.diagonal()), 150):
+            pull = hessian[place, place] * point[place] - slopes[place]
+            change = math.copysign(max(abs(pull) - penalty[place], 0), pull) / hessian[place, place] - point[place]
+            point[place] += change
+            slopes += change * hessian[place]
+    margins = matrix @ point
+    return point, weights @ (np.logaddexp(0, margins) - targets * margins) + penalty @ np.abs(point)
+
+
 def exact_svm(matrix, labels, costs) -> tuple[np.ndarray, float]:
     """The linear SVM, intercept last, and its dual value, from an interior-point solution of the dual problem."""
     signs = 2.0 * np.asarray(labels) - 1

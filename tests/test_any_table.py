@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import Row
 
 from rarefit import cli
 from rarefit.features import Features
@@ -17,12 +18,12 @@ from rarefit.operators import encoding
 from rarefit.operators.encoding import Encoder
 from rarefit.operators.fold_encoding import fold_encoders
 from rarefit.operators.sampling import with_folds
-from rarefit.plans.encoding import one_hot_wide
+from rarefit.plans.encoding import design_matrix, one_hot_wide
 from rarefit.plans.profiling import validate_responses
 from rarefit.sources.csv_files import read_csv
-from rarefit.sources.tables import FEATURES, usable_forms
+from rarefit.sources.tables import FEATURES, read_table, usable_forms
 from rarefit.studies.inputs import StudyInput
-from tests.support import read_report
+from tests.support import assert_same_rows, read_report
 
 
 @pytest.fixture
@@ -48,6 +49,30 @@ def test_types_are_inferred_from_every_value_unless_declared(spark, tmp_path):
         read_csv(spark, str(path), types={"absent": "double"})
 
 
+def test_codes_stay_text_and_the_usual_words_are_missing(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("code,padded,gaps,huge\n1d, 1,n/a,Infinity\n1f,2,#N/A,-Infinity\n2d,3,7,inf\n")
+    rows = [tuple(row) for row in read_csv(spark, str(tmp_path)).collect()]
+    assert rows == [("1d", " 1", None, np.inf), ("1f", "2", None, -np.inf), ("2d", "3", 7.0, np.inf)]
+    assert isinstance(rows[2][2], float)
+
+
+def test_booleans_are_features_and_other_types_must_be_ignored(spark):
+    table = spark.sql("SELECT id, if(id < 2, 'Yes', 'No') AS outcome, id = 0 AS smokes, now() AS seen FROM range(4)")
+    with pytest.raises(ValueError, match=r"convert or ignore the columns \['seen'\]"):
+        StudyInput.of(table, "outcome", key="id")
+    source = StudyInput.of(table, "outcome", key="id", ignored=["seen"])
+    assert source.features == Features(("smokes",), ("smokes",))
+    assert Encoder.fit(source.rows, source.features).centers == (0.25,)
+
+
+def test_the_saved_transform_rebuilds_the_design_matrix(spark, rough_dir, outputs):
+    vectors = design_matrix(spark, rough_dir, outputs.folder).where("features IS NOT NULL").select("row_id", "features")
+    encoder = Encoder.from_terms(FEATURES, map(Row.asDict, outputs.read_table("encoder").collect()))
+    forms = read_table(spark, rough_dir, "survey_responses").join(vectors, "row_id", "semi")
+    assert vectors.count() > 100
+    assert_same_rows(encoder.encode(forms, "row_id").select("row_id", encoder.dense().alias("features")), vectors)
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
@@ -124,13 +149,15 @@ def test_a_study_refuses_a_bad_key_and_clashing_names(spark):
 
 
 @pytest.mark.parametrize(
-    "ignored", [["status"], ["shift.name"], ["status", "Heat (°C)"]], ids=["mixed", "numbers", "text"]
+    ("ignored", "kind"),
+    [(["status"], "svm"), (["shift.name"], "forest"), (["status", "Heat (°C)"], "knn")],
+    ids=["mixed", "numbers", "text"],
 )
-def test_studying_and_scoring_a_keyless_csv_file(spark, machines, outputs, ignored):
+def test_studying_and_scoring_a_keyless_csv_file(spark, machines, outputs, ignored, kind):
     sizes = ["--draws-per-class", "60", "--folds", "2", "--repeats", "1", "--ignore", *ignored]
     outcome = ["--outcome", "Failed?", "--positive", "1", "--negative", "0"]
     cli.main(["study", machines, "--out", outputs.folder, *outcome, *sizes])
-    cli.main(["score", machines, "--out", outputs.folder, "--model", outputs.path("svm/model")])
+    cli.main(["score", machines, "--out", outputs.folder, "--model", outputs.path(f"{kind}/model")])
     comparison, scored = pd.read_parquet(outputs.path("comparison")), pd.read_parquet(outputs.path("scored"))
     assert len(comparison) == 4 and set(comparison.usable_rows) == {600} and scored.probability_label.count() == 600
     if "Heat (°C)" not in ignored:

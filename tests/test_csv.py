@@ -1,12 +1,15 @@
 """CSV writing and parsing on random strings of the characters that trip parsers up, all made up for the tests."""
 
 import itertools
+import math
 import random
 import struct
+from pathlib import Path
 
 import pytest
 
 from rarefit.plans import loading, loading_sql
+from rarefit.sources.csv_files import USUAL_MISSING_WORDS
 from rarefit.sources.tables import FEATURES
 from tests.support import assert_same_rows, run_sql, write_table
 
@@ -30,6 +33,24 @@ def test_any_text_and_any_double_survive_the_export(spark, tmp_path):
     assert_same_rows(read_back, run_sql(tmp_path, loading_sql.EXPORTED_RESPONSES))
 
 
+def test_any_text_survives_the_scan_of_files_but_for_the_missing_words(spark, tmp_path, outputs):
+    texts = ["".join(parts) for size in range(4) for parts in itertools.product(AWKWARD, repeat=size)]
+    texts += [*USUAL_MISSING_WORDS, "1d", "NA ", *[None] * 19]
+    events = [
+        {"event_id": number - 99, "row_id": 1, "bmi": [math.nan, -math.inf, 0.1 + 0.2][number % 3]}
+        | dict.fromkeys(("race", "remark"), text)
+        for number, text in enumerate(texts)
+    ]
+    write_table(tmp_path, "intake_events", events + events[:5])
+    scanned = loading.csv_scan_files(spark, str(tmp_path), outputs.folder)
+    assert_same_rows(scanned, run_sql(tmp_path, loading_sql.SCANNED_EVENTS))
+    files = list(Path(outputs.path("events_csv")).glob("*.csv"))
+    assert len(files) > 1 and all(word.encode() in files[0].read_bytes() for word in USUAL_MISSING_WORDS)
+    columns = {row.column_name: (row.data_type, row.missing) for row in outputs.read_table("columns").collect()}
+    missing = sum(text is None or text in USUAL_MISSING_WORDS for text in texts)
+    assert columns["event_id"] == ("bigint", 0) and columns["remark"] == ("string", missing)
+
+
 def plain_fields(line: str) -> list[str] | None:
     """A line's fields by the strict rules, one character at a time; None if it breaks them."""
     fields, state = [""], "start"

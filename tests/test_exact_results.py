@@ -35,6 +35,7 @@ CASES = {
     profiling.validate_responses: profiling_sql.RULE_VIOLATIONS,
     loading.csv_scan_infer: loading_sql.INFERRED_TYPES,
     loading.csv_scan_typed: loading_sql.TYPED_LINES,
+    loading.csv_scan_files: loading_sql.SCANNED_EVENTS,
     loading.csv_export_responses: loading_sql.EXPORTED_RESPONSES,
     loading.ingest_survey_files: loading_sql.LOAD_REPORT,
     loading.merge_intake_responses: loading_sql.MERGED_RESPONSES,

@@ -1,12 +1,13 @@
 import numpy as np
+import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
+from rarefit.features import Features
+from rarefit.models import growth, splits
 from rarefit.models import tuning as searching
-from rarefit.models.forest import Forest, ForestParams, MllibForest
+from rarefit.models.forest import Forest, ForestParams, MllibForest, grow_forests
 from rarefit.models.points import Points
-from rarefit.models.trees import Trees, grow
+from rarefit.models.trees import Trees
 from rarefit.operators.encoding import Encoder
 from rarefit.operators.sampling import with_folds
 from rarefit.plans import training, tuning
@@ -14,18 +15,14 @@ from rarefit.sources.progress import Progress
 from rarefit.sources.tables import FEATURES, usable_forms
 from tests.support import assert_same_rows, pairwise_auc, session_settings, table_rows, usable_frame, write_table
 
-WIDTH = 7
 
+@pytest.fixture(scope="module")
+def forms(spark, rough_dir):
+    return usable_forms(spark, rough_dir)
 
-def random_rows(chance, size):
-    numbers = np.column_stack([chance.normal(size=size), chance.integers(0, 3, size)])
-    points = Points(numbers, np.column_stack([chance.integers(0, 2, size), chance.choice([-1, 2, 3, 4], size)]))
-    return points, (chance.normal(size=size) + numbers[:, 0] > 0).astype(np.int8)
 
-
-def gini(weights, labels, sides):
-    shares = [(weights[side].sum(), np.average(labels[side], weights=weights[side])) for side in (sides, ~sides)]
-    return sum(weight * share * (1 - share) for weight, share in shares)
+def gini(labels, sides):
+    return sum(side.sum() * labels[side].var() for side in (sides, ~sides))
 
 
 def walk(trees: Trees, node: int, row: np.ndarray, max_depth=99, min_samples_split=2) -> float:
@@ -34,44 +31,54 @@ def walk(trees: Trees, node: int, row: np.ndarray, max_depth=99, min_samples_spl
     return trees.share[node]
 
 
-@settings(max_examples=30, deadline=None, derandomize=True, database=None)
-@given(seed=st.integers(0, 10**6), size=st.integers(1, 50), min_leaf=st.integers(1, 4))
-def test_every_node_takes_the_best_gini_split_and_leaves_have_none(seed, size, min_leaf):
-    chance = np.random.default_rng(seed)
-    (points, labels), copies = random_rows(chance, size), chance.multinomial(size, np.full(size, 1 / size), 3)
-    trees, matrix = grow(points, labels, WIDTH, copies, WIDTH, min_leaf, chance), points.dense(WIDTH)
-    pending = [(root, copies[root], np.flatnonzero(copies[root])) for root in range(3)]
-    for node, weights, rows in pending:
-        assert trees.rows[node] == len(rows)
-        assert trees.share[node] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
-        splits = [column <= value for column in matrix[rows].T for value in np.unique(column)]
-        allowed = [sides for sides in splits if min_leaf <= sides.sum() <= len(rows) - min_leaf]
-        assert (trees.feature[node] >= 0) == bool(allowed and 0 < trees.share[node] < 1)
-        if trees.feature[node] >= 0:
-            left = matrix[rows, trees.feature[node]] <= trees.threshold[node]
-            best = min(gini(weights[rows], labels[rows], sides) for sides in allowed)
-            assert gini(weights[rows], labels[rows], left) == pytest.approx(best, abs=1e-12)
-            pending += [(trees.left[node], weights, rows[left]), (trees.right[node], weights, rows[~left])]
-
-
-def test_votes_of_trees_cut_back_equal_a_walk_that_obeys_the_limits():
-    chance = np.random.default_rng(5)
-    points, labels = random_rows(chance, 200)
-    trees = Trees.concat([grow(points, labels, WIDTH, np.ones((4, 200), int), 2, 1, chance) for _ in range(2)])
-    matrix, roots = random_rows(chance, 50)[0].dense(WIDTH), np.flatnonzero(trees.depth == 0)
-    assert len({trees.feature[root] for root in roots}) > 1
-    assert trees.vote(points.dense(WIDTH), 8).tolist() == labels.tolist()
-    expected = [np.mean([walk(trees, root, row, 4, 15) for root in roots[:6]]) for row in matrix]
-    assert trees.cut_back(4, 15).vote(matrix, 6) == pytest.approx(expected)
-
-
-def test_trees_read_from_mllib_score_as_mllib_does(spark, rough_dir):
-    rows = usable_forms(spark, rough_dir)
-    encoder, params = Encoder.fit(rows, FEATURES), ForestParams(max_depth=6, n_estimators=5)
-    fitted = MllibForest.fit(rows, ["row_id"], encoder, params)
-    trees = fitted.trees(spark)
-    assert trees.depth.max() == max(tree.depth for tree in fitted.model.trees)
-    assert_same_rows(Forest(spark, encoder, trees, params).score(rows, "row_id"), fitted.score(rows, "row_id"))
+def test_every_node_takes_the_best_gini_split_and_leaves_have_none(spark):
+    chance = np.random.default_rng(0)
+    table = pd.DataFrame({"x": chance.normal(size=60), "y": chance.integers(0, 3, 60)})
+    table["kind"] = chance.choice([None, *"abc"], 60)
+    labels = (chance.normal(size=60) + table.x > 0).astype(int).to_numpy()
+    rows = spark.createDataFrame(table.assign(id=range(60), label=labels))
+    encoder = Encoder.fit(rows, Features(("x", "y", "kind"), ("x", "y")))
+    matrix = Points.of(encoder.encode(rows.orderBy("id")).toArrow()).dense(encoder.width)
+    candidates = [ForestParams(False, None, "all", min_leaf, n_estimators=3) for min_leaf in range(1, 5)]
+    for (*_, min_leaf), trees in grow_forests(rows, ["id"], encoder, candidates, 42).items():
+        pending = [(root, np.arange(60)) for root in range(3)]
+        for node, own in pending:
+            assert (trees.rows[node], trees.share[node]) == (len(own), pytest.approx(labels[own].mean()))
+            possible = [column <= value for column in matrix[own].T for value in np.unique(column)]
+            allowed = [sides for sides in possible if min_leaf <= sides.sum() <= len(own) - min_leaf]
+            assert (trees.feature[node] >= 0) == bool(allowed and 0 < trees.share[node] < 1)
+            if trees.feature[node] >= 0:
+                left = matrix[own, trees.feature[node]] <= trees.threshold[node]
+                best = min(gini(labels[own], sides) for sides in allowed)
+                assert gini(labels[own], left) == pytest.approx(best, abs=1e-12)
+                pending += [(trees.left[node], own[left]), (trees.right[node], own[~left])]
+        assert len(pending) == len(trees.depth)
+
+
+def test_votes_of_trees_cut_back_equal_a_walk_that_obeys_the_limits(forms):
+    encoder = Encoder.fit(forms, FEATURES)
+    trees = Forest.fit(forms, ["row_id"], encoder, ForestParams(n_estimators=40)).trees
+    points, roots = Points.of(encoder.encode(forms).toArrow()), np.flatnonzero(trees.depth == 0)
+    assert len({trees.feature[root] for root in roots}) > 5
+    assert trees.rows[roots].mean() / points.size == pytest.approx(1 - 1 / np.e, abs=0.02)
+    expected = [np.mean([walk(trees, root, row, 4, 15) for root in roots[:6]]) for row in points.dense(encoder.width)]
+    assert trees.cut_back(4, 15).vote(points, encoder.width, 6) == pytest.approx(expected)
+
+
+def test_a_forest_is_the_same_however_its_rows_are_divided_and_wherever_they_are_counted(forms, monkeypatch):
+    encoder, params = Encoder.fit(forms, FEATURES), ForestParams(max_depth=40, min_samples_leaf=2, n_estimators=6)
+    expected = Forest.fit(forms, ["row_id"], encoder, params)
+    for name, value in {"SUBTREE_ROWS": 60, "ENTRIES_AT_ONCE": 300, "MAX_PENDING_CELLS": 500}.items():
+        monkeypatch.setattr(growth, name, value)
+    monkeypatch.setattr(splits, "MAX_DENSE_CELLS", 0)
+    as_if_large = Forest.fit(forms.repartition(7), ["row_id"], encoder, params)
+    assert sorted(zip(*as_if_large.trees[:5])) == sorted(zip(*expected.trees[:5]))
+    assert_same_rows(as_if_large.score(forms, "row_id"), expected.score(forms, "row_id"))
+
+
+def test_mllib_refuses_what_it_cannot_grow(forms):
+    with pytest.raises(ValueError, match="at most 30"):
+        MllibForest.fit(forms, ["row_id"], FEATURES, ForestParams(max_depth=None))
 
 
 def test_the_survey_forest_ranks_new_forms_well(spark, medium_dir):
@@ -102,31 +109,34 @@ def test_all_96_forests_beat_chance(spark, small_dir):
 
 
 @pytest.fixture
-def small_search(spark, small_dir):
+def panel(spark, small_dir):
     rows = with_folds(usable_forms(spark, small_dir, "training_panel"), "sample_id", folds=3)
-    encoder = Encoder.fit(rows, FEATURES)
+    return rows, Encoder.fit(rows, FEATURES)
+
+
+@pytest.fixture
+def small_search(panel):
     candidates = searching.grid(ForestParams, max_depth=[3, 6], min_samples_split=[2, 5000], n_estimators=[25])
-    return lambda **options: searching.search_forests(rows, ["sample_id"], encoder, candidates, 3, 42, **options)
+    return lambda **options: searching.search_forests(panel[0], ["sample_id"], panel[1], candidates, 3, 42, **options)
 
 
-def test_a_sample_too_large_for_tasks_is_searched_with_mllib(small_search):
-    in_tasks, with_mllib = small_search(), small_search(max_sample_rows=100)
-    assert with_mllib.means == pytest.approx(in_tasks.means, abs=0.04)
-    assert with_mllib.means[1] == pytest.approx(0.5, abs=0.03)
+def test_a_search_scores_a_fold_as_a_forest_grown_without_it(panel, small_search):
+    (rows, encoder), search = panel, small_search()
+    forest = Forest.fit(rows.where("fold != 1"), ["sample_id"], encoder, search.candidates[0])
+    accuracy = forest.score(rows.where("fold = 1"), "label").selectExpr("avg(int(prediction = label))").first()[0]
+    assert search.scores[0, 1] == pytest.approx(accuracy)
+    assert search.means[1] == pytest.approx(0.5, abs=0.03)
 
 
 def test_a_stopped_search_resumes_with_the_missing_fold(small_search, outputs, monkeypatch):
-    expected, run_on_sample, fitted, broken = small_search(), searching.run_on_sample, [], {1}
+    expected, once, grown = small_search(), Progress.once, []
 
-    def watched(spark, sample, jobs, work, tasks):
-        if work.keywords["fold"] in broken:
-            raise RuntimeError("stopped")
-        fitted.append(work.keywords["fold"])
-        return run_on_sample(spark, sample, jobs, work, tasks)
+    def stop_in_fold_one(progress, step, compute):
+        return once(progress, step, (lambda: 1 / 0) if step.endswith("1") else compute)
 
-    monkeypatch.setattr(searching, "run_on_sample", watched)
-    with pytest.raises(RuntimeError, match="stopped"):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Progress, "once", stop_in_fold_one)
         small_search(progress=Progress(outputs, "same"))
-    broken.clear()
+    monkeypatch.setattr(searching, "grow_forests", lambda *given: grown.append(given) or grow_forests(*given))
     assert (small_search(progress=Progress(outputs, "same")).scores == expected.scores).all()
-    assert sorted(fitted) == [0, 1, 2]
+    assert len(grown) == 1

@@ -1,6 +1,7 @@
-"""Linear fits against independent dense solutions, on the in-task, the distributed and the MLlib path."""
+"""Linear fits against independent dense solutions, on narrow tables and on very wide ones."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,18 +9,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rarefit.models import linear, per_group
+from rarefit.models import linear, newton, per_group, sparse
 from rarefit.models.newton import Objective
 from rarefit.models.samples import Sample
 from rarefit.operators.encoding import Encoder
 from rarefit.operators.sampling import with_folds
-from rarefit.plans import training, tuning
+from rarefit.plans import studies, training, tuning
 from rarefit.sources.tables import FEATURES, usable_forms
 from tests.support import (
     assert_same_rows,
     class_weights,
     design,
     exact_svm,
+    lasso_logistic,
     pairwise_auc,
     plain_folds,
     ridge_logistic,
@@ -32,7 +34,6 @@ from tests.support import (
 
 @pytest.fixture(params=["rough_dir", "medium_dir"])
 def data_dir(request):
-    """The rough tables are few enough to be fitted in tasks; the medium ones take distributed passes."""
     return request.getfixturevalue(request.param)
 
 
@@ -105,9 +106,10 @@ def fit_rough(spark, rough_dir):
     rows = with_folds(usable_forms(spark, rough_dir), "row_id")
     encoder = Encoder.fit(rows, FEATURES)
 
-    def fit(objectives):
+    def fit(objectives, drawn=False):
         weighted = [replace(objective, class_weights=(0.7, 2.0), holdout=1) for objective in objectives]
-        return linear.fit_linear(encoder.encode(rows, "label", "fold"), encoder.width, weighted, rows.count())
+        problem = (encoder.encode(rows, "label", "fold"), encoder.width, weighted)
+        return linear.fit_draws(*problem) if drawn else linear.fit_linear(*problem, rows.count())
 
     return fit
 
@@ -120,20 +122,86 @@ def assert_same_fits(actual, expected):
 
 def test_passes_that_merge_sums_on_the_cluster_agree_with_fits_in_tasks(fit_rough, monkeypatch):
     objectives = [Objective(), Objective(c=0.1, penalty="l1"), Objective("hinge", c=0.1)]
-    in_tasks = fit_rough(objectives)
-    limits = {"MAX_SAMPLE_ROWS": 0, "MAX_COLLECTED_BYTES": 0, "FAN_IN": 2, "MAX_BYTES_PER_PASS": 40_000}
+    in_tasks = fit_rough(objectives, drawn=True)
+    limits = {"MAX_COLLECTED_BYTES": 0, "FAN_IN": 2, "MAX_BYTES_PER_PASS": 40_000}
     for name, value in limits.items():
         monkeypatch.setattr(linear, name, value)
     assert_same_fits(fit_rough(objectives), in_tasks)
 
 
-def test_wide_regressions_go_to_mllib_and_wide_svms_are_refused(fit_rough, monkeypatch):
-    objectives = [Objective(), Objective(c=0.1, penalty="l1")]
-    by_newton = fit_rough(objectives)
-    monkeypatch.setitem(linear.MAX_NEWTON_WIDTH, "l2", 0)
-    assert_same_fits(fit_rough(objectives), by_newton)
-    with pytest.raises(ValueError, match="only a logistic regression"):
-        fit_rough([Objective("hinge")])
+@pytest.mark.parametrize("objective", [Objective(), Objective(c=5.0, penalty="l1"), Objective("hinge")], ids=str)
+def test_rare_levels_that_share_rows_give_the_fit_of_the_dense_matrix(objective, monkeypatch):
+    chance = np.random.default_rng(0)
+    towns = chance.integers(0, 150, 3000)
+    codes = np.column_stack([towns, 150 + towns // 3, np.where(towns % 7, 200 + chance.integers(0, 40, 3000), -1)])
+    numbers = chance.normal(size=(3000, 2))
+    labels = (numbers[:, 0] + np.sin(towns) + chance.normal(size=3000) > 0).astype(np.int8)
+    sample = Sample(numbers, codes, labels, 0 * labels)
+    listed = linear.fit_in_task(sample, 242, objective)
+    monkeypatch.setattr(sparse, "DENSE_LEVELS", 999)
+    monkeypatch.setattr(sparse, "CORE_FEATURES", 999)
+    tolerance = 2e-4 if objective.loss == "hinge" else 1e-8
+    assert listed.objective == pytest.approx(linear.fit_in_task(sample, 242, objective).objective, rel=tolerance)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(fit_rough, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="does not converge"):
+        fit_rough([Objective()])
+
+
+@pytest.fixture(scope="module")
+def wide_dir(medium_dir, tmp_path_factory):
+    """The sample survey, in which one new site's forms give 6,500 different write-ins for their race."""
+    folder, forms = tmp_path_factory.mktemp("wide"), table_rows(medium_dir, "survey_responses")
+    added = [
+        form | {"row_id": -1 - number, "site_id": -1, "race": f"write-in {number % 6500}"}
+        for number, form in enumerate(forms[:9000])
+    ]
+    write_table(folder, "survey_responses", forms + added)
+    lines = pd.DataFrame(added).dropna(subset="heart_disease").to_csv(index=False).splitlines()
+    write_table(folder, "survey_lines", [(1, line_no, text) for line_no, text in enumerate(lines, 1)])
+    return str(folder)
+
+
+def wide_slopes(forms: pd.DataFrame, result: pd.DataFrame, residuals_of) -> tuple[pd.Series, pd.Series]:
+    """The coefficients, and each feature's sum of the residuals that their margins give, without a dense matrix."""
+    point = result.set_index("feature").coefficient
+    numbers = forms[list(FEATURES.numeric)].apply(lambda column: (column - column.mean()) / column.std(ddof=0))
+    names = pd.DataFrame({name: f"{name}_" + forms[name] for name in FEATURES.categorical}).assign(one=linear.INTERCEPT)
+    effects = names.apply(lambda column: column.map(point)).sum(axis=1)
+    residuals = residuals_of(numbers @ point[numbers.columns] + effects)
+    slopes = pd.concat([residuals @ numbers, *(residuals.groupby(names[name]).sum() for name in names)])
+    assert len(point) == len(slopes) > 6000
+    return point, slopes[point.index]
+
+
+@pytest.mark.parametrize(("job", "c"), [(training.logreg_l2, 1.0), (training.logreg_l1, 0.01)])
+def test_regressions_with_thousands_of_levels_are_optimal(spark, wide_dir, job, c):
+    forms, result = usable_frame(wide_dir), job(spark, wide_dir).toPandas()
+    point, slopes = wide_slopes(forms, result, lambda m: c * class_weights(forms.label) * (sigmoid(m) - forms.label))
+    assert abs(slopes.pop(linear.INTERCEPT)) < 1e-3
+    point = point.drop(linear.INTERCEPT)
+    pull = point if job is training.logreg_l2 else np.sign(point).where(point != 0, -slopes.clip(-1, 1))
+    assert (slopes + pull).abs().max() < 1e-3
+
+
+def test_an_svm_with_thousands_of_levels_comes_close_to_the_dual_bound(spark, wide_dir, tmp_path):
+    """Write-ins that each repeat one of 300 forms have equal weights by symmetry, so a narrow problem is equivalent."""
+    forms, copies = usable_frame(wide_dir)[:300].assign(race=np.arange(300).astype(str)), 20
+    repeated = pd.concat(forms.assign(race=forms.race + f"/{copy}") for copy in range(copies))
+    numbered = repeated.assign(row_id=range(len(repeated)), answered_at=None)
+    write_table(tmp_path, "survey_responses", numbered.to_dict("records"))
+    result, matrix = training.linear_svm(spark, str(tmp_path)).toPandas(), design(forms)
+    matrix[[name for name in matrix if name.startswith("race_")]] /= np.sqrt(copies)
+    bound = exact_svm(matrix, forms.label, copies * class_weights(forms.label))[1]
+    assert len(result) > 6000 and result.objective[0] == pytest.approx(bound, rel=2e-4)
+
+
+def test_the_svm_study_takes_thousands_of_levels(spark, wide_dir, outputs):
+    row = studies.study_svm(spark, wide_dir, outputs.folder).first()
+    assert outputs.read_table("sets/encoder").count() > 6000
+    assert row.tn + row.fp == row.fn + row.tp == row.test_rows / 2 and row.auc > 0.7
 
 
 def test_every_site_with_both_classes_gets_its_own_minimizer(spark, rough_dir):
@@ -156,12 +224,15 @@ def test_groups_too_large_for_a_task_get_the_same_fits(spark, rough_dir, monkeyp
     monkeypatch.setattr(per_group, "HESSIAN_CELLS_PER_WAVE", cells_per_wave)
     monkeypatch.setattr(per_group, "MAX_BROADCAST_TERMS", 0)
     assert fits(90) == in_tasks
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("rarefit/large-group-rows-*"))
 
 
-def test_a_group_with_too_many_levels_is_refused(spark, rough_dir, monkeypatch):
-    monkeypatch.setattr(per_group, "MAX_WIDTH", 20)
-    with pytest.raises(ValueError, match="over 20 features"):
-        training.logreg_per_site(spark, rough_dir)
+def test_one_wide_site_leaves_the_other_sites_as_they_were(spark, medium_dir, wide_dir):
+    result = training.logreg_per_site(spark, wide_dir).toArrow()
+    assert_same_rows(result.filter(np.asarray(result["site_id"]) != -1), training.logreg_per_site(spark, medium_dir))
+    forms, own = usable_frame(wide_dir).query("site_id == -1"), result.to_pandas().query("site_id == -1")
+    point, slopes = wide_slopes(forms, own, lambda m: class_weights(forms.label) * (sigmoid(m) - forms.label))
+    assert (point + slopes).drop(linear.INTERCEPT).abs().max() < 1e-3
 
 
 @pytest.mark.parametrize("tables", ["rough_dir", "small_dir"])
@@ -188,10 +259,10 @@ def test_sigmoids_minimize_the_smoothed_cross_entropy(spark, request, tables):
 def test_search_scores_are_those_of_exact_minimizers(spark, data_dir, job):
     forms, result = usable_frame(data_dir), job(spark, data_dir).orderBy("candidate_no").collect()
     matrix, labels, folds = design(forms).to_numpy(), forms.label.to_numpy(), plain_folds(forms.label)
-    for candidate in (result[1], result[-1]):
+    for candidate in result[1:] if job is tuning.grid_search_svm else (*result[:3], result[-1]):
         for fold in (0, 4):
             fitting, own = folds != fold, folds == fold
-            solve = exact_svm if job is tuning.grid_search_svm else ridge_logistic
+            solve = {None: exact_svm, "l1": lasso_logistic, "l2": ridge_logistic}[candidate.asDict().get("penalty")]
             point, _ = solve(matrix[fitting], labels[fitting], candidate.c * class_weights(labels[fitting]))
             score = np.average((margins_of(matrix[own], point) > 0) == labels[own], weights=class_weights(labels[own]))
             assert candidate.fold_scores[fold] == pytest.approx(score, abs=0.005)

@@ -10,7 +10,6 @@ from rarefit.models import neighbour_joins
 from rarefit.models.knn import KnnClassifier, NeighbourIndex, neighbour_rows
 from rarefit.models.nearest import Block, nearest
 from rarefit.models.points import Points
-from rarefit.operators.encoding import Encoder
 from rarefit.plans import neighbours, neighbours_sql
 from rarefit.sources.tables import FEATURES, distinct_events, usable_forms
 from rarefit.sources.tables_sql import DISTINCT_EVENTS, usable
@@ -21,14 +20,14 @@ TEN_NEAREST = neighbours_sql.nearest(usable("survey_responses"), "row_id", DISTI
 
 @pytest.fixture
 def tiny_cells(monkeypatch):
-    """Shrink the cells so that small tables have many of them, some cut into parts and lanes."""
-    for name, value in {"CELL_ROWS": 60, "SAMPLED_PER_CELL": 30, "ROWS_PER_MEETING": 40}.items():
+    """Shrink the cells so that small tables have several levels of them, some served in several lanes."""
+    for name, value in {"CELL_ROWS": 60, "CELLS_PER_TREE": 6, "SAMPLED_PER_CELL": 30, "ROWS_PER_MEETING": 40}.items():
         monkeypatch.setattr(neighbour_joins, name, value)
 
 
 def ten_nearest(spark, folder, max_broadcast_rows, recall=1.0):
     forms = usable_forms(spark, folder)
-    index = NeighbourIndex(forms, "row_id", Encoder.fit(forms, FEATURES), 10, max_broadcast_rows)
+    index = NeighbourIndex.fit(forms, "row_id", FEATURES, 10, max_broadcast_rows)
     found = index.with_neighbours(index.encode_queries(distinct_events(spark, folder), "event_id"), recall)
     return neighbour_rows(found, "event_id").withColumnRenamed("neighbour_id", "row_id")
 
@@ -47,8 +46,30 @@ def test_a_partial_search_returns_full_lists_whose_head_is_exact(spark, small_di
     assert_same_rows(found.where("neighbour_no <= 6"), expected.where("neighbour_no <= 6"))
 
 
-def test_the_approximate_job_is_exact_while_one_side_is_small(spark, small_dir):
-    assert_same_rows(neighbours.knn_join_approx(spark, small_dir), run_sql(small_dir, TEN_NEAREST))
+@pytest.mark.parametrize("cells", ["usual", "tiny"])
+def test_the_approximate_job_keeps_its_recall_and_always_searches_cells(spark, small_dir, request, monkeypatch, cells):
+    if cells == "tiny":
+        request.getfixturevalue("tiny_cells")
+    search, searched = neighbour_joins.CellIndex.search, []
+    monkeypatch.setattr(neighbour_joins.CellIndex, "search", lambda *given: searched.append(given) or search(*given))
+    found, exact = neighbours.knn_join_approx(spark, small_dir).toPandas(), run_sql(small_dir, TEN_NEAREST).to_pandas()
+    assert len(searched) == 1 and len(found.drop_duplicates(["event_id", "row_id"])) == len(exact)
+    assert (found.distance <= found.event_id.map(exact.groupby("event_id").distance.max()) + 1e-9).mean() >= 0.9
+
+
+def test_distances_per_query_stay_level_when_the_training_side_grows_tenfold(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 200, "CELLS_PER_TREE": 20, "SAMPLED_PER_CELL": 60}.items():
+        monkeypatch.setattr(neighbour_joins, name, value)
+    numbers = "array(pmod(hash(id), 9973) / 9973, pmod(hash(id, 1), 9973) / 9973) AS numbers"
+    values = (numbers, "array(int(pmod(id, 3))) AS codes")
+
+    def distances_per_query(size: int) -> float:
+        training = spark.range(size).selectExpr("id AS neighbour_id", "0 AS label", *values)
+        index = neighbour_joins.CellIndex(training, Features(("x", "y", "kind"), ("x", "y")), 10)
+        probes = index.probes(spark.range(-500, 0).selectExpr("id AS query", *values), 9)
+        return probes.join(index.sizes, "cell").groupBy().sum("rows").first()[0] / 500
+
+    assert distances_per_query(100_000) < 1.5 * distances_per_query(10_000) < 1500
 
 
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")

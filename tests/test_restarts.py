@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from rarefit.features import Features
 from rarefit.operators.ingestion import LineLoader
 from rarefit.plans import loading, loading_sql
+from rarefit.runtime import small_table
 from rarefit.sources import commits
 from rarefit.sources.commits import CommittedTable, KeyedTable
 from rarefit.sources.folders import remove_own
@@ -81,6 +83,32 @@ def test_every_data_line_is_loaded_or_quarantined_with_its_text(spark, rough_dir
     assert {row.reason for row in loader.quarantine().collect()} == reasons
 
 
+def test_a_load_reads_few_commits_and_only_the_lines_that_still_wait(spark, outputs, monkeypatch):
+    monkeypatch.setattr(commits, "MERGED_APPENDS", 2)
+    loader, scan, scanned = LineLoader(outputs, "outcome", Features(("x",), ("x",))), CommittedTable._scan, []
+    monkeypatch.setattr(CommittedTable, "_scan", lambda table, names: scanned.append(len(names)) or scan(table, names))
+    for batch in range(12):
+        # Each file's header comes one batch after its first data line, and one before its second.
+        lines = [(batch, 2, "Yes,1"), (batch - 1, 1, "outcome,x"), (batch - 2, 3, "No,2")][: batch + 1]
+        table = small_table(spark, lines, "file_id bigint, line_no bigint, line_text string")
+        loader.load_batch(table.coalesce(1), batch)
+        assert [row.file_id for row in loader._waiting().collect()] == [batch]
+    assert max(scanned) == 3 and len(loader.forms().inputFiles()) < 20
+    assert sorted(row[:2] for row in loader.forms().collect()) == [(n // 2, 2 + n % 2) for n in range(21)]
+    assert [row.reason for row in loader.quarantine().collect()] == ["no_header"]
+
+
+def test_appends_survive_merging_with_stops_and_new_writers(spark, outputs, monkeypatch):
+    monkeypatch.setattr(commits, "MERGED_APPENDS", 2)
+    for number in range(8):
+        with stopping(after_mark=number % 3 == 0):
+            CommittedTable(outputs, "table", "id bigint").append(spark.range(number, number + 1), number)
+        table = CommittedTable(outputs, "table", "id bigint")
+        table.append(spark.range(number, number + 1), number)
+        assert sorted(row.id for row in table.read().collect()) == list(range(number + 1))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
 def test_upserts_survive_compaction_and_null_keys(spark, outputs, monkeypatch):
     monkeypatch.setattr(commits, "MAX_PENDING_UPSERTS", 2)
     schema, expected = "id int, value int", {}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rarefit.models import linear
 from rarefit.operators import ordering, roc
 from rarefit.operators.joins import SaltedLookup, shuffled
+from rarefit.operators.sampling import sample_exactly
 from rarefit.plans import encoding, evaluation, neighbours, profiling, sampling, training, tuning
 from rarefit.runtime import collect_bounded
 from rarefit.sources import folders
@@ -71,6 +72,24 @@ def test_growing_tables_are_not_broadcast_however_small_they_look(spark, rough_d
     assert "Broadcast" not in plan_of(job(spark, rough_dir))
 
 
+def test_encoding_and_linear_scoring_are_compiled_as_one_stage(spark, rough_dir):
+    steps = [line for line in plan_of(training.predict_linear(spark, rough_dir)).splitlines()[1:] if line]
+    assert all("*(1)" in step or "FileScan" in step for step in steps) and "lambdafunction" not in "".join(steps)
+
+
+def test_a_few_random_rows_take_one_scan_and_are_the_head_of_a_larger_sample(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    few = sample_exactly(spark.range(5000).mapInArrow(counted, "id bigint"), ["id"], 10).toArrow()
+    assert scanned.value == 5000
+    assert_same_rows(few, sample_exactly(spark.range(5000), ["id"], 1000).where("sample_no < 10"))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, rough_dir):
     plan = plan_of(sampling.class_filter(spark, rough_dir))
     assert "EqualTo(heart_disease,Yes)" in plan and "ReadSchema: struct<row_id:bigint,heart_disease:string>" in plan
@@ -105,7 +124,6 @@ def test_a_fit_survives_losing_its_cached_blocks_after_every_pass(spark, rough_d
         spark.catalog.clearCache()
         return totals(self, requests)
 
-    monkeypatch.setattr(linear, "MAX_SAMPLE_ROWS", 0)
     monkeypatch.setattr(linear.PackedRows, "_totals", forgetful)
     assert training.logreg_l2(spark, rough_dir).first().objective == pytest.approx(expected)
 
