@@ -21,7 +21,8 @@ from rarefit.sources.folders import checkpoint
 
 ROLES = ("system", "user", "assistant", "tool")
 ORDER = ("undated", "turn", "step", "call_id", "json")
-CHECKED_ARGUMENTS = pa.struct([("json", pa.string()), ("uses", pa.list_(pa.string())), ("problems", pa.list_(pa.string()))])
+TEXTS = pa.list_(pa.string())
+CHECKED_ARGUMENTS = pa.struct([("json", pa.string()), ("uses", TEXTS), ("problems", TEXTS)])
 
 
 def format_conversations(
@@ -104,7 +105,8 @@ def _call_key(conv_id: Column, call_id: Column, spare: Column) -> Column:
 def _one_per_call(rows: DataFrame, name: str, *fields: Column) -> DataFrame:
     """The least struct of ``fields`` per key. Rows without a call id get keys of their own."""
     spare = F.when(F.col("call_id").isNull(), F.xxhash64(F.lit(name), *fields))
-    keyed = rows.select(_call_key(F.col("conv_id"), _text("call_id"), spare).alias("key"), F.struct(*fields).alias("row"))
+    key = _call_key(F.col("conv_id"), _text("call_id"), spare)
+    keyed = rows.select(key.alias("key"), F.struct(*fields).alias("row"))
     return keyed.groupBy("key").agg(F.min("row").alias(name), (F.min("row") != F.max("row")).alias(f"{name}_conflict"))
 
 
@@ -128,7 +130,8 @@ def _dependencies(linked: DataFrame) -> DataFrame:
     edges, before = checkpoint(references.where("known AND its_turn <=> turn").select("key", "needs")), None
     while count := edges.count():
         stuck = count == before
-        findings.append(edges.selectExpr("key", f"{len(findings)} AS level", "false AS unresolved", f"{stuck} AS circular"))
+        level = len(findings)
+        findings.append(edges.selectExpr("key", f"{level} AS level", "false AS unresolved", f"{stuck} AS circular"))
         if stuck:
             break
         waiting = summarised(edges, "key").withColumnRenamed("key", "needs")

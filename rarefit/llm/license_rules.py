@@ -33,7 +33,7 @@ SENTENCES = {
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MIT_KEEP_NOTICE": "the above copyright notice and this permission notice(?: \\w+){0,5} shall be included in all",
     "MIT_NAME": f"{_UNDER} mit(?= license| or| and|$)|mit licensed?|license identifier mit",
-    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "ISC_NAME": f"{_UNDER} isc(?= license|$)|license identifier isc",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "redistributions of source code must retain the above copyright notice",
@@ -104,7 +104,11 @@ RULES = (
     Rule("ISC", "permissive", f"RIGHTS_RESERVED? ISC_GRANT {_DISCLAIMER}"),
     Rule("ISC", "permissive", "ISC_NAME"),
     Rule("Zlib", "permissive", f"{_DISCLAIMER} ZLIB_GRANT"),
-    Rule("Apache-2.0", "permissive", "RIGHTS_RESERVED? APACHE2_NAME APACHE_COMPLIANCE APACHE_COPY? APACHE_AS_IS? APACHE_SEE?"),
+    Rule(
+        "Apache-2.0",
+        "permissive",
+        "RIGHTS_RESERVED? APACHE2_NAME APACHE_COMPLIANCE APACHE_COPY? APACHE_AS_IS? APACHE_SEE?",
+    ),
     Rule("Apache-2.0", "permissive", "APACHE2_NAME"),
     Rule("MPL-2.0", "copyleft", "MPL2_NAME"),
     *(

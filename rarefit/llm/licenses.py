@@ -54,16 +54,22 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
 
 
+def _place_of(pattern: str, sentence: Column) -> Column:
+    """Where the sentence has the pattern without denying it, or 0. The look ahead spares the costly look behind."""
+    return F.regexp_instr(sentence, F.lit(rf"\b(?={pattern}){NOT_DENIED}(?:{pattern})\b"))
+
+
 def _sentence_ids(text: Column, sentences: Mapping[str, str], cues: Sequence[str]) -> Column:
     def identify(sentence: Column) -> Column:
         """Headings and notices often lack a stop, so one sentence may hold several known ones."""
         places = (
-            F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?={pattern}){NOT_DENIED}(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
+            F.struct(_place_of(pattern, sentence).alias("place"), F.lit(name).alias("name"))
             for name, pattern in sentences.items()
         )
         known = F.sort_array(F.filter(F.array(*places), lambda match: match["place"] > 0))["name"]
         is_legal = sentence.rlike(rf"\b(?:{LEGAL_WORDING})\b")
-        return let(known, lambda names: F.when((F.size(names) == 0) & is_legal, F.array(F.lit(UNKNOWN))).otherwise(names))
+        unknown = F.array(F.lit(UNKNOWN))
+        return let(known, lambda names: F.when((F.size(names) == 0) & is_legal, unknown).otherwise(names))
 
     cued = F.filter(F.split(text, SENTENCE_END), lambda sentence: _has_cue(sentence, cues))
     found = F.flatten(F.transform(cued, lambda sentence: let(_normalised(sentence), identify)))

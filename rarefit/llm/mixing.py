@@ -118,7 +118,8 @@ def _with_finish_times(rows: DataFrame, epochs: int, seed: int) -> DataFrame:
     bits = bucket_bits(rows.sparkSession)
     turns = entries.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     drawn = ticket(seed, "mix", "epoch", "key")
-    bucketed = turns.withColumn(BUCKET, F.shiftleft(F.col("epoch").cast("bigint"), bits) + F.shiftright(drawn, 64 - bits))
+    epoch_start = F.shiftleft(F.col("epoch").cast("bigint"), bits)
+    bucketed = turns.withColumn(BUCKET, epoch_start + F.shiftright(drawn, 64 - bits))
     summed = running_totals(bucketed, ["queue"], [drawn, "doc_id"], ["size"])
     finish = (F.col("size_so_far") / F.col("target")).alias("finish")
     return summed.select("doc_id", "source", "key", "size", "epoch", "queue", finish)

@@ -46,8 +46,11 @@ def _repeated_words(words: Column) -> Column:
         return [words[start + place] for place in range(WINDOW_WORDS)]
 
     hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
-    suspects = F.transform(_tied(hashed, lambda key: F.shiftright(key, 32)), lambda key: key.bitwiseAND(0xFFFFFFFF).cast("int"))
-    spelled = F.transform(suspects, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")))
+    tied = _tied(hashed, lambda key: F.shiftright(key, 32))
+    suspects = F.transform(tied, lambda key: key.bitwiseAND(0xFFFFFFFF).cast("int"))
+    spelled = F.transform(
+        suspects, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+    )
     repeated = F.sort_array(_tied(spelled, lambda item: item["text"])["start"])
 
     def covered(found: Column) -> Column:
@@ -119,7 +122,8 @@ class FrequentLines:
 
         host = F.col("document.host").alias("host")
         sizes = summarised(digested.select(host), "host", F.count("*").alias("host_documents"))
-        counts = digested.select(host, F.inline(F.array_distinct("lines"))).where("letters > 0").groupBy("host", "line").count()
+        once_per_document = digested.select(host, F.inline(F.array_distinct("lines")))
+        counts = once_per_document.where("letters > 0").groupBy("host", "line").count()
         common = counts.where(F.col("count") > self.max_documents).join(sizes, "host")
         frequent = common.where(F.col("count") > F.col("host_documents") * self.max_share).select("line")
 

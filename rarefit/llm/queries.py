@@ -59,7 +59,7 @@ def standard_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> D
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being spam and toxic; ``kept`` is false for the toxic ones."""
     scored = fit_toxicity(spark, data_dir).predict(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return scored.select("doc_id", "spam_probability", "toxic_probability", "is_toxic", (~F.col("is_toxic")).alias("kept"))
+    return scored.selectExpr("doc_id", "spam_probability", "toxic_probability", "is_toxic", "NOT is_toxic AS kept")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's statistics. It is kept unless it is short, repeats itself or is mostly its source's boilerplate."""
+    """Every document's statistics. It is kept unless it is short, repeats itself or is mostly boilerplate."""
     documents = read_table(spark, data_dir, "documents")
     measured = documents.select("doc_id", "source", "text", F.inline(F.array(text_statistics(F.col("text")))))
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")

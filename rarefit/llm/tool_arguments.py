@@ -15,7 +15,15 @@ from typing import Any
 Schema = Mapping[str, Any] | bool
 
 REFERENCE = "$ref"
-TYPE_NAMES = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "array", dict: "object"}
+TYPE_NAMES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "integer",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
 
 # Each keyword with the types that it applies to and the test that a value, or else its length, must pass.
 BOUNDS = {
@@ -51,7 +59,7 @@ def refuse_unknown_keywords(schema: Schema) -> None:
 def check_arguments(text: str | None, schema: Schema | None) -> tuple[str, list[str], list[str]]:
     """The arguments as canonical JSON, the calls that they refer to, and their problems.
 
-    Null is no arguments. Text that is not strict JSON is kept as one JSON string. ``schema`` is None for an unknown tool.
+    Null is no arguments. Text that is not strict JSON is kept as one JSON string. An unknown tool has no ``schema``.
     """
     problems = ["unknown_tool"] if schema is None else []
     try:

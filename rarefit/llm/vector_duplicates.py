@@ -81,7 +81,9 @@ class VectorDuplicates:
         sample = drawn.select("embedding").toArrow()
         lists_per_row = total / max(len(sample), 1) / self.list_size
         return {
-            width: VectorIndex.fit(_matrix(part["embedding"]), len(part) * lists_per_row, self.threshold, self.recall, self.seed)
+            width: VectorIndex.fit(
+                _matrix(part["embedding"]), len(part) * lists_per_row, self.threshold, self.recall, self.seed
+            )
             for width, part in _by_width(sample)
         }
 
@@ -154,7 +156,8 @@ class VectorDuplicates:
             block = visitors[start : start + BLOCK_ROWS]
             near = (index.distances(units[block], list_no, codes) <= reach[:, None]) & (residents[:, None] != block)
             ours, theirs = np.flatnonzero(near.any(axis=1)), block[near.any(axis=0)]
-            linked = np.nonzero((units[residents[ours]] @ units[theirs].T >= self.threshold) & near[ours][:, near.any(axis=0)])
+            cosines = units[residents[ours]] @ units[theirs].T
+            linked = np.nonzero(near[ours][:, near.any(axis=0)] & (cosines >= self.threshold))
             ours, theirs = ours[linked[0]], theirs[linked[1]]
             meets_twice = (probed[ours] == homes[theirs, None]).any(axis=1)
             yield np.array([residents[ours], theirs])[:, ~meets_twice | (nodes[residents[ours]] < nodes[theirs])]

@@ -109,7 +109,8 @@ def _nearest_lists(centres: np.ndarray, units: np.ndarray, count: int) -> np.nda
         for half, half_centres, place in zip(np.hsplit(block, 2), centres, places):
             excess = _excess(half, half_centres)
             numbers = np.argsort(excess, axis=1, kind="stable")[:, place]
-            lists, distances = lists * centres.shape[1] + numbers, distances + np.take_along_axis(excess, numbers, axis=1)
+            lists = lists * centres.shape[1] + numbers
+            distances = distances + np.take_along_axis(excess, numbers, axis=1)
         found.append(np.take_along_axis(lists, np.argsort(distances, axis=1, kind="stable")[:, :count], axis=1))
     return np.concatenate(found)
 

@@ -44,11 +44,13 @@ def using(*call_ids: str) -> str:
         (None, ["required at $.city"]),
         ('{"city": "o", "days": 8}', ["maximum at $.days", "minLength at $.city", "pattern at $.city"]),
         ('{"city": "Oslo", "days": true, "unit": true}', ["enum at $.unit", "type at $.days"]),
-        ('{"city": "Oslo", "hours": [1, 2, "x"], "z": 0}', ["anyOf at $.hours[2]", "maxItems at $.hours", "unexpected at $.z"]),
+        ('{"city": "Oslo", "hours": [1, 2, "x"]}', ["anyOf at $.hours[2]", "maxItems at $.hours"]),
+        ('{"city": "Oslo", "z": 0}', ["unexpected at $.z"]),
         ("[]", ["type at $"]),
-        *((text, ["malformed_arguments"]) for text in ("", "{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 10**5)),
+        *((text, ["malformed_arguments"]) for text in ("", "{", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"')),
+        ("[" * 10**5, ["malformed_arguments"]),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_arguments_are_checked_against_the_schema(text, problems):
     assert check_arguments(text, WEATHER)[2] == problems
@@ -111,7 +113,8 @@ def test_long_conversations_come_in_parts_and_odd_rows_are_kept(spark):
     calls, results = [(None, 5, None, "any", "1"), (None, 5, None, "any", "2")], [(None, None, "lost")]
     rows = format_conversations(*tables(spark, turns[::-1], calls, results), TOOLS, max_messages=100).collect()
     parts = {(row.conv_id, row.part): row for row in rows}
-    assert {key: row.n_messages for key, row in parts.items()} == {(1, 0): 100, (1, 1): 100, (1, 2): 50, (2, 0): 1, (None, 0): 5}
+    sizes = {key: row.n_messages for key, row in parts.items()}
+    assert sizes == {(1, 0): 100, (1, 1): 100, (1, 2): 50, (2, 0): 1, (None, 0): 5}
     written = [message["content"] for part in range(3) for message in json.loads(parts[1, part].json)["messages"]]
     assert written == [f"{turn:04}" for turn in range(250)]
     assert parts[None, 0].problems == ["missing_result", "orphan_result", "unknown_role"]

@@ -35,7 +35,8 @@ def test_signs_beyond_ascii_are_no_letters():
 
 def test_slices_hold_every_text_once_and_a_long_one_alone():
     texts = ["a" * size for size in (3, 4, 50, 0, 10, 1)]
-    assert [part.to_pylist() for part in arrays.slices(pa.array(texts), 10)] == [texts[:2], texts[2:3], texts[3:5], ["a"]]
+    parts = [part.to_pylist() for part in arrays.slices(pa.array(texts), 10)]
+    assert parts == [texts[:2], texts[2:3], texts[3:5], ["a"]]
 
 
 @QUICK

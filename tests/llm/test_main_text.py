@@ -35,7 +35,8 @@ def test_covered_tokens_are_those_in_long_runs_that_enough_pages_have(pages, len
 
     def is_covered(page: str, place: int) -> bool:
         runs = (page[start : start + length] for start in range(max(0, place - length + 1), place + 1))
-        return any(len(run) == length and sum(run in other for other in np.array(pages)[counted]) >= min_pages for run in runs)
+        spreads = (sum(run in other for other in np.array(pages)[counted]) for run in runs if len(run) == length)
+        return any(spread >= min_pages for spread in spreads)
 
     expected = [is_covered(page, place) for page in pages for place in range(len(page))]
     assert repeats.covered(counted, min_pages).tolist() == expected
@@ -73,7 +74,8 @@ def soup(number: int, article: list[str]) -> str:
 
 @pytest.mark.parametrize("shard_pages", [256, 60], ids=["one shard", "three shards"])
 def test_repeats_remove_the_template_but_not_copied_articles_or_quotes(spark, shard_pages):
-    articles = [[prose(f"{n}/{part}", 40) for part in range(2)] + [prose("quote", 20)] * (n % 7 == 0) for n in range(120)]
+    quote = prose("quote", 20)
+    articles = [[prose(f"{n}/{part}", 40) for part in range(2)] + [quote] * (n % 7 == 0) for n in range(120)]
     articles += [articles[1]] * 60
     rows = [(n, f"HTTPS://user@Soup.example:80/{n}", soup(n, article)) for n, article in enumerate(articles)]
     rows.append((-1, "https://other.example/", soup(0, articles[0])))
@@ -84,7 +86,8 @@ def test_repeats_remove_the_template_but_not_copied_articles_or_quotes(spark, sh
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, medium_dir):
-    found, table = by_id(queries.page_texts(spark, medium_dir), "page_id"), pd.read_parquet(f"{medium_dir}/pages.parquet")
+    found = by_id(queries.page_texts(spark, medium_dir), "page_id")
+    table = pd.read_parquet(f"{medium_dir}/pages.parquet")
     assert len(found) == len(table) and sum(row.n_repeated_blocks for row in found.values()) > 0
     for page_id, url, html in table.itertuples(index=False):
         parts = re.split("<p>|<h1>", re.search("(?s)<article>(.*)</article>", html)[1])

@@ -28,7 +28,8 @@ def plain_targets(sizes: dict, weights: dict, budget: float, epochs: int) -> dic
 def test_targets_equal_repeated_resharing(sources, share):
     sizes, weights = (dict(enumerate(column)) for column in zip(*sources))
     budget = share * sum(sizes.values())
-    assert capped_targets(sizes, weights, budget, 2) == pytest.approx(plain_targets(sizes, weights, budget, 2), abs=1e-6)
+    expected = plain_targets(sizes, weights, budget, 2)
+    assert capped_targets(sizes, weights, budget, 2) == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def test_the_schedule_is_a_fair_queue_cut_at_the_budget(corpus):
     assert turns.finish.is_monotonic_increasing and list(turns.start) == list(turns["size"].cumsum() - turns["size"])
     assert list(turns.finish) == list(turns.groupby("source")["size"].cumsum() / targets[turns.source].to_numpy())
     assert 0 <= 1.1 * usage["size"].sum() - turns["size"].sum() < 28
-    assert turns.groupby("source").epoch.is_monotonic_increasing.all() and not turns.duplicated(["doc_id", "epoch"]).any()
+    assert turns.groupby("source").epoch.is_monotonic_increasing.all()
+    assert not turns.duplicated(["doc_id", "epoch"]).any()
     first_tenth = turns[: len(turns) // 10].groupby("source")["size"].sum()
     assert list(first_tenth / first_tenth.sum()) == pytest.approx(list(targets / targets.sum()), abs=0.02)
     assert abs(turns[turns.source == "hot"].doc_id.corr(turns.start)) < 0.15
@@ -75,8 +77,8 @@ def test_the_standard_mix_of_the_sample_tables(spark, medium_dir):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(0, None, "B"), (1, "", "empty"), (2, "a b", "B"), (2, "a b", "B"), (None, "c", None), (3, "d " * 300_000, "a")]
-    table = with_clutter(spark.createDataFrame(rows, "doc_id long, text string, source string"), "size", "key", "copies")
+    rows = [(0, None, "B"), (1, "", "empty"), *[(2, "a b", "B")] * 2, (None, "c", None), (3, "d " * 300_000, "a")]
+    table = with_clutter(spark.createDataFrame(rows, ["doc_id", "text", "source"]), "size", "key", "copies")
     order = []
     mix = mix_sources(table, lambda sources: order.extend(sources) or dict.fromkeys(sources, 1), 5.0, 2)
     assert order == ["B", "a", "empty", None]

@@ -61,13 +61,16 @@ def test_classes_of_the_sample_tables_equal_brute_force(spark, medium_dir):
 
 def test_no_link_is_lost_in_crowded_buckets_that_take_many_tiles(spark):
     chance, original, passage = random.Random(0), prose("original", 200), prose("passage", 120)
-    drifting = list(itertools.accumulate(range(15), lambda text, _: edited(text, 3, chance), initial=prose("drift", 200)))
+    start = prose("drift", 200)
+    drifting = list(itertools.accumulate(range(15), lambda text, _: edited(text, 3, chance), initial=start))
     sharing = [f"{passage} {prose(n // 2, 40)} x{n}" for n in range(60)]
-    texts = [*(edited(original, chance.randint(1, 7), chance) for _ in range(90)), *drifting, *sharing, *[original] * 80]
+    near_copies = [edited(original, chance.randint(1, 7), chance) for _ in range(90)]
+    texts = [*near_copies, *drifting, *sharing, *[original] * 80]
     chance.shuffle(texts)
     found = by_id(NearDuplicates(tile_load=12_000).classes(documents(spark, texts)))
     expected = plain_classes(dict(enumerate(texts)))
-    assert {doc_id: row.class_id for doc_id, row in found.items()} == expected and 40 < len(set(expected.values())) < 100
+    assert {doc_id: row.class_id for doc_id, row in found.items()} == expected
+    assert 40 < len(set(expected.values())) < 100
 
 
 def test_odd_rows_have_defined_results(spark):

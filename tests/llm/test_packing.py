@@ -40,7 +40,8 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for chosen in range(1, 1 << len(sizes)):
         before = [(*best[chosen ^ 1 << item], size) for item, size in enumerate(sizes) if chosen >> item & 1]
-        best.append(min((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before))
+        after = ((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before)
+        best.append(min(after))
     return best[-1][0]
 
 
@@ -97,13 +98,15 @@ def test_pieces_of_the_sample_tables_match_the_tokenizer_and_fill_their_sequence
         ids = np.array(plain_ids(texts[doc_id]), "<u4")
         assert list(pieces.piece) == list(range(len(pieces))) and (pieces.length[1:] == 1024).all()
         assert list(pieces.start) == list(pieces.length.cumsum() - pieces.length) and pieces.length.sum() == len(ids)
-        assert list(pieces.ids_crc32) == [zlib.crc32(ids[at : at + size]) for at, size in zip(pieces.start, pieces.length)]
+        checksums = [zlib.crc32(ids[at : at + size]) for at, size in zip(pieces.start, pieces.length)]
+        assert list(pieces.ids_crc32) == checksums
 
 
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
     rows = [(0, None), (1, ""), (2, "a" + " a" * 62), (3, "a" + " a" * 63), (4, prose(4, 30_000)), (None, "no id")]
     rows += [(5, "five equal rows")] * 5 + [(n, prose(n, n % 19)) for n in range(6, 120)]
-    table = with_clutter(spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS), "length", "ids", "piece")
+    table = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)
+    table = with_clutter(table, "length", "ids", "piece")
     pieces = token_pieces(table, tokenizer_path(), 64, 2)
     layout = pack_pieces(without_ids(pieces), 64, batch_size=300)
     assert_gapless(layout.toPandas(), 64)

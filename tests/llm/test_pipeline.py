@@ -14,7 +14,8 @@ SCHEMA = f"{DOCUMENTS}, n_chars bigint"
 def write_tables(spark, folder: Path, rows: list, labels: list) -> str:
     table = with_clutter(spark.createDataFrame(rows, SCHEMA), "score", "is_toxic", "kept", "copies", "length")
     pq.write_table(table.toArrow(), folder / "documents.parquet")
-    pq.write_table(spark.createDataFrame(labels, "doc_id long, quality int, toxic int").toArrow(), folder / "labels.parquet")
+    answers = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    pq.write_table(answers.toArrow(), folder / "labels.parquet")
     return str(folder)
 
 

@@ -25,7 +25,7 @@ def plain_statistics(text: str | None) -> tuple:
 @pytest.fixture(scope="module")
 def odd_texts():
     """Made-up scraps of words, signs and white space, and two very long texts."""
-    chance, scraps = random.Random(0), ["a", "b", "ab", " ", " ", " ", "\n", "\r", "\x0b", "\xa0", "#", "\N{GRINNING FACE}"]
+    chance, scraps = random.Random(0), ["a", "b", "ab", *"   \n\r\x0b\xa0#\N{GRINNING FACE}"]
     short = ["".join(chance.choices(scraps, k=chance.randint(0, 60))) for _ in range(600)]
     return [None, "", "a a a", "a a a a", "a b c a b c", *short, "spam " * 200_000, prose(0, 200_000)]
 
@@ -59,7 +59,8 @@ def test_frequent_lines_go_within_their_host_and_depleted_documents_are_marked(s
     assert found[4] == (None, 0, False) and found[5] == ("", 0, False)
     assert found[6][1] == found[7][1] == 0
     assert {row.clean_text for row in result if row.doc_id is None} == set(bodies[8:11])
-    assert FrequentLines(max_documents=2, max_share=0.5).remove(table, "source").where("doc_id = 1").first().n_removed_lines == 1
+    lenient = FrequentLines(max_documents=2, max_share=0.5).remove(table, "source")
+    assert lenient.where("doc_id = 1").first().n_removed_lines == 1
 
 
 def test_an_empty_table(spark):

@@ -45,7 +45,8 @@ def test_a_dense_group_in_many_tiles_has_exact_counts_and_components(spark):
     found, linked = search(spark, vectors, recall=1.0, list_size=60, tile_residents=40, tile_visitors=150)
     assert [found[n].n_links for n in range(len(vectors))] == linked.sum(axis=1).tolist()
     expected = least_relatives(range(len(vectors)), np.argwhere(linked).tolist())
-    assert {n: (row.component_id, row.kept) for n, row in found.items()} == {n: (c, n == c) for n, c in expected.items()}
+    assert {n: row.component_id for n, row in found.items()} == expected
+    assert all(row.kept == (n == row.component_id) for n, row in found.items())
 
 
 def test_table_lookups_bound_the_true_distance_and_rule_out_nearly_all_pairs():
@@ -66,7 +67,8 @@ def test_odd_rows_have_defined_results(spark):
     rows = [*enumerate(unusable), *enumerate(usable, 20), (22, [1.0, 2.0]), (None, [1.0, 2.0])]
     table = with_clutter(spark.createDataFrame(rows, EMBEDDINGS), "node", "copies", "n_links")
     for settings in ({}, {"sample_size": 1}):
-        found = {n: tuple(row[1:3]) for n, row in by_id(VectorDuplicates(**settings).components(table), "vec_id").items()}
+        result = by_id(VectorDuplicates(**settings).components(table), "vec_id")
+        found = {n: (row.n_links, row.component_id) for n, row in result.items()}
         links = {20: (2, 20), 21: (2, 20), 22: (2, 20), 25: (1, 25), 26: (1, 25)}
         assert found == {n: (0, n) for n in [*range(12), 23, 24, 27]} | links
     assert VectorDuplicates().components(spark.createDataFrame([], EMBEDDINGS)).count() == 0
@@ -74,5 +76,6 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_the_sample_tables_agree_with_brute_force(spark, medium_dir):
     table = queries.read_table(spark, medium_dir, "embeddings").toPandas()
-    units, found = unit_rows(np.stack(table.embedding)), by_id(queries.embedding_components(spark, medium_dir), "vec_id")
+    units = unit_rows(np.stack(table.embedding))
+    found = by_id(queries.embedding_components(spark, medium_dir), "vec_id")
     assert [found[n].n_links for n in table.vec_id] == pytest.approx((units @ units.T >= 0.95).sum(axis=1) - 1)
