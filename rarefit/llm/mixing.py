@@ -22,6 +22,7 @@ from rarefit.runtime import collect_bounded, small_table
 from rarefit.sources.folders import checkpoint
 
 MAX_SOURCES = 200_000
+MAX_BROADCAST_ENTRIES = 100_000
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -62,11 +63,11 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows with all their columns, each as often as the mix takes it."""
         rows = self.corpus.select(F.struct("*").alias("row"), *_identity())
-        counted = _with_copies(rows, broadcast_if_few(checkpoint(self._copies())))
+        counted = _with_copies(rows, broadcast_if_few(checkpoint(self._copies()), MAX_BROADCAST_ENTRIES))
         return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
     def _copies(self) -> DataFrame:
-        return self.schedule.groupBy(F.xxhash64("source", "key").alias("entry")).agg(F.count("*").alias("copies"))
+        return self.schedule.groupBy(_entry()).agg(F.count("*").alias("copies"))
 
 
 def mix_sources(
@@ -88,7 +89,7 @@ def mix_sources(
     An empty table gives an empty mix. Weights are held in memory, so more than 200,000 sources are an error.
     """
     size = F.size(words_of(text_or_empty())) if size is None else F.greatest(size, F.lit(0))
-    rows = checkpoint(documents.select("doc_id", *_identity(), size.cast("bigint").alias("size")))
+    rows = checkpoint(documents.select(*_identity(), size.cast("bigint").alias("size")))
     totals = collect_bounded(rows.groupBy("source").agg(F.sum("size").alias("size")), MAX_SOURCES, "sources")
     totals.sort(key=lambda row: (row["source"] is None, row["source"]))
     sizes = {row["source"]: row["size"] for row in totals}
@@ -109,7 +110,12 @@ def mix_sources(
 
 
 def _identity() -> list[Column]:
-    return [F.col("source").cast("string").alias("source"), F.xxhash64("doc_id", "text").alias("key")]
+    return [F.col("doc_id"), F.col("source").cast("string").alias("source"), F.xxhash64("doc_id", "text").alias("key")]
+
+
+def _entry() -> Column:
+    """The identity as one join key, in which nulls are equal."""
+    return F.struct("doc_id", "source", "key").alias("entry")
 
 
 def _with_finish_times(rows: DataFrame, epochs: int, seed: int) -> DataFrame:
@@ -126,5 +132,5 @@ def _with_finish_times(rows: DataFrame, epochs: int, seed: int) -> DataFrame:
 
 
 def _with_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    joined = rows.withColumn("entry", F.xxhash64("source", "key")).join(copies, "entry", "left")
+    joined = rows.select("*", _entry()).join(copies, "entry", "left")
     return joined.withColumn("copies", F.coalesce("copies", F.lit(0)).cast("int"))
