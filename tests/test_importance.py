@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from rarefit.models.forest import Forest, ForestParams
+from rarefit.models.points import Points
 from rarefit.operators.encoding import Encoder
 from rarefit.operators.importance import permutation_importance
 from rarefit.operators.sampling import with_donors
@@ -97,7 +98,11 @@ def test_forest_importances_by_indicator_and_plain_accuracy(spark, rough_dir):
     model = Forest.fit(rows, ["row_id"], encoder, params)
     table = design(forms).assign(**forms[list(FEATURES.numeric)])
     orders = permutations(spark, forms.row_id)
-    expected = plain_importances(table, forms.label, lambda x: model.trees.vote(x.to_numpy(), 9) > 0.5, orders, None)
+
+    def predict(rows):
+        return model.trees.vote(Points(rows.to_numpy(), np.zeros((len(rows), 0), int)), rows.shape[1], 9) > 0.5
+
+    expected = plain_importances(table, forms.label, predict, orders, None)
     found = permutation_importance(rows, ["row_id"], model, per_indicator=True, balanced=False)
     assert_importances(found.toPandas(), expected)
     with pytest.raises(ValueError, match="both classes"):
