@@ -14,6 +14,19 @@ from rarefit.sources.folders import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, in a session that hands Python a few megabytes at a time, unless it has chosen a size of its own.
+
+    Spark's default is 64 MB, which each task holds several times over outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null as empty text and with invalid bytes replaced, which Arrow would refuse."""

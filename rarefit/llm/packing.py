@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from rarefit.llm import bin_completion
 from rarefit.llm.arrays import offsets_of, ranges, slices
-from rarefit.llm.frames import text_or_empty, with_offsets
+from rarefit.llm.frames import in_small_batches, text_or_empty, with_offsets
 from rarefit.llm.tokens import Encoder, Vocabulary
 from rarefit.operators.joins import shuffled
 from rarefit.sources.folders import checkpoint
 
-# The more text is encoded at once, the fewer of its words are distinct.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 5 << 19
 PIECE_KEY = ("doc_id", "piece", "length", "ids_crc32")
 
 
@@ -46,7 +45,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
                 done += len(texts)
 
     rows = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return rows.mapInArrow(encode, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return in_small_batches(rows).mapInArrow(encode, schema)
 
 
 def without_ids(pieces: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, batch_size: int = 8192, steps_
         batch = batch.sort_by("rank")
         sequences, offsets = _places(batch["length"].to_pylist(), capacity, steps_per_piece * batch_size)
         sequence_ids = sequences * batches + batch["batch"].to_numpy()
-        return batch.drop_columns(["rank", "batch"]).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = batch.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return placed.drop_columns(["rank", "batch"])
 
     schema = f"{narrow.schema.toNullable().toDDL()}, sequence_id bigint, offset bigint"
     return ranked.withColumn("batch", F.col("rank") % batches).groupBy("batch").applyInArrow(place, schema)

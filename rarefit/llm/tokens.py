@@ -1,8 +1,9 @@
-"""Token ids of whole texts from a ``tokenizers`` file, with each distinct word of a batch encoded once."""
+"""Token ids of whole texts from a ``tokenizers`` file, with each distinct word encoded once per task."""
 
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from rarefit.llm.arrays import list_array, offsets_of, ranges, slices, utf8
 
 WORDS_PER_CALL = 256
+MAX_KNOWN_BYTES = 8 << 20
 # The first bytes of all white space beyond ASCII.
 SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -47,40 +49,55 @@ class Vocabulary:
 
 
 class Encoder:
-    """A task's own tokenizer."""
+    """A task's own tokenizer. It remembers the ids of the words that it has met, and starts afresh when full."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core, and the library's own threads would keep their caches after it has ended.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the tokenizer gives the texts, without special tokens added, and their offsets."""
         if self._vocabulary.token_bytes is None:
             return self._encode_each(texts)
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._vocabulary.starts_word[data[1:]]
+        spaces, is_cut = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = self._vocabulary.starts_word[data[spaces + 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        ids, starts, lengths = self._encode_words(words.dictionary)
-        numbers = words.indices.to_numpy()
-        return ids[ranges(starts[numbers], lengths[numbers])], offsets_of(lengths[numbers])[np.searchsorted(cuts, offsets)]
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids, and each word's start and length among them. Words that begin with a cut are encoded jointly."""
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+        distinct = words.dictionary_encode()
+        numbers = self._numbers_of(distinct.dictionary)[distinct.indices.to_numpy()]
+        starts = self._offsets[numbers]
+        lengths = self._offsets[numbers + 1] - starts
+        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the known ones, to which the new ones are added."""
+        if self._words.nbytes > MAX_KNOWN_BYTES:
+            self._forget()
+        numbers = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
         data, offsets = utf8(words)
         sizes = np.diff(offsets)
-        joinable = (sizes > 1) & (data[offsets[:-1]] == ord(" "))
-        joinable[joinable] = self._vocabulary.starts_word[data[offsets[:-1][joinable] + 1]]
-        calls = np.append(np.arange(0, joinable.sum(), WORDS_PER_CALL), joinable.sum())
-        joint_ids, _ = self._encode_each(pc.binary_join(list_array(words.filter(joinable).cast(pa.string()), calls), ""))
-        joint_offsets = np.searchsorted(offsets_of(self._vocabulary.token_bytes[joint_ids]), offsets_of(sizes[joinable]))
-        lone_ids, lone_offsets = self._encode_each(words.filter(~joinable))
-        starts, lengths = np.zeros((2, len(words)), np.int64)
-        starts[joinable], lengths[joinable] = joint_offsets[:-1], np.diff(joint_offsets)
-        starts[~joinable], lengths[~joinable] = lone_offsets[:-1] + len(joint_ids), np.diff(lone_offsets)
-        return np.concatenate([joint_ids, lone_ids]), starts, lengths
+        joint = (numbers < 0) & (sizes > 1) & (data[offsets[:-1]] == ord(" "))
+        joint[joint] = self._vocabulary.starts_word[data[offsets[:-1][joint] + 1]]
+        lone = (numbers < 0) & ~joint
+
+        # Words that begin with a cut keep their ids when they are joined, which saves most calls.
+        calls = np.append(np.arange(0, joint.sum(), WORDS_PER_CALL), joint.sum())
+        joint_ids, _ = self._encode_each(pc.binary_join(list_array(words.filter(joint), calls), ""))
+        joint_offsets = np.searchsorted(offsets_of(self._vocabulary.token_bytes[joint_ids]), offsets_of(sizes[joint]))
+        for new, ids, id_offsets in ((joint, joint_ids, joint_offsets), (lone, *self._encode_each(words.filter(lone)))):
+            numbers[new] = len(self._words) + np.arange(new.sum())
+            self._words = pa.concat_arrays([self._words, words.filter(new)])
+            self._offsets = np.append(self._offsets, len(self._ids) + id_offsets[1:])
+            self._ids = np.append(self._ids, ids)
+        return numbers
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.zeros(0, np.uint32)], []
@@ -95,9 +112,10 @@ def _is_plain_byte_level(parts: dict) -> bool:
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     return (
         parts["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in parts["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"])
+        and not any(" " in token["content"] for token in parts["added_tokens"])
     )
