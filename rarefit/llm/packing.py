@@ -54,7 +54,7 @@ def without_ids(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, batch_size: int = 8192, steps_per_piece: int = 60) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, batch_size: int = 8192, steps_per_piece: int = 100) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces that ``without_ids`` gave, using as few sequences as it can.
 
     Pieces are sorted by length and dealt like cards to batches of at most ``batch_size``, so every batch has the
