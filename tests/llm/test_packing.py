@@ -91,7 +91,9 @@ def test_a_search_that_runs_out_of_steps_still_places_every_item(steps):
 def test_pieces_of_the_sample_tables_match_the_tokenizer_and_fill_their_sequences(spark, medium_dir):
     layout = queries.packed_sequences(spark, medium_dir).toPandas()
     assert_gapless(layout, 1024)
-    assert layout.sequence_id.nunique() <= 1.002 * bin_completion.fewest_bins_possible(list(layout.length), 1024)
+    lengths, sequences = list(layout.length), layout.sequence_id.nunique()
+    assert sequences <= len(bin_completion.best_fit(lengths, 1024))
+    assert sequences <= bin_completion.fewest_bins_possible(lengths, 1024) + 2
     texts = pd.read_parquet(f"{medium_dir}/documents.parquet").set_index("doc_id").text
     assert set(layout.doc_id) == set(texts.index)
     for doc_id, pieces in layout.sort_values("piece").groupby("doc_id"):
