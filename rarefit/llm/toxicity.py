@@ -7,23 +7,33 @@ model learns to trust them only as far as they hold on new documents.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefit.functions.chance import DEFAULT_SEED, ticket, uniform
 from rarefit.functions.values import column
 from rarefit.llm.arrays import list_array, rows_array, slices
-from rarefit.llm.frames import text_or_empty
+from rarefit.llm.frames import in_small_batches, text_or_empty
 from rarefit.llm.word_models import STYLE_FEATURES, Bags, WordModel, describe, sigmoid
 from rarefit.sources.folders import checkpoint
 
 UNLABELLED = -1
+NO_FOLD = -1
+
+MAX_WORDS = 4096
+# The G statistic that a word must reach to enter a model; chance alone gives it to one word in a thousand.
+MIN_EVIDENCE = 10.8
+PRIOR_DOCUMENTS = 4.0
+
+_LISTS = ("words", "values", "style", "answers")
 
 
 @dataclass(frozen=True)
@@ -58,22 +68,22 @@ class ClassifierChain:
         A null label leaves the text out of that category only; labels without a document are ignored.
         A category without positive texts flags nothing.
         """
-        sample = _labelled_sample(documents, labels, categories, max_documents, max_entries, seed)
-        vocabulary = pc.list_flatten(sample["words"]).combine_chunks().dictionary_encode()
-        owners = pc.list_parent_indices(sample["words"].combine_chunks()).to_numpy()
-        bags = Bags(owners, vocabulary.indices.to_numpy(), pc.list_flatten(sample["values"]).to_numpy())
-        inputs = pc.list_flatten(sample["style"]).to_numpy().reshape(len(sample), STYLE_FEATURES)
-        answers = pc.list_flatten(sample["answers"]).to_numpy().reshape(len(sample), len(categories))
-        fold_of = sample["ticket"].to_numpy() % folds
+        drawn = _labelled_sample(documents, labels, categories, max_documents, max_entries, seed)
+        drawn = drawn.withColumn("fold", F.pmod("ticket", F.lit(folds)))
+        telling = _telling_words(drawn, len(categories), folds)
+        sample = _with_only(drawn, set().union(*telling.values())).toArrow().sort_by("ticket").combine_chunks()
+        words, values, inputs, answers = (pc.list_flatten(sample[name]).to_numpy() for name in _LISTS)
+        bags = Bags(pc.list_parent_indices(sample["words"]).to_numpy(), words, values)
+        inputs, answers = inputs.reshape(-1, STYLE_FEATURES), answers.reshape(-1, len(categories))
 
         links = []
-        for category, answer in zip(categories, answers.T):
+        for place, (category, answer) in enumerate(zip(categories, answers.T)):
             positive, known, margins = answer == 1, answer != UNLABELLED, np.zeros(len(sample))
             for fold in range(folds):
-                held_out = fold_of == fold
-                model = WordModel.fit(bags, inputs, positive, known & ~held_out)
+                held_out = sample["fold"].to_numpy() == fold
+                model = WordModel.fit(bags, inputs, positive, known & ~held_out, telling[place, fold])
                 margins[held_out] = model.margins(bags, inputs)[held_out]
-            model = _renumbered(WordModel.fit(bags, inputs, positive, known), vocabulary.dictionary.to_numpy())
+            model = WordModel.fit(bags, inputs, positive, known, telling[place, NO_FOLD])
             links.append(Link(category, model, *_best_threshold(margins[known], positive[known])))
             inputs = np.c_[inputs, sigmoid(margins)]
         return cls(tuple(links))
@@ -93,7 +103,7 @@ class ClassifierChain:
         for place, link in enumerate(self.links):
             added[f"{link.category}_probability"] = probabilities[place]
             added[f"is_{link.category}"] = probabilities[place] > link.threshold
-        return documents.withColumns(added)
+        return in_small_batches(documents).withColumns(added)
 
     def drop_flagged(self, documents: DataFrame, category: str) -> DataFrame:
         """The rows, unchanged, that are not flagged with ``category``."""
@@ -120,30 +130,71 @@ def _features(texts: pa.Array) -> pa.Array:
 
 def _labelled_sample(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_documents: int, max_entries: int, seed: int
-) -> pa.Table:
-    """The features and answers of a bounded random sample of distinct labelled texts, in the order of their tickets."""
+) -> DataFrame:
+    """A bounded random sample of distinct labelled texts: each one's ``ticket``, features and ``answers``."""
     answers = [F.coalesce((column(name).cast("double") > 0).cast("int"), F.lit(UNLABELLED)) for name in categories]
     usable = labels.select("doc_id", F.array(*answers).alias("answers"))
     usable = usable.where(F.col("doc_id").isNotNull() & (F.array_max("answers") != UNLABELLED)).distinct()
     draw = uniform(seed, "labelled", "doc_id")
-    drawn = usable.where(draw < 2 * max_documents / max(usable.count(), 1)).orderBy(draw, "answers").limit(max_documents)
+    likely = usable.where(draw < 2 * max_documents / max(usable.count(), 1))
+    drawn = likely.orderBy(draw, "answers").limit(max_documents)
 
     merged = F.array(*(F.max(F.col("answers")[place]) for place in range(len(categories))))
     matched = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = matched.groupBy("text").agg(merged.alias("answers"))
     features = F.arrow_udf(_features, "words array<int>, values array<float>, style array<double>")("text")
-    described = texts.select(ticket(seed, "text", "text").alias("ticket"), "answers", features.alias("features"))
+    own_ticket = ticket(seed, "text", "text").alias("ticket")
+    described = in_small_batches(texts).select(own_ticket, "answers", features.alias("features"))
     sample = checkpoint(described.select("ticket", "answers", "features.*"))
 
     sizes = sample.select("ticket", F.size("words").alias("entries")).toArrow().sort_by("ticket")
     beyond = sizes["ticket"].to_numpy()[np.cumsum(sizes["entries"].to_numpy()) > max_entries]
-    return (sample.where(F.col("ticket") < int(beyond[0])) if len(beyond) else sample).toArrow().sort_by("ticket")
-
-
-def _renumbered(model: WordModel, hashes: np.ndarray) -> WordModel:
-    """A model of the sample's word numbers as a model of the words' hashes."""
-    order = np.argsort(hashes[model.words])
-    return replace(model, words=hashes[model.words][order], word_weights=model.word_weights[order])
+    return sample.where(F.col("ticket") < int(beyond[0])) if len(beyond) else sample
+
+
+def _telling_words(sample: DataFrame, categories: int, folds: int) -> dict[tuple[int, int], dict[int, float]]:
+    """Per category and left-out fold: the words that positive texts have significantly more often, with log ratios.
+
+    Words that speak against a category are not used, so that padding a text with them cannot hide it.
+    """
+    fits = list(product(range(categories), [*range(folds), NO_FOLD]))
+    tallies = [
+        F.count_if(F.expr(f"answers[{place}] = {answer} AND fold != {fold}")).alias(f"texts_{number}_{answer}")
+        for (number, (place, fold)), answer in product(enumerate(fits), (0, 1))
+    ]
+    totals = sample.agg(*tallies).first()
+    sizes = zip(totals[::2], totals[1::2])
+    stacked = ", ".join(f"{n}, texts_{n}_0, texts_{n}_1, {no}D, {yes}D" for n, (no, yes) in enumerate(sizes))
+    counts = sample.select("answers", "fold", F.explode("words").alias("word")).groupBy("word").agg(*tallies)
+    by_fit = counts.selectExpr("word", f"stack({len(fits)}, {stacked}) AS (fit, misses, hits, negatives, positives)")
+
+    hits, misses, positives, negatives = map(F.col, ("hits", "misses", "positives", "negatives"))
+    texts = positives + negatives
+    cells = (hits, misses, positives - hits, negatives - misses, texts)
+    margins = (hits + misses, texts - hits - misses, positives, negatives)
+    inner, outer = (sum(count * F.log(F.greatest(count, F.lit(1))) for count in part) for part in (cells, margins))
+    ratio = F.log((hits * texts / positives + PRIOR_DOCUMENTS) / (misses * texts / negatives + PRIOR_DOCUMENTS))
+    found = by_fit.where(hits * negatives > misses * positives).withColumn("evidence", 2 * (inner - outer))
+    rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("evidence"), "word"))
+    best = found.where(F.col("evidence") >= MIN_EVIDENCE).withColumn("rank", rank).where(F.col("rank") <= MAX_WORDS)
+    telling = defaultdict(dict)
+    for fit, word, log_ratio in best.select("fit", "word", ratio).collect():
+        telling[fits[fit]][word] = log_ratio
+    return telling
+
+
+def _with_only(sample: DataFrame, wanted: Collection[int]) -> DataFrame:
+    """The sample without the words that no model uses."""
+    vocabulary = np.array(list(wanted), np.int32)
+
+    @F.arrow_udf("words array<int>, values array<float>")
+    def thinned(words: pa.Array, values: pa.Array) -> pa.Array:
+        kept = np.isin(words.flatten().to_numpy(), vocabulary)
+        offsets = np.searchsorted(pc.list_parent_indices(words).to_numpy()[kept], np.arange(len(words) + 1))
+        fields = [list_array(own.flatten().filter(kept), offsets) for own in (words, values)]
+        return pa.StructArray.from_arrays(fields, ["words", "values"])
+
+    return sample.withColumn("kept", thinned("words", "values")).select("ticket", "fold", "style", "answers", "kept.*")
 
 
 def _best_threshold(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float | None]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,6 @@ from rarefit.llm.arrays import count_hashes, inside_letters, lower_bytes, outsid
 
 HASH_BITS = 24
 STYLE_FEATURES = 2
-MAX_WORDS = 4096
-# The G statistic that a word must reach to enter a model; chance alone gives it to one word in a thousand.
-MIN_EVIDENCE = 10.8
-PRIOR_DOCUMENTS = 4.0
 PENALTY = 0.1
 MAX_NEWTON_STEPS = 100
 
@@ -55,12 +52,15 @@ class WordModel:
     intercept: float
 
     @classmethod
-    def fit(cls, bags: Bags, inputs: np.ndarray, positive: np.ndarray, used: np.ndarray) -> WordModel:
-        """Fit on the texts marked ``used``, which alone choose the words.
+    def fit(
+        cls, bags: Bags, inputs: np.ndarray, positive: np.ndarray, used: np.ndarray, telling: Mapping[int, float]
+    ) -> WordModel:
+        """Fit on the texts marked ``used``. ``telling`` gives the model's words, each with its log-count ratio.
 
-        Words are scaled by their log-count ratio (Wang and Manning, 2012), so the penalty spares the telling ones.
+        Words are scaled by that ratio (Wang and Manning, 2012), so the penalty spares the most telling ones.
         """
-        words, ratios = _telling_words(bags, positive & used, ~positive & used)
+        words = np.array(sorted(telling), np.int32)
+        ratios = np.array([telling[word] for word in sorted(telling)])
         entries = np.flatnonzero(np.isin(bags.words, words, kind="table"))
         entries = entries[used[bags.owners[entries]]]
         columns = np.searchsorted(words, bags.words[entries])
@@ -74,26 +74,6 @@ class WordModel:
         return np.bincount(bags.owners[entries], terms, len(inputs)) + inputs @ self.input_weights + self.intercept
 
 
-def _telling_words(bags: Bags, positive: np.ndarray, negative: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that positive texts have significantly more often, and the logarithm of how much more.
-
-    Words that speak against a category are left out, so that padding a text with them cannot hide it.
-    """
-    if not positive.any() or not negative.any():
-        return np.zeros(0, np.int32), np.zeros(0)
-    with_word = np.bincount(bags.words[positive[bags.owners]])
-    words = np.flatnonzero(with_word)
-    hits, misses = with_word[words], np.bincount(bags.words[negative[bags.owners]], minlength=len(with_word))[words]
-    observed = np.array([[hits, misses], [positive.sum() - hits, negative.sum() - misses]], float)
-    shares = np.array([[positive.sum()], [negative.sum()]]) / (positive.sum() + negative.sum())
-    expected = observed.sum(axis=1, keepdims=True) * shares
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    ratios = np.log((hits / shares[0] + PRIOR_DOCUMENTS) / (misses / shares[1] + PRIOR_DOCUMENTS))
-    telling = np.flatnonzero((ratios > 0) & (evidence >= MIN_EVIDENCE))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_WORDS]])
-    return words[best].astype(np.int32), ratios[best]
-
-
 def _minimise_log_loss(sparse: Bags, width: int, dense: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """Penalised logistic regression by Newton steps, each solved by preconditioned conjugate gradients."""
 

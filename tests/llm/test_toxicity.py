@@ -27,10 +27,13 @@ def comment(seed) -> tuple[str, int, int, int]:
 @pytest.fixture(scope="module")
 def training(spark):
     comments = [comment(n) for n in range(400)]
-    labels = [(n, *(None if (n + place) % 9 == 0 else own[place] for place in (1, 2, 3))) for n, own in enumerate(comments)]
+    labels = [
+        (n, *(None if (n + place) % 9 == 0 else own[place] for place in (1, 2, 3))) for n, own in enumerate(comments)
+    ]
     odd_labels = [(None, 1, 1, 1), (9999, 1, 1, 1), (400, 0, 0, 0), (401, None, None, None), *labels[:20]]
     texts = documents(spark, [*(own[0] for own in comments), None, ""])
-    return with_clutter(texts.union(texts.limit(30)), "answers", "insult"), spark.createDataFrame(labels + odd_labels, LABELS)
+    cluttered = with_clutter(texts.union(texts.limit(30)), "answers", "insult")
+    return cluttered, spark.createDataFrame(labels + odd_labels, LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -49,14 +52,17 @@ def test_every_category_is_right_on_new_texts_and_the_last_relies_on_the_others(
 def test_later_models_learn_from_probabilities_of_models_that_never_saw_the_text(training, monkeypatch):
     calls, fit = [], WordModel.fit
 
-    def watched(bags, inputs, positive, used):
-        calls.append((fit(bags, inputs, positive, used), bags, inputs, used))
+    def watched(bags, inputs, positive, used, telling):
+        calls.append((fit(bags, inputs, positive, used, telling), bags, inputs, used))
         return calls[-1][0]
 
     monkeypatch.setattr(toxicity.WordModel, "fit", watched)
     ClassifierChain.fit(*training, CATEGORIES[:2], folds=2)
     fed = calls[3][2][:, -1]
-    unseen = [np.where(used, np.nan, word_models.sigmoid(model.margins(bags, inputs))) for model, bags, inputs, used in calls[:2]]
+    unseen = [
+        np.where(used, np.nan, word_models.sigmoid(model.margins(bags, inputs)))
+        for model, bags, inputs, used in calls[:2]
+    ]
     assert len(calls) == 6 and ((unseen[0] == fed) | (unseen[1] == fed)).all()
 
 
@@ -90,9 +96,9 @@ def test_without_positive_examples_nothing_is_flagged(spark, labels):
 
 
 def test_the_sample_keeps_both_of_its_bounds(training):
-    assert 40 < len(toxicity._labelled_sample(*training, CATEGORIES, 50, 10**6, 0)) <= 50
+    assert 40 < toxicity._labelled_sample(*training, CATEGORIES, 50, 10**6, 0).count() <= 50
     thinned = toxicity._labelled_sample(*training, CATEGORIES, 500, 1000, 0)
-    assert 900 < sum(map(len, thinned["words"].to_pylist())) <= 1000
+    assert 900 < sum(len(row.words) for row in thinned.collect()) <= 1000
 
 
 def test_held_out_accuracy_on_the_sample_tables(spark, medium_dir):
