@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -67,15 +68,16 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class PhraseCounter:
-    """A suffix automaton as one table that also restarts itself where the longest match ends.
+    """A suffix automaton whose transitions are listed as (row, column, target) in ``edges``.
 
-    A byte that cannot extend the match leads to one of the last rows, which stand for a phrase that has just begun.
-    Entries are positions of rows in the flat table, so a step is one addition and one lookup.
+    ``columns`` maps bytes to columns. Behind the automaton's ``states`` comes one more row per column, which stands
+    for a phrase that has just begun with that byte.
     """
 
     columns: bytes
-    table: np.ndarray
-    first_restart: int
+    edges: np.ndarray
+    states: int
+    width: int
     bits_per_phrase: float
 
     @classmethod
@@ -84,13 +86,22 @@ class PhraseCounter:
         columns = bytes([PADDING, *(alphabet.get(symbol, UNSEEN) for symbol in range(1, 256))])
         moves, width = suffix_automaton(sample.translate(columns)), len(alphabet) + 2
         restarts = [moves[moves[0][column]] if column in moves[0] else {} for column in range(width)]
-        table = np.tile(np.arange(len(moves), len(moves) + width, dtype=np.int32), (len(moves) + width, 1))
-        table[:, PADDING] = 0
-        for row, targets in enumerate([*moves[1:], *restarts], start=1):
-            for column, target in targets.items():
-                table[row, column] = target
+        edges = [(row, *edge) for row, own in enumerate([*moves[1:], *restarts], start=1) for edge in own.items()]
         # A phrase is named by its place in the sample, or is one of 256 literal bytes.
-        return cls(columns, table.ravel() * width, len(moves) * width, float(np.log2(len(sample) + 256)))
+        bits = float(np.log2(len(sample) + 256))
+        return cls(columns, np.array(edges, np.int32).reshape(-1, 3), len(moves), width, bits)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """All transitions as one flat table, built by the task that needs it. Where a match ends, a phrase begins.
+
+        Entries are the positions of rows, so a step is one addition and one lookup.
+        """
+        restarts = np.arange(self.states, self.states + self.width, dtype=np.int32) * self.width
+        restarts[PADDING] = 0
+        table, (rows, columns, targets) = np.tile(restarts, (self.states + self.width, 1)), self.edges.T
+        table[rows, columns] = targets * self.width
+        return table.ravel()
 
     def phrases(self, blocks: bytes) -> np.ndarray:
         """For each of the blocks that ``side_by_side`` gave, the number of longest matches that spell it."""
@@ -98,5 +109,5 @@ class PhraseCounter:
         states, counts = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int16)
         for columns in steps:
             states = self.table.take(states + columns)
-            counts += states >= self.first_restart
+            counts += states >= self.states * self.width
         return counts

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rarefit.functions.chance import DEFAULT_SEED, ticket, uniform
 from rarefit.llm.arrays import slices
 from rarefit.llm.cross_parsing import PhraseCounter, letter_stream, side_by_side
-from rarefit.llm.frames import let, text_or_empty
+from rarefit.llm.frames import in_small_batches, let, text_or_empty
 from rarefit.runtime import collect_bounded, small_table
 
 UNDETERMINED = "und"
@@ -31,7 +31,7 @@ OVERSAMPLING = 4
 BITS_PER_NAT = 8.0
 # What the letters of any script cost without a model; every phrase costs more.
 RAW_BITS_PER_BYTE = 7.0
-PARSED_BYTES = 4 << 20
+PARSED_BYTES = 5 << 19
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class LanguageIdentifier:
             return pa.concat_arrays([self._identify(part) for part in slices(texts, PARSED_BYTES)])
 
         found = identify(text_or_empty())
-        return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+        return in_small_batches(documents).withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
     def keep_identified(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose text is in a learned language with at least ``min_score``."""
@@ -77,7 +77,8 @@ class LanguageIdentifier:
         if self.counters:
             data, offsets = letter_stream(texts)
             blocks, owners = side_by_side(data, offsets)
-            bits = [np.bincount(owners, c.phrases(blocks), len(texts)) * c.bits_per_phrase for c in self.counters.values()]
+            counters = self.counters.values()
+            bits = [np.bincount(owners, own.phrases(blocks), len(texts)) * own.bits_per_phrase for own in counters]
             costs = np.array([*bits, RAW_BITS_PER_BYTE * np.diff(offsets)])
             odds = np.exp((costs.min(axis=0) - costs) / BITS_PER_NAT)
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
