@@ -3,14 +3,17 @@
 Documents that share a band of their signatures meet in a bucket. No bucket is ever expanded into its pairs:
 
 1. Exact copies are folded into one node before any join.
-2. Every member of a bucket is compared with the bucket's least node. That connects most of a group of near copies
-   with linear work.
-3. Members that this leaves outside their bucket's largest class are compared with all of the bucket, in tiles of
+2. A member with so many shingles of its own that it cannot reach the threshold with anyone leaves its bucket. That
+   empties the buckets of documents that merely share a passage.
+3. Every other member is compared with the bucket's most typical one. That connects a group of near copies with
+   linear work.
+4. Members that this leaves outside their bucket's largest class are compared with all of the bucket, in tiles of
    bounded size. Pairs within one class need no comparison, so the classes are those that all pairs would give.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.llm import darts
-from rarefit.llm.arrays import offsets_of, ranges, rows_array, slices, spanning_links
+from rarefit.llm.arrays import offsets_of, owners_of, ranges, rows_array, slices, spanning_links
 from rarefit.llm.components import connected_components
-from rarefit.llm.frames import one_per_id, summarised, text_or_empty, tiles_in_column, tiles_in_row
+from rarefit.llm.frames import in_small_batches, one_per_id, summarised, text_or_empty, tiles_in_column, tiles_in_row
 from rarefit.operators.joins import broadcast_if_few, shuffled
 from rarefit.sources.folders import checkpoint
 
@@ -57,11 +60,15 @@ class NearDuplicates:
         sketches = checkpoint(self._sketches(rows))
         first_copy = F.min(F.struct(F.col("doc_id").alias("node"), "version", "load", "buckets")).alias("first")
         nodes = checkpoint(
-            sketches.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(first_copy).select("fingerprint", "first.*")
+            sketches.where("fingerprint IS NOT NULL")
+            .groupBy("fingerprint")
+            .agg(first_copy)
+            .select("fingerprint", "first.*")
         )
         roots = self._components(nodes, rows)
-        texts = nodes.join(shuffled(roots), "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
-        classes = sketches.join(shuffled(texts), "fingerprint", "left").withColumn("class_id", F.coalesce("root", "doc_id"))
+        texts = nodes.join(shuffled(roots), "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS root")
+        class_id = F.coalesce("root", "doc_id")
+        classes = sketches.join(shuffled(texts), "fingerprint", "left").withColumn("class_id", class_id)
         return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
 
     def drop(self, documents: DataFrame) -> DataFrame:
@@ -75,7 +82,8 @@ class NearDuplicates:
         def sketch(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._sketch(part) for part in slices(texts)])
 
-        sketched = rows.select("doc_id", F.struct("version", sketch("text").alias("sketch")).alias("row"))
+        row = F.struct("version", sketch("text").alias("sketch"))
+        sketched = in_small_batches(rows).select("doc_id", row.alias("row"))
         return sketched.groupBy("doc_id").agg(F.min("row").alias("row")).selectExpr(
             "doc_id",
             "row.version",
@@ -96,18 +104,51 @@ class NearDuplicates:
 
     def _components(self, nodes: DataFrame, rows: DataFrame) -> DataFrame:
         banded = nodes.select(F.explode("buckets").alias("bucket"), "node", "load")
-        shared = summarised(banded, "bucket", F.min("node").alias("pivot"), F.count("*").alias("members"))
-        members = checkpoint(banded.join(shared.where("members > 1").drop("members"), "bucket"))
+        shared = summarised(banded, "bucket", F.count("*").alias("members"), F.min("load").alias("least_load"))
+        sharing = checkpoint(banded.join(shared.where("members > 1"), "bucket"))
 
-        wanted = nodes.join(shuffled(members.select("node").distinct()), "node", "semi").select("node", "version")
-        fetched = rows.withColumnRenamed("doc_id", "node").join(broadcast_if_few(checkpoint(wanted)), wanted.columns, "semi")
+        wanted = nodes.join(shuffled(sharing.select("node").distinct()), "node", "semi").select("node", "version")
+        candidates = broadcast_if_few(checkpoint(wanted))
+        fetched = rows.withColumnRenamed("doc_id", "node").join(candidates, wanted.columns, "semi")
         texts = checkpoint(fetched.select("node", "text").distinct())
 
+        hopeful = checkpoint(self._without_hopeless(sharing, texts))
+        most_typical = F.min(F.struct("own", "node"))["node"].alias("pivot")
+        pivots = summarised(hopeful, "bucket", most_typical, F.count("*").alias("members")).where("members > 1")
+        members = checkpoint(hopeful.join(pivots, "bucket").select("bucket", "node", "load", "pivot"))
+
         stars = members.selectExpr("pivot AS meeting", "node", "load", "node AS label", "node = pivot AS asks")
         roots = connected_components(self._links(stars.distinct(), texts))
         strays = _strays_and_their_buckets(members.where("node != pivot"), roots)
         return connected_components(roots.unionByName(self._links(strays, texts)))
 
+    def _without_hopeless(self, sharing: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that may have a partner in their bucket, with the weight of the shingles that are their ``own``.
+
+        A pair with masses a and b needs an overlap of (a + b) * t / (1 + t), which a text's own shingles cannot
+        supply. A bucket of two is quicker to compare than to thin out.
+        """
+
+        def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                nodes = np.asarray(batch["node"])
+                for part in slices(batch["text"]):
+                    sets = darts.shingles(part, self.shingle_words)
+                    columns = [nodes[owners_of(sets.offsets)], sets.elements.view(np.int64), sets.weights]
+                    yield pa.record_batch(columns, ["node", "shingle", "weight"])
+                    nodes = nodes[len(part) :]
+
+        in_crowds = texts.join(shuffled(sharing.where("members > 2").select("node").distinct()), "node", "semi")
+        by_shingle = in_crowds.mapInArrow(list_shingles, "node long, shingle long, weight long").groupBy("shingle")
+        holders = by_shingle.agg(F.count("*").alias("texts"), *(F.max(name).alias(name) for name in ("node", "weight")))
+        owned = holders.where("texts = 1").groupBy("node").agg(F.sum("weight").alias("own"))
+
+        measured = sharing.join(shuffled(owned), "node", "left").fillna({"own": 0})
+        mass, least_mass = F.col("load") - DOCUMENT_LOAD, F.col("least_load") - DOCUMENT_LOAD
+        best_similarity = (mass - F.col("own")) / (least_mass + F.col("own"))
+        hopeful = measured.where((F.col("members") == 2) | (best_similarity >= self.threshold))
+        return hopeful.select("bucket", "node", "load", "own")
+
     def _links(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between labels, from comparing the nodes that ask with all others of their meeting."""
         seats = checkpoint(seats)
@@ -147,7 +188,8 @@ class NearDuplicates:
             own_weights[elements[own]] = weights[own]
             common = np.add.reduceat(np.minimum(own_weights[their_elements], their_weights), starts)
             own_weights[elements[own]] = 0
-            similar = np.unique(labels[answering[common / (masses[asking] + masses[answering] - common) >= self.threshold]])
+            similarity = common / (masses[asking] + masses[answering] - common)
+            similar = np.unique(labels[answering[similarity >= self.threshold]])
             found.append(np.array([np.full_like(similar, labels[asking]), similar]))
         return pa.table(list(spanning_links(*np.hstack(found))), ["node", "root"])
 

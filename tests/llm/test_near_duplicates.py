@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rarefit.llm import darts, queries
 from rarefit.llm.frames import WORD
@@ -73,6 +74,23 @@ def test_no_link_is_lost_in_crowded_buckets_that_take_many_tiles(spark):
     assert 40 < len(set(expected.values())) < 100
 
 
+def test_huge_buckets_of_near_copies_and_of_a_shared_passage_take_linear_work(spark, monkeypatch):
+    chance, original, passage = random.Random(0), prose("original", 200), prose("passage", 160)
+    near_copies = [original, *(edited(original, chance.randint(1, 8), chance) for _ in range(3000))]
+    sharing = [f"{passage} {prose(n, 40, 'bb')}" for n in range(3000)]
+    links, compared = NearDuplicates._links, []
+
+    def counted(self, seats, texts):
+        by_meeting = seats.groupBy("meeting").agg(F.expr("count_if(asks) * count(*) AS pairs"))
+        compared.append(sum(row.pairs for row in by_meeting.collect()))
+        return links(self, seats, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_links", counted)
+    sizes = Counter(row.class_id for row in NearDuplicates().classes(documents(spark, near_copies + sharing)).collect())
+    assert 1300 < sizes.pop(0) < 2000 and set(sizes.values()) == {1}
+    assert sum(compared) < 2 * len(near_copies + sharing)
+
+
 def test_odd_rows_have_defined_results(spark):
     long, eight = prose("long", 200_000), " ".join("abcdefgh")
     texts = [None, None, "", " \n", "Two words", "two  WORDS", "two", long, long + " more", eight, eight + " i"]
