@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarefit.llm.arrays import list_array, offsets_of, outside_spaces, owners_of, slices, utf8, word_hashes
-from rarefit.llm.frames import text_or_empty
+from rarefit.llm.frames import in_small_batches, text_or_empty
 from rarefit.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
 from rarefit.llm.suffix_array import Repeats
 from rarefit.operators.joins import broadcast_if_few
@@ -73,7 +73,7 @@ class MainText:
         dealt = rows.join(broadcast_if_few(large), "host", "left").withColumn("shard", shard)
 
         blocks = F.arrow_udf(_parse, "array<struct<text: string, slot: string, zone: tinyint>>")("html")
-        parsed = dealt.select("host", "shard", "page_id", "url", blocks.alias("blocks"))
+        parsed = in_small_batches(dealt).select("host", "shard", "page_id", "url", blocks.alias("blocks"))
         names = pages.select("page_id", "url").schema.toNullable().toDDL()
         schema = f"{names}, text string, n_repeated_blocks bigint, n_marked_blocks bigint"
         texts = parsed.groupBy("host", "shard").applyInArrow(lambda shard: self._extract(shard), schema)
@@ -94,7 +94,8 @@ class MainText:
             return np.bincount(page_of[chosen], minlength=len(shard))
 
         texts = list_array(blocks.field("text").filter(kept).cast(pa.string()), offsets_of(per_page(kept)))
-        columns = [shard["page_id"], shard["url"], pc.binary_join(texts, "\n\n"), per_page(repeated), per_page(~repeated & ~kept)]
+        removed = (per_page(repeated), per_page(~repeated & ~kept))
+        columns = [shard["page_id"], shard["url"], pc.binary_join(texts, "\n\n"), *removed]
         return pa.table(columns, ["page_id", "url", "text", "n_repeated_blocks", "n_marked_blocks"])
 
     def _boilerplate(self, blocks: pa.StructArray, page_of: np.ndarray, pages: int) -> np.ndarray:
