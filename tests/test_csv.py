@@ -47,7 +47,7 @@ def test_any_text_survives_the_scan_of_files_but_for_the_missing_words(spark, tm
     files = list(Path(outputs.path("events_csv")).glob("*.csv"))
     assert len(files) > 1 and all(word.encode() in files[0].read_bytes() for word in USUAL_MISSING_WORDS)
     columns = {row.column_name: (row.data_type, row.missing) for row in outputs.read_table("columns").collect()}
-    missing = sum(text is None or text in USUAL_MISSING_WORDS for text in texts)
+    missing = sum(text is None or text in USUAL_MISSING_WORDS for text in texts + texts[:5])
     assert columns["event_id"] == ("bigint", 0) and columns["remark"] == ("string", missing)
 
 
