@@ -131,7 +131,8 @@ class Encoder:
         return F.array_compact(F.expr(array_sql(named, "string")))
 
     def has_unseen(self) -> Column:
-        return F.expr(" OR ".join(self._unseen_sql()) or "false")
+        """A loop on purpose: inlined beside ``codes``, it makes a method too large for the JVM to compile."""
+        return F.exists(F.expr(array_sql(self._unseen_sql(), "boolean")), lambda is_unseen: is_unseen)
 
     def status(self) -> Column:
         """'bad_number' if a numeric is not finite, else 'unseen_level' if a value is no level, else 'ok'."""
