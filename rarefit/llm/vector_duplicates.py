@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by inverted lists, product quantisation and an exact cosine check.
 
-Equal vectors are folded into one node. Every node lives in one list and visits a few more. In a list, table lookups
-on the residents' codes rule out nearly all pairs, and the rest are measured exactly. A task returns only counts and
-a spanning set of links, so a dense group is never written out as pairs.
+Equal vectors are folded into one node by their hashes. Every node lives in one list and visits a few more, as a sketch
+of one byte per component. In a list, table lookups on the residents' codes send away all that have no possible partner
+there. Only the others have their vectors fetched and measured exactly. A task returns counts and a spanning set of
+links, so a dense group is never written out as pairs.
 """
 
 from __future__ import annotations
@@ -20,14 +21,18 @@ from pyspark.sql import functions as F
 from rarefit.functions.chance import DEFAULT_SEED, uniform
 from rarefit.llm.arrays import rows_array, spanning_links
 from rarefit.llm.components import connected_components
-from rarefit.llm.frames import one_per_id, tiles_in_column, tiles_in_row
-from rarefit.llm.vector_index import BLOCK_ROWS, VectorIndex, unit_rows
+from rarefit.llm.frames import in_small_batches, tiles_in_column, tiles_in_row
+from rarefit.llm.vector_index import BLOCK_ROWS, VectorIndex, byte_sketches, unit_rows
 from rarefit.operators.joins import broadcast_if_few, shuffled
 from rarefit.sources.folders import checkpoint
 
 # Room for single-precision error in table lookups, which must never rule out a true pair.
 LOOKUP_TOLERANCE = 5e-3
 
+# An id with the hash of its vector, which tells apart rows that share the id.
+VERSION = ["node", "version"]
+TILE = ("width", "list_no", "tile")
+
 
 @dataclass(frozen=True)
 class VectorDuplicates:
@@ -35,7 +40,7 @@ class VectorDuplicates:
 
     The index is fitted on at most ``sample_size`` vectors and holds all of them, about ``list_size`` to a list, in up
     to (sample_size / 16) ** 2 lists. Enough lists are probed to find ``recall`` of the pairs that lie exactly at the
-    threshold; closer pairs are found more often. Quantisation loses no pair, as each code's own error is allowed for.
+    threshold; closer pairs are found more often. Codes and sketches lose no pair: their errors are allowed for.
     Crowded lists are cut into tiles of about ``tile_residents`` by ``tile_visitors`` vectors.
     """
 
@@ -54,31 +59,34 @@ class VectorDuplicates:
         vectors of different lengths never link. Of rows that share an id, the one whose vector has the least hash
         stands for it. Rows without an id are left out, and other columns are ignored.
         """
-        named = one_per_id(embeddings.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
-        vector = F.col("embedding")
-        fingerprint = F.when(_is_usable(vector), F.array(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
-        rows = named.withColumn("fingerprint", fingerprint)
-        folded = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint", "embedding")
+        rows = embeddings.select(F.col("vec_id").cast("bigint"), F.xxhash64("embedding").alias("version"), "embedding")
+        rows, is_usable = rows.where("vec_id IS NOT NULL"), _is_usable(F.col("embedding"))
+        fingerprint = F.when(is_usable, F.struct("version", F.xxhash64(F.lit(1), "embedding").alias("check")))
+        chosen = F.min(F.struct("version", fingerprint.alias("fingerprint")))["fingerprint"]
+        named = checkpoint(rows.groupBy("vec_id").agg(chosen.alias("fingerprint")))
+        folded = named.where("fingerprint IS NOT NULL").groupBy("fingerprint")
         nodes = checkpoint(folded.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-        found = checkpoint(self._search(nodes.drop("fingerprint")))
+        vectors = rows.where(is_usable).withColumnRenamed("vec_id", "node")
+        found = checkpoint(self._search(nodes.select("node", "fingerprint.version", "copies"), vectors))
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         roots = connected_components(found.where("root IS NOT NULL"))
         classes = nodes.join(shuffled(partners), "node", "left").join(shuffled(roots), "node", "left").selectExpr(
             "fingerprint", "copies - 1 + coalesce(partners, 0) AS n_links", "coalesce(root, node) AS root"
         )
-        return rows.join(shuffled(classes), "fingerprint", "left").selectExpr(
+        return named.join(shuffled(classes), "fingerprint", "left").selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
             "coalesce(root, vec_id) AS component_id",
             "coalesce(root, vec_id) = vec_id AS kept",
         )
 
-    def _fit(self, nodes: DataFrame) -> dict[int, VectorIndex]:
+    def _fit(self, nodes: DataFrame, vectors: DataFrame) -> dict[int, VectorIndex]:
         """An index for each length of vector that a bounded random sample has."""
         total, draw = nodes.count(), uniform(self.seed, "index", "node")
         drawn = nodes.where(draw < 1.1 * self.sample_size / max(total, 1)).orderBy(draw, "node").limit(self.sample_size)
-        sample = drawn.select("embedding").toArrow()
+        fetched = _fetch(vectors, F.broadcast(drawn)).withColumn("draw", draw)
+        sample = fetched.toArrow().sort_by([("draw", "ascending"), ("node", "ascending")])
         lists_per_row = total / max(len(sample), 1) / self.list_size
         return {
             width: VectorIndex.fit(
@@ -91,28 +99,45 @@ class VectorDuplicates:
         """Vectors of a length too rare for the sample share a single list."""
         return indexes.get(width) or VectorIndex.fit(np.ones((1, width)), 1, self.threshold, self.recall, self.seed)
 
-    def _search(self, nodes: DataFrame) -> DataFrame:
-        """Rows of ``node`` with either some of its number of ``partners`` or a ``root`` that it is connected to."""
-        indexes = self._fit(nodes)
+    def _search(self, nodes: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Rows of ``node`` with some of its number of ``partners`` and a ``root`` that it is connected to."""
+        indexes = self._fit(nodes, vectors)
+        coded = checkpoint(self._encode(indexes, vectors).join(shuffled(nodes), VERSION).dropDuplicates(VERSION))
+        screened = self._tiles(coded).groupBy(*TILE).applyInArrow(
+            lambda key, tile: self._screen(self._index(indexes, key[0].as_py()), key[1].as_py(), tile),
+            "width int, list_no bigint, tile bigint, node bigint, resides boolean, visits boolean",
+        )
+        seats = checkpoint(screened)
+        hopeful = coded.select(*VERSION, "copies", "lists").join(shuffled(seats.select("node")), "node", "semi")
+        hopeful = checkpoint(hopeful)
+        exact = _fetch(vectors, broadcast_if_few(hopeful.select(*VERSION))).drop("version")
+        filled = seats.join(shuffled(hopeful.drop("version")), "node").join(shuffled(exact), "node")
+        schema = "node bigint, partners bigint, root bigint"
+        return filled.groupBy(*TILE).applyInArrow(lambda tile: self._compare(tile), schema)
+
+    def _encode(self, indexes: Mapping[int, VectorIndex], vectors: DataFrame) -> DataFrame:
+        """Replace each vector, where it lies, by its lists, its code and its sketch, with the errors of those two."""
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for width, part in (group for batch in batches for group in _by_width(batch)):
                 index, units = self._index(indexes, width), unit_rows(_matrix(part["embedding"]))
                 lists = index.probed_lists(units)
-                codes, errors = index.encode(units, lists[:, 0])
-                added = [rows_array(lists), rows_array(codes.view(np.int8)), pa.array(errors)]
-                yield pa.record_batch([*part.columns, *added], [*part.schema.names, "lists", "codes", "error"])
-
-        schema = f"{nodes.schema.toNullable().toDDL()}, lists array<bigint>, codes array<tinyint>, error double"
-        coded = checkpoint(nodes.mapInArrow(encode, schema))
-        return self._tiles(coded).groupBy("width", "list_no", "tile").applyInArrow(
-            lambda key, tile: self._compare(self._index(indexes, key[0].as_py()), key[1].as_py(), tile),
-            "node bigint, partners bigint, root bigint",
-        )
+                (codes, errors), (sketches, drifts) = index.encode(units, lists[:, 0]), byte_sketches(units)
+                added = {
+                    "lists": rows_array(lists),
+                    "codes": rows_array(codes.view(np.int8)),
+                    "error": errors,
+                    "sketch": rows_array(sketches[:, :width]),
+                    "drift": drifts,
+                }
+                yield pa.record_batch({name: part[name] for name in VERSION} | added)
+
+        added = "lists array<bigint>, codes array<tinyint>, error double, sketch array<tinyint>, drift float"
+        return in_small_batches(vectors).mapInArrow(encode, f"node bigint, version bigint, {added}")
 
     def _tiles(self, coded: DataFrame) -> DataFrame:
-        """One row per visit of a vector to a tile. Only a resident brings its code and its lists."""
-        visits = coded.select("*", F.size("embedding").alias("width"), F.explode("lists").alias("list_no"))
+        """One row per visit of a sketch to a tile. Only a resident brings its code."""
+        visits = coded.select("*", F.size("sketch").alias("width"), F.explode("lists").alias("list_no"))
         at_home = F.col("list_no") == F.col("lists")[0]
         grids = visits.groupBy("width", "list_no").agg(
             F.greatest(F.ceil(F.count_if(at_home) / self.tile_residents), F.lit(1)).alias("grid_rows"),
@@ -124,16 +149,33 @@ class VectorDuplicates:
         visited = tiles_in_column(column, rows, columns)
         tiles = F.when(at_home, F.array_union(tiles_in_row(row, columns), visited)).otherwise(visited)
         resides = at_home & (F.call_function("div", F.col("tile"), columns) == row)
+        asks = F.col("tile") % columns == column
         return visits.join(crowded, ["width", "list_no"], "left").withColumn("tile", F.explode(tiles)).select(
-            *("width", "list_no", "tile", "node", "copies", "embedding"),
-            F.col("lists")[0].alias("home"),
-            (F.col("tile") % columns == column).alias("visits"),
-            *(F.when(resides, F.col(name)).alias(name) for name in ("lists", "codes", "error")),
+            *TILE,
+            "node",
+            *(F.when(asks, F.col(name)).alias(name) for name in ("sketch", "drift")),
+            *(F.when(resides, F.col(name)).alias(name) for name in ("codes", "error")),
         )
 
-    def _compare(self, index: VectorIndex, list_no: int, tile: pa.Table) -> pa.Table:
+    def _screen(self, index: VectorIndex, list_no: int, tile: pa.Table) -> pa.Table:
+        """The residents and visitors that table lookups cannot prove to be without a partner in this tile."""
+        residents, visitors = (np.flatnonzero(tile[name].is_valid().to_numpy()) for name in ("error", "drift"))
+        resides, visits = np.zeros((2, len(tile)), bool)
+        if len(residents) and len(visitors):
+            codes = _matrix(tile["codes"].drop_null()).view(np.uint8)
+            queries, drifts = unit_rows(_matrix(tile["sketch"].drop_null())), tile["drift"].drop_null().to_numpy()
+            reach = math.sqrt(2 - 2 * self.threshold) + tile["error"].drop_null().to_numpy() + LOOKUP_TOLERANCE
+            for block in (slice(start, start + BLOCK_ROWS) for start in range(0, len(visitors), BLOCK_ROWS)):
+                near = index.distances(queries[block], list_no, codes) - drifts[block] <= reach[:, None]
+                near &= residents[:, None] != visitors[block]
+                resides[residents] |= near.any(axis=1)
+                visits[visitors[block]] = near.any(axis=0)
+        seats = {name: tile[name] for name in (*TILE, "node")} | {"resides": resides, "visits": visits}
+        return pa.table(seats).filter(resides | visits)
+
+    def _compare(self, tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        residents, visitors = np.hstack([np.zeros((2, 0), np.int64), *self._pairs(index, list_no, tile)])
+        residents, visitors = np.hstack([np.zeros((2, 0), np.int64), *self._pairs(tile)])
         partners = np.zeros(len(tile), np.int64)
         np.add.at(partners, residents, copies[visitors])
         np.add.at(partners, visitors, copies[residents])
@@ -142,25 +184,21 @@ class VectorDuplicates:
         roots[leaves] = their_roots
         return pa.table({"node": nodes, "partners": partners, "root": nodes[roots]}).filter(partners > 0)
 
-    def _pairs(self, index: VectorIndex, list_no: int, tile: pa.Table) -> Iterator[np.ndarray]:
+    def _pairs(self, tile: pa.Table) -> Iterator[np.ndarray]:
         """The rows of linked residents and visitors. A pair that meets in both its lists is given in only one."""
-        residents = np.flatnonzero(tile["error"].is_valid().to_numpy())
-        if not len(residents):
-            return
-        units, nodes, homes = unit_rows(_matrix(tile["embedding"])), tile["node"].to_numpy(), tile["home"].to_numpy()
-        coded = tile.select(["lists", "codes", "error"]).take(residents)
-        codes, probed = _matrix(coded["codes"]).view(np.uint8), _matrix(coded["lists"])
-        reach = math.sqrt(2 - 2 * self.threshold) + coded["error"].to_numpy() + LOOKUP_TOLERANCE
-        visitors = np.flatnonzero(tile["visits"].to_numpy())
+        residents, visitors = (np.flatnonzero(tile[role].to_numpy()) for role in ("resides", "visits"))
+        units, nodes, lists = unit_rows(_matrix(tile["embedding"])), tile["node"].to_numpy(), _matrix(tile["lists"])
         for start in range(0, len(visitors), BLOCK_ROWS):
             block = visitors[start : start + BLOCK_ROWS]
-            near = (index.distances(units[block], list_no, codes) <= reach[:, None]) & (residents[:, None] != block)
-            ours, theirs = np.flatnonzero(near.any(axis=1)), block[near.any(axis=0)]
-            cosines = units[residents[ours]] @ units[theirs].T
-            linked = np.nonzero(near[ours][:, near.any(axis=0)] & (cosines >= self.threshold))
-            ours, theirs = ours[linked[0]], theirs[linked[1]]
-            meets_twice = (probed[ours] == homes[theirs, None]).any(axis=1)
-            yield np.array([residents[ours], theirs])[:, ~meets_twice | (nodes[residents[ours]] < nodes[theirs])]
+            linked = np.nonzero((units[residents] @ units[block].T >= self.threshold) & (residents[:, None] != block))
+            ours, theirs = residents[linked[0]], block[linked[1]]
+            meets_twice = (lists[ours] == lists[theirs, :1]).any(axis=1)
+            yield np.array([ours, theirs])[:, ~meets_twice | (nodes[ours] < nodes[theirs])]
+
+
+def _fetch(vectors: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The vector of each wanted node, once."""
+    return vectors.join(wanted, VERSION, "semi").distinct()
 
 
 def _is_usable(vector: Column) -> Column:

@@ -27,6 +27,12 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return np.pad(units, [(0, 0), (0, -units.shape[1] % (2 * SUBSPACE_WIDTH))])
 
 
+def byte_sketches(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's direction in one byte per component, and how far from it ``unit_rows`` of that lies."""
+    sketches = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True))).astype(np.int8)
+    return sketches, np.linalg.norm(unit_rows(sketches) - units, axis=1).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """``centres`` is (half, centre, width) and ``codebooks`` is (subspace, code, width)."""
@@ -58,7 +64,7 @@ class VectorIndex:
         return codes.T.astype(np.uint8), np.sqrt(((parts - decoded) ** 2).sum(axis=(0, 2)))
 
     def distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
-        """The distance of each coded vector of a list (rows) to each exact query (columns), by table lookups."""
+        """The distance of each coded vector of a list (rows) to each uncoded query (columns), by table lookups."""
         residuals = queries - _centres_of(self.centres, np.array([list_no]))
         squares = np.tile((residuals**2).sum(axis=1).astype(np.float32), (len(codes), 1))
         for part, codebook, column in zip(_subspaces(residuals.astype(np.float32)), self.codebooks, codes.T):

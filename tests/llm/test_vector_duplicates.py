@@ -5,7 +5,7 @@ import pytest
 
 from rarefit.llm import queries
 from rarefit.llm.vector_duplicates import VectorDuplicates
-from rarefit.llm.vector_index import VectorIndex, unit_rows
+from rarefit.llm.vector_index import VectorIndex, byte_sketches, unit_rows
 from tests.llm.support import by_id, least_relatives, with_clutter
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -61,6 +61,24 @@ def test_table_lookups_bound_the_true_distance_and_rule_out_nearly_all_pairs():
     assert (estimates <= errors[:, None] + math.sqrt(0.1)).mean() < 0.001
 
 
+def test_pairs_that_only_their_exact_vectors_tell_apart_are_settled_exactly(spark):
+    # One large component leaves the others no bits in a sketch, and so few vectors get codes without error.
+    chance = np.random.default_rng(3)
+    spiked = unit_rows(np.eye(1024)[:20] + chance.choice([-0.0039, 0.0039], (20, 1024)))
+    sketches, drifts = byte_sketches(spiked)
+    assert (np.count_nonzero(sketches, axis=1) == 1).all() and drifts.min() > 0.1
+    away = unit_rows(spiked * spiked.max(axis=1, keepdims=True) - np.eye(1024)[:20])
+    cosines = np.resize([0.9500001, 0.9499999], (20, 1))
+    found, linked = search(spark, np.vstack([spiked, cosines * spiked + np.sqrt(1 - cosines**2) * away])[::-1])
+    assert linked.sum() == 20 and [found[n].n_links for n in range(40)] == linked.sum(axis=1).tolist()
+
+
+def test_one_vector_stands_for_an_id_that_has_several(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0])] * 2
+    found = by_id(VectorDuplicates().components(spark.createDataFrame(rows, EMBEDDINGS)), "vec_id")
+    assert found[1].n_links == 1 and sorted(found[n].n_links for n in (2, 3)) == [0, 1]
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [[1e300, 2e300], [1e-310, 2e-310], [1.0, 2.0], [1.0, 2.0, 0.0], [-1.0, -2.0], [3.0], [5.0], [-5.0]]
