@@ -8,17 +8,20 @@ from html import unescape
 
 # What the markup says a block is, from the least to the most likely to be the page's own text.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# A form's text is furniture too, but some sites wrap whole pages in one, so an article inside it counts.
+_FORM = -1
 
 MAX_SLOT_CHARS = 400
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINER_TAGS = frozenset("article aside div dl footer form header main nav ol section table td ul".split())
 SELF_ENDING_TAGS = frozenset("dd dt li option td th tr".split())
-BLOCK_TAGS = CONTAINER_TAGS | SELF_ENDING_TAGS | frozenset(
-    "address blockquote body caption center details dialog fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCK_TAGS = CONTAINER_TAGS | SELF_ENDING_TAGS | HEADING_TAGS | frozenset(
+    "address blockquote body caption center details dialog fieldset figcaption figure hr html "
     "legend menu p pre summary".split()
 )
-FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select svg template".split())
 
 # Words in a class, id or role that name a part of a page other than its text.
 FURNITURE_WORDS = frozenset(
@@ -66,7 +69,7 @@ class _Reader:
         self.blocks: list[tuple[str, str, int]] = []
         # Each open element as (tag, slot, zone, whether it is inline furniture, whose text is skipped).
         self._open = [("", "", UNMARKED, False)]
-        self._depths: Counter[str] = Counter(a=0, p=0)
+        self._depths: Counter[str] = Counter(a=0, code=0, p=0, pre=0)
         self._texts: list[str] = []
         self._only_links = True
 
@@ -87,12 +90,16 @@ class _Reader:
                 self._texts.append(" ")
             return
         _, slot, zone, skipped = self._open[-1]
-        names, hidden = _names(attributes) if attributes and TELLING_ATTRIBUTE.search(attributes) else ((), False)
+        # Inside a listing, a class such as "comment" only colours the code.
+        is_telling = attributes and TELLING_ATTRIBUTE.search(attributes) and (is_block or not self._in_listing())
+        names, hidden = _names(tag, attributes) if is_telling else ((), False)
         is_furniture = hidden or _is_furniture(tag, names, zone)
         if not is_block:
             skipped = skipped or is_furniture
         elif is_furniture:
             zone = FURNITURE
+        elif tag == "form" and zone != FURNITURE:
+            zone = _FORM
         elif tag == "main" or "main" in names and zone != FURNITURE:
             zone = max(zone, MAIN)
         elif tag == "article" and zone != FURNITURE:
@@ -116,15 +123,20 @@ class _Reader:
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             _, slot, zone, _ = self._open[-1]
-            self.blocks.append((text, slot, FURNITURE if self._only_links and zone != ARTICLE else zone))
+            is_furniture = zone == _FORM or (self._only_links and zone != ARTICLE)
+            self.blocks.append((text, slot, FURNITURE if is_furniture else zone))
         self._texts, self._only_links = [], True
 
+    def _in_listing(self) -> bool:
+        return self._depths["pre"] + self._depths["code"] > 0
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """An element's classes, id and role in lower case, and whether it is hidden."""
+
+def _names(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """An element's classes, id and role in lower case, and whether it is hidden. A heading's id only echoes it."""
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(values.get(name, "") for name in ("class", "id", "role")).split(), hidden
+    naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    return " ".join(values.get(name, "") for name in naming).split(), hidden
 
 
 def _is_furniture(tag: str, names: list[str], zone: int) -> bool:

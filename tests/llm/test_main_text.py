@@ -52,11 +52,14 @@ def test_covered_tokens_are_those_in_long_runs_that_enough_pages_have(pages, len
         ('<div class="has-sidebar"><header>top</header><article><header>Title</header></article>', ["Title"]),
         ('<div id="comments"><article>first!</article></div><form><main>inside</main></form>', ["inside"]),
         ("<div><a href=x>Home</a> <a href=y>News</a></div><p>see <a href=z>this</a>", ["see this"]),
+        ('<h2 id="related-work">Related work</h2><h2 class="related">More</h2>', ["Related work"]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre><p>a<span class="comment">b</span>', ["x = 1 # one", "a"]),
+        ("<form>Search<article>story<form>Reply</form></article><nav><form><article>teaser", ["story"]),
         ("kept<script>never closed", ["kept"]),
         (f"&#{'9' * 5000};<a href='never closed", ["\N{REPLACEMENT CHARACTER}"]),
         ("<div><b>" * 50_000 + "deep" + "<" * 50_000, ["deep" + "<" * 50_000]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_blocks_of_awkward_markup(html, expected):
     assert [text for text, _, zone in page_blocks(html) if zone != FURNITURE] == expected
