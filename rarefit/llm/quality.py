@@ -122,8 +122,9 @@ class FrequentLines:
 
         host = F.col("document.host").alias("host")
         sizes = summarised(digested.select(host), "host", F.count("*").alias("host_documents"))
-        once_per_document = digested.select(host, F.inline(F.array_distinct("lines")))
-        counts = once_per_document.where("letters > 0").groupBy("host", "line").count()
+        # Spark finds distinct numbers with a hash set, but distinct structs by comparing all pairs.
+        once_each = F.array_distinct(F.filter("lines", lambda line: line["letters"] > 0)["line"])
+        counts = digested.select(host, F.explode(once_each).alias("line")).groupBy("host", "line").count()
         common = counts.where(F.col("count") > self.max_documents).join(sizes, "host")
         frequent = common.where(F.col("count") > F.col("host_documents") * self.max_share).select("line")
 

@@ -1,5 +1,8 @@
+import itertools
 import random
 import re
+import string
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,3 +68,13 @@ def test_frequent_lines_go_within_their_host_and_depleted_documents_are_marked(s
 
 def test_an_empty_table(spark):
     assert FrequentLines().remove(documents(spark, []), "source").count() == 0
+
+
+def test_a_text_of_very_many_distinct_lines_takes_linear_time(spark):
+    own = "\n".join(map("".join, itertools.product(string.ascii_lowercase, repeat=4)))
+    rows = [(0, f"Sign in\n{own}\nsign in!", "a"), *((n, "Sign in", "a") for n in range(1, 7))]
+    documents, start = spark.createDataFrame(rows, "doc_id long, text string, source string"), time.monotonic()
+    found = FrequentLines().remove(documents, host="source").where("doc_id = 0").first()
+    assert found.n_removed_lines == 2 and found.clean_text == own
+    # Comparing all pairs of these 456,976 lines would take many minutes.
+    assert time.monotonic() - start < 120
