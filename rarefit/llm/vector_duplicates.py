@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by inverted lists, product quantisation and an exact cosine check.
 
-Equal vectors are folded into one node by their hashes. Every node lives in one list and visits a few more, as a sketch
-of one byte per component. In a list, table lookups on the residents' codes send away all that have no possible partner
-there. Only the others have their vectors fetched and measured exactly. A task returns counts and a spanning set of
-links, so a dense group is never written out as pairs.
+Equal vectors are folded into one node by their hashes. Every node lives in one list. As a sketch of one byte per
+component it visits the nearest few, and all lists of a dense group within its reach. In a list, table lookups on the
+residents' codes send away all that have no possible partner there. Only the others have their vectors fetched and
+measured exactly. A task returns counts and a spanning set of links, so a dense group is never written out as pairs.
 """
 
 from __future__ import annotations
@@ -22,13 +22,10 @@ from rarefit.functions.chance import DEFAULT_SEED, uniform
 from rarefit.llm.arrays import rows_array, spanning_links
 from rarefit.llm.components import connected_components
 from rarefit.llm.frames import in_small_batches, tiles_in_column, tiles_in_row
-from rarefit.llm.vector_index import BLOCK_ROWS, VectorIndex, byte_sketches, unit_rows
+from rarefit.llm.vector_index import BLOCK_ROWS, LOOKUP_TOLERANCE, VectorIndex, byte_sketches, unit_rows
 from rarefit.operators.joins import broadcast_if_few, shuffled
 from rarefit.sources.folders import checkpoint
 
-# Room for single-precision error in table lookups, which must never rule out a true pair.
-LOOKUP_TOLERANCE = 5e-3
-
 # An id with the hash of its vector, which tells apart rows that share the id.
 VERSION = ["node", "version"]
 TILE = ("width", "list_no", "tile")
@@ -39,8 +36,10 @@ class VectorDuplicates:
     """Links vectors whose cosine, in double precision, is at least ``threshold``.
 
     The index is fitted on at most ``sample_size`` vectors and holds all of them, about ``list_size`` to a list, in up
-    to (sample_size / 16) ** 2 lists. Enough lists are probed to find ``recall`` of the pairs that lie exactly at the
-    threshold; closer pairs are found more often. Codes and sketches lose no pair: their errors are allowed for.
+    to (sample_size / 16) ** 2 lists. A vector no further from its list's centre than a partner may be, as in a dense
+    group, gets all its links, however many lists the group spans. For links between other vectors, enough lists are
+    probed to find ``recall`` both of those in the sample and of pairs that lie exactly at the threshold.
+    Codes and sketches lose no pair: their errors are allowed for.
     Crowded lists are cut into tiles of about ``tile_residents`` by ``tile_visitors`` vectors.
     """
 
@@ -108,8 +107,8 @@ class VectorDuplicates:
             "width int, list_no bigint, tile bigint, node bigint, resides boolean, visits boolean",
         )
         seats = checkpoint(screened)
-        hopeful = coded.select(*VERSION, "copies", "lists").join(shuffled(seats.select("node")), "node", "semi")
-        hopeful = checkpoint(hopeful)
+        hopeful = coded.select(*VERSION, "copies", "lists", "central")
+        hopeful = checkpoint(hopeful.join(shuffled(seats.select("node")), "node", "semi"))
         exact = _fetch(vectors, broadcast_if_few(hopeful.select(*VERSION))).drop("version")
         filled = seats.join(shuffled(hopeful.drop("version")), "node").join(shuffled(exact), "node")
         schema = "node bigint, partners bigint, root bigint"
@@ -119,12 +118,15 @@ class VectorDuplicates:
         """Replace each vector, where it lies, by its lists, its code and its sketch, with the errors of those two."""
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for width, part in (group for batch in batches for group in _by_width(batch)):
+            blocks = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
+            for width, part in (group for block in blocks for group in _by_width(block)):
                 index, units = self._index(indexes, width), unit_rows(_matrix(part["embedding"]))
                 lists = index.probed_lists(units)
                 (codes, errors), (sketches, drifts) = index.encode(units, lists[:, 0]), byte_sketches(units)
                 added = {
                     "lists": rows_array(lists),
+                    "in_reach": pa.array(index.lists_in_reach(units), pa.list_(pa.int64())),
+                    "central": index.is_central(units, lists[:, 0]),
                     "codes": rows_array(codes.view(np.int8)),
                     "error": errors,
                     "sketch": rows_array(sketches[:, :width]),
@@ -132,12 +134,14 @@ class VectorDuplicates:
                 }
                 yield pa.record_batch({name: part[name] for name in VERSION} | added)
 
-        added = "lists array<bigint>, codes array<tinyint>, error double, sketch array<tinyint>, drift float"
+        places = "lists array<bigint>, in_reach array<bigint>, central boolean"
+        added = f"{places}, codes array<tinyint>, error double, sketch array<tinyint>, drift float"
         return in_small_batches(vectors).mapInArrow(encode, f"node bigint, version bigint, {added}")
 
     def _tiles(self, coded: DataFrame) -> DataFrame:
         """One row per visit of a sketch to a tile. Only a resident brings its code."""
-        visits = coded.select("*", F.size("sketch").alias("width"), F.explode("lists").alias("list_no"))
+        list_no = F.explode(F.array_union("lists", "in_reach")).alias("list_no")
+        visits = coded.select("*", F.size("sketch").alias("width"), list_no).drop("in_reach")
         at_home = F.col("list_no") == F.col("lists")[0]
         grids = visits.groupBy("width", "list_no").agg(
             F.greatest(F.ceil(F.count_if(at_home) / self.tile_residents), F.lit(1)).alias("grid_rows"),
@@ -185,15 +189,22 @@ class VectorDuplicates:
         return pa.table({"node": nodes, "partners": partners, "root": nodes[roots]}).filter(partners > 0)
 
     def _pairs(self, tile: pa.Table) -> Iterator[np.ndarray]:
-        """The rows of linked residents and visitors. A pair that meets in both its lists is given in only one."""
+        """The rows of linked residents and visitors. A pair is given in only one list, where it is sure to meet."""
         residents, visitors = (np.flatnonzero(tile[role].to_numpy()) for role in ("resides", "visits"))
         units, nodes, lists = unit_rows(_matrix(tile["embedding"])), tile["node"].to_numpy(), _matrix(tile["lists"])
+        central = tile["central"].to_numpy()
+
+        def sure_to_meet(hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:
+            sure = central[hosts]
+            sure[~sure] = (lists[guests[~sure]] == lists[hosts[~sure], :1]).any(axis=1)
+            return sure
+
         for start in range(0, len(visitors), BLOCK_ROWS):
             block = visitors[start : start + BLOCK_ROWS]
             linked = np.nonzero((units[residents] @ units[block].T >= self.threshold) & (residents[:, None] != block))
             ours, theirs = residents[linked[0]], block[linked[1]]
-            meets_twice = (lists[ours] == lists[theirs, :1]).any(axis=1)
-            yield np.array([ours, theirs])[:, ~meets_twice | (nodes[ours] < nodes[theirs])]
+            here, there = sure_to_meet(ours, theirs), sure_to_meet(theirs, ours)
+            yield np.array([ours, theirs])[:, here & (~there | (nodes[ours] < nodes[theirs]))]
 
 
 def _fetch(vectors: DataFrame, wanted: DataFrame) -> DataFrame:

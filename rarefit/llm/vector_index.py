@@ -7,7 +7,7 @@ k * k lists, so a bounded sample can give billions of vectors lists of a steady
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -18,6 +18,9 @@ KMEANS_STEPS = 8
 CALIBRATION_PAIRS = 2000
 BLOCK_ROWS = 512
 
+# Room for single-precision error in distances, which must never rule out a true pair.
+LOOKUP_TOLERANCE = 5e-3
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors scaled to length 1 in double precision, without overflow, and padded to whole subspaces."""
@@ -35,11 +38,17 @@ def byte_sketches(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``centres`` is (half, centre, width) and ``codebooks`` is (subspace, code, width)."""
+    """``centres`` is (half, centre, width) and ``codebooks`` is (subspace, code, width).
+    Partners lie at most ``reach`` apart.
+
+    A dense group is cut into more lists the larger it is, so no fixed number of ``probes`` covers it. Its members lie
+    close to their lists' centres, though, and ``lists_in_reach`` leads every partner of such a vector to its list.
+    """
 
     centres: np.ndarray
     codebooks: np.ndarray
     probes: int
+    reach: float
 
     @classmethod
     def fit(cls, vectors: np.ndarray, lists: float, threshold: float, recall: float, seed: int) -> VectorIndex:
@@ -50,12 +59,31 @@ class VectorIndex:
         trained_on = units[: CODEBOOK_SIZE * POINTS_PER_CENTRE]
         residuals = trained_on - _centres_of(centres, _nearest_lists(centres, trained_on, 1)[:, 0])
         codebooks = np.array([_kmeans(part, min(CODEBOOK_SIZE, len(units)), random) for part in _subspaces(residuals)])
-        return cls(centres, codebooks, _enough_probes(centres, vectors, threshold, recall, random))
+        index = cls(centres, codebooks, 1, math.sqrt(2 - 2 * threshold))
+        outlying = units[~index.is_central(units, index.probed_lists(units)[:, 0])]
+        trials = _turned_pairs(vectors, threshold, random), _real_pairs(outlying, threshold, random)
+        return replace(index, probes=max(_enough_probes(centres, *pairs, recall) for pairs in trials))
 
     def probed_lists(self, units: np.ndarray) -> np.ndarray:
         """Each vector's nearest lists; the first is the one that holds it."""
         return _nearest_lists(self.centres, units, self.probes)
 
+    def is_central(self, units: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """Whether each vector lies within ``reach`` of the centre of its list."""
+        return np.linalg.norm(units - _centres_of(self.centres, lists), axis=1) <= self.reach
+
+    def lists_in_reach(self, units: np.ndarray) -> list[np.ndarray]:
+        """For each vector, all lists that could hold a central partner: those with a centre within twice ``reach``."""
+        firsts, seconds = (_excess(half, centres) for half, centres in zip(np.hsplit(units, 2), self.centres))
+        limit = (2 * self.reach + LOOKUP_TOLERANCE) ** 2 - 1
+        possible = firsts + seconds.min(axis=1, keepdims=True) <= limit
+        found = [np.zeros(0, np.int64)] * len(units)
+        for row in np.flatnonzero(possible.any(axis=1)):
+            numbers = np.flatnonzero(possible[row])
+            first, second = np.nonzero(firsts[row, numbers, None] + seconds[row] <= limit)
+            found[row] = numbers[first] * self.centres.shape[1] + second
+        return found
+
     def encode(self, units: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace of each vector's residual in its list, and how far off that code is."""
         parts = _subspaces(units - _centres_of(self.centres, lists))
@@ -121,17 +149,32 @@ def _nearest_lists(centres: np.ndarray, units: np.ndarray, count: int) -> np.nda
     return np.concatenate(found)
 
 
-def _enough_probes(
-    centres: np.ndarray, vectors: np.ndarray, threshold: float, recall: float, random: np.random.Generator
-) -> int:
-    """Turn sample vectors by the threshold's angle, and probe more lists until enough of those pairs meet."""
+def _turned_pairs(vectors: np.ndarray, threshold: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Sample vectors, each turned by the threshold's angle. They stand for lone pairs, which a sample seldom holds."""
     firsts = unit_rows(vectors[random.integers(len(vectors), size=CALIBRATION_PAIRS)])
     away = unit_rows(random.standard_normal((CALIBRATION_PAIRS, vectors.shape[1])))
     away -= firsts * (away * firsts).sum(axis=1, keepdims=True)
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    seconds = threshold * firsts + math.sqrt(1 - threshold**2) * away
+    return firsts, threshold * firsts + math.sqrt(1 - threshold**2) * away
+
+
+def _real_pairs(units: np.ndarray, threshold: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """An even draw from the links that brute force finds between some of these vectors and all of them."""
+    pairs, tickets = np.zeros((0, 2), np.int64), np.zeros(0)
+    for asking in np.array_split(random.permutation(len(units))[:CALIBRATION_PAIRS], 1 + len(units) // BLOCK_ROWS):
+        rows, partners = np.nonzero(units[asking] @ units.T >= threshold)
+        links = np.column_stack([asking[rows], partners])[asking[rows] != partners]
+        pairs, tickets = np.vstack([pairs, links]), np.append(tickets, random.random(len(links)))
+        if len(pairs) > CALIBRATION_PAIRS:
+            drawn = np.argpartition(tickets, CALIBRATION_PAIRS)[:CALIBRATION_PAIRS]
+            pairs, tickets = pairs[drawn], tickets[drawn]
+    return units[pairs[:, 0]], units[pairs[:, 1]]
+
+
+def _enough_probes(centres: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, recall: float) -> int:
+    """Probe more lists until enough of these pairs meet."""
     probes, lists = 1, centres.shape[1] ** 2
-    while probes < lists:
+    while len(firsts) and probes < lists:
         ours, theirs = _nearest_lists(centres, firsts, probes), _nearest_lists(centres, seconds, probes)
         if ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1).mean() >= recall:
             break

@@ -49,6 +49,29 @@ def test_a_dense_group_in_many_tiles_has_exact_counts_and_components(spark):
     assert all(row.kept == (n == row.component_id) for n, row in found.items())
 
 
+def test_a_dense_group_in_hundreds_of_lists_loses_no_link(spark):
+    chance = np.random.default_rng(4)
+    others = unit_rows(chance.normal(size=(1500, 64)))
+    crowd = turned(np.tile(others[0], (2000, 1)), chance.uniform(0.96, 0.99, 2000), chance)
+    vectors = np.vstack([others, crowd])
+    index = VectorIndex.fit(vectors, len(vectors), 0.95, 0.99, 0)
+    assert len(np.unique(index.probed_lists(crowd)[:, 0])) > 200
+    found, linked = search(spark, vectors, list_size=1)
+    counts = [found[n].n_links for n in range(len(vectors))]
+    assert sum(counts) == linked.sum() and counts == linked.sum(axis=1).tolist()
+    expected = least_relatives(range(len(vectors)), np.argwhere(linked).tolist())
+    assert {n: row.component_id for n, row in found.items()} == expected
+
+
+def test_recall_holds_for_the_real_links_of_a_loose_group(spark):
+    chance = np.random.default_rng(5)
+    others = unit_rows(chance.normal(size=(1500, 64)))
+    loose = turned(np.tile(others[0], (500, 1)), chance.uniform(0.85, 0.97, 500), chance)
+    found, linked = search(spark, np.vstack([others, loose, turned(loose, 0.951, chance)]), list_size=4)
+    counts = np.array([found[n].n_links for n in range(2500)])
+    assert (counts <= linked.sum(axis=1)).all() and counts.sum() >= 0.99 * linked.sum()
+
+
 def test_table_lookups_bound_the_true_distance_and_rule_out_nearly_all_pairs():
     units = unit_rows(np.random.default_rng(2).normal(size=(3000, 64)))
     index = VectorIndex.fit(units, 100, 0.95, 0.99, 0)
