@@ -78,12 +78,13 @@ def normalised_line(line: Column) -> Column:
 class FrequentLines:
     """Removes the lines that a host repeats across its documents, such as menus, notices and signatures.
 
-    A line is frequent if more than ``max_documents`` of a host's documents have it, and also more than ``max_share``
-    of them. A document is depleted if frequent lines hold more than ``max_removed_share`` of its letters.
+    A line is frequent if more than ``max_documents`` of a host's documents have it, however large the host is. A
+    ``max_share`` above 0 spares the lines in at most that share of them, so that results depend on the host's size.
+    A document is depleted if frequent lines hold more than ``max_removed_share`` of its letters.
     """
 
     max_documents: int = 5
-    max_share: float = 0.001
+    max_share: float = 0.0
     max_removed_share: float = 0.5
 
     def remove(self, documents: DataFrame, host: str) -> DataFrame:
@@ -121,12 +122,14 @@ class FrequentLines:
         digested = checkpoint(rows.select("document", digests.alias("lines")).distinct())
 
         host = F.col("document.host").alias("host")
-        sizes = summarised(digested.select(host), "host", F.count("*").alias("host_documents"))
         # Spark finds distinct numbers with a hash set, but distinct structs by comparing all pairs.
         once_each = F.array_distinct(F.filter("lines", lambda line: line["letters"] > 0)["line"])
         counts = digested.select(host, F.explode(once_each).alias("line")).groupBy("host", "line").count()
-        common = counts.where(F.col("count") > self.max_documents).join(sizes, "host")
-        frequent = common.where(F.col("count") > F.col("host_documents") * self.max_share).select("line")
+        common = counts.where(F.col("count") > self.max_documents)
+        if self.max_share:
+            sizes = summarised(digested.select(host), "host", F.count("*").alias("host_documents"))
+            common = common.join(sizes, "host").where(F.col("count") > F.col("host_documents") * self.max_share)
+        frequent = common.select("line")
 
         total = F.reduce("lines.letters", F.lit(0), lambda letters, more: letters + more).alias("total")
         lines = digested.select("document", total, "lines").select("document", "total", F.posexplode("lines"))

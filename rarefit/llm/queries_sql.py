@@ -2,8 +2,7 @@
 
 QUALITY_VERDICTS = r"""
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           count(*) OVER (PARTITION BY source) AS source_documents
+    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -16,11 +15,10 @@ WITH texts AS (
     GROUP BY doc_id
 ), lines AS (
     SELECT *, lower(regexp_replace(line, '[^\pL\pM]+', '', 'g')) AS letters
-    FROM (SELECT doc_id, source, source_documents, unnest(string_split(body, chr(10))) AS line FROM texts)
+    FROM (SELECT doc_id, source, unnest(string_split(body, chr(10))) AS line FROM texts)
 ), judged AS (
     SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word,
-           letters != '' AND count(DISTINCT doc_id) OVER (PARTITION BY source, letters)
-               > greatest(5, source_documents / 1000) AS frequent
+           letters != '' AND count(DISTINCT doc_id) OVER (PARTITION BY source, letters) > 5 AS frequent
     FROM lines
 ), line_counts AS (
     SELECT doc_id, count(*) FILTER (has_word) - count(DISTINCT line) FILTER (has_word) AS n_dup_lines,

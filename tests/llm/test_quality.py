@@ -66,6 +66,18 @@ def test_frequent_lines_go_within_their_host_and_depleted_documents_are_marked(s
     assert lenient.where("doc_id = 1").first().n_removed_lines == 1
 
 
+@pytest.mark.parametrize("size", [100, 20_000])
+def test_a_shared_passage_goes_whatever_the_size_of_its_source(spark, tmp_path, size):
+    passages = [prose(f"in {count}", 60) for count in (10, 6, 5) for _ in range(count)]
+    texts = [f"{passage}\n{prose(n, 10)}" for n, passage in enumerate(passages + [""] * (size - len(passages)))]
+    table = documents(spark, texts).toArrow()
+    pq.write_table(table, tmp_path / "documents.parquet")
+    result = queries.quality_verdicts(spark, str(tmp_path))
+    found = by_id(result)
+    assert [(found[n].n_removed_lines, found[n].kept) for n in range(21)] == [(1, False)] * 16 + [(0, True)] * 5
+    assert_same_rows(result, run_sql(table, queries_sql.QUALITY_VERDICTS))
+
+
 def test_an_empty_table(spark):
     assert FrequentLines().remove(documents(spark, []), "source").count() == 0
 
