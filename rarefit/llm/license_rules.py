@@ -12,12 +12,17 @@ TERMS = ("public_domain", "permissive", "copyleft", "unrecognised", "no_derivati
 
 UNKNOWN = "UNKNOWN"
 
-# Every known sentence holds one of these in lower case. Sentences without any are passed over.
+# Every sentence that counts holds one of these in lower case. Sentences without any are passed over.
+# Cues are sought before normalising, when any signs may part the words, so each lies within a single word.
 CUES = (
-    "licen", "right", "permi", "redistribut", "warrant", "liable", "endorse", "advertis", "domain", "commons", "gpl",
-    "cc by", "cc-by", "cc0",
+    "licen", "right", "permi", "distribut", "liable", "endorse", "advertis", "domain", "commons", "gpl", "cc",
+    "apache", "bsd", "mpl", "mit", "isc", "applicable", "software", "hereby", "warrant",
 )
 
+# Plain prose has these too ("Python 3 or later", "up by 3.0"), so they need another known sentence or this context.
+QUALIFIERS = ("OR_LATER", "CC_VERSION_3", "CC_VERSION_4")
+QUALIFIER_CONTEXT = "licens|copyright|rights|permi|redistribut|warrant|commons|gpl"
+
 # What marks a sentence that matches no known one as legal wording all the same.
 LEGAL_WORDING = "licensed|licensee|licensor|this license|license agreement|redistribut\\w+|hereby|license identifier"
 

@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 
 from rarefit.functions.values import constant
 from rarefit.llm.frames import let, text_or_empty
-from rarefit.llm.license_rules import CUES, LEGAL_WORDING, RULES, SENTENCES, TERMS, UNKNOWN, Rule
+from rarefit.llm.license_rules import (
+    CUES,
+    LEGAL_WORDING,
+    QUALIFIER_CONTEXT,
+    QUALIFIERS,
+    RULES,
+    SENTENCES,
+    TERMS,
+    UNKNOWN,
+    Rule,
+)
 
 # A stop before white space, but not that of "v. 2.0"; or a line that holds at most comment marks.
 SENTENCE_END = r"(?<!\bv)[.!?](?=\s|$)|\n[ \t\r#*/]*\n"
@@ -68,8 +78,12 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], cues: Sequence[str
         )
         known = F.sort_array(F.filter(F.array(*places), lambda match: match["place"] > 0))["name"]
         is_legal = sentence.rlike(rf"\b(?:{LEGAL_WORDING})\b")
-        unknown = F.array(F.lit(UNKNOWN))
-        return let(known, lambda names: F.when((F.size(names) == 0) & is_legal, unknown).otherwise(names))
+
+        def counted(names: Column) -> Column:
+            stands = F.exists(names, lambda name: ~name.isin(*QUALIFIERS) | sentence.rlike(QUALIFIER_CONTEXT))
+            return F.when(stands, names).when(is_legal, F.array(F.lit(UNKNOWN))).otherwise(F.array())
+
+        return let(known, counted)
 
     cued = F.filter(F.split(text, SENTENCE_END), lambda sentence: _has_cue(sentence, cues))
     found = F.flatten(F.transform(cued, lambda sentence: let(_normalised(sentence), identify)))

@@ -1,11 +1,12 @@
 """The notices here quote public licences; their holders and programs are made up for the tests."""
 
 import re
+from re import _parser
 
 import pandas as pd
 
 from rarefit.llm import queries
-from rarefit.llm.license_rules import RULES, SENTENCES, TERMS
+from rarefit.llm.license_rules import LEGAL_WORDING, RULES, SENTENCES, TERMS
 from rarefit.llm.licenses import scan_licenses
 from tests.llm.support import by_id, documents, plan_of, prose, with_clutter
 
@@ -62,6 +63,51 @@ def test_notices_are_recognised_only_with_their_sentences_in_order(spark):
     assert (found[0].n_unmatched, found[2].n_unmatched) == (0, 6)
 
 
+def test_short_notices_are_recognised_and_version_numbers_in_prose_are_not(spark):
+    cases = {
+        "Released under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "Distributed under BSD-3-Clause.": (["BSD-3-Clause"], "permissive"),
+        "Available under MPL-2.0.": (["MPL-2.0"], "copyleft"),
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Released under ISC.": (["ISC"], "permissive"),
+        "Photos: CC\nBY-NC 4.0": (["CC-BY-NC-4.0"], "non_commercial"),
+        "This software needs Python 3 or later. The limit rose by 3.0 points. Admits ages 18+.": ([], "none"),
+    }
+    found = by_id(scan_licenses(documents(spark, cases)))
+    assert [(found[n].licenses, found[n].terms) for n in range(len(cases))] == list(cases.values())
+
+
+def spellings(pattern) -> list[str]:
+    """Texts that between them take every alternative and optional part of a parsed pattern."""
+    texts = [""]
+    for kind, value in pattern:
+        match kind.name:
+            case "LITERAL":
+                parts = [chr(value)]
+            case "IN":
+                parts = [chr(code) if member.name == "LITERAL" else "7" for member, code in value]
+            case "BRANCH":
+                parts = [text for branch in value[1] for text in spellings(branch)]
+            case "MAX_REPEAT":
+                parts = spellings(value[2]) + [""] * (value[0] == 0)
+            case "ASSERT":
+                parts = spellings(value[1])
+            case _:
+                parts = [""]
+        texts = [text + parts[0] for text in texts] + [texts[0] + part for part in parts[1:]]
+    return texts
+
+
+def test_the_cues_pass_over_no_alternative_of_any_pattern(spark):
+    qualified = "(?:license|copyright|rights|permit|redistribute|warranty|commons|gpl) (?:2 or later|by 3 0|by 4 0)"
+    patterns = [*SENTENCES.values(), LEGAL_WORDING, qualified]
+    phrases = [phrase for pattern in patterns for phrase in spellings(_parser.parse(pattern))]
+    table = documents(spark, [phrase.upper().replace(" ", gap) for phrase in phrases for gap in (" ", "_", "\n * ")])
+    unfiltered = by_id(scan_licenses(table, cues=[""]))
+    assert {name for row in unfiltered.values() for name in row.sentence_ids} >= set(SENTENCES)
+    assert [row.text for n, row in by_id(scan_licenses(table)).items() if row != unfiltered[n]] == []
+
+
 def test_the_sample_tables_are_scanned_without_python_or_shuffle_and_like_a_plain_search(spark, medium_dir):
     lines = {
         "CC-BY-NC-4.0": "cc by nc 4 0",
