@@ -1,7 +1,7 @@
 """The main text of web pages, found by what the pages of a host do not share.
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long runs that distinct pages
-repeat. Blocks that those runs cover are boilerplate if most pages have them, or if they stand in a slot of the
+repeat. Blocks that those runs cover are boilerplate if many pages have them, or if they stand in a slot of the
 layout that holds little else, as rotating adverts do. An article that is merely published twice is neither, so both
 copies keep it. What repetition cannot reveal, such as reader comments or the menu of a host's only page, is then
 removed as far as the markup names it.
@@ -43,8 +43,9 @@ def host_of(url: Column) -> Column:
 class MainText:
     """Repeats count from ``min_tokens`` words and block marks.
 
-    A run is part of the template if ``min_pages`` pages and ``min_share`` of all pages have it. Inside an ``article``
-    element the stricter ``article_pages`` and ``article_share`` apply. Only pages with some text of their own count.
+    A run is part of the template if ``min_pages`` pages and ``min_share`` of a shard's pages have it, or
+    ``many_pages`` whatever their share. Inside an ``article`` element, where a shared passage is more likely to be
+    text, it takes ``article_pages`` and ``article_share``. Only pages with some text of their own count.
 
     A host of more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt at random to shards of about that
     size, each with a suffix array of its own. A template is frequent, so every shard sees it.
@@ -57,6 +58,7 @@ class MainText:
     article_share: float = 0.8
     shard_pages: int = 256
     shard_bytes: int = 16 << 20
+    many_pages: int = 20
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """One row per input row: ``page_id``, ``url``, ``text``, ``n_chars`` and how many blocks went for what reason.
@@ -115,7 +117,7 @@ class MainText:
         widespread = np.where(
             zones == ARTICLE,
             covered(original, max(self.article_pages, self.article_share * original.sum())),
-            covered(original, max(self.min_pages, self.min_share * original.sum())),
+            covered(original, max(self.min_pages, min(self.many_pages, self.min_share * original.sum()))),
         )
 
         slot_of, votes = slots.dictionary_encode().indices.to_numpy().astype(np.int64), original[page_of]

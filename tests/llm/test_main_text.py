@@ -88,6 +88,18 @@ def test_repeats_remove_the_template_but_not_copied_articles_or_quotes(spark, sh
     assert prose("menu", 9) in found[-1].text
 
 
+def test_an_unmarked_notice_on_a_third_of_a_large_hosts_pages_goes(spark):
+    articles = [[prose(f"{n}/{part}", 40) for part in range(2)] for n in range(600)]
+    notice = f"<p>{prose('notice', 20)}</p>"
+    rows = [
+        (n, f"https://large.example/{n}", f"<div><p>{first}</p>{notice * (n % 3 == 0)}<p>{second}</p></div>")
+        for n, (first, second) in enumerate(articles)
+    ]
+    found = by_id(MainText().extract(spark.createDataFrame(rows, PAGES)), "page_id")
+    assert sum(row.n_repeated_blocks for row in found.values()) == 200
+    assert [found[n].text for n in range(600)] == ["\n\n".join(article) for article in articles]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, medium_dir):
     found = by_id(queries.page_texts(spark, medium_dir), "page_id")
     table = pd.read_parquet(f"{medium_dir}/pages.parquet")
