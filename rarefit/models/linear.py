@@ -82,20 +82,6 @@ def fit_linear(encoded: DataFrame, width: int, objectives: Sequence[Objective],
     return [search.fit for search in searches]
 
 
-def fit_draws(encoded: DataFrame, width: int, objectives: Sequence[Objective]) -> list[LinearFit]:
-    """The same fits for a fixed number of draws. There the models are what is plentiful, so tasks share those out."""
-    tasks = min(len(objectives), encoded.sparkSession.sparkContext.defaultParallelism)
-
-    def fit_share(rows: pa.Table) -> pa.Table:
-        sample, numbers = Sample.of(rows).in_value_order(), range(rows["task"][0].as_py(), len(objectives), tasks)
-        fits = [pickle.dumps(tuple(fit_in_task(sample, width, objectives[number]))) for number in numbers]
-        return pa.table({"number": list(numbers), "fit": fits})
-
-    copies = encoded.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    fitted = copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(fit_share, "number bigint, fit binary")
-    return [LinearFit(*pickle.loads(fit)) for _, fit in sorted(fitted.collect())]
-
-
 def fit_in_task(sample: Sample, width: int, objective: Objective) -> LinearFit:
     """The same iteration on rows that are few enough for one task."""
     search = NewtonSearch(objective, width)

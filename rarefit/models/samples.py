@@ -31,7 +31,3 @@ class Sample(NamedTuple):
 
     def take(self, rows: np.ndarray | slice) -> Sample:
         return Sample(*(field[rows] for field in self))
-
-    def in_value_order(self) -> Sample:
-        """The rows in an order that does not depend on how they arrived, so that sums over them repeat exactly."""
-        return self.take(np.lexsort(np.column_stack(self).T))

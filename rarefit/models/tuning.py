@@ -20,7 +20,7 @@ from rarefit.features import Features
 from rarefit.models.calibration import fit_sigmoid
 from rarefit.models.forest import ForestParams, accuracies, grow_forests
 from rarefit.models.knn import NeighbourIndex, as_training, vote, voted_class
-from rarefit.models.linear import balanced_weights, fit_draws, fit_linear
+from rarefit.models.linear import balanced_weights, fit_linear
 from rarefit.models.newton import Objective
 from rarefit.models.scorecards import Scorecard, Scorecards
 from rarefit.operators.encoding import Encoder
@@ -143,8 +143,7 @@ def search_knn(rows: DataFrame, key: str, features: Features, candidates: Sequen
 class LinearSearch:
     """Every candidate of a 'logreg' or 'svm' search, fitted without each fold in turn, classes weighing equally.
 
-    With ``refit``, the same passes also fit every candidate to all rows. ``drawn`` says that the rows are a fixed
-    number of draws, which every task may hold.
+    With ``refit``, the same passes also fit every candidate to all rows.
     """
 
     def __init__(
@@ -155,7 +154,6 @@ class LinearSearch:
         candidates: Sequence[LinearParams],
         folds: int,
         refit: bool = False,
-        drawn: bool = False,
     ):
         self._rows, self._encoder, self._kind, self._candidates = rows, encoder, kind, candidates
         self._sizes = sizes = fold_sizes(rows, folds)
@@ -171,8 +169,7 @@ class LinearSearch:
             for number, candidate in enumerate(candidates)
             for fold in [None] * refit + list(range(folds))
         }
-        fit = fit_draws if drawn else partial(fit_linear, size=sizes.sum())
-        fits = fit(encoder.encode(rows, "label", "fold"), encoder.width, list(objectives.values()))
+        fits = fit_linear(encoder.encode(rows, "label", "fold"), encoder.width, list(objectives.values()), sizes.sum())
         self._fits = dict(zip(objectives, fits))
 
     def scores(self, balanced: bool = False) -> Search:

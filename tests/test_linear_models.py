@@ -12,10 +12,13 @@ from hypothesis import strategies as st
 from rarefit.models import linear, newton, per_group, sparse
 from rarefit.models.newton import Objective
 from rarefit.models.samples import Sample
+from rarefit.models.tuning import GRIDS
 from rarefit.operators.encoding import Encoder
 from rarefit.operators.sampling import with_folds
 from rarefit.plans import studies, training, tuning
 from rarefit.sources.tables import FEATURES, usable_forms
+from rarefit.studies.sets import StudySets, StudySettings
+from rarefit.studies.steps import tune
 from tests.support import (
     assert_same_rows,
     class_weights,
@@ -106,10 +109,13 @@ def fit_rough(spark, rough_dir):
     rows = with_folds(usable_forms(spark, rough_dir), "row_id")
     encoder = Encoder.fit(rows, FEATURES)
 
-    def fit(objectives, drawn=False):
+    def fit(objectives, in_task=False):
         weighted = [replace(objective, class_weights=(0.7, 2.0), holdout=1) for objective in objectives]
-        problem = (encoder.encode(rows, "label", "fold"), encoder.width, weighted)
-        return linear.fit_draws(*problem) if drawn else linear.fit_linear(*problem, rows.count())
+        encoded = encoder.encode(rows, "label", "fold")
+        if in_task:
+            sample = Sample.of(encoded.toArrow())
+            return [linear.fit_in_task(sample, encoder.width, objective) for objective in weighted]
+        return linear.fit_linear(encoded, encoder.width, weighted, rows.count())
 
     return fit
 
@@ -122,13 +128,28 @@ def assert_same_fits(actual, expected):
 
 def test_passes_that_merge_sums_on_the_cluster_agree_with_fits_in_tasks(fit_rough, monkeypatch):
     objectives = [Objective(), Objective(c=0.1, penalty="l1"), Objective("hinge", c=0.1)]
-    in_tasks = fit_rough(objectives, drawn=True)
+    in_tasks = fit_rough(objectives, in_task=True)
     limits = {"MAX_COLLECTED_BYTES": 0, "FAN_IN": 2, "MAX_BYTES_PER_PASS": 40_000}
     for name, value in limits.items():
         monkeypatch.setattr(linear, name, value)
     assert_same_fits(fit_rough(objectives), in_tasks)
 
 
+@pytest.mark.parametrize("kind", ["logreg", "svm"])
+def test_a_study_fits_its_candidates_on_draws_divided_among_tasks(spark, rough_dir, kind, monkeypatch):
+    rows, loads = with_folds(usable_forms(spark, rough_dir), "row_id"), []
+    encoder, pack = Encoder.fit(rows, FEATURES), linear.PackedRows
+
+    def counting_pack(encoded, widths):
+        if widths == {0: encoder.width}:
+            loads.extend(encoded.select("label").rdd.glom().map(len).collect())
+        return pack(encoded, widths)
+
+    monkeypatch.setattr(linear, "PackedRows", counting_pack)
+    tune(kind, StudySets(rows, rows, encoder, {}), StudySettings(), GRIDS[kind][:1])
+    assert sum(loads) == rows.count() and max(loads) < sum(loads) / 2
+
+
 @pytest.mark.parametrize("objective", [Objective(), Objective(c=5.0, penalty="l1"), Objective("hinge")], ids=str)
 def test_rare_levels_that_share_rows_give_the_fit_of_the_dense_matrix(objective, monkeypatch):
     chance = np.random.default_rng(0)
