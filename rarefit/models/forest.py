@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.features import Features
@@ -26,12 +26,12 @@ from rarefit.models.scoring import Classifier, map_encoding
 from rarefit.models.splits import Bins, Nodes, Rules
 from rarefit.models.trees import Trees
 from rarefit.operators.encoding import Encoder, levels_and_class_sizes, with_sparse_vectors
-from rarefit.runtime import on_every_core
+from rarefit.operators.ordering import BUCKET, running_totals
+from rarefit.runtime import on_every_core, task_count
 from rarefit.sources.folders import checkpoint
 
-# A numeric's thresholds are its quantiles in a random sample of this size.
+# A numeric's thresholds are this many of its quantiles over all training rows.
 QUANTILES = 128
-QUANTILE_SAMPLE_ROWS = 10_000
 
 MAX_MLLIB_DEPTH = 30
 LEVELS_PER_CHECKPOINT = 16
@@ -95,12 +95,31 @@ def grow_forests(
 
 
 def _quantiles(encoded: DataFrame, numerics: int) -> list[np.ndarray]:
+    """Exact quantiles. Distinct values are ranked range by range, and only those beside a quantile are fetched."""
     if not numerics:
         return []
-    shares = F.lit([step / QUANTILES for step in range(QUANTILES)])
-    sample = encoded.orderBy("ticket").limit(QUANTILE_SAMPLE_ROWS)
-    found = sample.agg(*(F.percentile(F.col("numbers")[slot], shares) for slot in range(numerics))).first()
-    return [np.unique(values or []) for values in found]
+    values = encoded.select(F.posexplode("numbers").alias("slot", "value")).where("value IS NOT NULL")
+    counts = values.groupBy("slot", "value").agg(F.count("*").alias("copies"))
+    ranged = counts.repartitionByRange(task_count(encoded.sparkSession), "slot", "value")
+    bucketed = checkpoint(ranged.withColumn(BUCKET, F.spark_partition_id()))
+    ranked = running_totals(bucketed, ["slot"], ["value"], ["copies"])
+    shares = np.arange(QUANTILES) / QUANTILES
+
+    def is_beside(share: Column) -> Column:
+        place = share * (F.col("copies_total") - 1)
+        return (F.ceil(place) >= F.col("copies_so_far") - F.col("copies")) & (place < F.col("copies_so_far"))
+
+    def interpolated(rows: list[Row]) -> np.ndarray:
+        if not rows:
+            return np.zeros(0)
+        ends, known = np.array([row.copies_so_far for row in rows]), np.array([row.value for row in rows])
+        places = shares * (rows[0].copies_total - 1)
+        low, high = (known[np.searchsorted(ends, rank(places), side="right")] for rank in (np.floor, np.ceil))
+        return np.unique(np.where(low == high, low, (1 - places % 1) * low + places % 1 * high))
+
+    found = ranked.where(F.exists(F.lit(shares.tolist()), is_beside)).collect()
+    found.sort(key=lambda row: row.copies_so_far)
+    return [interpolated([row for row in found if row.slot == slot]) for slot in range(numerics)]
 
 
 def _trees_of(nodes: Nodes, chosen: np.ndarray, bins: Bins) -> Trees:

@@ -5,7 +5,7 @@ import pytest
 from rarefit.features import Features
 from rarefit.models import growth, splits
 from rarefit.models import tuning as searching
-from rarefit.models.forest import Forest, ForestParams, MllibForest, grow_forests
+from rarefit.models.forest import QUANTILES, Forest, ForestParams, MllibForest, _quantiles, grow_forests
 from rarefit.models.points import Points
 from rarefit.models.trees import Trees
 from rarefit.operators.encoding import Encoder
@@ -76,6 +76,14 @@ def test_a_forest_is_the_same_however_its_rows_are_divided_and_wherever_they_are
     assert_same_rows(as_if_large.score(forms, "row_id"), expected.score(forms, "row_id"))
 
 
+@pytest.mark.parametrize("size", [1, 50, 30_000])
+def test_thresholds_are_the_quantiles_of_all_rows(spark, size):
+    encoded = spark.range(size).selectExpr("array(double(id * id), id % 7, 3) AS numbers", "xxhash64(id) AS ticket")
+    ids, shares = np.arange(size), np.arange(QUANTILES) / QUANTILES
+    for found, values in zip(_quantiles(encoded, 3), (ids * ids, ids % 7, np.full(size, 3)), strict=True):
+        np.testing.assert_allclose(found, np.unique(np.quantile(values, shares)), rtol=1e-12)
+
+
 def test_mllib_refuses_what_it_cannot_grow(forms):
     with pytest.raises(ValueError, match="at most 30"):
         MllibForest.fit(forms, ["row_id"], FEATURES, ForestParams(max_depth=None))
