@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarefit.llm.arrays import list_array, offsets_of, outside_spaces, owners_of, slices, utf8, word_hashes
+from rarefit.llm.arrays import list_array, offsets_of, outside_spaces, owners_of, scramble, slices, utf8, word_hashes
 from rarefit.llm.frames import in_small_batches, text_or_empty
 from rarefit.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
+from rarefit.llm.shard_tallies import NOTE_SCHEMA, Tally, replies_to
 from rarefit.llm.suffix_array import Repeats
 from rarefit.operators.joins import broadcast_if_few
 from rarefit.sources.folders import checkpoint
@@ -43,12 +44,13 @@ def host_of(url: Column) -> Column:
 class MainText:
     """Repeats count from ``min_tokens`` words and block marks.
 
-    A run is part of the template if ``min_pages`` pages and ``min_share`` of a shard's pages have it, or
+    A run is part of the template if ``min_pages`` pages and ``min_share`` of a host's pages have it, or
     ``many_pages`` whatever their share. Inside an ``article`` element, where a shared passage is more likely to be
     text, it takes ``article_pages`` and ``article_share``. Only pages with some text of their own count.
 
     A host of more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt at random to shards of about that
-    size, each with a suffix array of its own. A template is frequent, so every shard sees it.
+    size, each with a suffix array of its own. Spark adds their counts up over the whole host before any block is
+    judged, so the result does not depend on the shards.
     """
 
     min_tokens: int = 8
@@ -71,22 +73,30 @@ class MainText:
         by_size = F.greatest(F.count("*") / self.shard_pages, F.sum(F.octet_length("html")) / self.shard_bytes)
         large = checkpoint(rows.groupBy("host").agg(F.ceil(by_size).alias("shards")).where("shards > 1"))
         draw = F.xxhash64("page_id", "url", "html")
-        shard = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("shards", F.lit(1))))
-        dealt = rows.join(broadcast_if_few(large), "host", "left").withColumn("shard", shard)
+        shards = F.expr("if(host = '', 1, coalesce(shards, 1))")
+        shard = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, shards))
+        dealt = rows.join(broadcast_if_few(large), "host", "left").withColumns({"shard": shard, "shards": shards})
 
         blocks = F.arrow_udf(_parse, "array<struct<text: string, slot: string, zone: tinyint>>")("html")
-        parsed = in_small_batches(dealt).select("host", "shard", "page_id", "url", blocks.alias("blocks"))
+        parsed = in_small_batches(dealt).select("host", "shard", "shards", "page_id", "url", blocks.alias("blocks"))
         names = pages.select("page_id", "url").schema.toNullable().toDDL()
         schema = f"{names}, text string, n_repeated_blocks bigint, n_marked_blocks bigint"
-        texts = parsed.groupBy("host", "shard").applyInArrow(lambda shard: self._extract(shard), schema)
+        # The three passes read one shuffle, so pages are parsed and moved only once.
+        by_shard = parsed.repartition("host", "shard").groupBy("host", "shard")
+        seen = replies_to(by_shard.applyInArrow(lambda own: _Shard(self, own).sightings().notes(), NOTE_SCHEMA))
+        notes = by_shard.cogroup(seen.groupBy("host", "shard")).applyInArrow(
+            lambda own, sightings: _Shard(self, own).evidence(sightings).notes(), NOTE_SCHEMA
+        )
+        both = seen.withColumn("is_first", F.lit(True)).union(replies_to(notes).withColumn("is_first", F.lit(False)))
+        told = by_shard.cogroup(both.groupBy("host", "shard"))
+        texts = told.applyInArrow(lambda own, replies: self._extract(own, replies), schema)
         n_chars = F.length("text").cast("bigint").alias("n_chars")
         return texts.select("page_id", "url", "text", n_chars, "n_repeated_blocks", "n_marked_blocks")
 
-    def _extract(self, shard: pa.Table) -> pa.Table:
-        lists = shard["blocks"].combine_chunks()
-        blocks, page_of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-        zones = blocks.field("zone").to_numpy()
-        repeated = self._boilerplate(blocks, page_of, len(shard)) if len(blocks) else np.zeros(0, bool)
+    def _extract(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
+        own, is_first = _Shard(self, shard), np.asarray(replies["is_first"], bool)
+        blocks, page_of, zones = own.blocks, own.page_of, own.zones
+        repeated = own.boilerplate(replies.filter(is_first), replies.filter(~is_first))
 
         best_zones = np.full(len(shard), UNMARKED, np.int8)
         np.maximum.at(best_zones, page_of[~repeated], zones[~repeated])
@@ -100,32 +110,75 @@ class MainText:
         columns = [shard["page_id"], shard["url"], pc.binary_join(texts, "\n\n"), *removed]
         return pa.table(columns, ["page_id", "url", "text", "n_repeated_blocks", "n_marked_blocks"])
 
-    def _boilerplate(self, blocks: pa.StructArray, page_of: np.ndarray, pages: int) -> np.ndarray:
-        """For each block of a shard, whether repeats across its pages show it to be part of the template."""
-        texts, slots = (blocks.field(name).cast(pa.string()) for name in ("text", "slot"))
+
+class _Shard:
+    """Some pages of a host and their suffix array.
+
+    ``sightings`` and ``evidence`` are the other shards' replies to this one's tallies of those names.
+    """
+
+    def __init__(self, settings: MainText, pages: pa.Table):
+        lists = pages["blocks"].combine_chunks()
+        self._settings, self._pages = settings, pages
+        self.blocks, self.page_of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        texts, slots = (self.blocks.field(name).cast(pa.string()) for name in ("text", "slot"))
         data, offsets = utf8(pc.binary_join_element_wise("<", slots, "> ", texts, " ", ""))
         tokens, token_offsets = word_hashes(data, offsets, outside_spaces(data))
-        repeats = Repeats(tokens, page_of[owners_of(token_offsets)], self.min_tokens)
-        sizes, zones = np.diff(token_offsets), blocks.field("zone").to_numpy()
-
-        def covered(counted_pages: np.ndarray, min_pages: float) -> np.ndarray:
-            return np.add.reduceat(repeats.covered(counted_pages, min_pages), token_offsets[:-1], dtype=np.int64)
+        self._repeats = Repeats(tokens, self.page_of[owners_of(token_offsets)], settings.min_tokens)
+        self._runs, self._starts, self._sizes = self._repeats.digests(), token_offsets[:-1], np.diff(token_offsets)
+        self._slots, self._slot_of = np.unique(tokens[self._starts], return_inverse=True)
+        self.zones = self.blocks.field("zone").to_numpy()
+
+    def sightings(self) -> Tally:
+        """Every run that these pages have."""
+        return Tally(self._pages, self._runs, np.ones(len(self._runs), np.uint8))
+
+    def evidence(self, sightings: pa.Table) -> Tally:
+        """What the pages with text of their own show of each repeated run and each slot."""
+        return self._evidence(*self._originality(sightings))[0]
+
+    def boilerplate(self, sightings: pa.Table, evidence: pa.Table) -> np.ndarray:
+        """For each block, whether repeats across all pages of its host show it to be part of the template."""
+        rule, (repeated, own, own_text, original) = self._settings, self._originality(sightings)
+        tally, by_slot = self._evidence(repeated, own, own_text, original)
+        others, is_main_slot = tally.read(evidence)
+        originals, elsewhere = original.sum() + others[0], np.zeros(len(repeated), np.int64)
+        shared_tokens, all_tokens, voters = by_slot + others[1 : 1 + by_slot.size].reshape(by_slot.shape)
+        elsewhere[repeated] = others[1 + by_slot.size :]
 
-        own = sizes - covered(np.ones(pages, bool), 2)
-        own_text = own * ((own > MOSTLY * sizes) & (zones != FURNITURE))
-        original = np.bincount(page_of, own_text, pages) >= self.min_tokens
         widespread = np.where(
-            zones == ARTICLE,
-            covered(original, max(self.article_pages, self.article_share * original.sum())),
-            covered(original, max(self.min_pages, min(self.many_pages, self.min_share * original.sum()))),
+            self.zones == ARTICLE,
+            self._covered(original, max(rule.article_pages, rule.article_share * originals), elsewhere),
+            self._covered(original, max(rule.min_pages, min(rule.many_pages, rule.min_share * originals)), elsewhere),
         )
-
-        slot_of, votes = slots.dictionary_encode().indices.to_numpy().astype(np.int64), original[page_of]
-        is_template = np.bincount(slot_of, (sizes - own) * votes) > MOSTLY * np.bincount(slot_of, sizes * votes)
-        is_template[np.bincount(slot_of, own_text).argmax()] = False
-        voters = np.bincount(np.unique((slot_of * pages + page_of)[votes]) // pages, minlength=len(is_template))
-        enough = voters[slot_of] >= np.where(zones == ARTICLE, self.article_pages, self.min_pages)
-        return (widespread >= MOSTLY * sizes) | (is_template[slot_of] & enough & (own < OWN_TOKENS))
+        is_template = (shared_tokens > MOSTLY * all_tokens) & ~is_main_slot
+        enough = voters[self._slot_of] >= np.where(self.zones == ARTICLE, rule.article_pages, rule.min_pages)
+        return (widespread >= MOSTLY * self._sizes) | (is_template[self._slot_of] & enough & (own < OWN_TOKENS))
+
+    def _covered(self, counted_pages: np.ndarray, min_pages: float, elsewhere: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self._repeats.covered(counted_pages, min_pages, elsewhere), self._starts, dtype=np.int64)
+
+    def _originality(self, sightings: pa.Table) -> tuple[np.ndarray, ...]:
+        """Which runs the host repeats, each block's other tokens, those of them that are text, and who has text."""
+        everyone, elsewhere = np.ones(len(self._pages), bool), self.sightings().read(sightings)[0]
+        own = self._sizes - self._covered(everyone, 2, elsewhere)
+        own_text = own * ((own > MOSTLY * self._sizes) & (self.zones != FURNITURE))
+        original = np.bincount(self.page_of, own_text, len(everyone)) >= self._settings.min_tokens
+        return self._repeats.spread(everyone) + elsewhere >= 2, own, own_text, original
+
+    def _evidence(
+        self, repeated: np.ndarray, own: np.ndarray, own_text: np.ndarray, original: np.ndarray
+    ) -> tuple[Tally, np.ndarray]:
+        """The tally, and the part of it that gives each slot's shared tokens, all its tokens and its pages."""
+        slot_of, slots, pages, votes = self._slot_of, len(self._slots), len(self._pages), original[self.page_of]
+        voters = np.bincount(np.unique((slot_of * pages + self.page_of)[votes]) // pages, minlength=slots)
+        tokens = (np.bincount(slot_of, sizes * votes, slots) for sizes in (self._sizes - own, self._sizes))
+        by_slot = np.array([*tokens, voters])
+        slot_keys = scramble(self._slots + np.arange(1, 4, dtype=np.uint64)[:, None]).ravel()
+        keys = np.concatenate([np.zeros(1, np.uint64), slot_keys, self._runs[repeated]])
+        amounts = np.concatenate([[original.sum()], by_slot.ravel(), self._repeats.spread(original)[repeated]])
+        text_by_slot = np.bincount(slot_of, own_text, slots)
+        return Tally(self._pages, keys, amounts.astype(np.uint64), self._slots, text_by_slot), by_slot
 
 
 def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

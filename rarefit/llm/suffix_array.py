@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from rarefit.llm.arrays import scramble
+
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling. Only suffixes that still tie are sorted again."""
@@ -25,28 +27,41 @@ class Repeats:
     """The runs of at least ``min_length`` tokens that occur more than once. No run crosses the end of a page.
 
     Suffixes that begin with the same ``min_length`` tokens are neighbours in the suffix array and form an interval.
-    A longer repeat is a chain of such beginnings, so marking them covers all of it.
+    A longer repeat is a chain of such beginnings, so marking them covers all of it. Intervals of one suffix are kept
+    too, since pages outside this array may repeat them.
     """
 
     def __init__(self, tokens: np.ndarray, page_of: np.ndarray, min_length: int):
-        self._page_of, self._min_length = page_of, min_length
+        self._tokens, self._page_of, self._min_length = tokens, page_of, min_length
         order = suffix_array(tokens)
         order = order[np.append(page_of, np.full(min_length, -1))[order + min_length - 1] == page_of[order]]
         alike = np.arange(1, len(order))
         for place in reversed(range(min_length)):
             alike = alike[tokens[order[alike] + place] == tokens[order[alike - 1] + place]]
-        continues = np.zeros(len(order) + 1, bool)
+        continues = np.zeros(len(order), bool)
         continues[alike] = True
-        inside = continues[:-1] | continues[1:]
-        self._starts, self._intervals = order[inside], np.cumsum(~continues[:-1][inside]) - 1
+        self._starts, self._intervals, self._firsts = order, np.cumsum(~continues) - 1, order[~continues]
+
+    def digests(self) -> np.ndarray:
+        """Per interval, a 64-bit hash of its run."""
+        digests = np.zeros(len(self._firsts), np.uint64)
+        for place in range(self._min_length):
+            digests = scramble(digests + self._tokens[self._firsts + place])
+        return digests
 
-    def covered(self, counted_pages: np.ndarray, min_pages: float) -> np.ndarray:
-        """For each token, whether it lies in a run that at least ``min_pages`` of the counted pages have."""
+    def spread(self, counted_pages: np.ndarray) -> np.ndarray:
+        """Per interval, how many of the counted pages have its run."""
         pages = self._page_of[self._starts]
         sightings = np.sort((self._intervals * len(counted_pages) + pages)[counted_pages[pages]])
         distinct = sightings[np.diff(sightings, prepend=-1) > 0]
-        spread = np.bincount(distinct // len(counted_pages), minlength=len(self._intervals))
-        starts = self._starts[spread[self._intervals] >= min_pages]
+        return np.bincount(distinct // len(counted_pages), minlength=len(self._firsts))
+
+    def covered(self, counted_pages: np.ndarray, min_pages: float, elsewhere: np.ndarray | int = 0) -> np.ndarray:
+        """For each token, whether it lies in a run that at least ``min_pages`` of the counted pages have.
+
+        ``elsewhere`` adds, per interval, the counted pages outside this array that have its run.
+        """
+        starts = self._starts[(self.spread(counted_pages) + elsewhere >= min_pages)[self._intervals]]
         changes = np.zeros(len(self._page_of) + 1, np.int32)
         changes[starts] = 1
         changes[starts + self._min_length] -= 1

@@ -119,3 +119,16 @@ def test_odd_rows_have_defined_results(spark):
     found = Counter((row.page_id, row.text, row.n_chars) for row in MainText().extract(table).collect())
     assert found == Counter((page_id, text, len(text)) for page_id, text in texts)
     assert MainText().extract(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_a_host_is_judged_as_a_whole_however_it_is_sharded(spark):
+    articles = [[prose(f"{n}/{part}", 40) for part in range(2)] for n in range(300)]
+    articles += articles[100:140]
+    notices = [[prose("notice", 20)]] * 20 + [[prose("aside", 20)]] * 19 + [[]] * 301
+    rows = [(n, f"https://large.example/{n}", soup(n, articles[n] + notices[n])) for n in range(340)]
+    pages = spark.createDataFrame([*rows, (340, "https://large.example/empty", None)], PAGES)
+    whole = by_id(MainText(shard_pages=1000).extract(pages), "page_id")
+    expected = ["\n\n".join(articles[n] + notices[n] * (n >= 20)) for n in range(340)]
+    assert [whole[n].text for n in range(340)] == expected
+    for shard_pages in (256, 5):
+        assert by_id(MainText(shard_pages=shard_pages).extract(pages), "page_id") == whole
