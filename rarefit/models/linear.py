@@ -12,11 +12,11 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from rarefit.models.newton import LinearFit, NewtonSearch, Objective, loss_sums
 from rarefit.models.samples import Sample
 from rarefit.models.sparse import DENSE_LEVELS, Design, SparseSums
 from rarefit.operators.encoding import Encoder
-from rarefit.runtime import run_concurrently
+from rarefit.runtime import cached_blocks, run_concurrently
 
 INTERCEPT = "(intercept)"
 
@@ -120,11 +120,12 @@ class PackedRows:
         self._blocks = encoded.mapInArrow(pack, "group bigint, block binary").withColumn("part", F.spark_partition_id())
 
     def __enter__(self) -> PackedRows:
-        self._parts = self._blocks.persist(StorageLevel.MEMORY_AND_DISK).rdd.getNumPartitions()
+        self._cache = ExitStack()
+        self._parts = self._cache.enter_context(cached_blocks(self._blocks)).rdd.getNumPartitions()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._cache.close()
 
     def finish(self, searches: Sequence[tuple[int, NewtonSearch]]) -> None:
         """Run each (group, search) to its end. Searches that ask for the same sums share them."""
@@ -147,7 +148,7 @@ class PackedRows:
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(list)
-            for group, block, part in (row.values() for batch in batches for row in batch.to_pylist()):
+            for group, block, part in _one_by_one(batches):
                 if group in by_group:
                     sample, pending = Sample(*pickle.loads(block)), sums[group, part]
                     pending.append(loss_sums(Design(sample.points, widths[group]), sample, by_group[group]))
@@ -174,6 +175,11 @@ class PackedRows:
         return [(totals[group].places, next(lines[group])) for group, _ in requests]
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Rows as Python values. Only one row's block is copied out of its batch at a time."""
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
 def _packed_total(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> bytes:
     return pickle.dumps(tuple(SparseSums.total(parts)))
 

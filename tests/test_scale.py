@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from rarefit.operators import ordering, roc
 from rarefit.operators.joins import SaltedLookup, shuffled
 from rarefit.operators.sampling import sample_exactly
 from rarefit.plans import encoding, evaluation, neighbours, profiling, sampling, training, tuning
-from rarefit.runtime import collect_bounded
+from rarefit.runtime import BATCH_BYTES_SETTING, collect_bounded
 from rarefit.sources import folders
 from tests.support import assert_same_rows, session_settings
 
@@ -146,3 +147,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="at most 5 ids"):
         collect_bounded(spark.range(6), 5, "ids")
+
+
+def test_a_pass_holds_a_few_megabytes_of_a_large_partition_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    values = ("0 AS `group`", "int(id % 2) AS label", "array_repeat(double(id), 20) AS numbers", "array(0) AS codes")
+    with linear.PackedRows(spark.range(0, 100_000, 1, 1).selectExpr(*values), {0: 21}) as packed:
+        found = [size for (size,) in packed._blocks.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(found) > 15 << 20 and max(found) < 5 << 20
