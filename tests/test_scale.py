@@ -159,3 +159,17 @@ def test_a_pass_holds_a_few_megabytes_of_a_large_partition_at_a_time(spark):
     with linear.PackedRows(spark.range(0, 100_000, 1, 1).selectExpr(*values), {0: 21}) as packed:
         found = [size for (size,) in packed._blocks.mapInArrow(sizes, "bytes bigint").collect()]
     assert sum(found) > 15 << 20 and max(found) < 5 << 20
+
+
+@pytest.mark.parametrize("job", [training.coefficients])
+def test_every_pass_of_a_linear_job_runs_in_small_batches(spark, rough_dir, monkeypatch, job):
+    limits, totals = set(), linear.PackedRows._totals
+
+    def watched(self, requests):
+        limits.add(spark.conf.get(BATCH_BYTES_SETTING))
+        return totals(self, requests)
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    monkeypatch.setattr(linear.PackedRows, "_totals", watched)
+    job(spark, rough_dir)
+    assert limits == {str(4 << 20)}
