@@ -17,6 +17,7 @@ from rarefit.operators.sampling import sample_exactly
 from rarefit.plans import encoding, evaluation, neighbours, profiling, sampling, training, tuning
 from rarefit.runtime import BATCH_BYTES_SETTING, collect_bounded
 from rarefit.sources import folders
+from rarefit.sources.csv_files import read_csv
 from tests.support import assert_same_rows, session_settings
 
 LAZY_JOBS = (
@@ -173,3 +174,10 @@ def test_every_pass_of_a_linear_job_runs_in_small_batches(spark, rough_dir, monk
     monkeypatch.setattr(linear.PackedRows, "_totals", watched)
     job(spark, rough_dir)
     assert limits == {str(4 << 20)}
+
+
+def test_missing_words_add_no_branches_to_reading_csv(spark, tmp_path):
+    (tmp_path / "forms.csv").write_text("a.b,c\nyes,n/a\nNULL,no\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert [tuple(row) for row in rows.collect()] == [("yes", None), (None, "no")]
+    assert plan_of(rows).count("WHEN") <= 2
