@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from rarefit.features import Features
 from rarefit.models import neighbour_joins
 from rarefit.models.knn import KnnClassifier, NeighbourIndex, neighbour_rows
-from rarefit.models.nearest import Block, nearest
+from rarefit.models.nearest import Block, nearest, nearest_within
 from rarefit.models.points import Points
 from rarefit.plans import neighbours, neighbours_sql
 from rarefit.sources.tables import FEATURES, distinct_events, usable_forms
@@ -111,3 +111,22 @@ def test_a_spot_check_appends_the_vote_to_ten_forms(spark, rough_dir):
     expected = dict(zip(*shares.values()))
     assert len(scored) == 10
     assert all(row.probability_heart_disease == expected.get(row.row_id) for row in scored)
+
+
+@pytest.mark.parametrize("null_share", [0, 0.001])
+def test_a_search_within_limits_skips_most_of_a_cell_and_loses_nothing(monkeypatch, null_share):
+    chance, pairs = np.random.default_rng(0), []
+
+    def points(size):
+        codes = chance.integers([0, 2, 60], [2, 6, 73], (size, 3))
+        return Points(chance.normal(size=(size, 2)) / 4, np.where(chance.random(codes.shape) < null_share, -1, codes))
+
+    def counted(queries, block, *rest):
+        pairs.append(queries.size * len(block.ids))
+        return nearest(queries, block, *rest)
+
+    queries, block = points(300), Block(*points(4096), np.arange(4096), np.zeros(4096, np.int32))
+    expected = nearest(queries, block, 10)
+    monkeypatch.setattr("rarefit.models.nearest.nearest", counted)
+    np.testing.assert_array_equal(nearest_within(queries, block, 10, expected.radii(10, 300)), expected)
+    assert sum(pairs) < 300 * 4096 / 4
