@@ -162,7 +162,7 @@ def test_a_pass_holds_a_few_megabytes_of_a_large_partition_at_a_time(spark):
     assert sum(found) > 15 << 20 and max(found) < 5 << 20
 
 
-@pytest.mark.parametrize("job", [training.coefficients])
+@pytest.mark.parametrize("job", [training.coefficients, training.logreg_l1])
 def test_every_pass_of_a_linear_job_runs_in_small_batches(spark, rough_dir, monkeypatch, job):
     limits, totals = set(), linear.PackedRows._totals
 
