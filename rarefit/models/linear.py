@@ -25,13 +25,14 @@ from rarefit.models.newton import LinearFit, NewtonSearch, Objective, loss_sums
 from rarefit.models.samples import Sample
 from rarefit.models.sparse import DENSE_LEVELS, Design, SparseSums
 from rarefit.operators.encoding import Encoder
-from rarefit.runtime import cached_blocks, run_concurrently
+from rarefit.runtime import cached_blocks, run_concurrently, tables_of
 
 INTERCEPT = "(intercept)"
 
 # A block's dense matrix should fit a core's cache. Smaller tables than ROWS_PER_TASK per core are spread first.
 ROWS_PER_BLOCK = 2048
 ROWS_PER_TASK = 1 << 20
+ROWS_PACKED_AT_ONCE = 1 << 15
 
 # Bounds on the sums that one task holds and that one pass fetches, and how many are merged per step.
 MAX_BYTES_PER_PASS = 128 << 20
@@ -106,13 +107,8 @@ class PackedRows:
 
     def __init__(self, encoded: DataFrame, widths: Mapping[int, int]):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sample, groups = Sample.of(batch), np.asarray(batch["group"])
-                for group in np.unique(groups).tolist():
-                    own = sample.take(groups == group)
-                    own = own._replace(codes=own.codes.astype(np.min_scalar_type(-1 - widths[group])))
-                    packed = [pickle.dumps(tuple(block)) for block in _cut_blocks(own)]
-                    yield pa.record_batch({"group": [group] * len(packed), "block": packed})
+            for group, block in _blocks_by_group(batches, widths):
+                yield pa.record_batch({"group": [group], "block": [pickle.dumps(tuple(block))]})
 
         self._widths = widths
         # The size of one request's sums: a guess, until the first pass has shown it.
@@ -175,6 +171,24 @@ class PackedRows:
         return [(totals[group].places, next(lines[group])) for group, _ in requests]
 
 
+def _blocks_by_group(batches: Iterator[pa.RecordBatch], widths: Mapping[int, int]) -> Iterator[tuple[int, Sample]]:
+    """Rows in any order as blocks of one group each. Only a group's last block may be short."""
+    unfinished = {}
+    for table in tables_of(batches, ROWS_PACKED_AT_ONCE):
+        sample, groups = Sample.of(table), np.asarray(table["group"])
+        order = np.argsort(groups, kind="stable")
+        names, starts = np.unique(groups[order], return_index=True)
+        for group, rows in zip(names.tolist(), np.split(order, starts[1:])):
+            own = sample.take(rows)
+            own = own._replace(codes=own.codes.astype(np.min_scalar_type(-1 - widths[group])))
+            if group in unfinished:
+                own = Sample(*map(np.concatenate, zip(unfinished[group], own)))
+            *full, last = _cut_blocks(own)
+            unfinished[group] = Sample(*map(np.copy, last))
+            yield from ((group, block) for block in full)
+    yield from unfinished.items()
+
+
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Rows as Python values. Only one row's block is copied out of its batch at a time."""
     return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))

@@ -66,7 +66,7 @@ def fit_per_group(
         fit = fit_in_task(Sample.of(group), head["width"], objective_for(head["negatives"], head["positives"]))
         return pa.table({"group": [head["group"]], "coefficients": [fit.coefficients], "objective": [fit.objective]})
 
-    small = encoded.where(is_small).repartition(task_count(rows.sparkSession), "group")
+    small = encoded.where(is_small).drop("_row").repartition(task_count(rows.sparkSession), "group")
     fits = small.groupBy("group").applyInArrow(fit_small, _FIT_SCHEMA)
     if waves := math.ceil(hessian_cells / HESSIAN_CELLS_PER_WAVE):
         fits = fits.union(_fit_large(encoded.where(~is_small), profiles.where(~is_small), objective_for, waves))
@@ -107,24 +107,29 @@ def _encode_by_profile(rows: DataFrame, features: Features) -> DataFrame:
     )
     codes = (f"coalesce(lookups[{slot}][{quoted(name)}], -1)" for slot, name in enumerate(features.categorical))
     return rows.selectExpr(
-        *("group", "negatives", "positives", "width", "label"),
+        *("group", "_row", "negatives", "positives", "width", "label"),
         f"{array_sql(numbers, 'double')} AS numbers",
         f"{array_sql(codes, 'int')} AS codes",
     )
 
 
 def _fit_large(encoded: DataFrame, profiles: DataFrame, objective_for: ObjectiveFor, waves: int) -> DataFrame:
-    """Fit the large groups in waves, so that only a bounded number of searches is held at a time."""
+    """Fit the large groups in waves, so that only a bounded number of searches is held at a time.
+
+    Every pass yields sums for each group in each task, so a group is spread over only as many tasks as it fills.
+    """
     spark = encoded.sparkSession
     wave = F.pmod(F.xxhash64("group"), F.lit(waves))
-    encoded = encoded.select("group", "label", "numbers", "codes", wave.alias("wave"))
+    lane = f"pmod(xxhash64(_row), ceil((negatives + positives) / {MAX_ROWS_IN_TASK}))"
+    task = F.expr(f"int(pmod(hash(`group`) + {lane}, {task_count(spark)}))")
+    encoded = encoded.select("group", "label", "numbers", "codes", task.alias("task"), wave.alias("wave"))
     scratch, copy = Outputs.of(spark, None, "large-groups"), Outputs(spark, new_folder(spark, "large-group-rows"))
     if waves > 1:
         encoded = copy.write_table("rows", encoded, partition_by=["wave"])
     for number in range(waves):
         members = profiles.where(wave == number).select("group", "width", "negatives", "positives").collect()
         searches = [(group, NewtonSearch(objective_for(*sizes), width)) for group, width, *sizes in members]
-        spread = encoded.where(f"wave = {number}").repartition(task_count(spark)).sortWithinPartitions("group")
+        spread = encoded.where(f"wave = {number}").drop("wave").repartitionById(task_count(spark), "task")
         with PackedRows(spread, {member["group"]: member["width"] for member in members}) as packed:
             packed.finish(searches)
         fits = [(group, search.fit.coefficients.tolist(), search.fit.objective) for group, search in searches]

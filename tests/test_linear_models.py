@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rarefit.features import Features
 from rarefit.models import linear, newton, per_group, sparse
 from rarefit.models.newton import Objective
 from rarefit.models.samples import Sample
@@ -330,3 +331,26 @@ def test_both_linear_models_rank_the_planted_risk_first(spark, rough_dir):
     for _, model in ranked.groupby("model_kind"):
         assert model.coefficient.is_monotonic_decreasing
         assert {"bmi", "stroke_Yes"} <= set(model.feature[:6])
+
+
+def test_a_large_group_is_spread_over_only_the_tasks_that_it_fills(spark, monkeypatch):
+    rows = spark.range(1200).selectExpr("id", "greatest(id div 100, 9) AS site", "int(id % 2) AS label", "id % 7 AS x")
+    tasks = {}
+
+    def counting_pack(encoded, widths):
+        places = encoded.selectExpr("`group`", "spark_partition_id() AS part").distinct()
+        tasks.update(places.groupBy("group").count().collect())
+        return linear.PackedRows(encoded, widths)
+
+    monkeypatch.setattr(per_group, "MAX_ROWS_IN_TASK", 100)
+    monkeypatch.setattr(per_group, "PackedRows", counting_pack)
+    per_group.fit_per_group(rows, "site", "id", Features(("x",), ("x",)), lambda *_: Objective(), 50)
+    assert tasks == {9: 4, 10: 1, 11: 1}
+
+
+def test_unsorted_groups_are_packed_in_full_blocks(spark, monkeypatch):
+    monkeypatch.setattr(linear, "ROWS_PACKED_AT_ONCE", 700)
+    values = ("id % 2 AS `group`", "0 AS label", "array(double(id)) AS numbers", "array(0) AS codes")
+    batches = spark.range(10_000).selectExpr(*values).toArrow().to_batches(300)
+    odd = [block.numbers.ravel() for group, block in linear._blocks_by_group(batches, {0: 2, 1: 2}) if group]
+    assert list(map(len, odd)) == [2048, 2048, 904] and np.concatenate(odd).tolist() == list(range(1, 10_000, 2))
