@@ -13,11 +13,11 @@ from fractions import Fraction
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarefit.functions.chance import DEFAULT_SEED, ticket, uniform
-from rarefit.functions.values import quoted
+from rarefit.functions.values import array_sql, quoted
 from rarefit.operators.joins import broadcast_if_few, shuffled
 from rarefit.operators.ordering import BUCKET, ClassOrder, number_rows, range_cuts, with_range_bucket
 from rarefit.runtime import task_count
@@ -212,19 +212,15 @@ def with_donors(
     The rows are lined up in ``repeats + 1`` independent random orders, and those at the same position meet.
     Each repeat is thus a uniform permutation of the whole table, and every meeting has ``repeats + 1`` rows.
     """
-    lines = rows.withColumn("_line", F.expr(f"explode(sequence(0, {repeats}))"))
-    is_receiver = F.col("_line") == repeats
-    parcels = lines.select(
-        *key,
-        "_line",
-        F.when(is_receiver, F.struct(*map(quoted, kept))).alias("_own"),
-        F.when(~is_receiver, F.struct(*map(quoted, donated))).alias("donor"),
-    )
-    order = ClassOrder.at_random(parcels, key, F.col("_line"), repeats + 1, seed, "donors")
-    everyone = range(order.sizes[0])
-    receivers = order.numbered([(repeats, everyone)]).select("position", "_own")
-    donors = order.numbered((line, everyone) for line in range(repeats)).select("position", "stratum", "donor")
-    # Both sides are as large as the table, and what follows is heavy, so the pairs stay spread over all tasks.
-    tasks = task_count(rows.sparkSession)
-    pairs = donors.repartition(tasks, "position").join(shuffled(receivers.repartition(tasks, "position")), "position")
+
+    def each(lines: Sequence[int]) -> Column:
+        return F.explode(F.expr(array_sql(map(str, lines), "int")))
+
+    def lined_up(lines: Sequence[int], names: Sequence[str], parcel: str) -> ClassOrder:
+        parcels = rows.select(*key, each(lines).alias("_line"), F.struct(*map(quoted, names)).alias(parcel))
+        return ClassOrder.at_random(parcels, key, F.col("_line"), repeats + 1, seed, "donors")
+
+    every_repeat = each(range(repeats)).alias("stratum")
+    receivers = lined_up([repeats], kept, "_own").numbered().select("position", "_own", every_repeat)
+    pairs = lined_up(range(repeats), donated, "donor").matched(receivers, "_own")
     return pairs.select(F.col("stratum").alias("repeat_no"), "_own.*", "donor")

@@ -181,3 +181,8 @@ def test_missing_words_add_no_branches_to_reading_csv(spark, tmp_path):
     rows = read_csv(spark, str(tmp_path))
     assert [tuple(row) for row in rows.collect()] == [("yes", None), (None, "no")]
     assert plan_of(rows).count("WHEN") <= 2
+
+
+def test_donated_answers_are_shuffled_only_once(spark, rough_dir):
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(sampling.shuffle_donors(spark, rough_dir)))
+    assert keys == ["_cell", "_cell"]
