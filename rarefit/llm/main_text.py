@@ -9,8 +9,9 @@ removed as far as the markup names it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +22,27 @@ from pyspark.sql import functions as F
 from rarefit.llm.arrays import list_array, offsets_of, outside_spaces, owners_of, scramble, slices, utf8, word_hashes
 from rarefit.llm.frames import in_small_batches, text_or_empty
 from rarefit.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
+from rarefit.llm.shard_sketches import SKETCH_SCHEMA, Sketch, shared_cells
 from rarefit.llm.shard_tallies import NOTE_SCHEMA, Tally, replies_to
 from rarefit.llm.suffix_array import Repeats
 from rarefit.operators.joins import broadcast_if_few
 from rarefit.sources.folders import checkpoint
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("slot", pa.string()), ("zone", pa.int8())]))
 
 # The share of its tokens that repeats must cover for a block, or a slot, to count as repeated.
 MOSTLY = 0.7
 # A block with this many tokens of its own stays, even in a slot of the template.
 OWN_TOKENS = 30
 
+# A host's sketch has this many cells for each byte of its HTML, so that few runs meet by chance.
+CELLS_PER_BYTE = 2
+# A run is sketched by the least of this many overlapping parts, which it often has in common with the next run.
+ANCHOR_CHOICES = 3
+
+# What the shards of a host tell each other, in this order.
+_SKETCH, _SIGHTINGS, _EVIDENCE = range(3)
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of an address; empty if it has none."""
@@ -50,7 +59,8 @@ class MainText:
 
     A host of more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt at random to shards of about that
     size, each with a suffix array of its own. Spark adds their counts up over the whole host before any block is
-    judged, so the result does not depend on the shards.
+    judged, so the result does not depend on the shards. A sketch first rules out most runs that no other shard has,
+    so only the rest travel to be counted.
     """
 
     min_tokens: int = 8
@@ -70,33 +80,36 @@ class MainText:
         has no host are compared with nothing else. Repeated rows each give a row; other columns are ignored.
         """
         rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
-        by_size = F.greatest(F.count("*") / self.shard_pages, F.sum(F.octet_length("html")) / self.shard_bytes)
-        large = checkpoint(rows.groupBy("host").agg(F.ceil(by_size).alias("shards")).where("shards > 1"))
+        size = F.sum(F.octet_length("html"))
+        by_size = F.ceil(F.greatest(F.count("*") / self.shard_pages, size / self.shard_bytes))
+        hosts = rows.groupBy("host").agg(by_size.alias("shards"), (CELLS_PER_BYTE * size + 1).alias("cells"))
+        large = checkpoint(hosts.where("shards > 1"))
         draw = F.xxhash64("page_id", "url", "html")
         shards = F.expr("if(host = '', 1, coalesce(shards, 1))")
         shard = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, shards))
         dealt = rows.join(broadcast_if_few(large), "host", "left").withColumns({"shard": shard, "shards": shards})
 
-        blocks = F.arrow_udf(_parse, "array<struct<text: string, slot: string, zone: tinyint>>")("html")
-        parsed = in_small_batches(dealt).select("host", "shard", "shards", "page_id", "url", blocks.alias("blocks"))
+        blocks, cells = F.arrow_udf(_parse, "binary")("html").alias("blocks"), F.expr("coalesce(cells, 1) AS cells")
+        parsed = in_small_batches(dealt).select("host", "shard", "shards", cells, "page_id", "url", blocks)
         names = pages.select("page_id", "url").schema.toNullable().toDDL()
         schema = f"{names}, text string, n_repeated_blocks bigint, n_marked_blocks bigint"
-        # The three passes read one shuffle, so pages are parsed and moved only once.
+        # All passes read one shuffle, so pages are parsed and moved only once.
         by_shard = parsed.repartition("host", "shard").groupBy("host", "shard")
-        seen = replies_to(by_shard.applyInArrow(lambda own: _Shard(self, own).sightings().notes(), NOTE_SCHEMA))
-        notes = by_shard.cogroup(seen.groupBy("host", "shard")).applyInArrow(
-            lambda own, sightings: _Shard(self, own).evidence(sightings).notes(), NOTE_SCHEMA
-        )
-        both = seen.withColumn("is_first", F.lit(True)).union(replies_to(notes).withColumn("is_first", F.lit(False)))
-        told = by_shard.cogroup(both.groupBy("host", "shard"))
-        texts = told.applyInArrow(lambda own, replies: self._extract(own, replies), schema)
+
+        def told(replies: list[DataFrame], work: Callable[[_Shard], pa.Table], result: str) -> DataFrame:
+            marked = (own.withColumn("topic", F.lit(topic)) for topic, own in enumerate(replies))
+            together = by_shard.cogroup(reduce(DataFrame.union, marked).groupBy("host", "shard"))
+            return together.applyInArrow(lambda own, heard: work(_Shard(self, own, heard)), result)
+
+        met = shared_cells(by_shard.applyInArrow(lambda own: _Shard(self, own).sketch().notes(), SKETCH_SCHEMA))
+        seen = replies_to(told([met], lambda own: own.sightings().notes(), NOTE_SCHEMA))
+        counted = replies_to(told([met, seen], lambda own: own.evidence().notes(), NOTE_SCHEMA))
+        texts = told([met, seen, counted], self._extract, schema)
         n_chars = F.length("text").cast("bigint").alias("n_chars")
         return texts.select("page_id", "url", "text", n_chars, "n_repeated_blocks", "n_marked_blocks")
 
-    def _extract(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
-        own, is_first = _Shard(self, shard), np.asarray(replies["is_first"], bool)
-        blocks, page_of, zones = own.blocks, own.page_of, own.zones
-        repeated = own.boilerplate(replies.filter(is_first), replies.filter(~is_first))
+    def _extract(self, own: _Shard) -> pa.Table:
+        shard, page_of, zones, repeated = own.pages, own.page_of, own.zones, own.boilerplate()
 
         best_zones = np.full(len(shard), UNMARKED, np.int8)
         np.maximum.at(best_zones, page_of[~repeated], zones[~repeated])
@@ -105,7 +118,7 @@ class MainText:
         def per_page(chosen: np.ndarray) -> np.ndarray:
             return np.bincount(page_of[chosen], minlength=len(shard))
 
-        texts = list_array(blocks.field("text").filter(kept).cast(pa.string()), offsets_of(per_page(kept)))
+        texts = list_array(own.texts.filter(kept), offsets_of(per_page(kept)))
         removed = (per_page(repeated), per_page(~repeated & ~kept))
         columns = [shard["page_id"], shard["url"], pc.binary_join(texts, "\n\n"), *removed]
         return pa.table(columns, ["page_id", "url", "text", "n_repeated_blocks", "n_marked_blocks"])
@@ -114,37 +127,42 @@ class MainText:
 class _Shard:
     """Some pages of a host and their suffix array.
 
-    ``sightings`` and ``evidence`` are the other shards' replies to this one's tallies of those names.
+    ``replies`` are the other shards' answers so far to this one's ``sketch``, ``sightings`` and ``evidence``.
     """
 
-    def __init__(self, settings: MainText, pages: pa.Table):
-        lists = pages["blocks"].combine_chunks()
-        self._settings, self._pages = settings, pages
-        self.blocks, self.page_of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-        texts, slots = (self.blocks.field(name).cast(pa.string()) for name in ("text", "slot"))
-        data, offsets = utf8(pc.binary_join_element_wise("<", slots, "> ", texts, " ", ""))
-        tokens, token_offsets = word_hashes(data, offsets, outside_spaces(data))
-        self._repeats = Repeats(tokens, self.page_of[owners_of(token_offsets)], settings.min_tokens)
-        self._runs, self._starts, self._sizes = self._repeats.digests(), token_offsets[:-1], np.diff(token_offsets)
-        self._slots, self._slot_of = np.unique(tokens[self._starts], return_inverse=True)
-        self.zones = self.blocks.field("zone").to_numpy()
+    def __init__(self, settings: MainText, pages: pa.Table, replies: pa.Table | None = None):
+        self._settings, self.pages, self._replies = settings, pages, replies
+        self.texts, slots, self.zones, self.page_of = _unpacked(pages["blocks"])
+        data, offsets = utf8(pc.binary_join_element_wise("<", slots, "> ", self.texts, " ", ""))
+        self._tokens, token_offsets = word_hashes(data, offsets, outside_spaces(data))
+        self._token_pages = self.page_of[owners_of(token_offsets)]
+        self._starts, self._sizes = token_offsets[:-1], np.diff(token_offsets)
+        self._slots, self._slot_of = np.unique(self._tokens[self._starts], return_inverse=True)
+        # A host's only shard has nobody to ask about its runs.
+        asked = slice(None if pages["shards"][0].as_py() > 1 else 0)
+        self._runs = _Runs(self._tokens[asked], self._token_pages[asked], settings.min_tokens)
+
+    def sketch(self) -> Sketch:
+        """Every run that these pages have, in brief."""
+        return Sketch(self.pages, self._runs.anchors())
 
     def sightings(self) -> Tally:
-        """Every run that these pages have."""
-        return Tally(self._pages, self._runs, np.ones(len(self._runs), np.uint8))
+        """The runs that another shard may have too."""
+        _, runs, _ = self._suspects
+        return Tally(self.pages, runs, np.ones(len(runs), np.uint8))
 
-    def evidence(self, sightings: pa.Table) -> Tally:
-        """What the pages with text of their own show of each repeated run and each slot."""
-        return self._evidence(*self._originality(sightings))[0]
+    def evidence(self) -> Tally:
+        """What the pages with text of their own show of each slot, and of each run that another shard has too."""
+        return self._evidence(*self._originality())[0]
 
-    def boilerplate(self, sightings: pa.Table, evidence: pa.Table) -> np.ndarray:
+    def boilerplate(self) -> np.ndarray:
         """For each block, whether repeats across all pages of its host show it to be part of the template."""
-        rule, (repeated, own, own_text, original) = self._settings, self._originality(sightings)
-        tally, by_slot = self._evidence(repeated, own, own_text, original)
-        others, is_main_slot = tally.read(evidence)
-        originals, elsewhere = original.sum() + others[0], np.zeros(len(repeated), np.int64)
+        rule, (shared, own, own_text, original) = self._settings, self._originality()
+        tally, by_slot = self._evidence(shared, own, own_text, original)
+        others, is_main_slot = tally.read(self._heard(_EVIDENCE))
+        originals, elsewhere = original.sum() + others[0], np.zeros(len(shared), np.int64)
         shared_tokens, all_tokens, voters = by_slot + others[1 : 1 + by_slot.size].reshape(by_slot.shape)
-        elsewhere[repeated] = others[1 + by_slot.size :]
+        elsewhere[shared] = others[1 + by_slot.size :]
 
         widespread = np.where(
             self.zones == ARTICLE,
@@ -155,33 +173,89 @@ class _Shard:
         enough = voters[self._slot_of] >= np.where(self.zones == ARTICLE, rule.article_pages, rule.min_pages)
         return (widespread >= MOSTLY * self._sizes) | (is_template[self._slot_of] & enough & (own < OWN_TOKENS))
 
+    @cached_property
+    def _repeats(self) -> Repeats:
+        return Repeats(self._tokens, self._token_pages, self._settings.min_tokens)
+
+    @cached_property
+    def _suspects(self) -> tuple[np.ndarray, ...]:
+        """The starts of the runs that the sketch did not rule out, their distinct digests and each start's number."""
+        starts = self._runs.starts[self.sketch().read(self._heard(_SKETCH))]
+        return starts, *np.unique(self._runs.digests(starts), return_inverse=True)
+
+    def _heard(self, topic: int) -> pa.Table:
+        return self._replies.filter(np.asarray(self._replies["topic"]) == topic)
+
     def _covered(self, counted_pages: np.ndarray, min_pages: float, elsewhere: np.ndarray) -> np.ndarray:
         return np.add.reduceat(self._repeats.covered(counted_pages, min_pages, elsewhere), self._starts, dtype=np.int64)
 
-    def _originality(self, sightings: pa.Table) -> tuple[np.ndarray, ...]:
-        """Which runs the host repeats, each block's other tokens, those of them that are text, and who has text."""
-        everyone, elsewhere = np.ones(len(self._pages), bool), self.sightings().read(sightings)[0]
+    def _originality(self) -> tuple[np.ndarray, ...]:
+        """Which runs other shards have, each block's unrepeated tokens, those that are text, and who has text."""
+        (starts, _, run_no), by_start = self._suspects, np.zeros(len(self._tokens), np.int64)
+        by_start[starts] = self.sightings().read(self._heard(_SIGHTINGS))[0][run_no]
+        everyone, elsewhere = np.ones(len(self.pages), bool), by_start[self._repeats.firsts]
         own = self._sizes - self._covered(everyone, 2, elsewhere)
         own_text = own * ((own > MOSTLY * self._sizes) & (self.zones != FURNITURE))
         original = np.bincount(self.page_of, own_text, len(everyone)) >= self._settings.min_tokens
-        return self._repeats.spread(everyone) + elsewhere >= 2, own, own_text, original
+        return elsewhere > 0, own, own_text, original
 
     def _evidence(
-        self, repeated: np.ndarray, own: np.ndarray, own_text: np.ndarray, original: np.ndarray
+        self, shared: np.ndarray, own: np.ndarray, own_text: np.ndarray, original: np.ndarray
     ) -> tuple[Tally, np.ndarray]:
         """The tally, and the part of it that gives each slot's shared tokens, all its tokens and its pages."""
-        slot_of, slots, pages, votes = self._slot_of, len(self._slots), len(self._pages), original[self.page_of]
+        slot_of, slots, pages, votes = self._slot_of, len(self._slots), len(self.pages), original[self.page_of]
         voters = np.bincount(np.unique((slot_of * pages + self.page_of)[votes]) // pages, minlength=slots)
         tokens = (np.bincount(slot_of, sizes * votes, slots) for sizes in (self._sizes - own, self._sizes))
         by_slot = np.array([*tokens, voters])
         slot_keys = scramble(self._slots + np.arange(1, 4, dtype=np.uint64)[:, None]).ravel()
-        keys = np.concatenate([np.zeros(1, np.uint64), slot_keys, self._runs[repeated]])
-        amounts = np.concatenate([[original.sum()], by_slot.ravel(), self._repeats.spread(original)[repeated]])
+        keys = np.concatenate([np.zeros(1, np.uint64), slot_keys, self._runs.digests(self._repeats.firsts[shared])])
+        amounts = np.concatenate([[original.sum()], by_slot.ravel(), self._repeats.spread(original)[shared]])
         text_by_slot = np.bincount(slot_of, own_text, slots)
-        return Tally(self._pages, keys, amounts.astype(np.uint64), self._slots, text_by_slot), by_slot
+        return Tally(self.pages, keys, amounts.astype(np.uint64), self._slots, text_by_slot), by_slot
+
+
+class _Runs:
+    """Hashes of the runs of ``length`` tokens, which begin at ``starts`` and stay within their page."""
+
+    def __init__(self, tokens: np.ndarray, page_of: np.ndarray, length: int):
+        self._tokens, self._length, self._part_length = tokens, length, max(1, length + 1 - ANCHOR_CHOICES)
+        last_pages = page_of[length - 1 :]
+        self.starts = np.flatnonzero(last_pages == page_of[: len(last_pages)])
+        self._parts = scramble(tokens)
+        for place in range(1, self._part_length):
+            self._parts = scramble(self._parts[:-1] + tokens[place:])
+
+    def anchors(self) -> np.ndarray:
+        """For each run, the hash of one of its parts. Equal runs choose the same part."""
+        parts = (self._parts[shift:][self.starts] for shift in range(self._length - self._part_length + 1))
+        return scramble(reduce(np.minimum, parts))
+
+    def digests(self, starts: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the whole run at each of these ``starts``."""
+        digests = self._parts[starts]
+        for place in range(self._part_length, self._length):
+            digests = scramble(digests + self._tokens[starts + place])
+        return digests
 
 
 def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each page's blocks, a line for every field, behind their size. Spark's default codec shrinks prose far less."""
+    codec = pa.Codec("zstd", 3)
+
+    def packed(html: str) -> bytes:
+        lines = "".join(f"{text}\n{slot}\n{zone}\n" for text, slot, zone in page_blocks(html)).encode()
+        return len(lines).to_bytes(4, "little") + codec.compress(lines, asbytes=True)
+
     for batch in batches:
         for part in slices(batch):
-            yield pa.array([page_blocks(html) for html in part.to_pylist()], BLOCKS)
+            yield pa.array([packed(html) for html in part.to_pylist()], pa.binary())
+
+
+def _unpacked(parsed: pa.ChunkedArray) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
+    """The text, slot, zone and page of all blocks."""
+    codec = pa.Codec("zstd")
+    pages = [codec.decompress(own[4:], int.from_bytes(own[:4], "little"), asbytes=True) for own in parsed.to_pylist()]
+    page_of = np.repeat(np.arange(len(pages)), [page.count(b"\n") // 3 for page in pages])
+    lines = pc.split_pattern(pa.array([b"".join(pages)]).view(pa.string()), "\n").flatten()
+    texts, slots, zones = (lines.take(np.arange(field, 3 * len(page_of), 3)) for field in range(3))
+    return texts, slots, zones.cast(pa.int8()).to_numpy(), page_of

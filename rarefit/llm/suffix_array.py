@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from rarefit.llm.arrays import scramble
-
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling. Only suffixes that still tie are sorted again."""
@@ -28,7 +26,7 @@ class Repeats:
 
     Suffixes that begin with the same ``min_length`` tokens are neighbours in the suffix array and form an interval.
     A longer repeat is a chain of such beginnings, so marking them covers all of it. Intervals of one suffix are kept
-    too, since pages outside this array may repeat them.
+    too, since pages outside this array may repeat them. ``firsts`` has a start of every interval's run.
     """
 
     def __init__(self, tokens: np.ndarray, page_of: np.ndarray, min_length: int):
@@ -40,21 +38,14 @@ class Repeats:
             alike = alike[tokens[order[alike] + place] == tokens[order[alike - 1] + place]]
         continues = np.zeros(len(order), bool)
         continues[alike] = True
-        self._starts, self._intervals, self._firsts = order, np.cumsum(~continues) - 1, order[~continues]
-
-    def digests(self) -> np.ndarray:
-        """Per interval, a 64-bit hash of its run."""
-        digests = np.zeros(len(self._firsts), np.uint64)
-        for place in range(self._min_length):
-            digests = scramble(digests + self._tokens[self._firsts + place])
-        return digests
+        self._starts, self._intervals, self.firsts = order, np.cumsum(~continues) - 1, order[~continues]
 
     def spread(self, counted_pages: np.ndarray) -> np.ndarray:
         """Per interval, how many of the counted pages have its run."""
         pages = self._page_of[self._starts]
         sightings = np.sort((self._intervals * len(counted_pages) + pages)[counted_pages[pages]])
         distinct = sightings[np.diff(sightings, prepend=-1) > 0]
-        return np.bincount(distinct // len(counted_pages), minlength=len(self._firsts))
+        return np.bincount(distinct // len(counted_pages), minlength=len(self.firsts))
 
     def covered(self, counted_pages: np.ndarray, min_pages: float, elsewhere: np.ndarray | int = 0) -> np.ndarray:
         """For each token, whether it lies in a run that at least ``min_pages`` of the counted pages have.

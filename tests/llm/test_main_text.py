@@ -6,11 +6,12 @@ from html import unescape
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rarefit.llm import queries
+from rarefit.llm import main_text, queries, shard_sketches
 from rarefit.llm.html_blocks import FURNITURE, page_blocks
 from rarefit.llm.main_text import MainText
 from rarefit.llm.suffix_array import Repeats, suffix_array
@@ -132,3 +133,37 @@ def test_a_host_is_judged_as_a_whole_however_it_is_sharded(spark):
     assert [whole[n].text for n in range(340)] == expected
     for shard_pages in (256, 5):
         assert by_id(MainText(shard_pages=shard_pages).extract(pages), "page_id") == whole
+
+
+def test_runs_that_no_other_shard_has_cost_less_than_two_bytes(spark, monkeypatch):
+    sent = []
+
+    def weighed(reply):
+        return lambda notes: sent.append(notes.toArrow().nbytes) or reply(notes)
+
+    for name in ("replies_to", "shared_cells"):
+        monkeypatch.setattr(main_text, name, weighed(getattr(main_text, name)))
+    rows = [(n, f"https://large.example/{n}", f"<p>{prose(n, 1000)}") for n in range(60)]
+    MainText(shard_pages=20).extract(spark.createDataFrame(rows, PAGES))
+    assert len(sent) == 3 and sum(sent) < 2 * 60 * 1000
+
+
+def test_parsed_pages_travel_compressed_and_come_back_whole():
+    pages = [soup(1, [prose("long", 900), "caf\N{LATIN SMALL LETTER E WITH ACUTE}\n&#10;x"]), "", "<nav>menu</nav>"]
+    parsed = pa.chunked_array(main_text._parse(iter([pa.array(pages)])))
+    expected = [(*block, page) for page, html in enumerate(pages) for block in page_blocks(html)]
+    assert list(zip(*(field.tolist() for field in main_text._unpacked(parsed)))) == expected
+    assert parsed.nbytes < len(pages[0]) / 2
+
+
+@pytest.mark.parametrize("cells", [1, 5000, 3 * shard_sketches.CELLS_PER_BUCKET + 5])
+def test_a_sketch_marks_exactly_the_keys_whose_cell_another_shard_fills(spark, cells):
+    pool = np.random.default_rng(0).integers(0, 1 << 64, 3000, np.uint64)
+    keys = [pool[:2000].repeat(2), pool[1500:], pool[7:8], pool[:0]]
+    heads = (pa.table({"host": ["a.example"], "shard": [no], "cells": [cells]}) for no in range(len(keys)))
+    sketches = list(map(shard_sketches.Sketch, heads, keys))
+    notes = spark.createDataFrame(pa.concat_tables(sketch.notes() for sketch in sketches))
+    replies = shard_sketches.shared_cells(notes).toArrow()
+    for no, sketch in enumerate(sketches):
+        expected = np.isin(keys[no] % cells, np.concatenate(keys[:no] + keys[no + 1 :]) % cells)
+        assert sketch.read(replies.filter(np.asarray(replies["shard"]) == no)).tolist() == expected.tolist()
