@@ -18,6 +18,7 @@ from rarefit.operators.encoding import Encoder
 from rarefit.operators.sampling import with_folds
 from rarefit.plans import studies, training, tuning
 from rarefit.sources.tables import FEATURES, usable_forms
+from rarefit.studies import uncapped
 from rarefit.studies.sets import StudySets, StudySettings
 from rarefit.studies.steps import tune
 from tests.support import (
@@ -354,3 +355,32 @@ def test_unsorted_groups_are_packed_in_full_blocks(spark, monkeypatch):
     batches = spark.range(10_000).selectExpr(*values).toArrow().to_batches(300)
     odd = [block.numbers.ravel() for group, block in linear._blocks_by_group(batches, {0: 2, 1: 2}) if group]
     assert list(map(len, odd)) == [2048, 2048, 904] and np.concatenate(odd).tolist() == list(range(1, 10_000, 2))
+
+
+def test_an_svm_shares_the_passes_of_the_regressions_pilot(spark, rough_dir, monkeypatch):
+    losses, totals = [], linear.PackedRows._totals
+
+    def watched(self, requests):
+        losses.append({search.objective.loss for _, search in requests})
+        return totals(self, requests)
+
+    monkeypatch.setattr(linear.PackedRows, "_totals", watched)
+    linear.fit_balanced(usable_forms(spark, rough_dir), FEATURES, [Objective(), Objective("hinge")])
+    assert losses[0] == {"logistic", "hinge"}
+
+
+@pytest.mark.parametrize("last", [7, 1 << 40])
+def test_near_and_far_places_are_summed_alike(last):
+    parts = [(np.array([last, 2]), np.array([[1.0, 2.0]])), (np.array([0, last]), np.array([[0.0, 4.0]]))]
+    places, values = sparse.SparseSums.total(parts)
+    assert (places.tolist(), values.tolist()) == ([0, 2, last], [[0, 2, 5]])
+
+
+def test_an_uncapped_study_trains_without_a_copy_of_its_table(spark, rough_dir, outputs, monkeypatch):
+    def stop_with_files(study, train, *_):
+        raise StopIteration(train.inputFiles())
+
+    monkeypatch.setattr(uncapped, "_fit_and_score", stop_with_files)
+    with pytest.raises(StopIteration) as stopped:
+        studies.study_uncapped(spark, rough_dir, outputs.folder)
+    assert set(stopped.value.value) == set(usable_forms(spark, rough_dir).inputFiles())
