@@ -15,7 +15,7 @@ from rarefit.operators import ordering, roc
 from rarefit.operators.joins import SaltedLookup, shuffled
 from rarefit.operators.sampling import sample_exactly
 from rarefit.plans import encoding, evaluation, neighbours, profiling, sampling, training, tuning
-from rarefit.runtime import BATCH_BYTES_SETTING, collect_bounded
+from rarefit.runtime import BATCH_BYTES_SETTING, collect_bounded, small_batches
 from rarefit.sources import folders
 from rarefit.sources.csv_files import read_csv
 from tests.support import assert_same_rows, session_settings
@@ -186,3 +186,25 @@ def test_missing_words_add_no_branches_to_reading_csv(spark, tmp_path):
 def test_donated_answers_are_shuffled_only_once(spark, rough_dir):
     keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(sampling.shuffle_donors(spark, rough_dir)))
     assert keys == ["_cell", "_cell"]
+
+
+@pytest.mark.parametrize("job", [training.coefficients])
+def test_a_sessions_large_batches_do_not_reach_a_linear_job(spark, rough_dir, monkeypatch, job):
+    def stop_with_limit(*_):
+        raise StopIteration(spark.conf.get(BATCH_BYTES_SETTING))
+
+    monkeypatch.setattr(linear.PackedRows, "_totals", stop_with_limit)
+    with session_settings(spark, {BATCH_BYTES_SETTING: "256MB"}):
+        with pytest.raises(StopIteration) as stopped:
+            job(spark, rough_dir)
+        assert (stopped.value.value, spark.conf.get(BATCH_BYTES_SETTING)) == (str(4 << 20), "256MB")
+
+
+@pytest.mark.parametrize("own, held", [("1g", 4 << 20), ("64k", 64 << 10), ("1000b", 1000)])
+def test_batches_stay_small_until_the_last_of_overlapping_jobs_ends(spark, own, held):
+    with session_settings(spark, {BATCH_BYTES_SETTING: own}), contextlib.ExitStack() as first:
+        first.enter_context(small_batches(spark))
+        with small_batches(spark):
+            first.close()
+            assert spark.conf.get(BATCH_BYTES_SETTING) == str(held)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == own
