@@ -11,9 +11,10 @@ from __future__ import annotations
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,7 @@ class PackedRows:
         self._widths = widths
         # The size of one request's sums: a guess, until the first pass has shown it.
         self._sum_bytes = {group: 8 * (width + 3) * min(width + 3, 2 * DENSE_LEVELS) for group, width in widths.items()}
+        self._guessed = set(widths)
         self._blocks = encoded.mapInArrow(pack, "group bigint, block binary").withColumn("part", F.spark_partition_id())
 
     def __enter__(self) -> PackedRows:
@@ -150,40 +152,42 @@ class PackedRows:
         widths, by_group = self._widths, defaultdict(list)
         for group, search in requests:
             by_group[group].append((search.objective, search.path))
-        shards = {
-            group: math.ceil(min(self._parts, FAN_IN) * len(own) * self._sum_bytes[group] / BYTES_PER_MERGE)
-            for group, own in by_group.items()
-        }
+        sizes = {group: self._most_bytes(group, len(own)) for group, own in by_group.items()}
+        shards = {group: math.ceil(min(self._parts, FAN_IN) * size / BYTES_PER_MERGE) for group, size in sizes.items()}
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(RunningSums)
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, SparseSums]]:
             for group, block, part in _one_by_one(batches):
                 if group in by_group:
                     sample = Sample(*pickle.loads(block))
                     found = loss_sums(Design(sample.points, widths[group]), sample, by_group[group])
-                    for shard, own in enumerate(found.shards(shards[group])):
-                        sums[group, part, shard].add(own)
-            for (group, part, shard), running in sums.items():
-                total = _packed_total(running.parts)
-                yield pa.record_batch({"group": [group], "part": [part], "shard": [shard], "sums": [total]})
-
-        def merge(rows: pa.Table) -> pa.Table:
-            total = _packed_total([pickle.loads(part) for part in sorted(rows["sums"].to_pylist())])
-            return rows.slice(0, 1).set_column(3, "sums", pa.array([total]))
-
-        sums, parts = self._blocks.mapInArrow(measure, _SUM_SCHEMA), self._parts
-        bytes_per_part = sum(self._sum_bytes[group] for group, _ in requests)
-        while parts > 1 and parts * bytes_per_part > MAX_COLLECTED_BYTES:
-            coarser = sums.withColumn("part", F.expr(f"part div {FAN_IN}")).groupBy("group", "part", "shard")
-            sums, parts = coarser.applyInArrow(merge, _SUM_SCHEMA), math.ceil(parts / FAN_IN)
+                    yield from (((group, part, shard), own) for shard, own in enumerate(found.shards(shards[group])))
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for key, rows in groupby(_one_by_one(batches), lambda row: tuple(row[:-1])):
+                yield from _added_up((key, SparseSums(*pickle.loads(row[-1]))) for row in rows)
+
+        sums = self._blocks.mapInArrow(lambda batches: _added_up(measure(batches)), _SUM_SCHEMA)
+        # Even a single task may hand on its sums in several pieces.
+        parts = max(2, self._parts)
+        while parts > 1 and parts * sum(sizes.values()) > MAX_COLLECTED_BYTES:
+            coarser = sums.withColumn("part", F.expr(f"part div {FAN_IN}")).repartition("group", "part", "shard")
+            sums = coarser.sortWithinPartitions(*sums.columns).mapInArrow(merge, _SUM_SCHEMA)
+            parts = math.ceil(parts / FAN_IN)
         fetched = defaultdict(list)
         for group, *_, part in sorted(sums.collect()):
             fetched[group].append(pickle.loads(part))
         totals = {group: SparseSums.total(own) for group, own in fetched.items()}
         self._sum_bytes |= {group: 8 * len(total.places) for group, total in totals.items()}
+        self._guessed -= set(totals)
         lines = {group: iter(total.values) for group, total in totals.items()}
         return [(totals[group].places, next(lines[group])) for group, _ in requests]
 
+    def _most_bytes(self, group: int, requests: int) -> int:
+        """The size of a group's sums to prepare for. Until a pass has shown it, any two levels may share a row."""
+        if group in self._guessed:
+            return min(requests * 8 * (self._widths[group] + 3) ** 2, MAX_BYTES_PER_PASS)
+        return requests * self._sum_bytes[group]
+
 
 def _blocks_by_group(batches: Iterator[pa.RecordBatch], widths: Mapping[int, int]) -> Iterator[tuple[int, Sample]]:
     """Rows in any order as blocks of one group each. Only a group's last block may be short."""
@@ -208,6 +212,31 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
 
+def _added_up(sums: Iterable[tuple[tuple, SparseSums]]) -> Iterator[pa.RecordBatch]:
+    """Totals by (group, part, shard). If they outgrow a task's memory, they are handed on and begun anew."""
+    held, size = defaultdict(RunningSums), 0
+    for key, own in sums:
+        if size + own.nbytes > 2 * MAX_BYTES_PER_PASS:
+            for running in held.values():
+                running.add_up()
+            size = sum(running.nbytes for running in held.values())
+            if size + own.nbytes > MAX_BYTES_PER_PASS:
+                yield from _handed_on(held)
+                size = 0
+        size -= held[key].nbytes
+        held[key].add(own)
+        size += held[key].nbytes
+    yield from _handed_on(held)
+
+
+def _handed_on(held: dict[tuple, RunningSums]) -> Iterator[pa.RecordBatch]:
+    """Empty ``held`` into one row for each total."""
+    while held:
+        (group, part, shard), running = held.popitem()
+        total = _packed_total(running.parts)
+        yield pa.record_batch({"group": [group], "part": [part], "shard": [shard], "sums": [total]})
+
+
 def _packed_total(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> bytes:
     return pickle.dumps(tuple(SparseSums.total(parts)))
 

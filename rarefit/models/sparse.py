@@ -35,6 +35,10 @@ class SparseSums(NamedTuple):
             start += len(own)
         return cls(places, sums.T)
 
+    @property
+    def nbytes(self) -> int:
+        return self.places.nbytes + self.values.nbytes
+
     def shards(self, count: int) -> list[SparseSums]:
         """The sums in ``count`` pieces of about equal size. A place always goes to the same piece."""
         if count == 1:
@@ -49,14 +53,17 @@ class RunningSums:
 
     def __init__(self) -> None:
         self.parts: list[SparseSums] = []
-        self._size = 0
+        self.nbytes = 0
 
     def add(self, sums: SparseSums) -> None:
         self.parts.append(sums)
-        self._size += len(sums.places)
-        if self._size > 3 * len(self.parts[0].places):
-            self.parts = [SparseSums.total(self.parts)]
-            self._size = len(self.parts[0].places)
+        self.nbytes += sums.nbytes
+        if self.nbytes > 3 * self.parts[0].nbytes:
+            self.add_up()
+
+    def add_up(self) -> None:
+        self.parts = [SparseSums.total(self.parts)]
+        self.nbytes = self.parts[0].nbytes
 
 
 def _numbered(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -426,3 +426,27 @@ def test_shards_hold_every_sum_once_even_if_some_are_empty(count):
     sums = sparse.SparseSums(np.array([0, 7, 9, 1 << 40]), np.arange(8.0).reshape(2, 4))
     places, values = sparse.SparseSums.total(shards := sums.shards(count))
     assert (len(shards), places.tolist(), values.tolist()) == (count, sums.places.tolist(), sums.values.tolist())
+
+
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_a_task_holds_bounded_sums_however_many_pairs_of_levels_it_meets(spark, monkeypatch, tasks):
+    levels, limit, packed_total = 1000, 1 << 19, linear._packed_total
+
+    def bounded_total(parts):
+        if sum(places.nbytes + values.nbytes for places, values in parts) > 2 * limit:
+            raise MemoryError("too many sums at once")
+        return packed_total(parts)
+
+    codes = ", ".join(f"int({slot * levels} + pmod(xxhash64(id, {slot}), {levels}))" for slot in range(3))
+    values = ("int(id % 3 = 0) AS label", "array(double(id % 7)) AS numbers", f"array({codes}) AS codes")
+    encoded, width = spark.range(0, 60_000, 1, tasks).selectExpr("0 AS `group`", *values), 3 * levels + 1
+    request = (0, newton.NewtonSearch(Objective(c=0.01, penalty="l1"), width))
+    with linear.PackedRows(encoded, {0: width}) as packed:
+        ((expected_places, expected),) = packed._totals([request])
+        monkeypatch.setattr(linear, "MAX_BYTES_PER_PASS", limit)
+        monkeypatch.setattr(linear, "MAX_COLLECTED_BYTES", limit // 2)
+        monkeypatch.setattr(linear, "_packed_total", bounded_total)
+        ((places, totals),) = packed._totals([request])
+    assert places.nbytes + totals.nbytes > 8 * limit
+    np.testing.assert_array_equal(places, expected_places)
+    np.testing.assert_allclose(totals, expected, rtol=1e-12)
