one_hot_wide: keep the indicator code small enough to be compiled

Symptom: one_hot_wide took 1,759 CPU seconds a GB, and 60 of its 94 JVM CPU seconds went into writing the wide table.
Evidence: Spark fused the scan, the level lookups and 54 nullable indicators into one method of 8,227 bytes. The JVM compiles none over 8,000, so every row ran in the interpreter.
Fix: Indicators are declared non-null, which drops their null checks and leaves 6,176 bytes. Where more levels would still pass the limit, the wide table is written without fusing. The rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1238 -> 795 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 64 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5777 -> 3591 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 93 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1112 -> 590 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 61 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -173,9 +173,12 @@ class Encoder:
         return encoded.selectExpr(*map(quoted, keep), *numbers, *self._indicator_sql("int")).toDF(*names)
 
     def _indicator_sql(self, data_type: str) -> list[str]:
-        """One 0/1 SQL expression per indicator, over ``codes``."""
+        """One 0/1 SQL expression per indicator, over ``codes``.
+
+        No code is null. ``coalesce`` tells Spark so, which saves every indicator its null checks and stored null marks.
+        """
         return [
-            f"{data_type}(codes[{slot}] = {code})"
+            f"{data_type}(coalesce(codes[{slot}], -1) = {code})"
             for slot, (first, end) in enumerate(zip(self.offsets, self.offsets[1:]))
             for code in range(first, end)
         ]

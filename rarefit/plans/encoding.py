@@ -10,6 +10,7 @@ from rarefit.operators.encoding import Encoder, standardize
 from rarefit.operators.fold_encoding import fold_terms
 from rarefit.operators.profiling import scaling_statistics
 from rarefit.operators.sampling import FOLDS, with_folds
+from rarefit.runtime import small_methods
 from rarefit.sources.outputs import Outputs
 from rarefit.sources.tables import FEATURES, distinct_events, read_table, usable_forms
 
@@ -26,9 +27,10 @@ def one_hot_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     encoded = encoder.encode(survey, *kept)
     wide = encoder.widen(encoded, *kept)
     stored_as = constant(wide.columns[len(kept) :], "array<string>")[F.col("feature_no")]
-    Outputs.of(spark, out_dir, "one-hot").write_tables(
-        {"wide": wide, "indicators": encoder.to_table(spark).withColumn("table_column", stored_as)}
-    )
+    with small_methods(spark):
+        Outputs.of(spark, out_dir, "one-hot").write_tables(
+            {"wide": wide, "indicators": encoder.to_table(spark).withColumn("table_column", stored_as)}
+        )
     return encoded.select(*kept, encoder.indicators().alias("indicators"), encoder.active_names().alias("active"))
 
 

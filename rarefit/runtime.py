@@ -25,6 +25,10 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BLOCK_BYTES_PER_BATCH = 4 << 20
 PACKED_ROWS_PER_TASK = 1 << 22
+METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM never compiles a method with more bytecode than this; it interprets it for every row.
+MAX_COMPILED_BYTES = 8000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -98,6 +102,19 @@ def dealt_evenly(blocks: DataFrame, size: int) -> DataFrame:
     return blocks.withColumn("_task", (turn % tasks).cast("int")).repartitionById(tasks, "_task").drop("_task")
 
 
+@contextmanager
+def small_methods(spark: SparkSession) -> Iterator[None]:
+    """Have Spark run a stage operator by operator where fusing it would give a method too large to be compiled."""
+    own_limit = spark.conf.get(METHOD_BYTES_SETTING)
+    spark.conf.set(METHOD_BYTES_SETTING, min(int(own_limit), MAX_COMPILED_BYTES))
+    try:
+        yield
+    finally:
+        # Of overlapping jobs, only the one that lowered the limit puts it back.
+        if int(own_limit) > MAX_COMPILED_BYTES:
+            spark.conf.set(METHOD_BYTES_SETTING, own_limit)
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Hold Arrow batches to a few megabytes. A session's own larger limit returns when the last such job ends."""

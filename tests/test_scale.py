@@ -18,7 +18,9 @@ from rarefit.plans import encoding, evaluation, neighbours, profiling, sampling,
 from rarefit.runtime import BATCH_BYTES_SETTING, collect_bounded, small_batches
 from rarefit.sources import folders
 from rarefit.sources.csv_files import read_csv
-from tests.support import assert_same_rows, session_settings
+from rarefit.sources.outputs import Outputs
+from rarefit.sources.tables import FEATURES
+from tests.support import assert_same_rows, run_sql, session_settings, write_table
 
 LAZY_JOBS = (
     profiling.label_prevalence,
@@ -46,6 +48,13 @@ def plan_of(rows) -> str:
     return printed.getvalue()
 
 
+def largest_fused_method(rows) -> int:
+    """Its size in bytes of bytecode."""
+    debug = rows.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+    return max(stages.apply(number)._3().maxMethodCodeSize() for number in range(stages.size()))
+
+
 def largest_task_share(rows) -> float:
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
@@ -79,6 +88,35 @@ def test_encoding_and_linear_scoring_are_compiled_as_one_stage(spark, rough_dir)
     assert all("*(1)" in step or "FileScan" in step for step in steps) and "lambdafunction" not in "".join(steps)
 
 
+@pytest.mark.parametrize("levels, is_fused", [(4, True), (7, False)])
+def test_the_wide_table_is_written_by_code_that_the_jvm_compiles(spark, tmp_path, monkeypatch, levels, is_fused):
+    setting, write, seen = "spark.sql.codegen.hugeMethodLimit", Outputs.write_table, {}
+
+    def watched(self, name, rows):
+        seen[name] = rows, int(spark.conf.get(setting))
+        return write(self, name, rows)
+
+    forms = [{"row_id": level, **dict.fromkeys(FEATURES.categorical, str(level))} for level in range(levels)]
+    write_table(tmp_path, "survey_responses", forms)
+    monkeypatch.setattr(Outputs, "write_table", watched)
+    own_limit = spark.conf.get(setting)
+    encoding.one_hot_wide(spark, str(tmp_path))
+    wide, limit = seen["wide"]
+    assert limit <= 8000 and (largest_fused_method(wide) <= limit) == is_fused
+    assert [field.name for field in wide.schema if field.nullable] == ["row_id", *FEATURES.numeric]
+    assert spark.conf.get(setting) == own_limit
+
+
+def test_blank_and_repeated_forms_keep_their_indicators(spark, tmp_path, outputs):
+    forms = [{"row_id": 1, "sex": "", "race": "a"}] * 2 + [{"row_id": 1, "sex": "b"}, {"row_id": 2}, {"race": "a"}]
+    write_table(tmp_path, "survey_responses", forms)
+    result = encoding.one_hot_wide(spark, str(tmp_path), outputs.folder)
+    expected = [(None, [0, 0, 1]), (1, [0, 1, 0]), (1, [1, 0, 1]), (1, [1, 0, 1]), (2, [0, 0, 0])]
+    wide = outputs.read_table("wide").withColumn("indicators", F.array("sex_", "sex_b", "race_a"))
+    for table in (result, wide):
+        assert table.select("row_id", "indicators").orderBy("row_id", "indicators").collect() == expected
+
+
 def test_a_few_random_rows_take_one_scan_and_are_the_head_of_a_larger_sample(spark):
     scanned = spark.sparkContext.accumulator(0)
 
