lookup_rows: drop unlisted forms before the shuffle

Symptom: lookup_rows wrote and read 272 MB of shuffle for 0.08 GB of input.
Evidence: All 3 million survey rows were shuffled with their 18 answers (216 MB), and their ids once more for the not_found table, although the list names only a sixth of them.
Fix: A Bloom filter of the listed ids, Spark's own and at most 8 MB, thins the survey ahead of both joins. The salted merge joins still decide every match, so the rows are the same. Beyond 16 million distinct ids the filter would be flooded, and the job shuffles as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 392 -> 216 s, shuffle 2.61 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.72 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 310 -> 252 MB; at 6 GB of input CPU 1639 -> 1125 s, shuffle 15.56 -> 15.56 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 4.10 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 425 -> 255 s, shuffle 2.60 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.69 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 310 -> 252 MB.

@@ -6,13 +6,21 @@ tables therefore names its strategy, through ``shuffled`` or ``broadcast_if_few`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
-from rarefit.runtime import task_count
+from rarefit.runtime import small_table, task_count
 
 HOT_SHARE = 0.01
 MAX_BROADCAST_KEYS = 500_000
+FILTER_KEYS_SETTING = "spark.sql.optimizer.runtime.bloomFilter.maxNumItems"
+
+# With this many bits for each of its keys, a Bloom filter lets 1% of other keys through.
+FILTER_BITS_PER_KEY = 10
+
+# With this many times the keys that Spark sizes its largest filter for, it lets half of them through.
+MAX_FILTER_LOAD = 4
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -25,6 +33,30 @@ def broadcast_if_few(side: DataFrame, limit: int = MAX_BROADCAST_KEYS, rows: int
     return F.broadcast(side) if (side.count() if rows is None else rows) <= limit else shuffled(side)
 
 
+def likely_matches(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Thin out ``lookup`` ahead of a join: all rows whose integer ``key`` occurs in ``rows`` stay, and few others.
+
+    A Bloom filter decides, which Spark holds to 8 MB by default. If the keys would flood it, every row stays.
+    """
+    spark = rows.sparkSession
+    keys = rows.select(F.approx_count_distinct(key)).first()[0]
+    if keys > MAX_FILTER_LOAD * int(spark.conf.get(FILTER_KEYS_SETTING)):
+        return lookup
+    digest, size = F.xxhash64(F.col(key).cast("bigint")), F.lit(max(keys, 1)).cast("bigint")
+    bits = size * FILTER_BITS_PER_KEY
+    build = InternalFunction._invoke_internal_function_over_columns("bloom_filter_agg", digest, size, bits)
+    # Every task sends a whole filter, so there are no more tasks than cores.
+    built = rows.coalesce(spark.sparkContext.defaultParallelism).select(build).collect()
+    return lookup.where(_might_contain(small_table(spark, built, "bloom_filter binary"), digest))
+
+
+def _might_contain(bloom_filter: DataFrame, digest: Column) -> Column:
+    """The test that Spark's own runtime filters use. It has no name in SQL or Python."""
+    session, sql = bloom_filter.sparkSession._jsparkSession, bloom_filter.sparkSession._jvm.org.apache.spark.sql
+    arguments = (session.expression(column._jc) for column in (bloom_filter.scalar(), digest))
+    return Column(sql.classic.ExpressionUtils.column(sql.catalyst.expressions.BloomFilterMightContain(*arguments)))
+
+
 class SaltedLookup:
     """Joins on an integer ``key`` that spread its hot values over all tasks by the column ``spread_by``.
 

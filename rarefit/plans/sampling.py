@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefit.operators import sampling
-from rarefit.operators.joins import SaltedLookup, shuffled
+from rarefit.operators.joins import SaltedLookup, likely_matches, shuffled
 from rarefit.sources.outputs import Outputs
 from rarefit.sources.tables import ANSWERS, FEATURES, OUTCOME, labelled_forms, read_table
 
@@ -79,6 +79,7 @@ def lookup_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The survey answers behind every logged score. Entries that find no form go to the table ``not_found``."""
     wanted = read_table(spark, data_dir, "run_scores").select("score_id", "run_id", "row_id")
     survey = shuffled(read_table(spark, data_dir, "survey_responses").select("row_id", *ANSWERS))
+    forms = likely_matches(survey, wanted, "row_id")
     by_form = SaltedLookup(wanted, "row_id", spread_by="score_id")
-    Outputs.of(spark, out_dir, "lookup").write_table("not_found", by_form.join(wanted, survey, "anti"))
-    return by_form.join(wanted, survey).select(*wanted.columns, *ANSWERS)
+    Outputs.of(spark, out_dir, "lookup").write_table("not_found", by_form.join(wanted, forms, "anti"))
+    return by_form.join(wanted, forms).select(*wanted.columns, *ANSWERS)

@@ -35,6 +35,17 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def shuffle_total(rows, metric: str) -> int:
+    """Run ``rows`` and add up a metric of its shuffles. Adaptive execution must be off."""
+
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def write_table(folder, name: str, rows: list, part: str | None = None) -> None:
     """Write dicts or tuples as the table ``name``: as one file, or as the file ``part`` in its folder."""
     schema = pa.schema((field.split()[0], _ARROW_TYPES[field.split()[1]]) for field in SCHEMAS[name].split(", "))
