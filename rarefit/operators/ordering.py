shuffle_donors: move the answers once for all repeats

Symptom: shuffle_donors wrote and read 625 MB of shuffle for 0.05 GB of input, and spilled 166 MB.
Evidence: One exchange of 548 MB held a copy of all 17 answers for each repeat. Another of 77 MB carried a random sort key and a second copy of the id with every row.
Fix: Later repeats are paired on keys alone, and their receivers join those of the first repeat in the donor's bucket, so the answers move once. Sort keys are computed after the shuffle and buckets are dealt evenly. The permutations are the same, nothing is broadcast, and an empty table gives no rows instead of an error.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 773 -> 1013 s, shuffle 6.25 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 4743 -> 4360 s, shuffle 37.51 -> 25.45 GB, spill 48.61 -> 8.08 GB, read 4.03 -> 4.03 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 2248 -> 1242 MB; with hot keys, at 1 GB of input CPU 768 -> 781 s, shuffle 6.25 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -10,6 +10,7 @@ input more than once, so it must give the same rows each time.
 
 from __future__ import annotations
 
+import copy
 import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
@@ -59,6 +60,12 @@ def with_range_bucket(rows: DataFrame, name: str, cuts: Sequence) -> DataFrame:
     return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("int"))
 
 
+def _ticket_bucket(drawn: Column, buckets: int) -> Column:
+    """The bucket that a ticket's leading bits name, among a power of two of them."""
+    bits = buckets.bit_length() - 1
+    return (F.shiftright(drawn, 64 - bits) + (1 << (bits - 1))).cast("int")
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -142,15 +149,24 @@ class ClassOrder:
         cls, rows: DataFrame, key: Sequence[str], stratum: Column, classes: int, seed: int, purpose: str
     ) -> ClassOrder:
         """A uniformly random order, fixed by the seed and the rows' unique ``key``."""
-        bits = bucket_bits(rows.sparkSession)
+        buckets = 1 << bucket_bits(rows.sparkSession)
         drawn = ticket(seed, purpose, stratum, *key)
-        bucket = (F.shiftright(drawn, 64 - bits) + (1 << (bits - 1))).cast("int")
-        return cls(rows.withColumn(BUCKET, bucket), stratum, classes, 1 << bits, [drawn, *map(F.col, key)])
+        bucket = _ticket_bucket(drawn, buckets)
+        return cls(rows.withColumn(BUCKET, bucket), stratum, classes, buckets, [drawn, *map(F.col, key)])
+
+    def only(self, classes: Iterable[int]) -> ClassOrder:
+        """The same order without the rows of the other classes. Nothing is counted again."""
+        part = copy.copy(self)
+        part._rows = self._rows.where(self._stratum.isin(list(classes)))
+        return part
 
     def numbered(self, spans: Iterable[tuple[int, range]] | None = None) -> DataFrame:
         """The rows with ``stratum`` and ``position``; only those in the given (class, positions) if any."""
         rows, wanted = self._rows, "true"
-        if spans is not None:
+        if spans is None:
+            # Left to itself, the window would compute its sort keys first and shuffle them too.
+            rows = rows.repartition("_cell")
+        else:
             needed, places = np.zeros(len(self._starts), bool), ["false"]
             for stratum, first, last in ((stratum, span[0], span[-1]) for stratum, span in spans if span):
                 needed[self._cell(stratum, first) : self._cell(stratum, last) + 1] = True
@@ -161,27 +177,27 @@ class ClassOrder:
         stratum = F.expr(f"int(_cell div {self._buckets})")
         return rows.withColumns({"stratum": stratum, "position": start + place - 1}).where(wanted).drop("_cell")
 
-    def matched(self, guests: DataFrame, name: str) -> DataFrame:
-        """The rows with ``stratum`` and the column ``name`` of the guest that has their ``stratum`` and ``position``.
+    def matched(self, guests: DataFrame, parcel: Column, by_key: DataFrame | None = None) -> DataFrame:
+        """Replace each guest's ``stratum`` and ``position`` with ``host``, the ``parcel`` of the row that has them.
 
-        Every position needs exactly one guest. Guests go to their position's bucket, so the rows move only once.
+        Guests have a ``party``, and each party needs exactly one guest for every row of the class that it visits.
+        In a random order, further parties may come ``by_key``, with their row's class and key columns in place of
+        a position. All guests go to their row's bucket, so the rows move only once for any number of parties.
         """
-        offsets = np.cumsum([0, *self.sizes[:-1]])
-        filled = np.flatnonzero(self._ends.ravel() > self._starts)
-        cuts = (self._starts + offsets.repeat(self._buckets))[filled[1:]]
-        overall = constant(offsets.tolist(), "array<bigint>")[F.col("stratum")] + F.col("position")
-        bucketed = with_range_bucket(guests.withColumn("_overall", overall), "_overall", cuts.tolist())
-        cell = constant(filled.tolist(), "array<int>")[F.col(BUCKET)]
-        routed = bucketed.select(cell.alias("_cell"), F.col("position").alias("_wanted"), name)
-        both = self._rows.unionByName(routed, allowMissingColumns=True)
-
-        in_cell, guests_last = Window.partitionBy("_cell"), F.col("_wanted").asc_nulls_first()
-        start = constant(self._starts.tolist(), "array<bigint>")[F.col("_cell")]
-        place = F.coalesce("_wanted", start + F.row_number().over(in_cell.orderBy(guests_last, *self._order)) - 1)
-        placed = both.repartition(task_count(guests.sparkSession), "_cell").withColumn("_place", place)
-        guest = F.lead(name).over(in_cell.orderBy("_place", guests_last))
-        met = placed.withColumn(name, guest).where("_wanted IS NULL")
-        return met.withColumn("stratum", F.expr(f"int(_cell div {self._buckets})")).drop("_cell", "_wanted", "_place")
+        arrivals = self._sent_to_positions(guests)
+        if by_key is not None:
+            cell = self._stratum * self._buckets + _ticket_bucket(self._order[0], self._buckets)
+            arrivals = arrivals.unionByName(by_key.withColumn("_cell", cell), allowMissingColumns=True)
+        both = self._rows.unionByName(arrivals, allowMissingColumns=True)
+        dealt = both.repartitionById(task_count(guests.sparkSession), "_cell")
+
+        # Within a bucket, the n-th guest of a party meets the n-th row. Unlike a join, that also pairs
+        # null and repeated keys one to one.
+        place = F.row_number().over(Window.partitionBy("_cell", "party").orderBy("position", *self._order))
+        placed = dealt.withColumn("host", F.when(F.isnull("party"), parcel)).withColumn("_place", place)
+        row_first = Window.partitionBy("_cell", "_place").orderBy(F.col("party").asc_nulls_first())
+        host = F.first("host").over(row_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return placed.select(*guests.drop("stratum", "position").columns, host.alias("host")).where("party IS NOT NULL")
 
     def part_no(self, starts: Mapping[int, Sequence[int]]) -> Column:
         """For each row, how many of its class's ``starts`` lie at or before its position.
@@ -195,6 +211,16 @@ class ClassOrder:
         reached = ((self._stratum == c) & self._at_or_after(keys[c, span[0]]) for c, span in spans)
         return reduce(operator.add, (condition.cast("int") for condition in reached), F.lit(0))
 
+    def _sent_to_positions(self, guests: DataFrame) -> DataFrame:
+        """The guests with the cell that holds their ``stratum`` and ``position``."""
+        offsets = np.cumsum([0, *self.sizes[:-1]])
+        filled = np.flatnonzero(self._ends.ravel() > self._starts)
+        cuts = (self._starts + offsets.repeat(self._buckets))[filled[1:]]
+        overall = constant(offsets.tolist(), "array<bigint>")[F.col("stratum")] + F.col("position")
+        bucketed = with_range_bucket(guests.withColumn("_overall", overall), "_overall", cuts.tolist())
+        cell = F.get(constant(filled.tolist(), "array<int>"), BUCKET)
+        return bucketed.withColumn("_cell", cell).drop("stratum", "_overall", BUCKET)
+
     def _at_or_after(self, key: Sequence) -> Column:
         condition = self._order[-1] >= key[-1]
         for column, value in zip(self._order[-2::-1], key[-2::-1]):

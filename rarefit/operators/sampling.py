@@ -211,16 +211,32 @@ def with_donors(
 
     The rows are lined up in ``repeats + 1`` independent random orders, and those at the same position meet.
     Each repeat is thus a uniform permutation of the whole table, and every meeting has ``repeats + 1`` rows.
+
+    If more columns are donated than kept, they move only once, to their place in the first order. The later
+    orders then hold just the keys, from which a row learns where in the first to find its donor.
     """
+    names = {name: f"_{number}" for number, name in enumerate(dict.fromkeys([*key, *kept, *donated]))}
+    keys = [names[name] for name in key]
+    later = range(1, repeats) if len(donated) > len(kept) else range(0)
+    direct = range(repeats - len(later))
 
     def each(lines: Sequence[int]) -> Column:
         return F.explode(F.expr(array_sql(map(str, lines), "int")))
 
-    def lined_up(lines: Sequence[int], names: Sequence[str], parcel: str) -> ClassOrder:
-        parcels = rows.select(*key, each(lines).alias("_line"), F.struct(*map(quoted, names)).alias(parcel))
-        return ClassOrder.at_random(parcels, key, F.col("_line"), repeats + 1, seed, "donors")
+    def parcel(columns: Sequence[str]) -> Column:
+        return F.struct(*(F.col(names[name]).alias(name) for name in columns))
+
+    renamed = rows.select(*(name if name in key else quoted(name) for name in names)).toDF(*names.values())
+    lined_up = renamed.withColumn("_line", each(range(repeats + 1)))
+    order = ClassOrder.at_random(lined_up, keys, F.col("_line"), repeats + 1, seed, "donors")
+    receivers = order.only([repeats]).numbered().select("position", parcel(kept).alias("_own"))
+
+    def visiting(lines: Sequence[int]) -> DataFrame:
+        return receivers.withColumn("stratum", each(lines)).withColumn("party", F.col("stratum"))
 
-    every_repeat = each(range(repeats)).alias("stratum")
-    receivers = lined_up([repeats], kept, "_own").numbered().select("position", "_own", every_repeat)
-    pairs = lined_up(range(repeats), donated, "donor").matched(receivers, "_own")
-    return pairs.select(F.col("stratum").alias("repeat_no"), "_own.*", "donor")
+    by_key = None
+    if later:
+        introduced = order.only(later).matched(visiting(later), F.struct(*keys))
+        by_key = introduced.select("party", "_own", "host.*", F.lit(0).alias("_line"))
+    pairs = order.only(direct).matched(visiting(direct), parcel(donated), by_key)
+    return pairs.select(F.col("party").alias("repeat_no"), "_own.*", F.col("host").alias("donor"))

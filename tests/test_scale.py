@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from rarefit.models import linear
 from rarefit.operators import ordering, roc
 from rarefit.operators.joins import SaltedLookup, shuffled
-from rarefit.operators.sampling import sample_exactly
+from rarefit.operators.sampling import sample_exactly, with_donors
 from rarefit.plans import encoding, evaluation, neighbours, profiling, sampling, training, tuning
 from rarefit.runtime import BATCH_BYTES_SETTING, collect_bounded, small_batches
 from rarefit.sources import folders
 from rarefit.sources.csv_files import read_csv
 from rarefit.sources.outputs import Outputs
 from rarefit.sources.tables import FEATURES
-from tests.support import assert_same_rows, run_sql, session_settings, write_table
+from tests.support import assert_same_rows, session_settings, shuffle_total, write_table
 
 LAZY_JOBS = (
     profiling.label_prevalence,
@@ -226,6 +226,13 @@ def test_donated_answers_are_shuffled_only_once(spark, rough_dir):
     assert keys == ["_cell", "_cell"]
 
 
+@pytest.mark.parametrize("repeats", [2, 4])
+def test_further_repeats_shuffle_no_further_copy_of_the_donated_columns(spark, sixteen_tasks, repeats):
+    rows = spark.range(200).selectExpr("id", "rpad(id, 10000, '.') AS text")
+    paired = with_donors(rows, ["id"], ["id"], ["id", "text"], repeats)
+    assert 1 < shuffle_total(paired, "dataSize") / (200 * 10_000) < 1.2
+
+
 @pytest.mark.parametrize("job", [training.coefficients, training.logreg_l1])
 def test_a_sessions_large_batches_do_not_reach_a_linear_job(spark, rough_dir, monkeypatch, job):
     def stop_with_limit(*_):
